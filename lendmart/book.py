@@ -4,9 +4,8 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from lendmart.models.balances import monthly_balances
+from lendmart.models.balances import balances_of_months, monthly_balances
 from lendmart.models.history import is_loan
 from lendmart.models.quotes import read_quotes, standing_quotes, usable_rates
 from lendmart.models.records import from_published, resolve_corrections
@@ -27,7 +26,7 @@ class LoanBook:
     def deliveries(self) -> DataFrame:
         """Every delivered record of both portfolios, repeats and corrections included."""
         return union_all(
-            from_published(read_extract(self.spark, self.folder, f"{portfolio.slug}_records"), portfolio)
+            from_published(read_extract(self.spark, self.folder, portfolio.extract), portfolio)
             for portfolio in PORTFOLIOS
         )
 
@@ -47,14 +46,8 @@ class LoanBook:
         return monthly_balances(self.loan_rows)
 
     def balances_of(self, *months: date) -> DataFrame:
-        """The balances of some months, each given by any of its days.
-
-        A correction can move a record to another month, so months can only be picked after corrections are
-        resolved. Snapshots can be picked before: only those that mention the months are read and shuffled.
-        """
-        in_months = F.trunc("end_of_period", "month").isin(*(month.replace(day=1) for month in months))
-        snapshots = [day for (day,) in self.deliveries.where(in_months).select("snapshot_date").distinct().collect()]
-        return monthly_balances(self.loan_rows.where(F.col("snapshot_date").isin(*snapshots) & in_months))
+        """The balances of some months, each given by any of its days. Only their snapshots are read."""
+        return balances_of_months(self.loan_rows, self.deliveries, months)
 
     @cached_property
     def quotes(self) -> DataFrame:

@@ -1,6 +1,8 @@
 """Calendar arithmetic. Timestamps have no zone and mean UTC, whatever the session's time zone is."""
 
-from datetime import date, timedelta
+from calendar import monthrange
+from collections.abc import Collection
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,8 +26,16 @@ def month_end(day: Column | str, months_later: Column | int = 0) -> Column:
 
 def month_end_of(day: date, months_later: int = 0) -> date:
     """``month_end`` for a job's parameter."""
-    year, month = divmod(day.year * 12 + day.month + months_later, 12)
-    return date(year, month + 1, 1) - timedelta(days=1)
+    year, months_before = divmod(day.year * 12 + day.month - 1 + months_later, 12)
+    return date(year, months_before + 1, monthrange(year, months_before + 1)[1])
+
+
+def in_months(day: str, months: Collection[date]) -> Column:
+    """Whether a date lies in the month of any of the given days, in a form that lets Parquet skip files."""
+    if not months:
+        return F.lit(False)
+    span = F.col(day).between(min(months).replace(day=1), month_end_of(max(months)))
+    return span & F.last_day(day).isin([month_end_of(month) for month in months])
 
 
 def valid_until(next_start: Column | str) -> Column:

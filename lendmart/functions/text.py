@@ -12,6 +12,23 @@ _PLAIN_LETTERS = {
     if letter.islower() and len(decomposed := unicodedata.normalize("NFD", letter)) > 1
 }
 
+# Usual abbreviations in the names of public borrowers, and words that don't tell two names apart.
+_ABBREVIATIONS = {
+    "admin": "administration",
+    "auth": "authority",
+    "co": "company",
+    "corp": "corporation",
+    "dept": "department",
+    "dev": "development",
+    "fin": "finance",
+    "govt": "government",
+    "intl": "international",
+    "min": "ministry",
+    "natl": "national",
+    "rep": "republic",
+}
+_FILLERS = ("and", "d", "de", "del", "des", "du", "et", "for", "inc", "l", "la", "le", "limited", "ltd", "of", "the")
+
 
 def clean_code(code: Column | str) -> Column:
     """A code or status in upper case, without outer spaces."""
@@ -23,7 +40,12 @@ def clean_name(name: Column | str) -> Column:
     return F.regexp_replace(F.trim(F.lower(name)), " +", " ")
 
 
-def bare_name(name: Column | str) -> Column:
-    """A name reduced to its words: no case, accents (in either Unicode form) or punctuation."""
+def name_key(name: Column | str) -> Column:
+    """A name's telling words, spelled out: no case, accents (in either Unicode form), punctuation or fillers."""
     plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    return F.trim(F.regexp_replace(F.regexp_replace(plain, r"\p{M}", ""), r"[^\p{L}\p{N}]+", " "))
+    # The dots inside an acronym go with the accents, so that it stays one word.
+    joined = F.regexp_replace(plain, r"\p{M}|(?<=\b\p{L})\.", "")
+    words = F.filter(F.split(joined, r"[^\p{L}\p{N}]+"), lambda word: ~word.isin("", *_FILLERS))
+    spelled_out = F.map_from_arrays(F.lit(list(_ABBREVIATIONS)), F.lit(list(_ABBREVIATIONS.values())))
+    key = F.array_join(F.transform(words, lambda word: F.coalesce(spelled_out[word], word)), " ")
+    return F.coalesce(F.nullif(key, F.lit("")), clean_name(name))

@@ -1,25 +1,51 @@
 """Balances: one row per loan and month, the grain of nearly every report."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Collection
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lendmart.models.history import loan_timeline
+from lendmart.functions.dates import in_months, month_number
+from lendmart.models.history import LOAN_ORDER, loan_timeline
+from lendmart.operators.days import distinct_days
+from lendmart.operators.latest import keep_latest
+
+# Only a loan row with a number and a period end can be a balance.
+IS_DATED = "loan_number IS NOT NULL AND end_of_period IS NOT NULL"
 
 
 def monthly_balances(loan_rows: DataFrame) -> DataFrame:
-    """Each numbered loan's last dated row of every month, with ``month``, that month's last day.
+    """Each numbered loan's last dated row of every month, with ``month``, its last day, and ``month_number``.
 
     The result is partitioned and sorted by ``loan_timeline``, so the functions below cost no further shuffle.
     """
     return (
-        loan_rows.where("loan_number IS NOT NULL AND end_of_period IS NOT NULL")
+        loan_rows.where(IS_DATED)
         .withColumn("month", F.last_day("end_of_period"))
         .withColumn("_next_month", following("month"))
         .where("_next_month IS DISTINCT FROM month")
         .drop("_next_month")
+        .withColumn("month_number", month_number("month"))
     )
 
 
+def latest_balances(loan_rows: DataFrame) -> DataFrame:
+    """Each numbered loan's last dated row."""
+    return keep_latest(loan_rows.where(IS_DATED), ["loan_number"], LOAN_ORDER)
+
+
+def balances_of_months(loan_rows: DataFrame, deliveries: DataFrame, months: Collection[date]) -> DataFrame:
+    """The balances of some months, given the ``deliveries`` from which the loan rows are resolved.
+
+    A correction can move a record to another month, so months can only be picked after corrections are
+    resolved. Snapshots can be picked before: only those that mention the months are read and shuffled.
+    """
+    is_wanted = in_months("end_of_period", months)
+    snapshots = distinct_days(deliveries.where(is_wanted), "snapshot_date")
+    return monthly_balances(loan_rows.where(F.col("snapshot_date").isin(snapshots) & is_wanted))
+
+
 def previous(column: Column | str) -> Column:
     """The value in the loan's previous balance, whatever the gap."""
     return F.lag(column).over(loan_timeline())
@@ -30,11 +56,31 @@ def following(column: Column | str) -> Column:
     return F.lead(column).over(loan_timeline())
 
 
+def whole_timeline() -> WindowSpec:
+    """All of the loan's balances, in order."""
+    return loan_timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def months_around(first: int, last: int) -> WindowSpec:
+    """The loan's balances from ``first`` to ``last`` calendar months after this one; negative for before."""
+    return Window.partitionBy("loan_number").orderBy("month_number").rangeBetween(first, last)
+
+
+def latest(column: Column | str) -> Column:
+    """The value in the loan's last balance."""
+    return F.last(column).over(whole_timeline())
+
+
 def flow(amount: str) -> Column:
     """An amount's change since the loan's previous balance; null without one or if either side is null."""
     return F.col(amount) - previous(amount)
 
 
+def repayment() -> Column:
+    """The principal repaid since the loan's previous balance, to the lender and to others; 0 where unknown."""
+    return F.zeroifnull(flow("repaid_to_bank_usd")) + F.zeroifnull(flow("repaid_3rd_party_usd"))
+
+
 def follows_directly() -> Column:
     """Whether the loan's previous balance is of the calendar month before; null for its first."""
     return previous("month") == F.expr("last_day(add_months(month, -1))")

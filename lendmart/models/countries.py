@@ -53,7 +53,7 @@ def unregistered_entries(entries: DataFrame, iso_countries: DataFrame) -> DataFr
 def with_listed_country(rows: DataFrame, countries: DataFrame, *attributes: str) -> DataFrame:
     """Add attributes of the listed country that has each row's ``country_code``; null if none has it.
 
-    The list holds one row per two-letter code, so its size doesn't depend on the loans and it is broadcast.
+    Spark broadcasts the list after checking the size of its files, so the rows aren't shuffled by country.
     """
     listed = countries.select(F.col("iso2_code").alias("country_code"), *attributes)
-    return rows.join(F.broadcast(listed), "country_code", "left")
+    return rows.join(listed, "country_code", "left")

@@ -31,10 +31,11 @@ def is_loan(excluded_types: Mapping[str, Sequence[str]] = EXCLUDED_TYPES) -> Col
 def loan_history(loan_rows: DataFrame) -> DataFrame:
     """Loan rows with their key and validity: each holds from its period end until the loan's next one."""
     next_period = F.lead("end_of_period").over(loan_timeline())
-    return loan_rows.withColumn("next_period", next_period).select(
-        loan_snapshot_id(),
-        F.expr("* EXCEPT (next_period)"),
-        F.col("end_of_period").alias("valid_from"),
-        valid_until("next_period").alias("valid_to"),
-        F.isnull("next_period").alias("is_current"),
+    return loan_rows.withColumns(
+        {
+            "loan_snapshot_id": loan_snapshot_id(),
+            "valid_from": F.col("end_of_period"),
+            "valid_to": valid_until(next_period),
+            "is_current": next_period.isNull(),
+        }
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import from_epoch_seconds
-from lendmart.functions.json_values import parse_document, read_sql, unreadable_reason_sql
+from lendmart.functions.json_values import UNREAD, parse_document, read_sql, unreadable_reason_sql
 from lendmart.functions.keys import fx_rate_id
 from lendmart.operators.latest import keep_latest
 
@@ -46,6 +46,11 @@ def open_rate_documents(documents: DataFrame, rate_type: str = "string") -> Data
     )
 
 
+def rate_envelopes(documents: DataFrame) -> DataFrame:
+    """``open_rate_documents`` without the cost of reading the rates."""
+    return open_rate_documents(documents, UNREAD).drop("rates")
+
+
 def read_quotes(documents: DataFrame) -> DataFrame:
     """One row per entry of each document's rates, and one with a null currency for a document without any.
 

@@ -41,6 +41,11 @@ def open_statements(documents: DataFrame, record_type: str) -> DataFrame:
     )
 
 
+def statement_envelopes(documents: DataFrame) -> DataFrame:
+    """``open_statements`` without the cost of taking the records apart."""
+    return open_statements(documents, "struct<>").drop("loans")
+
+
 def read_records(
     documents: DataFrame, portfolios: Sequence[Portfolio] = PORTFOLIOS, fields: Collection[str] = FIELD_TYPES
 ) -> DataFrame:
@@ -68,7 +73,8 @@ def read_records(
     def finished(name: str) -> str:
         return per_portfolio({system: field.formula or name for system, field in variants[name].items()})
 
-    texts = {name: from_key(name, "record.{}") for name in variants}
+    published = [name for name, choices in variants.items() if any(field.key for field in choices.values())]
+    texts = {name: from_key(name, "record.{}") for name in published}
     checks = {name: f"{name} IS NULL AND {texts[name]} IS NOT NULL" for name in texts if FIELD_TYPES[name] != TEXT}
     findings = [
         f"IF({check}, struct({from_key(name, "'{}'")} AS field,"

@@ -1,37 +1,52 @@
 """Graph algorithms as repeated joins. Edges are the columns ``source`` and ``target``.
 
-Both run until they are done, in a number of passes that is logarithmic in the longest chain. Each pass is
-written to the shared folder, which keeps the plan short and survives the loss of executors.
+Both run until they are done, in a logarithmic number of passes. Each pass is written to the shared folder,
+which keeps the plan short and survives the loss of executors.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.operators.salting import salted_lookup, with_group_totals
 from lendmart.storage.scratch import materialize
 
-# The number of parts into which a hub's edges are split.
-_SALTS = 1024
+# Contraction ends when no more than this many edges, a few megabytes, are left.
+REMAINDER_EDGES = 100_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the smallest node that it is connected to, in either direction.
+def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+    """``node`` and ``component``, one of the nodes that it is connected to. Nodes without a neighbour have no row.
 
-    Nodes that are the smallest of their component have no row. This is the alternation of large and small
-    stars from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), which never holds more
-    edges than it started with.
+    Each pass merges every node into the neighbour that is first in a new pseudo-random order, which shrinks
+    any graph by a constant factor, long chains and hubs included (Bögeholz, Brand and Todor, "In-database
+    connected component analysis", 2018). The counted remainder is settled by union-find.
     """
-    downhill = edges.selectExpr("greatest(source, target) AS source", "least(source, target) AS target")
-    while True:
-        downhill = materialize(downhill.where("source != target").distinct(), "components")
-        if _is_star_forest(downhill):
-            return downhill.selectExpr("source AS node", "target AS component")
-        downhill = _small_stars(_large_stars(downhill))
+    merges = []
+    edges = _simple_graph(edges)
+    while edges.count() > remainder_edges:
+        merges.append(_pick_leaders(edges, seed=len(merges)))
+        edges = _simple_graph(_relabel(_relabel(edges, merges[-1]), merges[-1]))
+
+    components = _union_find(edges)
+    for leaders in reversed(merges):
+        found = salted_lookup(leaders, components.withColumnRenamed("node", "leader"), "leader", "node")
+        components = materialize(found.selectExpr("node", "coalesce(component, leader) AS component"), "components")
+    return components
+
+
+def with_component(nodes: DataFrame, node: str, edges: DataFrame) -> DataFrame:
+    """Add ``component``, which is equal for rows whose nodes are connected."""
+    components = connected_components(edges).withColumnRenamed("node", node)
+    return nodes.join(components, node, "left").withColumn("component", F.coalesce("component", node))
 
 
 def link_members(memberships: DataFrame, group: str, member: str) -> DataFrame:
     """Edges that connect the members of each group: one per member, to the smallest, instead of all pairs."""
-    edges = memberships.select(F.col(group).alias("source"), F.col(member).alias("target")).dropna().distinct()
-    return _with_smallest_target(edges).selectExpr("target AS source", "smallest AS target")
+    members = memberships.select(group, F.col(member).alias("source")).dropna().distinct()
+    return with_group_totals(members, group, "source", F.min("source").alias("target")).drop(group)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
@@ -39,8 +54,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 
     Each pass extends the longest known shortest paths by any known path, and so doubles the depth covered.
     """
-    links = edges.where("source != target").selectExpr("source", "target", "1 AS hops").distinct()
-    paths, depth = materialize(links, "paths"), 1
+    paths, depth = edges.where("source != target").selectExpr("source", "target", "1 AS hops"), 1
     while not (frontier := paths.where(F.col("hops") == depth)).isEmpty():
         extended = (
             frontier.selectExpr("source", "target AS via")
@@ -53,36 +67,39 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def _with_smallest_target(edges: DataFrame) -> DataFrame:
-    """Each edge with ``smallest``, the least target of its source. The join back is salted because of hubs."""
-    salted = edges.selectExpr("source", "target", f"pmod(hash(target), {_SALTS}) AS salt")
-    smallest = (
-        salted.groupBy("source")
-        .agg(F.min("target").alias("smallest"), F.collect_set("salt").alias("salts"))
-        .selectExpr("source", "smallest", "explode(salts) AS salt")
-    )
-    return salted.join(smallest, ["source", "salt"])
+def _simple_graph(edges: DataFrame) -> DataFrame:
+    """The edges without direction, loops or repeats."""
+    ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
+    return materialize(ordered.where("source != target").distinct(), "edges")
+
+
+def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with its ``leader``, the first among itself and its neighbours."""
+    neighbours = edges.selectExpr("*", "explode(array(source, target)) AS node")
+    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("source", "target")))
+    return materialize(neighbours.groupBy("node").agg(F.min(first)["name"].alias("leader")), "leaders")
+
 
+def _relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace each source by its leader and turn the edge around, so that a second call treats the other end."""
+    found = salted_lookup(edges, leaders.withColumnRenamed("node", "source"), "source", "target")
+    return found.selectExpr("target AS source", "leader AS target")
 
-def _large_stars(downhill: DataFrame) -> DataFrame:
-    """Attach each node's larger neighbours to the smallest among itself and its neighbours."""
-    both_ways = downhill.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-    return (
-        _with_smallest_target(both_ways)
-        .where("target > source")
-        .selectExpr("target AS source", "least(source, smallest) AS target")
-    )
 
+def _union_find(edges: DataFrame) -> DataFrame:
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parents = {}
 
-def _small_stars(downhill: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the smallest of them."""
-    return _with_smallest_target(downhill).selectExpr(
-        "IF(target = smallest, source, target) AS source", "smallest AS target"
-    )
+        def root(node):
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
 
+        for batch in batches:
+            for source, target in zip(batch["source"], batch["target"]):
+                parents[root(target)] = root(source)
+        if parents:
+            yield pd.DataFrame({"node": list(parents), "component": list(map(root, parents))})
 
-def _is_star_forest(downhill: DataFrame) -> bool:
-    """Whether every node that has an edge to a smaller one has no other edge."""
-    ends = downhill.selectExpr("stack(2, source, true, target, false) AS (node, is_source)")
-    nodes = ends.groupBy("node").agg(F.expr("bool_or(is_source) AND count(*) > 1 AS unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    node_type = dict(edges.dtypes)["source"]
+    return materialize(edges.coalesce(1).mapInPandas(settle, f"node {node_type}, component {node_type}"), "components")

@@ -12,6 +12,10 @@ from lendmart.models import quotes, statements
 from lendmart.models.records import to_staged
 from lendmart.portfolios import IBRD, IDA, Portfolio
 
+# How far an incremental load looks back from the latest staged upload.
+STATEMENT_LOOKBACK = timedelta(days=30)
+RATE_LOOKBACK = timedelta(days=3)
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -46,6 +50,10 @@ class Feed:
     def owns_document(self) -> Column:
         return F.col("object_key").startswith(self.folder)
 
+    def read_stamp(self, text: str) -> Column:
+        """The text of an envelope's ``uploaded_at`` as a time; null if unreadable."""
+        return F.expr(read_sql(text, self.stamp_type)).cast("timestamp_ntz")
+
     def upload_time(self) -> Column:
         """A document's ``uploaded_at`` as a time, at a fraction of the cost of ``parse``; null if unreadable."""
         stamp = read_sql("stamp", self.stamp_type)
@@ -60,7 +68,7 @@ def _statement_feed(portfolio: Portfolio) -> Feed:
         table_name=f"{portfolio.slug}_snapshots",
         key="loan_snapshot_id",
         precedence=statements.PRECEDENCE,
-        lookback=timedelta(days=30),
+        lookback=STATEMENT_LOOKBACK,
         stamp_type="date",
         parse=lambda documents: statements.read_records(documents, [portfolio]),
         stage=lambda records: to_staged(statements.standing_records(records), portfolio),
@@ -75,7 +83,7 @@ FX_FEED = Feed(
     table_name="fx_rates",
     key="fx_rate_id",
     precedence=quotes.PRECEDENCE,
-    lookback=timedelta(days=3),
+    lookback=RATE_LOOKBACK,
     stamp_type="timestamp_ntz",
     parse=quotes.read_quotes,
     stage=quotes.standing_quotes,

@@ -230,7 +230,7 @@ def loan_files_to_balances(
     """Land the downloaded files, load and stage everything in the store, and build the balance facts."""
     warehouse = Warehouse(spark, warehouse_dir)
     land_loan_files(spark, data_dir, warehouse_dir=warehouse.root, run_day=run_day)
-    load_raw_documents(warehouse, "loan_documents", stream_documents(spark, data_dir, "loan_documents"))
+    load_raw_documents(warehouse, {"loan_documents": stream_documents(spark, data_dir, "loan_documents")})
     concurrently(
         spark, *(partial(staging.load_in_full, warehouse, feed, warehouse.read(feed.raw_table)) for feed in LOAN_FEEDS)
     )
@@ -253,7 +253,7 @@ def _stage(warehouse: Warehouse, feed: Feed, data_dir: str, extract: str, strict
 
 def _backfill(warehouse: Warehouse, portfolio: Portfolio, data_dir: str) -> None:
     if not warehouse.table(FEED_OF[portfolio].staging_table).exists():
-        staging.backfill(warehouse, portfolio, read_extract(warehouse.spark, data_dir, f"{portfolio.slug}_records"))
+        staging.backfill(warehouse, portfolio, read_extract(warehouse.spark, data_dir, portfolio.extract))
 
 
 def _merge(warehouse: Warehouse, portfolio: Portfolio, data_dir: str, full_refresh: bool) -> DataFrame:

@@ -41,6 +41,11 @@ class Portfolio:
         """The prefix of the object keys under which its statements land."""
         return f"loan-snapshots/{self.slug}/"
 
+    @property
+    def extract(self) -> str:
+        """The name of the input table with its typed records of the past."""
+        return f"{self.slug}_records"
+
     @property
     def published(self) -> tuple[Field, ...]:
         """The fields that the publisher sends."""

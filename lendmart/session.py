@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -18,9 +19,8 @@ def build_session(app_name: str = "lendmart", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
-def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Run independent steps at once. All of them finish; then the first failure, if any, is raised."""
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once and return their results. All finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         outcomes = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for outcome in outcomes:
-        outcome.result()
+    return [outcome.result() for outcome in outcomes]

@@ -5,11 +5,15 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.portfolios import PORTFOLIOS, Portfolio
+from lendmart.storage import files
 
 DOCUMENT_SCHEMA = "object_key string, landed_at timestamp_ntz, jsontext string"
 
 # How much input one micro-batch takes, so that a backlog is worked off in restartable steps.
-BATCH_BYTES = "64g"
+BATCH_BYTES = 64 << 30
+
+# The smallest piece into which Spark cuts a file by default.
+_SPLIT_BYTES = 4 << 20
 
 
 def _texts(*names: str) -> str:
@@ -22,7 +26,7 @@ def _records_schema(portfolio: Portfolio) -> str:
 
 
 SCHEMAS = {
-    **{f"{portfolio.slug}_records": _records_schema(portfolio) for portfolio in PORTFOLIOS},
+    **{portfolio.extract: _records_schema(portfolio) for portfolio in PORTFOLIOS},
     "loan_documents": DOCUMENT_SCHEMA,
     "fx_documents": DOCUMENT_SCHEMA,
     "loan_files": _texts("file_name", "body"),
@@ -45,21 +49,22 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of JSON texts that are about to be parsed."""
-    return spread(read_extract(spark, data_dir, name))
+    return _spread(read_extract(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
-def stream_documents(spark: SparkSession, data_dir: str, name: str, batch_bytes: str = BATCH_BYTES) -> DataFrame:
-    """An input table as a stream that picks up each of its Parquet files once."""
+def stream_documents(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """An input table of JSON texts as a stream that picks up each of its Parquet files once."""
     # A stream's path must be a folder or a pattern; the pattern also matches a table that is one file.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.option("maxFileAge", "36500d").parquet(f"{folder}/{{{name}.parquet}}")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), f"{data_dir}/{name}.parquet")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores.
+def _spread(scan: DataFrame, path: str) -> DataFrame:
+    """Give every core a share of a table that is too small to be split among them.
 
-    JSON compresses so well that a small file can hold minutes of parsing. A large scan is left alone.
+    JSON compresses so well that a small file can hold minutes of parsing. A large table isn't shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    is_small = files.size_in_bytes(scan.sparkSession, path) < cores * _SPLIT_BYTES
+    return scan.repartition(cores) if is_small else scan

@@ -26,7 +26,7 @@ class LandingZone:
         reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA)
         return self._as_documents(reader.option("recursiveFileLookup", "true").load(self.root))
 
-    def stream(self, batch_bytes: str = BATCH_BYTES) -> DataFrame:
+    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
         """The documents as they land."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)

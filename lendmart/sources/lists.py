@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.sources.extracts import read_extract
+
 # Quotes are doubled, blanks are data, and only an unquoted empty field is null: `NA` is a country code.
 _CSV_OPTIONS = {
     "header": "true",
@@ -58,6 +60,11 @@ def read_list(spark: SparkSession, path: str, listing: ReferenceList) -> DataFra
     )
 
 
+def open_list(spark: SparkSession, listing: ReferenceList, data_dir: str, csv_path: str | None) -> DataFrame:
+    """A list from the CSV file, if one is given, else from its extract."""
+    return read_list(spark, csv_path, listing) if csv_path else read_extract(spark, data_dir, listing.name)
+
+
 def write_list(rows: DataFrame, path: str, listing: ReferenceList, line_end: str = "\n") -> None:
     """Write a list as CSV with a header line, in key order, into a folder that doesn't exist yet."""
     ordered = rows.select(*listing.columns).orderBy(listing.key)

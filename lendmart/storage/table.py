@@ -11,13 +11,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.operators.days import distinct_days
 from lendmart.operators.joins import null_safe_join
 from lendmart.operators.latest import keep_latest
 from lendmart.storage import files
 from lendmart.storage.scratch import cached
 
 PERIOD = "period"
-BATCH_ID = "batch_id"
+BATCH_COLUMNS = "stream string, batch_id bigint"
 _PENDING, _SETTLED = "pending", "settled"
 
 
@@ -89,6 +90,11 @@ class Table:
             rows = rows.where(F.col(PERIOD).isin(*periods))
         return rows.drop(PERIOD)
 
+    def periods(self) -> list[date]:
+        """The first days of the table's partitions, from the names of its folders."""
+        names = [name.partition("=") for name in files.list_names(self.spark, self.path)]
+        return sorted(date.fromisoformat(value) for column, _, value in names if column == PERIOD)
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make the rows the whole table and return them as stored. They must not be read from the table."""
         rows = self.spec.conform(rows)
@@ -105,6 +111,14 @@ class Table:
             for period in emptied:
                 _writer(rows.limit(0), "overwrite").parquet(f"{self.path}/{PERIOD}={period}")
 
+    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+        """In an unpartitioned table, put the rows in place of the stored ones that meet the condition."""
+        self.recover()
+        if self.exists():
+            self.rewrite(self.read().where(~condition).unionByName(self.spec.conform(rows)))
+        else:
+            self.replace(rows)
+
     def upsert(self, increment: DataFrame, key: str, precedence: Sequence[str] = ()) -> None:
         """Add rows, one per key, in place of the stored rows with their keys.
 
@@ -156,7 +170,7 @@ class Table:
         return F.trunc(self.spec.partition_by, self.spec.partition_unit)
 
     def _periods_of(self, rows: DataFrame) -> set[date]:
-        return {period for (period,) in rows.select(self._period()).distinct().collect()}
+        return set(distinct_days(rows, self._period()))
 
     def _overwrite(self, rows: DataFrame, partition_overwrite: str) -> None:
         if not self.spec.partition_by:
@@ -168,22 +182,27 @@ class Table:
 
 
 class BatchLog:
-    """An append-only table with a folder per micro-batch. A replayed batch replaces its own folder."""
+    """An append-only table with a folder per stream and micro-batch. A replayed batch replaces its own folder."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
         self.spec = spec
 
-    def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store a batch and return it as stored."""
-        folder = f"{self.path}/{BATCH_ID}={batch_id}"
+    def write(self, rows: DataFrame, stream: str, batch_id: int) -> DataFrame:
+        """Store a stream's batch and return it as stored."""
+        folder = f"{self.path}/stream={stream}/batch_id={batch_id}"
         _writer(self.spec.conform(rows), "overwrite").parquet(folder)
         return self.spark.read.schema(self.spec.ddl).parquet(folder)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those before one."""
-        rows = _read_or_empty(self.spark, self.path, f"{self.spec.ddl}, {BATCH_ID} bigint")
-        if before is not None:
-            rows = rows.where(F.col(BATCH_ID) < before)
-        return rows.drop(BATCH_ID)
+    def read(self) -> DataFrame:
+        """The rows of all batches of all streams."""
+        return self._batches().select(*self.spec.columns)
+
+    def read_before(self, stream: str, batch_id: int) -> DataFrame:
+        """The rows of a stream's earlier batches."""
+        is_earlier = (F.col("stream") == stream) & (F.col("batch_id") < batch_id)
+        return self._batches().where(is_earlier).select(*self.spec.columns)
+
+    def _batches(self) -> DataFrame:
+        return _read_or_empty(self.spark, self.path, f"{self.spec.ddl}, {BATCH_COLUMNS}")

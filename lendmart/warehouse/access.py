@@ -1,5 +1,7 @@
 """A warehouse under one root folder: ``<root>/<schema>/<table>``."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendmart.models.records import from_staged
@@ -43,6 +45,10 @@ class Warehouse:
     def landing_zone(self) -> LandingZone:
         return LandingZone(self.spark, f"{self.root}/landing")
 
+    def new_export(self, name: str) -> str:
+        """A path for files that are handed to others, so that no earlier export is overwritten."""
+        return f"{self.root}/exports/{name}-{uuid.uuid4().hex}"
+
     def stream_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint and its private tables, which are only valid together."""
         return f"{self.root}/streams/{stream}"

@@ -258,6 +258,6 @@ LOGS = {
     ),
     "audit.raw_loads": TableSpec(
         "What the raw loader did with each landed file.",
-        dict(origin=TEXT, object_key=TEXT, landed_at=TIME, raw_table=TEXT, status=TEXT, item_count=INT),
+        dict(object_key=TEXT, landed_at=TIME, raw_table=TEXT, status=TEXT, item_count=INT),
     ),
 }
