@@ -1,5 +1,10 @@
 -- Nulls, blanks and distinct values per column of the typed records.
-WITH cells AS (
+WITH declared AS (
+    SELECT 'ibrd_records' AS table_name, column_name FROM (DESCRIBE ibrd_records)
+    UNION ALL
+    SELECT 'ida_records', column_name FROM (DESCRIBE ida_records)
+),
+cells AS (
     SELECT 'ibrd_records' AS table_name, *
     FROM (SELECT DISTINCT COLUMNS(*)::VARCHAR FROM ibrd_records)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (record_id))))
@@ -12,10 +17,12 @@ counted AS (SELECT *, count(value) OVER (PARTITION BY table_name, column_name, v
 SELECT
     table_name,
     column_name,
-    count(*) AS row_count,
-    count(*) - count(value) AS null_count,
+    count(record_id) AS row_count,
+    count(record_id) - count(value) AS null_count,
     count(*) FILTER (regexp_full_match(value, ' *')) AS blank_count,
     count(DISTINCT value) AS distinct_count,
-    max(frequency) AS top_count
-FROM counted
+    coalesce(max(frequency), 0) AS top_count
+FROM declared
+LEFT JOIN counted USING (table_name, column_name)
+WHERE column_name != 'record_id'
 GROUP BY ALL
