@@ -5,8 +5,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.models import marts
 from lendmart.models.balances import balances_of_months, monthly_balances
-from lendmart.models.history import is_loan
+from lendmart.models.history import is_loan, loan_history
 from lendmart.models.quotes import read_quotes, standing_quotes, usable_rates
 from lendmart.models.records import from_published, resolve_corrections
 from lendmart.operators.joins import union_all
@@ -63,6 +64,17 @@ class LoanBook:
     def countries(self) -> DataFrame:
         return read_extract(self.spark, self.folder, "countries")
 
+    @cached_property
+    def star(self) -> marts.Star:
+        return marts.Star(
+            marts.dim_borrowers(self.loan_rows),
+            marts.dim_countries(self.countries),
+            marts.dim_date(self.spark),
+            marts.dim_loans(self.loan_rows),
+            marts.fact_fx_rates(self.quotes),
+            marts.fact_loan_balances(loan_history(self.loan_rows)),
+        )
+
 
 class StagedLoanBook(LoanBook):
     """The book over a built warehouse, where corrections are resolved already: one shuffle less, no JSON."""
@@ -83,6 +95,10 @@ class StagedLoanBook(LoanBook):
     def countries(self) -> DataFrame:
         return Warehouse(self.spark, self.folder).read("raw.countries")
 
+    @cached_property
+    def star(self) -> marts.Star:
+        return marts.Star(*(Warehouse(self.spark, self.folder).read(f"marts.{name}") for name in marts.Star._fields))
+
 
 def open_book(spark: SparkSession, folder: str) -> LoanBook:
     """The book over a folder that holds either a built warehouse or extracts."""

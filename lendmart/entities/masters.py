@@ -111,11 +111,11 @@ def _names(spellings: DataFrame) -> DataFrame:
 
 def _typos(names: DataFrame) -> DataFrame:
     """Link a little-used name to its most used neighbour, one edit away. Different numbers are no typo."""
-    pairs = one_edit_pairs(names.where(F.length("name") >= _SHORTEST_TYPO), "home", "name")
-    pairs = pairs.where(F.regexp_replace("text_a", r"\D", "") == F.regexp_replace("text_b", r"\D", ""))
+    blocked = names.withColumn("block", F.struct("home", F.regexp_extract_all("name", F.lit(r"(\d+)")).alias("numbers")))
+    pairs = one_edit_pairs(blocked.where(F.length("name") >= _SHORTEST_TYPO), "block", "name")
     for side in ("a", "b"):
-        use = names.select("home", F.col("name").alias(f"text_{side}"), F.struct("loans", "name_id").alias(side))
-        pairs = pairs.join(use, ["home", f"text_{side}"])
+        use = blocked.select("block", F.col("name").alias(f"text_{side}"), F.struct("loans", "name_id").alias(side))
+        pairs = pairs.join(use, ["block", f"text_{side}"])
     return (
         pairs.select(F.least("a", "b").alias("rare"), F.greatest("a", "b").alias("usual"))
         .where(f"rare.loans < {_ESTABLISHED_LOANS} OR rare.loans * {_ESTABLISHED_LOANS} <= usual.loans")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_end_of
-from lendmart.functions.money import clamp, ratio, total
+from lendmart.functions.money import ratio, total
 from lendmart.functions.text import clean_code
 from lendmart.models.balances import flow
 from lendmart.models.countries import with_listed_country
@@ -21,27 +21,31 @@ from lendmart.reports.delays import with_repayment_standing
 
 @dataclass(frozen=True)
 class Factor:
-    """A factor earns none of its ``points`` at 0 or below, all of them at ``worst``, and half if it is unknown."""
+    """A factor earns none of its ``points`` at 0 or below, and half of them at ``serious`` or if it is unknown.
+
+    It never earns all, so that a very bad record still scores worse than a bad one.
+    """
 
     name: str
     points: int
-    worst: float
+    serious: float
 
     def earned(self) -> Column:
-        return F.coalesce(clamp(F.col(self.name) / self.worst), F.lit(0.5)) * self.points
+        value = F.greatest(F.coalesce(self.name, F.lit(self.serious)), F.lit(0.0))
+        return self.points * value / (value + self.serious)
 
 
 SCORECARD = (
-    Factor("overdue_share", points=40, worst=0.10),
-    Factor("debt_growth", points=15, worst=0.40),
-    Factor("concessional_share", points=20, worst=1.00),
-    Factor("depreciation", points=25, worst=0.30),
+    Factor("overdue_share", points=40, serious=0.05),
+    Factor("debt_growth", points=15, serious=0.20),
+    Factor("concessional_share", points=20, serious=0.50),
+    Factor("depreciation", points=25, serious=0.15),
 )
 # Each grade with the score below which it is given.
 GRADES = {"A": 20, "B": 30, "C": 45, "D": 60, "E": float("inf")}
 
-# A country's repayment record is blended with this many loan-months of its income group's.
-_PRIOR_MONTHS = 60
+# Every repayment record starts with this many good loan-months, so that a very short one can't be ruinous.
+_GRACE_MONTHS = 12
 
 
 def country_risk_scores(balances: DataFrame, countries: DataFrame, rates: DataFrame, month: date) -> DataFrame:
@@ -54,14 +58,13 @@ def country_risk_scores(balances: DataFrame, countries: DataFrame, rates: DataFr
     ``depreciation``: the year's rise in the price of the dollar.
     """
     peers = Window.partitionBy("income_group")
-    usual_overdue = F.zeroifnull(ratio(F.sum("overdue").over(peers), F.sum("due").over(peers)))
     score = sum(factor.earned() for factor in SCORECARD)
     return (
         with_listed_country(_track_records(balances, month), countries, "country", "income_group", "currency")
         .join(_depreciation(rates, month), "currency", "left")
         .withColumns(
             {
-                "overdue_share": (F.col("overdue") + usual_overdue * _PRIOR_MONTHS) / (F.col("due") + _PRIOR_MONTHS),
+                "overdue_share": F.col("overdue") / (F.col("due") + _GRACE_MONTHS),
                 "debt_growth": ratio("growth_usd", F.greatest(F.expr("obligation_usd - growth_usd"), F.lit(0))),
                 "concessional_share": ratio(F.sum("ida_usd").over(peers), F.sum("obligation_usd").over(peers)),
             }

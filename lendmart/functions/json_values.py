@@ -23,19 +23,43 @@ _PATTERNS = {
 UNREAD = "array<int>"
 
 _END_MARK = "end of the document"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
+# A number that may fit a declared type, but has more digits than a double keeps.
+_LONG_NUMBER = r"\.\d{6,}+(?<=[\d.]{17})"
 
 
 def parse_document(text: str, schema: str) -> Column:
     """A generator of two columns: ``is_json``, and ``json``, the text read as ``schema``.
 
-    Parts that don't have the declared shape read as null. Spark's parser stops after the first value, so
-    a mark is put behind the text: it is reached only if nothing else follows. Being a generator, the
-    expression is evaluated once per row and never copied into the filters that use its result.
+    Parts that don't have the declared shape read as null. Being a generator, the expression is evaluated once
+    per row and never copied into the filters that use its result.
     """
+    return F.expr(f"inline({_through_variant(text, schema)})")
+
+
+def parse_values(text: str, schema: str) -> Column:
+    """``parse_document`` for a schema with many leaves, which ``from_json`` reads three times as fast.
+
+    That parser passes bare numbers through a double, and gives up on parts of the wrong shape. The few texts
+    for which either matters are read the slow way.
+    """
+    wrapped = f"""concat('{{"found": [', {text}, '], "{_END_MARK}": true}}')"""
+    quick = f"from_json({wrapped}, 'found array<{schema}>, `{_END_MARK}` boolean, misfit string', {_STRICT})"
+    is_exact = f"quick.misfit IS NULL AND quick.`{_END_MARK}` AND size(quick.found) = 1"
+    return F.expr(
+        f"""inline(transform(
+            array(IF({text} RLIKE r'{_LONG_NUMBER}', NULL, {quick})),
+            quick -> IF({is_exact}, struct(true AS is_json, quick.found[0] AS json), {_through_variant(text, schema)}[0])
+        ))"""
+    )
+
+
+def _through_variant(text: str, schema: str) -> str:
+    """Spark's parsers stop after the first value, so a mark is put behind the text to show that nothing follows."""
     marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
     is_json = f"try_variant_get(parsed, '$[1]', 'string') <=> '{_END_MARK}'"
     value = f"IF({is_json}, try_variant_get(parsed, '$[0]', '{schema}'), NULL)"
-    return F.expr(f"inline(transform(array({marked}), parsed -> struct({is_json} AS is_json, {value} AS json)))")
+    return f"transform(array({marked}), parsed -> struct({is_json} AS is_json, {value} AS json))"
 
 
 def has_form_sql(text: str, data_type: str) -> str:

@@ -84,16 +84,3 @@ def repayment() -> Column:
 def follows_directly() -> Column:
     """Whether the loan's previous balance is of the calendar month before; null for its first."""
     return previous("month") == F.expr("last_day(add_months(month, -1))")
-
-
-def with_month_span(balances: DataFrame) -> DataFrame:
-    """Add ``earliest_month`` and ``latest_month`` of all the rows. Select the needed columns first.
-
-    The subquery takes whole rows so that its input equals the main query's: Spark then reuses the shuffles
-    below, instead of scanning and shuffling everything a second time.
-    """
-    row = F.struct("month", *(column for column in balances.columns if column != "month"))
-    span = balances.agg(F.struct(F.min(row)["month"].alias("earliest"), F.max(row)["month"].alias("latest")))
-    return balances.withColumn("_span", span.scalar()).selectExpr(
-        "* EXCEPT (_span)", "_span.earliest AS earliest_month", "_span.latest AS latest_month"
-    )

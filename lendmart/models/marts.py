@@ -1,6 +1,7 @@
 """The star schema's dimensions and facts."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,17 @@ BALANCE_MEASURES = (
 )
 
 
+class Star(NamedTuple):
+    """The six tables of the star schema."""
+
+    dim_borrowers: DataFrame
+    dim_countries: DataFrame
+    dim_date: DataFrame
+    dim_loans: DataFrame
+    fact_fx_rates: DataFrame
+    fact_loan_balances: DataFrame
+
+
 def dim_borrowers(loan_rows: DataFrame, per_snapshot: bool = False) -> DataFrame:
     """One row per borrower name and country, or with ``per_snapshot`` one per loan row."""
     borrowers = loan_rows.select("borrower", "country_code")

@@ -12,7 +12,8 @@ RATES_FOLDER = "fx-rates/"
 RATE = "decimal(16,8)"
 BASE_CURRENCY = "USD"
 
-QUOTE_KEY = ("base_currency", "quote_currency", "reported_date")
+# The day comes first because Spark sorts fastest when the leading column tells most rows apart.
+QUOTE_KEY = ("reported_date", "quote_currency", "base_currency")
 # Among the quotes of one day, the greatest in these columns stands.
 PRECEDENCE = ("uploaded_at", "object_key")
 

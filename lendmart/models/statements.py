@@ -5,7 +5,7 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.json_values import parse_document, read_sql, unreadable_reason_sql
+from lendmart.functions.json_values import parse_values, read_sql, unreadable_reason_sql
 from lendmart.models.records import RECORD_KEY
 from lendmart.operators.latest import keep_latest
 from lendmart.portfolios import DATE, FIELD_TYPES, PORTFOLIOS, TEXT, Field, Portfolio
@@ -34,7 +34,7 @@ def open_statements(documents: DataFrame, record_type: str) -> DataFrame:
                   OR exists(json.loans, record -> record IS NULL) THEN 'bad_envelope'
         END AS defect"""
     return (
-        documents.select(*kept, source_system(), parse_document("jsontext", envelope))
+        documents.select(*kept, source_system(), parse_values("jsontext", envelope))
         .selectExpr("*", *(f"{read_sql(f'json.{key}', DATE)} AS {key}" for key in ("snapshot_date", "uploaded_at")))
         .selectExpr("*", defect)
         .selectExpr("* EXCEPT (is_json, json)", "IF(defect IS NULL, json.loans, NULL) AS loans")

@@ -14,6 +14,11 @@ def rate_timeline() -> WindowSpec:
     return Window.partitionBy("currency").orderBy("reported_date")
 
 
+def spread_currencies(rates: DataFrame) -> DataFrame:
+    """Deal the currencies out to all cores before a sliding window, which is much work on few bytes."""
+    return rates.repartition(rates.sparkSession.sparkContext.defaultParallelism, "currency")
+
+
 def with_previous_rate(rates: DataFrame) -> DataFrame:
     """Add ``previous_date`` and ``previous_rate``, whatever the gap; null for a currency's first rate."""
     return rates.select(

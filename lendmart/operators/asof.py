@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_number
-from lendmart.storage.scratch import materialize
+from lendmart.storage.scratch import materialize_measured
 
 # A lookup table of up to this many narrow rows (about 100 MB in memory) is sent to every executor.
 BROADCAST_ROWS = 1_000_000
@@ -27,18 +27,18 @@ class AsOfIndex:
             F.lead(day).over(Window.partitionBy(key).orderBy(day)).alias("_next"),
             F.struct("*").alias("_entry"),
         )
-        entries = materialize(entries, "as-of-index")
-        size = entries.agg(
+        entries, size = materialize_measured(
+            entries,
+            "as-of-index",
             F.count("*").alias("entries"),
             F.count_if(F.isnull("_next")).alias("keys"),
-            F.coalesce(month_number(F.min("_from")), F.lit(0)).alias("first_month"),
-            F.coalesce(month_number(F.max("_from")), F.lit(0)).alias("last_month"),
-        ).first()
-
-        self._last_month = F.lit(size.last_month)
+            month_number(F.min("_from")).alias("first_month"),
+            month_number(F.max("_from")).alias("last_month"),
+        )
+        self._last_month = F.lit(size["last_month"] or 0)
         held_until = F.coalesce(month_number(F.date_sub("_next", 1)), self._last_month)
         index = entries.withColumn("_month", F.explode(F.sequence(month_number("_from"), held_until)))
-        most_rows = size.entries + size["keys"] * (size.last_month - size.first_month)
+        most_rows = size["entries"] + size["keys"] * (size["last_month"] - size["first_month"]) if size["keys"] else 0
         self._index = F.broadcast(index) if most_rows <= broadcast_rows else index.hint("merge")
 
     def look_up(self, probes: DataFrame, key: str, day: Column, **outputs: str) -> DataFrame:

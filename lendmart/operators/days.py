@@ -1,10 +1,20 @@
-"""Turning the dates that occur in a table into literals, with which scans can skip partitions and files."""
+"""Turning the dates that occur in a table into literals, which need no join and let scans skip files."""
 
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lendmart.storage.scratch import materialize_measured
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> list[date]:
     """The non-null values of a date, in order. The calendar bounds their number, however many rows there are."""
     return sorted(found for (found,) in rows.select(day).distinct().collect() if found)
+
+
+def with_span(rows: DataFrame, day: str, keep: Column | None = None) -> DataFrame:
+    """The rows that meet ``keep``, with the ``earliest`` and ``latest`` day of all rows, which are computed once."""
+    bounds = {"earliest": F.min(day), "latest": F.max(day)}
+    kept, span = materialize_measured(rows, "span", *(bound.alias(name) for name, bound in bounds.items()), keep=keep)
+    return kept.withColumns({name: F.lit(span[name]).cast("date") for name in bounds})

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.operators.joins import null_safe_join
-
-# Ranges per factor of e. Each spans under 1 % of its values, and all of double precision needs 200,000.
-_RESOLUTION = 128
+# Ranges per factor of e, so that each spans 3 % of its values.
+_RESOLUTION = 32
+# More than the logarithm of the smallest double is below 0.
+_LOG_OFFSET = 750
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
@@ -22,30 +22,28 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *aggregates:
     ``ties`` rows hold the value, ``below`` rows a smaller one, and the group has ``group_size`` rows.
     Any ``aggregates`` are computed over the rows that hold the value.
     """
+    value_range = F.zeroifnull(F.floor(F.signum(value) * (F.ln(F.abs(value)) + _LOG_OFFSET) * _RESOLUTION))
     counts = (
         rows.where(F.isnotnull(value))
         .groupBy(*group, value)
         .agg(F.count("*").alias("ties"), *aggregates)
-        .withColumn("_range", F.floor(F.signum(value) * F.log1p(F.abs(value)) * _RESOLUTION))
+        .withColumn("_cell", F.struct(F.struct(*group).alias("group"), value_range.alias("range")))
     )
-    in_range = Window.partitionBy(*group, "_range").orderBy(value)
-    ranked = counts.withColumn("_in_range", F.sum("ties").over(in_range) - F.col("ties"))
-
-    in_group = Window.partitionBy(*group)
+    in_group = Window.partitionBy("_cell.group")
     offsets = (
-        counts.groupBy(*group, "_range")
+        counts.groupBy("_cell")
         .agg(F.sum("ties").alias("_size"))
         .select(
-            *group,
-            "_range",
-            (F.sum("_size").over(in_group.orderBy("_range")) - F.col("_size")).alias("_offset"),
+            "_cell",
+            (F.sum("_size").over(in_group.orderBy("_cell.range")) - F.col("_size")).alias("_offset"),
             F.sum("_size").over(in_group).alias("group_size"),
         )
     )
     return (
-        null_safe_join(ranked, offsets, [*group, "_range"])
-        .withColumn("below", F.col("_offset") + F.col("_in_range"))
-        .drop("_range", "_in_range", "_offset")
+        counts.withColumn("below", F.sum("ties").over(Window.partitionBy("_cell").orderBy(value)) - F.col("ties"))
+        .join(offsets, "_cell")
+        .withColumn("below", F.col("below") + F.col("_offset"))
+        .drop("_cell", "_offset")
     )
 
 

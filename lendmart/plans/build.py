@@ -57,7 +57,7 @@ def build_warehouse(
 
     def rates() -> None:
         load(FX_FEED, fx_documents)
-        warehouse.table("marts.fact_fx_rates").replace(marts.fact_fx_rates(warehouse.read(FX_FEED.staging_table)))
+        warehouse.publish("marts.fact_fx_rates", marts.fact_fx_rates(warehouse.read(FX_FEED.staging_table)))
 
     def strays() -> None:
         staging.quarantine_unrouted(warehouse, loan_documents, LOAN_FEEDS)
@@ -68,31 +68,31 @@ def build_warehouse(
         rates,
         strays,
         lambda: build_countries(warehouse, countries),
-        lambda: warehouse.table("marts.dim_date").replace(marts.dim_date(spark)),
+        lambda: warehouse.publish("marts.dim_date", marts.dim_date(spark)),
     ]
     if economies is not None:
-        branches.append(lambda: warehouse.table("raw.economies").replace(economies))
+        branches.append(lambda: warehouse.publish("raw.economies", economies))
     concurrently(spark, *branches)
 
 
 def build_loan_marts(warehouse: Warehouse) -> None:
     """Rebuild the loan history from staging, in one shuffle, and from it the three marts that read it."""
     loan_rows = warehouse.staged_records().where(is_loan())
-    history = warehouse.table("staging.loan_history").replace(loan_history(loan_rows))
+    history = warehouse.publish("staging.loan_history", loan_history(loan_rows))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.table("marts.fact_loan_balances").replace(marts.fact_loan_balances(history)),
-        lambda: warehouse.table("marts.dim_borrowers").replace(marts.dim_borrowers(history)),
+        lambda: warehouse.publish("marts.fact_loan_balances", marts.fact_loan_balances(history)),
+        lambda: warehouse.publish("marts.dim_borrowers", marts.dim_borrowers(history)),
         # A loan's latest row is always among its current ones.
-        lambda: warehouse.table("marts.dim_loans").replace(marts.dim_loans(history.where("is_current"))),
+        lambda: warehouse.publish("marts.dim_loans", marts.dim_loans(history.where("is_current"))),
     )
 
 
 def build_countries(warehouse: Warehouse, countries: DataFrame) -> DataFrame:
     """Store the country list, report its overlong values, and build and return its dimension."""
-    stored = warehouse.table("raw.countries").replace(countries)
-    warehouse.table("audit.overlong_country_values").replace(overlong_values(stored, COUNTRIES))
-    return warehouse.table("marts.dim_countries").replace(marts.dim_countries(stored))
+    stored = warehouse.publish("raw.countries", countries)
+    warehouse.publish("audit.overlong_country_values", overlong_values(stored, COUNTRIES))
+    return warehouse.publish("marts.dim_countries", marts.dim_countries(stored))
 
 
 def control_totals(warehouse: Warehouse) -> DataFrame:

@@ -23,6 +23,7 @@ from lendmart.sources.extracts import read_documents, read_extract, stream_docum
 from lendmart.sources.lists import COUNTRIES, ECONOMIES, open_list, write_list
 from lendmart.streaming.raw_loader import load_raw_documents
 from lendmart.warehouse import Warehouse
+from lendmart.warehouse.catalog import register_tables
 from lendmart.warehouse.layout import LINEAGE
 
 
@@ -107,7 +108,7 @@ def build_country_list(
     concurrently(
         spark,
         lambda: write_list(listed, csv_dir or warehouse.new_export("countries"), COUNTRIES),
-        lambda: warehouse.table("audit.skipped_country_entries").replace(skipped),
+        lambda: warehouse.publish("audit.skipped_country_entries", skipped),
     )
     return listed
 
@@ -184,8 +185,12 @@ def warehouse_full_build(
     countries_csv: str | None = None,
     economies_csv: str | None = None,
     strict: bool = False,
+    register: bool = False,
 ) -> DataFrame:
-    """Build every table from the documents and lists alone, and return each one's count and control total."""
+    """Build every table from the documents and lists alone, and return each one's count and control total.
+
+    With ``register``, the tables are also entered in the session's catalog, in the schemas raw, staging and marts.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     build.build_warehouse(
         warehouse,
@@ -196,6 +201,8 @@ def warehouse_full_build(
         full_refresh=True,
         strict=strict,
     )
+    if register:
+        register_tables(warehouse)
     return build.control_totals(warehouse)
 
 
@@ -239,7 +246,7 @@ def loan_files_to_balances(
 
 
 def _publish(rows: DataFrame, table: str, warehouse_dir: str | None) -> DataFrame:
-    return Warehouse(rows.sparkSession, warehouse_dir).table(table).replace(rows)
+    return Warehouse(rows.sparkSession, warehouse_dir).publish(table, rows)
 
 
 def _staged(warehouse: Warehouse, feed: Feed) -> DataFrame:

@@ -19,7 +19,6 @@ def land_statement_files(
     if archive is not None:
         stored = stored.union(archive.select("object_key"))
 
-    report = warehouse.table("audit.loan_file_landing")
     with cached(landing.sort_loan_files(loan_files, stored)) as files:
         refused = files.where("status IN ('bad_name', 'bad_body')").withColumnRenamed("status", "reason")
         concurrently(
@@ -27,13 +26,12 @@ def land_statement_files(
             lambda: zone.put(landing.wrap_loan_files(files, run_day)),
             lambda: warehouse.table("quarantine.loan_files").add_missing(refused),
         )
-        return report.replace(files)
+        return warehouse.publish("audit.loan_file_landing", files)
 
 
 def land_rate_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     """Land the last good response of each second; return what became of each response."""
     zone = warehouse.landing_zone()
-    report = warehouse.table("audit.fx_response_landing")
     with cached(landing.stamp_responses(responses)) as stamped:
         outcomes = landing.sort_responses(stamped)
         failed = stamped.where("failure IS NOT NULL").withColumnRenamed("failure", "reason")
@@ -42,4 +40,4 @@ def land_rate_responses(warehouse: Warehouse, responses: DataFrame) -> DataFrame
             lambda: zone.put(landing.wrap_responses(outcomes), overwrite=True),
             lambda: warehouse.table("quarantine.fx_responses").add_missing(failed),
         )
-        return report.replace(outcomes)
+        return warehouse.publish("audit.fx_response_landing", outcomes)

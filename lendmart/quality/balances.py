@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_end, month_number
-from lendmart.models.balances import flow, following, with_month_span
+from lendmart.models.balances import flow, following
+from lendmart.operators.days import with_span
 
 
 def rule_violations(balances: DataFrame) -> DataFrame:
@@ -33,22 +34,23 @@ def rule_violations(balances: DataFrame) -> DataFrame:
 
 def missing_months(balances: DataFrame) -> DataFrame:
     """The runs of months in which a loan is absent, between its first balance and the latest month of any loan."""
-    spaced = balances.select("loan_number", "month", "borrowers_obligation_usd", following("month").alias("next_month"))
+    spaced = balances.select(
+        "loan_number",
+        "month",
+        month_end("month", 1).alias("first_missing"),
+        following("month").alias("next_month"),
+        F.col("borrowers_obligation_usd").alias("last_obligation_usd"),
+    )
+    last_missing = F.coalesce(month_end("next_month", -1), "latest")
     return (
-        with_month_span(spaced)
-        .withColumns(
-            {
-                "first_missing": month_end("month", 1),
-                "last_missing": F.coalesce(month_end("next_month", -1), "latest_month"),
-            }
-        )
-        .where("last_missing > month")
+        with_span(spaced, "month", keep=F.expr("next_month IS DISTINCT FROM first_missing"))
+        .where("month < latest")
         .select(
             "loan_number",
             "first_missing",
-            "last_missing",
-            (month_number("last_missing") - month_number("month")).alias("month_count"),
+            last_missing.alias("last_missing"),
+            (month_number(last_missing) - month_number("month")).alias("month_count"),
             F.isnull("next_month").alias("is_open"),
-            F.col("borrowers_obligation_usd").alias("last_obligation_usd"),
+            "last_obligation_usd",
         )
     )

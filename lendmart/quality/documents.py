@@ -129,7 +129,9 @@ def lookback_misses(documents: DataFrame, loaded: DataFrame) -> DataFrame:
     cutoffs = loaded.groupBy("source_system").agg(
         F.date_sub(F.max("uploaded_at"), STATEMENT_LOOKBACK.days).alias("cutoff")
     )
-    too_old = standing_records(read_records(documents)).join(cutoffs, "source_system").where("uploaded_at <= cutoff")
+    standing = standing_records(read_records(documents))
+    # There is one cutoff per portfolio.
+    too_old = standing.join(F.broadcast(cutoffs), "source_system").where("uploaded_at <= cutoff")
     target = loaded.groupBy(*RECORD_KEY).agg(F.max("uploaded_at").alias("target_uploaded_at"))
     return (
         null_safe_join(too_old, target, RECORD_KEY, "left")

@@ -38,8 +38,8 @@ def expect_disbursed_within_principal(warehouse: Warehouse, loan_documents: Data
     with cached(disbursement_excess(loan_documents)) as records:
         report, failures = concurrently(
             warehouse.spark,
-            lambda: warehouse.table("audit.disbursement_expectation").replace(excess_by_statement(records)),
-            lambda: warehouse.table("audit.over_disbursed_records").replace(records.where("excess_usd > 0")),
+            lambda: warehouse.publish("audit.disbursement_expectation", excess_by_statement(records)),
+            lambda: warehouse.publish("audit.over_disbursed_records", records.where("excess_usd > 0")),
         )
     return Verdict("no loan disburses more than its principal", report, failures)
 
@@ -47,5 +47,5 @@ def expect_disbursed_within_principal(warehouse: Warehouse, loan_documents: Data
 def expect_plausible_quotes(warehouse: Warehouse, fx_documents: DataFrame) -> Verdict:
     """Check every delivered quote, superseded or not. The report is the failing quotes."""
     with cached(read_quotes(fx_documents)) as entries:
-        failures = warehouse.table("audit.implausible_quotes").replace(implausible_quotes(entries))
+        failures = warehouse.publish("audit.implausible_quotes", implausible_quotes(entries))
     return Verdict("every quote lies near its currency's recent rates", failures, failures)

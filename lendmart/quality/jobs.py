@@ -11,7 +11,7 @@ from lendmart.models.statements import read_records
 from lendmart.operators.joins import union_all
 from lendmart.plans.feeds import rejections
 from lendmart.portfolios import PORTFOLIOS
-from lendmart.quality import anomalies, balances, countries, documents, expectations, rates, records
+from lendmart.quality import anomalies, balances, countries, documents, expectations, keys, rates, records
 from lendmart.sources.extracts import read_documents, read_extract
 from lendmart.sources.lists import COUNTRIES, ECONOMIES, open_list
 from lendmart.warehouse import Warehouse
@@ -53,7 +53,7 @@ def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_quarantine_report(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """List every statement document and value that staging rejects, with its place and the reason."""
     rejected = rejections(read_records(read_documents(spark, data_dir, "loan_documents")))
-    return Warehouse(spark, warehouse_dir).table("quarantine.loan_documents").replace(rejected)
+    return Warehouse(spark, warehouse_dir).publish("quarantine.loan_documents", rejected)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +82,21 @@ def snapshot_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.restatements(LoanBook(spark, data_dir).deliveries)
 
 
+def upload_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long after their snapshot records are uploaded, to judge when a month's figures are complete."""
+    return records.upload_delays(LoanBook(spark, data_dir).deliveries)
+
+
+def mart_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that the marts' keys are unique and that facts find their dimensions, as stored or else as built now."""
+    return keys.key_checks(open_book(spark, data_dir).star)
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the calendar dimension with the number of balance and rate facts dated on each day."""
+    return keys.calendar_coverage(open_book(spark, data_dir).star)
+
+
 def balance_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the balances whose amounts break the statement's accounting identities."""
     return balances.rule_violations(open_book(spark, data_dir).balances)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.models.quotes import BASE_CURRENCY, readable_quotes, standing_quotes, usable_rates
-from lendmart.models.valuation import rate_timeline
+from lendmart.models.valuation import rate_timeline, spread_currencies
 from lendmart.operators.asof import AsOfIndex
 
 # A quote is judged against the median of this many earlier rates, if there are at least a few, and is
@@ -22,7 +22,7 @@ def implausible_quotes(entries: DataFrame) -> DataFrame:
     recent = F.sort_array(F.collect_list("fx_rate").over(rate_timeline().rowsBetween(1 - HISTORY_LENGTH, 0)))
     middle = "(recent[(size(recent) - 1) DIV 2] + recent[size(recent) DIV 2]) * 0.5"
     medians = (
-        usable_rates(standing_quotes(entries))
+        spread_currencies(usable_rates(standing_quotes(entries)))
         .withColumn("recent", recent)
         .selectExpr("currency", "reported_date", f"IF(size(recent) >= {SHORTEST_HISTORY}, {middle}, NULL) AS median")
     )

@@ -1,6 +1,6 @@
 """Checks on the typed records as they were delivered, before corrections are resolved."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.models.records import RECORD_KEY
@@ -49,3 +49,14 @@ def restatements(deliveries: DataFrame) -> DataFrame:
             "last.disbursed_amount_usd - first.disbursed_amount_usd AS disbursed_change_usd",
         )
     )
+
+
+def upload_delays(deliveries: DataFrame) -> DataFrame:
+    """Per portfolio and days from snapshot to upload, the records delivered, and the share that had come by then."""
+    portfolio = Window.partitionBy("source_system")
+    arrived = F.sum("record_count").over(portfolio.orderBy("delay_days")) / F.sum("record_count").over(portfolio)
+    return (
+        deliveries.groupBy("source_system", F.date_diff("uploaded_at", "snapshot_date").alias("delay_days"))
+        .agg(F.count_distinct("record_id").alias("record_count"))
+        .withColumn("arrived_share", arrived)
+    )

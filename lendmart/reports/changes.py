@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_end, valid_until
-from lendmart.models.balances import following, follows_directly, previous, whole_timeline, with_month_span
+from lendmart.models.balances import following, follows_directly, previous, whole_timeline
 from lendmart.models.history import loan_timeline
+from lendmart.operators.days import with_span
 
 # The fields that make up a version of a loan's terms, and those that the change feed watches.
 TERMS = ("borrower", "loan_status", "interest_rate", "closed_date_most_recent")
@@ -55,16 +56,16 @@ def change_feed(balances: DataFrame) -> DataFrame:
         F.nullif(month_end("month", 1), following("month")).alias("removed_in"),
     )
     return (
-        with_month_span(compared)
+        with_span(compared, "month", keep=F.expr("changed IS DISTINCT FROM '' OR removed_in IS NOT NULL"))
         .selectExpr(
             "loan_number",
-            "earliest_month",
-            "latest_month",
+            "earliest",
+            "latest",
             """stack(2,
                    month, nvl2(changed, 'changed', 'added'), changed, earlier_debt, debt,
                    removed_in, 'removed', NULL, debt, NULL
                ) AS (month, change_type, changed_fields, old_obligation_usd, new_obligation_usd)""",
         )
-        .where("month > earliest_month AND month <= latest_month AND changed_fields IS DISTINCT FROM ''")
-        .drop("earliest_month", "latest_month")
+        .where("month > earliest AND month <= latest AND changed_fields IS DISTINCT FROM ''")
+        .drop("earliest", "latest")
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.money import ratio
-from lendmart.models.valuation import rate_timeline, with_previous_rate
+from lendmart.models.valuation import rate_timeline, spread_currencies, with_previous_rate
 from lendmart.operators.correlation import series_correlations
+from lendmart.operators.days import with_span
 
 # The days over which volatility is measured, and the moves that two currencies must share to be compared.
 VOLATILITY_DAYS = 90
@@ -14,13 +15,12 @@ MIN_SHARED_MOVES = 12
 
 def daily_calendar(rates: DataFrame) -> DataFrame:
     """Each currency's rate on every day from its first to the last of any currency, carried forward over gaps."""
-    last_day = rates.agg(F.max(F.struct("reported_date", "currency", "fx_rate"))["reported_date"]).scalar()
-    until = F.coalesce(F.date_sub(F.lead("reported_date").over(rate_timeline()), 1), last_day)
+    held = rates.withColumn("until", F.date_sub(F.lead("reported_date").over(rate_timeline()), 1))
     return (
-        rates.withColumn("until", until)
+        with_span(held, "reported_date")
         .selectExpr(
             "currency",
-            "explode(sequence(reported_date, until)) AS calendar_date",
+            "explode(sequence(reported_date, coalesce(until, latest))) AS calendar_date",
             "fx_rate",
             "reported_date AS rate_date",
         )
@@ -32,7 +32,7 @@ def rolling_volatility(rates: DataFrame, days: int = VOLATILITY_DAYS) -> DataFra
     """For every rate, the spread of the recent moves, and the value lost since the currency was strongest."""
     by_day = Window.partitionBy("currency").orderBy(F.unix_date("reported_date"))
     recent = by_day.rangeBetween(1 - days, 0)
-    return _with_moves(rates).select(
+    return _with_moves(spread_currencies(rates)).select(
         "currency",
         "reported_date",
         F.count("move").over(recent).alias("move_count"),

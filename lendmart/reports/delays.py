@@ -5,15 +5,9 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_end, month_number
 from lendmart.functions.money import ratio
-from lendmart.models.balances import (
-    following,
-    follows_directly,
-    latest_balances,
-    months_around,
-    previous,
-    with_month_span,
-)
+from lendmart.models.balances import following, follows_directly, latest_balances, months_around, previous
 from lendmart.models.history import loan_timeline
+from lendmart.operators.days import with_span
 from lendmart.operators.joins import null_safe_join
 from lendmart.portfolios import MONEY
 from lendmart.reports.measures import loan_count
@@ -55,18 +49,14 @@ def stalled_disbursements(balances: DataFrame, min_months: int = STALLED_MONTHS)
     measured = balances.withColumn("is_idle", is_idle.eqNullSafe(True)).select(
         "loan_number", "month", "undisbursed_amount_usd", "country_code", run_length.alias("month_count")
     )
-    return (
-        with_month_span(measured)
-        .where(F.col("month_count") >= min_months)
-        .select(
-            "loan_number",
-            month_end("month", 1 - F.col("month_count")).alias("first_month"),
-            F.col("month").alias("last_month"),
-            "month_count",
-            F.col("undisbursed_amount_usd").alias("undisbursed_usd"),
-            "country_code",
-            (F.col("month") == F.col("latest_month")).alias("is_ongoing"),
-        )
+    return with_span(measured, "month", keep=F.col("month_count") >= min_months).select(
+        "loan_number",
+        month_end("month", 1 - F.col("month_count")).alias("first_month"),
+        F.col("month").alias("last_month"),
+        "month_count",
+        F.col("undisbursed_amount_usd").alias("undisbursed_usd"),
+        "country_code",
+        F.expr("month = latest AS is_ongoing"),
     )
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.keys import country_id
 from lendmart.functions.money import ratio, total
-from lendmart.models.balances import latest
+from lendmart.models.balances import latest, monthly_balances
+from lendmart.models.history import is_loan
 from lendmart.models.marts import dim_countries
 from lendmart.operators.ranks import value_ranks
 from lendmart.portfolios import PORTFOLIOS
@@ -151,6 +152,20 @@ def project_financing(balances: DataFrame) -> DataFrame:
     )
 
 
+def excluded_instruments(records: DataFrame) -> DataFrame:
+    """Monthly totals of the standing records that are no loans: guarantees, grants and records without a type."""
+    return (
+        monthly_balances(records.where(~is_loan()))
+        .groupBy("month", "source_system", "loan_type")
+        .agg(
+            F.count("*").alias("instrument_count"),
+            total("original_principal_amount_usd").alias("principal_usd"),
+            total("disbursed_amount_usd").alias("disbursed_usd"),
+            undisbursed(),
+        )
+    )
+
+
 def _debtors(balances: DataFrame, *group: str) -> DataFrame:
     """Per group, the borrowers that owe something."""
     borrowers = balances.groupBy(*group, "borrower", "country_code").agg(loan_count(), obligation())

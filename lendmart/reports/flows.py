@@ -10,6 +10,9 @@ from lendmart.models.countries import with_listed_country
 from lendmart.operators.ranks import percentile, value_ranks
 from lendmart.reports.measures import added_up, loan_count, obligation
 
+# The lender's fiscal year ends with this month, and is named after the calendar year in which it ends.
+FISCAL_YEAR_END = 6
+
 
 def debt_service_burden(balances: DataFrame, countries: DataFrame) -> DataFrame:
     """Each income group's monthly repayments as a share of its debt."""
@@ -63,6 +66,24 @@ def rollforward(balances: DataFrame) -> DataFrame:
     )
 
 
+def fiscal_year_flows(balances: DataFrame) -> DataFrame:
+    """What each portfolio paid out to and got back from each region per fiscal year, and the difference.
+
+    A year with a ``month_count`` below twelve is incomplete.
+    """
+    fiscal_year = F.year(F.add_months("month", 12 - FISCAL_YEAR_END))
+    return (
+        balances.withColumns({"drawn": flow("disbursed_amount_usd"), "repaid": repayment()})
+        .groupBy(fiscal_year.alias("fiscal_year"), "source_system", "region")
+        .agg(
+            F.count_distinct("month").alias("month_count"),
+            total("drawn").alias("disbursed_usd"),
+            total("repaid").alias("repaid_usd"),
+        )
+        .withColumn("net_flow_usd", F.expr("disbursed_usd - repaid_usd").cast(TOTAL))
+    )
+
+
 def vintage_curves(balances: DataFrame) -> DataFrame:
     """The share of principal that each approval year's loans have drawn at each age, in total and at the median."""
     group = ["source_system", "approval_year", "age_months"]

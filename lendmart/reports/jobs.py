@@ -56,6 +56,11 @@ def project_financing(spark: SparkSession, data_dir: str, *, month: date = REPOR
     return exposure.project_financing(open_book(spark, data_dir).balances_of(month))
 
 
+def guarantees_and_grants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, by month and type, the instruments that the loan history and all other reports leave out."""
+    return exposure.excluded_instruments(open_book(spark, data_dir).records)
+
+
 def guarantor_exposure(spark: SparkSession, data_dir: str, *, month: date = REPORTING_MONTH) -> DataFrame:
     """Move debt that is guaranteed from abroad to the guarantor's country."""
     return guarantees.guarantor_exposure(open_book(spark, data_dir).balances_of(month))
@@ -82,6 +87,11 @@ def balance_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return flows.rollforward(open_book(spark, data_dir).balances)
 
 
+def fiscal_year_net_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show per fiscal year whether each region drew more from each portfolio than it repaid."""
+    return flows.fiscal_year_flows(open_book(spark, data_dir).balances)
+
+
 def vintage_disbursement_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how fast the loans of each approval year are drawn down."""
     return flows.vintage_curves(open_book(spark, data_dir).balances)

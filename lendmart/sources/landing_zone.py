@@ -10,7 +10,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 
 # What is percent-encoded in a file's name, because Spark would skip the file, take its name for a pattern
 # or a scheme, or because the key would lead out of the zone. Ordinary keys are stored as they are.
-_UNSAFE_IN_PATH = r"[%:\\*?\[\]{}\x00-\x1f]|(?:^|(?<=/))[._/]|/\Z"
+_UNSAFE_IN_PATH = r"[%:\\*?\[\]{}\x00-\x1f]|(?:^|(?<=/))[._/]|[/_]\Z"
 
 
 class LandingZone:

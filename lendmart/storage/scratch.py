@@ -2,11 +2,13 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import cache
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -38,6 +40,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(
+    rows: DataFrame, label: str, *aggregates: Column, keep: Column | None = None
+) -> tuple[DataFrame, Mapping[str, Any]]:
+    """``materialize`` the rows that meet ``keep``, and take named aggregates of all rows in the same pass.
+
+    Any aggregate may be None if there are no rows.
+    """
+    observation = Observation()
+    observed = rows.observe(observation, *aggregates)
+    stored = materialize(observed if keep is None else observed.where(keep), label)
+    return stored, defaultdict(lambda: None, observation.get)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of a block. Lost partitions are recomputed from their lineage."""

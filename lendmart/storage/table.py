@@ -60,9 +60,10 @@ def _writer(rows: DataFrame, mode: str, partition_overwrite: str = "static") ->
     )
 
 
-def _read_or_empty(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    if files.exists(spark, path):
-        return spark.read.schema(ddl).parquet(path)
+def _read_folders(spark: SparkSession, folders: list[str], ddl: str) -> DataFrame:
+    """The rows in those of the folders that exist."""
+    if found := [folder for folder in folders if files.exists(spark, folder)]:
+        return spark.read.schema(ddl).parquet(*found)
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
 
 
@@ -83,25 +84,20 @@ class Table:
 
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of the partitions that start on the given days. No rows before the first write."""
-        if not self.spec.partition_by:
-            return _read_or_empty(self.spark, self.path, self.spec.ddl)
-        rows = _read_or_empty(self.spark, self.path, f"{self.spec.ddl}, {PERIOD} date")
-        if periods is not None:
-            rows = rows.where(F.col(PERIOD).isin(*periods))
-        return rows.drop(PERIOD)
+        folders = [self.path] if periods is None else [self._folder(period) for period in periods]
+        return _read_folders(self.spark, folders, self.spec.ddl).drop(PERIOD)
 
     def periods(self) -> list[date]:
         """The first days of the table's partitions, from the names of its folders."""
         names = [name.partition("=") for name in files.list_names(self.spark, self.path)]
         return sorted(date.fromisoformat(value) for column, _, value in names if column == PERIOD)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table and return them as stored. They must not be read from the table."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make the rows the whole table. They must not be read from the table."""
         rows = self.spec.conform(rows)
         if self._is_pending():
             files.write_text(self.spark, self._journal_state, _SETTLED)
         self._overwrite(rows, "static")
-        return self.read()
 
     def replace_periods(self, rows: DataFrame, periods: Iterable[date]) -> None:
         """Make the rows the whole content of the given partitions; one without rows is emptied."""
@@ -109,7 +105,7 @@ class Table:
             emptied = set(periods) - self._periods_of(rows)
             self._overwrite(rows, "dynamic")
             for period in emptied:
-                _writer(rows.limit(0), "overwrite").parquet(f"{self.path}/{PERIOD}={period}")
+                _writer(rows.limit(0), "overwrite").parquet(self._folder(period))
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """In an unpartitioned table, put the rows in place of the stored ones that meet the condition."""
@@ -166,6 +162,9 @@ class Table:
         self._overwrite(self.spark.read.schema(self.spec.ddl).parquet(self._journal), "dynamic")
         files.write_text(self.spark, self._journal_state, _SETTLED)
 
+    def _folder(self, period: date) -> str:
+        return f"{self.path}/{PERIOD}={period}"
+
     def _period(self) -> Column:
         return F.trunc(self.spec.partition_by, self.spec.partition_unit)
 
@@ -205,4 +204,4 @@ class BatchLog:
         return self._batches().where(is_earlier).select(*self.spec.columns)
 
     def _batches(self) -> DataFrame:
-        return _read_or_empty(self.spark, self.path, f"{self.spec.ddl}, {BATCH_COLUMNS}")
+        return _read_folders(self.spark, [self.path], f"{self.spec.ddl}, {BATCH_COLUMNS}")

@@ -31,6 +31,11 @@ class Warehouse:
         """The rows of a table or log; none if it hasn't been written yet."""
         return self.log(name).read() if name in LOGS else self.table(name).read()
 
+    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make the rows the whole of a table, and return them as stored."""
+        self.table(name).replace(rows)
+        return self.read(name)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 
