@@ -5,6 +5,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendmart.functions.dates import in_months
 from lendmart.models import marts
 from lendmart.models.balances import balances_of_months, monthly_balances
 from lendmart.models.history import is_loan, loan_history
@@ -41,6 +42,11 @@ class LoanBook:
         """The standing records that are neither guarantees nor grants."""
         return self.records.where(is_loan())
 
+    @cached_property
+    def history(self) -> DataFrame:
+        """The loan rows with the days on which each holds."""
+        return loan_history(self.loan_rows)
+
     @cached_property
     def balances(self) -> DataFrame:
         """The last loan row per loan and month."""
@@ -72,35 +78,50 @@ class LoanBook:
             marts.dim_date(self.spark),
             marts.dim_loans(self.loan_rows),
             marts.fact_fx_rates(self.quotes),
-            marts.fact_loan_balances(loan_history(self.loan_rows)),
+            marts.fact_loan_balances(self.history),
         )
 
 
 class StagedLoanBook(LoanBook):
     """The book over a built warehouse, where corrections are resolved already: one shuffle less, no JSON."""
 
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse.spark, warehouse.root)
+        self.warehouse = warehouse
+
     @cached_property
     def deliveries(self) -> DataFrame:
-        return Warehouse(self.spark, self.folder).staged_records()
+        return self.records
 
     @cached_property
     def records(self) -> DataFrame:
-        return self.deliveries
+        return self.warehouse.staged_records()
+
+    @cached_property
+    def loan_rows(self) -> DataFrame:
+        return self.warehouse.read("staging.loan_history")
+
+    @cached_property
+    def history(self) -> DataFrame:
+        return self.loan_rows
+
+    def balances_of(self, *months: date) -> DataFrame:
+        return monthly_balances(self.loan_rows.where(in_months("end_of_period", months)))
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return Warehouse(self.spark, self.folder).read("staging.fx_rates")
+        return self.warehouse.read("staging.fx_rates")
 
     @cached_property
     def countries(self) -> DataFrame:
-        return Warehouse(self.spark, self.folder).read("raw.countries")
+        return self.warehouse.read("raw.countries")
 
     @cached_property
     def star(self) -> marts.Star:
-        return marts.Star(*(Warehouse(self.spark, self.folder).read(f"marts.{name}") for name in marts.Star._fields))
+        return marts.Star(*(self.warehouse.read(f"marts.{name}") for name in marts.Star._fields))
 
 
 def open_book(spark: SparkSession, folder: str) -> LoanBook:
     """The book over a folder that holds either a built warehouse or extracts."""
-    is_warehouse = Warehouse(spark, folder).holds("staging.loan_history")
-    return StagedLoanBook(spark, folder) if is_warehouse else LoanBook(spark, folder)
+    warehouse = Warehouse(spark, folder)
+    return StagedLoanBook(warehouse) if warehouse.holds("staging.loan_history") else LoanBook(spark, folder)

@@ -111,7 +111,8 @@ def _names(spellings: DataFrame) -> DataFrame:
 
 def _typos(names: DataFrame) -> DataFrame:
     """Link a little-used name to its most used neighbour, one edit away. Different numbers are no typo."""
-    blocked = names.withColumn("block", F.struct("home", F.regexp_extract_all("name", F.lit(r"(\d+)")).alias("numbers")))
+    numbers = F.regexp_extract_all("name", F.lit(r"(\d+)"))
+    blocked = names.withColumn("block", F.struct("home", numbers.alias("numbers")))
     pairs = one_edit_pairs(blocked.where(F.length("name") >= _SHORTEST_TYPO), "block", "name")
     for side in ("a", "b"):
         use = blocked.select("block", F.col("name").alias(f"text_{side}"), F.struct("loans", "name_id").alias(side))

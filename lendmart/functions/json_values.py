@@ -45,13 +45,9 @@ def parse_values(text: str, schema: str) -> Column:
     """
     wrapped = f"""concat('{{"found": [', {text}, '], "{_END_MARK}": true}}')"""
     quick = f"from_json({wrapped}, 'found array<{schema}>, `{_END_MARK}` boolean, misfit string', {_STRICT})"
-    is_exact = f"quick.misfit IS NULL AND quick.`{_END_MARK}` AND size(quick.found) = 1"
-    return F.expr(
-        f"""inline(transform(
-            array(IF({text} RLIKE r'{_LONG_NUMBER}', NULL, {quick})),
-            quick -> IF({is_exact}, struct(true AS is_json, quick.found[0] AS json), {_through_variant(text, schema)}[0])
-        ))"""
-    )
+    is_whole = f"quick.misfit IS NULL AND quick.`{_END_MARK}` AND size(quick.found) = 1"
+    either = f"IF({is_whole}, struct(true AS is_json, quick.found[0] AS json), {_through_variant(text, schema)}[0])"
+    return F.expr(f"inline(transform(array(IF({text} RLIKE r'{_LONG_NUMBER}', NULL, {quick})), quick -> {either}))")
 
 
 def _through_variant(text: str, schema: str) -> str:
@@ -79,3 +75,8 @@ def unreadable_reason_sql(text: str, data_type: str) -> str:
     if data_type == "date":
         return "'bad_date'"
     return f"IF({has_form_sql(text, data_type)}, 'too_large', 'bad_number')"
+
+
+def reject_sql(reason: str, field: str = "NULL", text: str = "NULL") -> str:
+    """An entry for the quarantine, about one field or, without one, about the whole document."""
+    return f"struct({field} AS field, {reason} AS reason, {text} AS raw_value)"

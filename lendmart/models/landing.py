@@ -27,17 +27,18 @@ def _date_in_name() -> Column:
     return F.expr(read_sql(f"concat(right({written}, 4), '-', left({written}, 5))", "date"))
 
 
-def sort_loan_files(loan_files: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each downloaded file with its portfolio, date, key and ``status``, given the ``stored`` object keys."""
-    named = loan_files.select(
-        "file_name",
-        "body",
-        _by_named_portfolio("name").alias("source_system"),
-        _date_in_name().alias("snapshot_date"),
-    ).withColumn(
-        "object_key",
-        F.concat(_by_named_portfolio("folder"), F.col("snapshot_date").cast("string"), F.lit("/"), "file_name"),
+def name_loan_files(loan_files: DataFrame) -> DataFrame:
+    """Each downloaded file with the portfolio, date, ``folder`` and key that its name gives; null if it doesn't."""
+    folder = F.concat(_by_named_portfolio("folder"), F.col("snapshot_date").cast("string"))
+    return (
+        loan_files.withColumns({"source_system": _by_named_portfolio("name"), "snapshot_date": _date_in_name()})
+        .withColumn("folder", folder)
+        .withColumn("object_key", F.concat("folder", F.lit("/"), "file_name"))
     )
+
+
+def sort_loan_files(named: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each named file with its ``status``, given the ``stored`` object keys."""
     taken = stored.selectExpr("object_key AS taken_key").distinct()
     # Files without a key are spread by their name instead of piling up under null.
     is_taken = F.coalesce("object_key", "file_name") == F.col("taken_key")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import from_epoch_seconds
-from lendmart.functions.json_values import UNREAD, parse_document, read_sql, unreadable_reason_sql
+from lendmart.functions.json_values import UNREAD, parse_document, read_sql, reject_sql, unreadable_reason_sql
 from lendmart.functions.keys import fx_rate_id
 from lendmart.operators.latest import keep_latest
 
@@ -57,10 +57,10 @@ def read_quotes(documents: DataFrame) -> DataFrame:
 
     ``rejects`` lists what keeps a row out of staging, with field, reason and raw value; null for a good row.
     """
+    unreadable = reject_sql(unreadable_reason_sql("written", RATE), "quote_currency", "written")
     rejects = f"""
-        CASE WHEN defect IS NOT NULL THEN array(struct(NULL AS field, defect AS reason, NULL AS raw_value))
-             WHEN fx_rate IS NULL AND written IS NOT NULL THEN array(struct(
-                 quote_currency AS field, {unreadable_reason_sql("written", RATE)} AS reason, written AS raw_value))
+        CASE WHEN defect IS NOT NULL THEN array({reject_sql("defect")})
+             WHEN fx_rate IS NULL AND written IS NOT NULL THEN array({unreadable})
         END AS rejects"""
     return (
         open_rate_documents(documents.select("object_key", "jsontext"))

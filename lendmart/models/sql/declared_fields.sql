@@ -1,5 +1,8 @@
 -- The keys of a statement record are the columns of its portfolio's typed table.
-SELECT source_system, column_name AS field, replace(replace(lower(column_type), 'varchar', 'string'), ' ', '') AS declared_type
+SELECT
+    source_system,
+    column_name AS field,
+    replace(replace(lower(column_type), 'varchar', 'string'), ' ', '') AS declared_type
 FROM (
     SELECT 'IBRD' AS source_system, column_name, column_type FROM (DESCRIBE ibrd_records)
     UNION ALL

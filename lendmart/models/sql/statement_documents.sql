@@ -3,7 +3,9 @@ WITH stamped AS (
     SELECT
         *,
         [
-            CASE WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\d(T\d\d:\d\d.*)?') THEN try_cast(left(stamp, 10) AS DATE) END
+            CASE
+                WHEN regexp_full_match(stamp, '\d{4}-\d\d-\d\d(T\d\d:\d\d.*)?') THEN try_cast(left(stamp, 10) AS DATE)
+            END
             FOR stamp IN [content ->> '$.snapshot_date', content ->> '$.uploaded_at']
         ] AS stamps
     FROM statement_files

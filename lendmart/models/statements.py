@@ -1,11 +1,11 @@
 """Reading statement documents: ``{"snapshot_date": ..., "uploaded_at": ..., "loans": [record, ...]}``."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.json_values import parse_values, read_sql, unreadable_reason_sql
+from lendmart.functions.json_values import parse_values, read_sql, reject_sql, unreadable_reason_sql
 from lendmart.models.records import RECORD_KEY
 from lendmart.operators.latest import keep_latest
 from lendmart.portfolios import DATE, FIELD_TYPES, PORTFOLIOS, TEXT, Field, Portfolio
@@ -55,45 +55,17 @@ def read_records(
     ``rejects`` lists what keeps a row out of staging, each with field, reason and raw value, and is null
     for a good row. One pass over the JSON thus feeds both staging and the quarantine.
     """
-    variants: dict[str, dict[str, Field]] = {}
-    for portfolio in portfolios:
-        for field in portfolio.fields:
-            if field.name in fields:
-                variants.setdefault(field.name, {})[portfolio.name] = field
-
-    def per_portfolio(choices: dict[str, str]) -> str:
-        if len(choices) == len(portfolios) and len(set(choices.values())) == 1:
-            return next(iter(choices.values()))
-        cases = " ".join(f"WHEN '{system}' THEN {sql}" for system, sql in choices.items())
-        return f"CASE source_system {cases} END"
-
-    def from_key(name: str, template: str) -> str:
-        return per_portfolio({system: template.format(f.key) for system, f in variants[name].items() if f.key})
-
-    def finished(name: str) -> str:
-        return per_portfolio({system: field.formula or name for system, field in variants[name].items()})
-
-    published = [name for name, choices in variants.items() if any(field.key for field in choices.values())]
-    texts = {name: from_key(name, "record.{}") for name in published}
-    checks = {name: f"{name} IS NULL AND {texts[name]} IS NOT NULL" for name in texts if FIELD_TYPES[name] != TEXT}
-    findings = [
-        f"IF({check}, struct({from_key(name, "'{}'")} AS field,"
-        f" {unreadable_reason_sql(texts[name], FIELD_TYPES[name])} AS reason, {texts[name]} AS raw_value), NULL)"
-        for name, check in checks.items()
-    ]
-    rejects = f"""
-        CASE WHEN defect IS NOT NULL THEN array(struct(NULL AS field, defect AS reason, NULL AS raw_value))
-             WHEN {" OR ".join(checks.values())} THEN array_compact(array({", ".join(findings)}))
-        END AS rejects"""
-
-    keys = sorted({field.key for choices in variants.values() for field in choices.values() if field.key})
-    record_type = f"struct<{', '.join(f'{key}: string' for key in keys)}>"
+    wanted = [field for portfolio in portfolios for field in portfolio.fields if field.name in fields]
+    names = sorted({field.name for field in wanted})
+    record_type = f"struct<{', '.join(sorted({f'{field.key}: string' for field in wanted if field.key}))}>"
+    typed = [f"{read_sql(_written(portfolios, name), FIELD_TYPES[name])} AS {name}" for name in names]
+    derived = [f"{_per_portfolio(portfolios, name, lambda own: own.formula or own.name)} AS {name}" for name in names]
     envelope = ["object_key", "source_system", "snapshot_date", "uploaded_at", "defect"]
     return (
         open_statements(documents.select("object_key", "jsontext"), record_type)
         .selectExpr(*envelope, "posexplode_outer(loans) AS (record_index, record)")
-        .selectExpr("*", *(f"{read_sql(text, FIELD_TYPES[name])} AS {name}" for name, text in texts.items()))
-        .selectExpr(*envelope, "record_index", *(f"{finished(name)} AS {name}" for name in variants), rejects)
+        .selectExpr("*", *typed)
+        .selectExpr(*envelope, "record_index", *derived, _rejects(portfolios, names))
     )
 
 
@@ -105,3 +77,32 @@ def readable_records(records: DataFrame) -> DataFrame:
 def standing_records(records: DataFrame) -> DataFrame:
     """Of the rows of ``read_records``, the last readable delivery per portfolio, loan and snapshot."""
     return keep_latest(readable_records(records), RECORD_KEY, PRECEDENCE)
+
+
+def _per_portfolio(portfolios: Sequence[Portfolio], name: str, sql: Callable[[Field], str]) -> str:
+    """SQL for a field that each portfolio has in its own way; null in the rows of one that lacks it."""
+    choices = {each.name: sql(field) for each in portfolios for field in each.fields if field.name == name}
+    if len(choices) == len(portfolios) and len(set(choices.values())) == 1:
+        return choices[portfolios[0].name]
+    cases = " ".join(f"WHEN '{system}' THEN {choice}" for system, choice in choices.items())
+    return f"CASE source_system {cases} END"
+
+
+def _written(portfolios: Sequence[Portfolio], name: str) -> str:
+    """A field's text in the record."""
+    return _per_portfolio(portfolios, name, lambda field: f"record.{field.key}" if field.key else "NULL")
+
+
+def _rejects(portfolios: Sequence[Portfolio], names: Sequence[str]) -> str:
+    """The document's defect, or the fields that have a text but no value. The list is only built for bad rows."""
+    findings = {}
+    for name in names:
+        if FIELD_TYPES[name] != TEXT:
+            text, key = _written(portfolios, name), _per_portfolio(portfolios, name, lambda field: f"'{field.key}'")
+            reason = unreadable_reason_sql(text, FIELD_TYPES[name])
+            findings[f"{name} IS NULL AND {text} IS NOT NULL"] = reject_sql(reason, key, text)
+    listed = ", ".join(f"IF({is_unreadable}, {finding}, NULL)" for is_unreadable, finding in findings.items())
+    return f"""
+        CASE WHEN defect IS NOT NULL THEN array({reject_sql("defect")})
+             WHEN {" OR ".join(findings) or "false"} THEN array_compact(array({listed}))
+        END AS rejects"""

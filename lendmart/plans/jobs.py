@@ -161,7 +161,7 @@ def dim_countries(
 
 def fact_loan_balances(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Build the balance facts, keyed to loans, borrowers and countries."""
-    rows = marts.fact_loan_balances(history.loan_history(open_book(spark, data_dir).loan_rows))
+    rows = marts.fact_loan_balances(open_book(spark, data_dir).history)
     return _publish(rows, "marts.fact_loan_balances", warehouse_dir)
 
 

@@ -15,11 +15,14 @@ def land_statement_files(
 ) -> DataFrame:
     """Land each good file unless its key is in the zone or the ``archive``; return what became of each."""
     zone = warehouse.landing_zone()
-    stored = zone.read().select("object_key")
+    named = landing.name_loan_files(loan_files)
+    # Only the folders that the files are bound for are listed: one per portfolio and snapshot.
+    folders = [folder for (folder,) in named.select("folder").dropna().distinct().collect()]
+    stored = zone.read(folders).select("object_key")
     if archive is not None:
         stored = stored.union(archive.select("object_key"))
 
-    with cached(landing.sort_loan_files(loan_files, stored)) as files:
+    with cached(landing.sort_loan_files(named, stored)) as files:
         refused = files.where("status IN ('bad_name', 'bad_body')").withColumnRenamed("status", "reason")
         concurrently(
             warehouse.spark,

@@ -5,7 +5,7 @@ the range between its loan's previous and next values. That distance is measured
 and those of its peers, and counts only as far as it is large in both.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.text import clean_code
@@ -35,16 +35,7 @@ def anomaly_scores(balances: DataFrame) -> DataFrame:
 
     Peers are the balances of the same portfolio, status and month.
     """
-    loan_size = F.coalesce(
-        F.nullifzero(F.median(F.abs("original_principal_amount_usd")).over(_loan())),
-        F.nullifzero(F.max(F.abs("borrowers_obligation_usd")).over(_loan())),
-    )
-    measured = materialize(
-        balances.withColumns({"loan_size": loan_size, "status": clean_code("loan_status")}).select(
-            "loan_number", *_PEER_GROUP, *(_movement(field).alias(field) for field in _SMALL_STEPS)
-        ),
-        "movements",
-    )
+    measured = materialize(_movements(balances.withColumn("status", clean_code("loan_status"))), "movements")
     peer_steps = [F.percentile_approx(f"{field}.step", _USUAL, 1000).alias(f"peer_{field}") for field in _SMALL_STEPS]
     peers = materialize(measured.groupBy(*_PEER_GROUP).agg(*peer_steps), "peers")
     return (
@@ -62,20 +53,32 @@ def anomaly_scores(balances: DataFrame) -> DataFrame:
     )
 
 
-def _loan() -> WindowSpec:
-    return Window.partitionBy("loan_number")
+def _movements(balances: DataFrame) -> DataFrame:
+    """Per field: its ``step`` from the previous balance, the loan's ``usual_step``, and its ``departure``."""
+    loan = Window.partitionBy("loan_number")
+    steps = {field: f"abs(now.{field} - before.{field})" for field in _SMALL_STEPS}
 
+    def movement(field: str) -> str:
+        now, neighbours = f"now.{field}", f"before.{field}, after.{field}"
+        unit = "coalesce(nullif(principal, 0), nullif(peak_debt, 0))" if field.endswith("_usd") else "1"
+        return f"""struct(
+            float({steps[field]} / {unit}) AS step,
+            float(usual_{field} / {unit}) AS usual_step,
+            float(greatest(greatest({now} - greatest({neighbours}), least({neighbours}) - {now}) / {unit}, 0))
+                AS departure
+        ) AS {field}"""
 
-def _movement(field: str) -> Column:
-    """A field's ``step`` from the previous balance, the loan's ``usual_step``, and its ``departure`` from the range."""
-    unit = F.lit(1.0) if field == "interest_rate" else F.col("loan_size")
-    before, value, after = previous(field), F.col(field), following(field)
-    step = F.abs(value - before) / unit
-    departure = F.greatest(value - F.greatest(before, after), F.least(before, after) - value) / unit
-    return F.struct(
-        step.alias("step"),
-        F.percentile(step, _USUAL).over(_loan()).alias("usual_step"),
-        F.greatest(departure, F.lit(0.0)).alias("departure"),
+    return (
+        balances.withColumn("now", F.struct(*(F.expr(f"double({field}) AS {field}") for field in _SMALL_STEPS)))
+        .withColumns({"before": previous("now"), "after": following("now")})
+        .withColumns(
+            {
+                "principal": F.median(F.abs("now.original_principal_amount_usd")).over(loan),
+                "peak_debt": F.max(F.abs("now.borrowers_obligation_usd")).over(loan),
+                **{f"usual_{field}": F.percentile(F.expr(step), _USUAL).over(loan) for field, step in steps.items()},
+            }
+        )
+        .selectExpr("loan_number", *_PEER_GROUP, *map(movement, _SMALL_STEPS))
     )
 
 

@@ -33,7 +33,9 @@ def unmatched_country_keys(loan_rows: DataFrame, countries: DataFrame) -> DataFr
 
 def reconcile_lists(countries: DataFrame, economies: DataFrame) -> DataFrame:
     """Which list has each three-letter code, and where the two disagree. Aggregates have no region and are left out."""
-    presence = F.when(F.isnull("code"), "countries_only").when(F.isnull("iso2_code"), "economies_only").otherwise("both")
+    presence = (
+        F.when(F.isnull("code"), "countries_only").when(F.isnull("iso2_code"), "economies_only").otherwise("both")
+    )
 
     def differ(listed: str, economy: str) -> Column:
         return F.when(presence == "both", ~F.trim(f"countries.{listed}").eqNullSafe(F.trim(f"economies.{economy}")))

@@ -60,6 +60,6 @@ def calendar_coverage(star: Star) -> DataFrame:
         star.fact_loan_balances.selectExpr("balance_date AS calendar_date", "true AS is_balance"),
         star.fact_fx_rates.selectExpr("reported_date AS calendar_date", "false AS is_balance"),
     ]
-    counts = {"balance_count": "count_if(is_balance)", "rate_count": "count_if(NOT is_balance)"}
-    per_day = union_all(days).groupBy("calendar_date").agg(*(F.expr(f"{sql} AS {name}") for name, sql in counts.items()))
-    return star.dim_date.join(per_day, "calendar_date", "full").fillna(0, list(counts))
+    counts = [F.expr("count_if(is_balance) AS balance_count"), F.expr("count_if(NOT is_balance) AS rate_count")]
+    per_day = union_all(days).groupBy("calendar_date").agg(*counts)
+    return star.dim_date.join(per_day, "calendar_date", "full").fillna(0, ["balance_count", "rate_count"])

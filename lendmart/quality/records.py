@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.models.records import RECORD_KEY
+from lendmart.operators.joins import union_all
 from lendmart.operators.latest import keep_latest
+from lendmart.portfolios import DATE, MONEY, PERCENT
 
 
 def column_profile(records: DataFrame, key: str) -> DataFrame:
@@ -12,21 +14,33 @@ def column_profile(records: DataFrame, key: str) -> DataFrame:
 
     All columns are counted in one pass: each cell becomes a row, and equal cells are merged before the shuffle.
     """
-    columns = [name for name in records.columns if name != key]
-    cells = (
+    columns = {name: data_type for name, data_type in records.dtypes if name != key}
+
+    def cell(index: int, name: str) -> str:
+        """Dates and amounts stay numbers, which group much faster than their texts."""
+        number = {DATE: f"unix_date({name})", MONEY: name, PERCENT: name}.get(columns[name])
+        text = "NULL" if number else name
+        return f"struct({index} AS index, string({text}) AS text, CAST({number or 'NULL'} AS {MONEY}) AS number)"
+
+    frequencies = (
         keep_latest(records, [key], [key])
-        .select(*(F.col(name).cast("string") for name in columns))
-        .unpivot([], columns, "column_name", "value")
+        .selectExpr(f"inline(array({', '.join(cell(*column) for column in enumerate(columns))}))")
+        .groupBy("index", "text", "number")
+        .agg(F.count("*").alias("n"))
     )
-    frequencies = cells.groupBy("column_name", "value").agg(F.count("*").alias("n"))
     # A row of weight 0 keeps every column in the profile of an empty table.
-    names = records.sparkSession.range(1).select(F.explode(F.lit(columns)), F.lit(None), F.lit(0))
-    return frequencies.union(names).groupBy("column_name").agg(
-        F.expr("sum(n) AS row_count"),
-        F.expr("sum(IF(value IS NULL, n, 0)) AS null_count"),
-        F.expr("sum(IF(trim(value) = '', n, 0)) AS blank_count"),
-        F.expr("count(value) AS distinct_count"),
-        F.expr("max(IF(value IS NULL, 0, n)) AS top_count"),
+    every_column = records.sparkSession.range(len(columns), numPartitions=1).selectExpr("int(id) AS index", "0L AS n")
+    return (
+        union_all([frequencies, every_column])
+        .withColumn("is_null", F.expr("text IS NULL AND number IS NULL"))
+        .groupBy(F.lit(list(columns))[F.col("index")].alias("column_name"))
+        .agg(
+            F.expr("sum(n) AS row_count"),
+            F.expr("sum(IF(is_null, n, 0)) AS null_count"),
+            F.expr("sum(IF(trim(text) = '', n, 0)) AS blank_count"),
+            F.expr("count_if(NOT is_null) AS distinct_count"),
+            F.expr("max(IF(is_null, 0, n)) AS top_count"),
+        )
     )
 
 

@@ -15,14 +15,15 @@ _QUANTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 def active_borrowers(balances: DataFrame) -> DataFrame:
     """The distinct borrowers and projects with debt per region. Years and ``all`` merge the months' sketches."""
     borrower = F.xxhash64("borrower", F.isnull("borrower"), "country_code")
+    # Hashed too, because the sketch would skip an empty text.
+    project = F.when(F.isnotnull("project_id"), F.xxhash64("project_id"))
     monthly = (
         balances.where("borrowers_obligation_usd > 0")
         .groupBy("region", "month")
         .agg(
             F.count("*").alias("balance_count"),
             F.hll_sketch_agg(borrower, _REGISTER_BITS).alias("borrower"),
-            # Hashed, because the sketch would skip an empty text.
-            F.hll_sketch_agg(F.nvl2("project_id", F.xxhash64("project_id"), F.lit(None)), _REGISTER_BITS).alias("project"),
+            F.hll_sketch_agg(project, _REGISTER_BITS).alias("project"),
         )
     )
     periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))

@@ -14,7 +14,8 @@ SELECT
     this.month,
     this.loan_count,
     this.disbursed_usd,
-    max(this.disbursed_usd - other.disbursed_usd) FILTER (date_diff('month', other.month, this.month) = 1) AS change_usd,
+    max(this.disbursed_usd - other.disbursed_usd) FILTER (date_diff('month', other.month, this.month) = 1)
+        AS change_usd,
     this.new_disbursed_usd,
     sum(other.new_disbursed_usd) AS trailing_year_usd
 FROM monthly AS this

@@ -13,7 +13,9 @@ walks AS (
     JOIN links ON links.country_code = walks.backer_code
     WHERE steps < (SELECT count(DISTINCT country_code) FROM links)
 ),
-chains AS (SELECT country_code, backer_code, min(steps) AS hops FROM walks WHERE country_code != backer_code GROUP BY ALL)
+chains AS (
+    SELECT country_code, backer_code, min(steps) AS hops FROM walks WHERE country_code != backer_code GROUP BY ALL
+)
 SELECT
     chains.*,
     EXISTS (

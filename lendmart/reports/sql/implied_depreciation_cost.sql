@@ -17,7 +17,11 @@ periods AS (
 guesses AS (
     SELECT loan_number, count(*) AS period_count, 0::DOUBLE AS rate, 0 AS step FROM periods GROUP BY loan_number
     UNION ALL
-    SELECT loan_number, period_count, rate + sign(sum(closing - opening * exp(rate * years))) * 2 ** (8 - step), step + 1
+    SELECT
+        loan_number,
+        period_count,
+        rate + sign(sum(closing - opening * exp(rate * years))) * 2 ** (8 - step),
+        step + 1
     FROM guesses
     JOIN periods USING (loan_number)
     WHERE step < 60

@@ -4,8 +4,8 @@ WITH spans AS (
         country_code,
         borrowers_obligation_usd,
         greatest(year(first_repayment_date), 2025) AS first_year,
-        if(last_repayment_date IS NULL, [NULL], generate_series(first_year, greatest(first_year, year(last_repayment_date))))
-            AS years
+        greatest(first_year, year(last_repayment_date)) AS last_year,
+        if(last_repayment_date IS NULL, [NULL], generate_series(first_year, last_year)) AS years
     FROM closing_balances
     WHERE borrowers_obligation_usd > 0
 )

@@ -15,6 +15,8 @@ def build_session(app_name: str = "lendmart", settings: dict[str, str] | None =
         "spark.ui.enabled": "false",
         # Recording the Python call site of every column expression dominates planning of wide tables.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A build or a micro-batch needs more generated classes than the default cache keeps.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 

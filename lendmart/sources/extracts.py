@@ -9,8 +9,8 @@ from lendmart.storage import files
 
 DOCUMENT_SCHEMA = "object_key string, landed_at timestamp_ntz, jsontext string"
 
-# How much input one micro-batch takes, so that a backlog is worked off in restartable steps.
-BATCH_BYTES = 64 << 30
+# A backlog is worked off in restartable steps of 64 GB, and no file is skipped for being old.
+STREAM_OPTIONS = {"maxBytesPerTrigger": 64 << 30, "maxFileAge": "36500d"}
 
 # The smallest piece into which Spark cuts a file by default.
 _SPLIT_BYTES = 4 << 20
@@ -52,11 +52,11 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _spread(read_extract(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
-def stream_documents(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of JSON texts as a stream that picks up each of its Parquet files once."""
     # A stream's path must be a folder or a pattern; the pattern also matches a table that is one file.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
-    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
     return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), f"{data_dir}/{name}.parquet")
 
 

@@ -1,9 +1,11 @@
 """The landing zone: a folder or bucket in which every JSON document is a file named by its object key."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.sources.extracts import BATCH_BYTES
+from lendmart.sources.extracts import STREAM_OPTIONS
 from lendmart.storage import files
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -21,16 +23,16 @@ class LandingZone:
         self.root = files.qualified(spark, root)
         files.make_folder(spark, root)
 
-    def read(self) -> DataFrame:
-        """The documents that are there now. Contents are fetched only if ``jsontext`` is used."""
-        reader = self.spark.read.format("binaryFile").schema(_FILE_SCHEMA)
-        return self._as_documents(reader.option("recursiveFileLookup", "true").load(self.root))
+    def read(self, folders: Iterable[str] = ("",)) -> DataFrame:
+        """The documents that are there now, or in some folders. Contents are fetched only if they are used."""
+        paths = [f"{self.root}/{folder}" for folder in folders]
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        return self._as_documents(files.read_existing(self.spark, paths, _FILE_SCHEMA, reader))
 
-    def stream(self, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    def stream(self) -> DataFrame:
         """The documents as they land."""
         reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
-        reader = reader.options(recursiveFileLookup="true", maxBytesPerTrigger=batch_bytes)
-        return self._as_documents(reader.load(self.root))
+        return self._as_documents(reader.options(recursiveFileLookup="true", **STREAM_OPTIONS).load(self.root))
 
     def put(self, documents: DataFrame, overwrite: bool = False) -> None:
         """Write each row's ``jsontext`` under its ``object_key``, from the executors.

@@ -1,6 +1,6 @@
 """Small files and folder checks on any file system that the session can reach."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -37,6 +37,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def read_existing(spark: SparkSession, paths: list[str], ddl: str, reader: DataFrameReader | None = None) -> DataFrame:
+    """The rows under those of the paths that exist, if any. The default reader is Parquet's."""
+    if found := [path for path in paths if exists(spark, path)]:
+        return (reader or spark.read.format("parquet")).schema(ddl).load(found)
+    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small file; None if there is no such file."""
     file_system, location = _locate(spark, path)

@@ -60,13 +60,6 @@ def _writer(rows: DataFrame, mode: str, partition_overwrite: str = "static") ->
     )
 
 
-def _read_folders(spark: SparkSession, folders: list[str], ddl: str) -> DataFrame:
-    """The rows in those of the folders that exist."""
-    if found := [folder for folder in folders if files.exists(spark, folder)]:
-        return spark.read.schema(ddl).parquet(*found)
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>)) LIMIT 0")
-
-
 class Table:
     """A declared table at a path."""
 
@@ -85,7 +78,7 @@ class Table:
     def read(self, periods: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of the partitions that start on the given days. No rows before the first write."""
         folders = [self.path] if periods is None else [self._folder(period) for period in periods]
-        return _read_folders(self.spark, folders, self.spec.ddl).drop(PERIOD)
+        return files.read_existing(self.spark, folders, self.spec.ddl).drop(PERIOD)
 
     def periods(self) -> list[date]:
         """The first days of the table's partitions, from the names of its folders."""
@@ -204,4 +197,4 @@ class BatchLog:
         return self._batches().where(is_earlier).select(*self.spec.columns)
 
     def _batches(self) -> DataFrame:
-        return _read_folders(self.spark, [self.path], f"{self.spec.ddl}, {BATCH_COLUMNS}")
+        return files.read_existing(self.spark, [self.path], f"{self.spec.ddl}, {BATCH_COLUMNS}")

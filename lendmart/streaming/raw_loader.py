@@ -11,7 +11,7 @@ from lendmart.operators.latest import keep_latest
 from lendmart.plans.feeds import FEEDS, FX_FEED, feed_name
 from lendmart.session import concurrently
 from lendmart.storage.scratch import cached
-from lendmart.streaming.runner import run_batches
+from lendmart.streaming.runner import await_all, start_batches
 from lendmart.warehouse import Warehouse
 
 LEDGER = "audit.raw_loads"
@@ -23,12 +23,10 @@ def load_raw_documents(warehouse: Warehouse, streams: Mapping[str, DataFrame], i
     """Load the named streams of files, and the warehouse's landing zone, taking each stream's keys once."""
     if interval or warehouse.holds("landing"):
         streams = {**streams, "landing_zone": warehouse.landing_zone().stream()}
-
-    def follow(name: str) -> None:
-        folder = warehouse.stream_folder(f"raw_{name}")
-        run_batches(streams[name], folder, partial(load_batch, warehouse, name), interval)
-
-    concurrently(warehouse.spark, *(partial(follow, name) for name in streams))
+    await_all(
+        start_batches(documents, warehouse.stream_folder(f"raw_{name}"), partial(load_batch, warehouse, name), interval)
+        for name, documents in streams.items()
+    )
 
 
 def load_batch(warehouse: Warehouse, stream: str, documents: DataFrame, batch_id: int) -> None:

@@ -1,22 +1,35 @@
 """Running a stream of documents through a function, batch by batch."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 
-def run_batches(documents: DataFrame, folder: str, handle: BatchHandler, interval: str | None = None) -> None:
+def start_batches(documents: DataFrame, folder: str, handle: BatchHandler, interval: str | None) -> StreamingQuery:
     """Hand each micro-batch and its number to ``handle``, keeping the checkpoint in the stream's ``folder``.
 
-    Without an ``interval`` the stream works off what has landed and returns. With one, such as ``5 minutes``,
+    Without an ``interval`` the stream works off what has landed and ends. With one, such as ``5 minutes``,
     it keeps watching. A batch that was interrupted is handed over again under the same number.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = documents.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
-    query = writer.trigger(**trigger).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    return writer.trigger(**trigger).start()
+
+
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all streams have ended. If one fails, or can't be started, the others are stopped."""
+    with ExitStack() as stack:
+        running = []
+        for query in queries:
+            stack.callback(query.stop)
+            running.append(query)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
+def run_batches(documents: DataFrame, folder: str, handle: BatchHandler, interval: str | None) -> None:
+    await_all([start_batches(documents, folder, handle, interval)])

@@ -1,4 +1,4 @@
 -- The rates that lie more than five percent from their currency's previous one.
-SELECT currency, reported_date, fx_rate, previous_date, previous_rate, fx_rate::DOUBLE / previous_rate::DOUBLE - 1 AS change
+SELECT * EXCLUDE (move), fx_rate::DOUBLE / previous_rate::DOUBLE - 1 AS change
 FROM rates
-WHERE fx_rate::DECIMAL(20, 8) * 100 NOT BETWEEN previous_rate::DECIMAL(20, 8) * 95 AND previous_rate::DECIMAL(20, 8) * 105
+WHERE fx_rate NOT BETWEEN previous_rate::DECIMAL(20, 8) * 0.95 AND previous_rate::DECIMAL(20, 8) * 1.05

@@ -1,5 +1,7 @@
 """Making a warehouse's tables known to Spark SQL, as in ``SELECT * FROM marts.dim_loans``."""
 
+from pyspark.sql import DataFrame
+
 from lendmart.storage import files
 from lendmart.storage.table import BATCH_COLUMNS, PERIOD, TableSpec
 from lendmart.warehouse.access import Warehouse
@@ -33,6 +35,15 @@ def register_tables(warehouse: Warehouse, schema_prefix: str = "") -> list[str]:
     return registered
 
 
+def save_by_loan(rows: DataFrame, name: str, buckets: int) -> DataFrame:
+    """Save loan rows or balances as a new catalog table, bucketed by loan, and return it.
+
+    Reports on that table follow each loan through time without shuffling. Choose about a bucket per 256 MB.
+    """
+    rows.repartition(buckets, "loan_number").write.bucketBy(buckets, "loan_number").saveAsTable(name, "parquet")
+    return rows.sparkSession.table(name)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 

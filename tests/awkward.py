@@ -39,7 +39,8 @@ _NUMBERS = {
 }
 _BAD_VALUES = [
     *("", "n/a", "1,250.00", " 5", "+5", ".5", "5.", "007", "1e2", "-0.005", "99.995", "9999999999.995", 1e30, 12.345),
-    *("2023-02-30", "2023-2-3", "2024", "2024-02-29T23:59:59.000", "2024-02-29 10:00:00", 20240229, True, [1], {"a": 1}),
+    *("2023-02-30", "2023-2-3", "2024", "2024-02-29T23:59:59.000", "2024-02-29 10:00:00", 20240229),
+    *(True, [1], {"a": 1}),
 ]
 
 
@@ -108,20 +109,20 @@ def _statements(random: Random, loans: dict[Portfolio, list[dict]]) -> list[dict
         row = statement(portfolio, month(index) + timedelta(10), uploaded, *records, name=f"part_{number}")
         row["landed_at"] = datetime.fromisoformat(uploaded) + timedelta(hours=random.choice([0, 47.9, 48]))
         if number % 9 == 0:
-            row["jsontext"] = row["jsontext"].replace('"region"', '"Region"').replace('"country"', '"extra": null, "country"')
+            row["jsontext"] = row["jsontext"].replace('"region"', '"extra": null, "Region"')
         rows += [row] * random.choice([1, 1, 1, 3])
 
     envelope = '{"snapshot_date": "2025-04-10", "uploaded_at": "2025-04-11", "loans": %s}'
+    sound = envelope % "[{}]"
     texts = [
-        *("", "null", "[]", "7", "{}", envelope % "[{}] } {", (envelope % "[{}]")[:-3]),
+        *("", "null", "[]", "7", "{}", f"{sound} {{}}", sound[:-3]),
         *(envelope % loans for loans in ("[]", "[{}]", "null", '{"error": 1}', "[{}, 1]", "[null]", "[[]]", '"[]"')),
-        *((envelope % "[{}]").replace('"2025-04-11"', day) for day in ('"2025-04-31"', "null", "1", '"2025-04-11T08:00:00"')),
+        *(sound.replace('"2025-04-11"', day) for day in ('"2025-04-31"', "null", "1", '"2025-04-11T08:00:00"')),
     ]
-    keys = [f"{IDA.folder}2025-04-10/odd_{number}.json" for number in range(len(texts))]
-    strays = ["Loan-Snapshots/ibrd/a.json", "loan-snapshots/ibrdx/a.json", f"{IBRD.folder}2025-05-10/ibrd_05-10-2025.json"]
-    landed = "2025-03-09 02:30:00"
-    rows += [(key, landed, text) for key, text in [*zip(keys, texts), *((key, envelope % "[{}]") for key in strays)]]
-    return [row if isinstance(row, dict) else dict(zip(("object_key", "landed_at", "jsontext"), row)) for row in rows]
+    odd = {f"{IDA.folder}2025-04-10/odd_{number}.json": text for number, text in enumerate(texts)}
+    odd |= dict.fromkeys(["Loan-Snapshots/ibrd/a.json", "loan-snapshots/ibrdx/a.json"], sound)
+    odd[f"{IBRD.folder}2025-05-10/ibrd_05-10-2025.json"] = sound
+    return rows + [dict(object_key=key, landed_at="2025-03-09 02:30:00", jsontext=text) for key, text in odd.items()]
 
 
 def _rate_documents(random: Random) -> list[dict]:
@@ -158,8 +159,9 @@ def _loan_files(loans: dict[Portfolio, list[dict]]) -> list[tuple]:
 
     names = [
         *("ibrd_05-10-2025.json", "ibrd_a_03-10-2025.json", "IBRD_B_03-10-2025.JSON", "ibrd_florida_06-10-2025.json"),
-        *("ibrd_06-10-2025.v2.json", "ibrd_06-10-2025", "ibrd_6-10-2025.json", "ibrd_02-30-2025.json", "06-10-2025.ibrd"),
-        *("ibrd_2025-06-10.json", "other_06-10-2025.json", "_ibrd: 50%+[é]_06-11-2025.json", ".ibrd_06-12-2025", ""),
+        *("ibrd_06-10-2025.v2.json", "ibrd_06-10-2025", "06-10-2025.ibrd", "other_06-10-2025.json", ""),
+        *("ibrd_6-10-2025.json", "ibrd_02-30-2025.json", "ibrd_2025-06-10.json"),
+        *("_ibrd: 50%+[é]_06-11-2025.json", ".ibrd_06-12-2025"),
     ]
     bodies = [body(IDA), "[]", '{"error": true}', "[{}", "", "[1, 2]", "null", "[] []"]
     return [
@@ -185,7 +187,7 @@ def _lists() -> dict[str, list]:
     def entry(code: str | None, region: str | None = "North ") -> dict:
         return dict(id=f"{code}X", iso2Code=code, name=f'Land, "{code}"', region=dict(value=region), lendingType=None)
 
-    page = [entry("AA"), entry("AA"), entry("bb"), entry("NA", None), entry("CC", "Aggregates"), entry("DD"), entry("Z9")]
+    page = [*map(entry, ["AA", "AA", "bb", "DD", "Z9"]), entry("NA", None), entry("CC", "Aggregates")]
     return dict(
         countries=[
             ("Aland", "AAA", "AA", "North ", "Low", "IDA", "AAD"),

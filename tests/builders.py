@@ -32,17 +32,17 @@ _record_ids = count(1)
 
 def _table(ddl: str, rows: list) -> pa.Table:
     """Rows are tuples or dicts. Dates and times may be given as ISO text, and decimals as any number."""
-    types = dict(column.split(" ") for column in ddl.split(", "))
+    types = [column.split(" ") for column in ddl.split(", ")]
+    names = [name for name, _ in types]
 
     def typed(value, data_type: str):
         if isinstance(value, str) and data_type in ("date", "timestamp_ntz"):
             return (date if data_type == "date" else datetime).fromisoformat(value)
         return Decimal(str(value)) if value is not None and data_type.startswith("decimal") else value
 
-    named = [row if isinstance(row, dict) else dict(zip(types, row, strict=True)) for row in rows]
-    return pa.table(
-        {name: pa.array([typed(row.get(name), kind) for row in named], _ARROW_TYPES[kind]) for name, kind in types.items()}
-    )
+    named = [row if isinstance(row, dict) else dict(zip(names, row, strict=True)) for row in rows]
+    columns = [pa.array([typed(row.get(name), kind) for row in named], _ARROW_TYPES[kind]) for name, kind in types]
+    return pa.table(columns, names)
 
 
 def frame(spark: SparkSession, ddl: str, rows: list) -> DataFrame:
@@ -107,10 +107,9 @@ def month(index: int) -> date:
 
 def loan_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
     """Loan rows under warehouse names, by default IBRD's and taken ten days after their period's end."""
-    ddl = ", ".join(f"{name} {kind}" for name, kind in dict(FIELD_TYPES, source_system="string", snapshot_date="date").items())
-    return frame(
-        spark, ddl, [dict(source_system="IBRD", snapshot_date=row["end_of_period"] + timedelta(10)) | row for row in rows]
-    )
+    fields = ", ".join(f"{name} {kind}" for name, kind in FIELD_TYPES.items())
+    completed = [dict(source_system="IBRD", snapshot_date=row["end_of_period"] + timedelta(10)) | row for row in rows]
+    return frame(spark, f"source_system string, snapshot_date date, {fields}", completed)
 
 
 def balances(spark: SparkSession, rows: list[dict]) -> DataFrame:

@@ -82,8 +82,11 @@ def test_taking_the_files_to_balances_twice_changes_nothing(spark, awkward_dir,
     assert len(keys) == len(set(keys))
 
 
-def test_the_excluded_types_are_options(spark, awkward_dir):
-    history = jobs.loan_history(spark, awkward_dir, excluded_ibrd_types=["FSL"], excluded_ida_types=[])
+def test_the_marts_read_the_history_as_it_was_published(spark, awkward_dir, warehouse):
+    options = dict(excluded_ibrd_types=["FSL"], excluded_ida_types=[])
+    history = jobs.loan_history(spark, awkward_dir, warehouse_dir=warehouse.root, **options)
     types = set(rows_of(history, "source_system", "loan_type"))
     assert {("IBRD", "GURB"), ("IDA", "IDAG")} <= types
     assert not {("IBRD", "FSL"), ("IBRD", None), ("IDA", None)} & types
+    facts = jobs.fact_loan_balances(spark, warehouse.root)
+    assert rows_of(facts, "loan_date_id") == rows_of(history, "loan_snapshot_id")

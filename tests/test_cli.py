@@ -16,7 +16,8 @@ def test_every_job_is_a_documented_command():
 @pytest.mark.parametrize(
     ("command", "expected"),
     [
-        ("land_loan_files in --file-names a b --run-day 2025-07-01", dict(file_names=["a", "b"], run_day=date(2025, 7, 1))),
+        ("land_loan_files in --file-names a b", dict(file_names=["a", "b"])),
+        ("land_loan_files in --run-day 2025-07-01", dict(file_names=None, run_day=date(2025, 7, 1))),
         ("source_freshness in --check-time 2025-07-01T06:00", dict(check_time=datetime(2025, 7, 1, 6))),
         ("stage_fx_rates in --strict", dict(strict=True, warehouse_dir=None)),
         ("stream_fx_alerts in --threshold 0.1", dict(threshold=Decimal("0.1"))),

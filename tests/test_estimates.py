@@ -43,7 +43,8 @@ def test_distinct_counts_hold_beyond_the_size_of_a_sketch(spark):
 
 
 def test_quantiles_are_values_near_their_rank(spark, data_dir):
-    _, groups = run_sql(f"SELECT source_system, month, list(borrowers_obligation_usd) FROM {OWING} GROUP BY ALL", data_dir)
+    debts = f"SELECT source_system, month, list(borrowers_obligation_usd) FROM {OWING} GROUP BY ALL"
+    _, groups = run_sql(debts, data_dir)
     estimated = {row[:2]: row[2:] for row in jobs.approx_obligation_quantiles(spark, data_dir).collect()}
     assert len(estimated) == len(groups)
     for portfolio, month, values in groups:

@@ -33,8 +33,8 @@ def test_the_disbursement_forecast_halves_the_error_of_forecasting_nothing(spark
 def test_every_open_loan_is_forecast_from_the_past_alone(spark, awkward_dir, model, prediction):
     everything = LoanBook(spark, awkward_dir).balances
     past = everything.where(F.col("month") <= FORECAST_MONTH)
-    with_future, without = (rows_of(model(seen, FORECAST_MONTH), "loan_number", prediction) for seen in (everything, past))
-    assert_same_rows(with_future, without)
+    without = rows_of(model(past, FORECAST_MONTH), "loan_number", prediction)
+    assert_same_rows(rows_of(model(everything, FORECAST_MONTH), "loan_number", prediction), without)
     assert len(without) == past.where(f"month = '{FORECAST_MONTH}' AND undisbursed_amount_usd > 0").count() > 0
 
 
@@ -49,14 +49,15 @@ def test_held_out_rates_change_no_estimate(spark, awkward_dir):
     loans = LoanBook(spark, awkward_dir).balances_of(REPORTING_MONTH)
     is_held_out = F.expr("md5(loan_number) < '3' AND interest_rate != 0")
     altered = loans.withColumn("interest_rate", F.when(is_held_out, 55).otherwise(F.col("interest_rate")))
-    before, after = (rows_of(pricing.rate_estimates(rows), "loan_number", "role", "estimated_rate") for rows in (loans, altered))
+    before, after = (rows_of(pricing.rate_estimates(rows).drop("reported_rate")) for rows in (loans, altered))
     assert_same_rows(before, after)
     assert {role for _, role, estimate in before if estimate is not None} == {"train", "test", "hidden"}
 
 
 def test_a_single_known_rate_is_everyones_estimate(spark):
-    rows = [dict(loan_number=number, end_of_period=month(0), interest_rate=rate) for number, rate in [("A", 3), ("B", 0)]]
-    assert rows_of(pricing.rate_estimates(balances(spark, rows)), "role", "estimated_rate") == [("hidden", 3), ("train", 3)]
+    rows = [dict(loan_number=name, end_of_period=month(0), interest_rate=rate) for name, rate in [("A", 3), ("B", 0)]]
+    estimated = pricing.rate_estimates(balances(spark, rows))
+    assert rows_of(estimated, "role", "estimated_rate") == [("hidden", 3), ("train", 3)]
 
 
 def test_five_tight_clusters(spark, sample_dir):
@@ -99,7 +100,9 @@ def test_each_weakness_raises_a_countrys_risk(spark):
         for loan in range(3)
         for index in range(12, 50)
     ]
-    countries = [dict(iso2_code=code, income_group="Low" if code == "POOR" else "High", currency=code) for code in codes]
+    countries = [
+        dict(iso2_code=code, income_group="Low" if code == "POOR" else "High", currency=code) for code in codes
+    ]
     rates = [
         (code, month(index), 100 if (code, index) == ("TYPO", 47) else 1 + index * (code == "SLIDING"))
         for code in codes

@@ -47,7 +47,8 @@ def test_a_ratio_to_zero_is_null(spark):
 
 def test_only_whole_real_days_are_dates(spark):
     readable = ["2024-02-29", "2024-02-29T23:59", "2024-02-29T00:00:00.000", "2024-02-29T23:00:00-08:00"]
-    unreadable = ["", "2024", "2024-2-29", "2023-02-29", "2024-02-29 10:00", "2024-02-29T", " 2024-02-29", "2024-02-29\n"]
+    unreadable = ["", "2024", "2024-2-29", "2023-02-29", " 2024-02-29"]
+    unreadable += [f"2024-02-29{tail}" for tail in (" 10:00", "T", "\n")]
     expected = dict.fromkeys(readable, date(2024, 2, 29)) | dict.fromkeys(unreadable)
     assert evaluate(spark, "string", expected, F.expr(read_sql("x", "date"))) == expected
 
@@ -62,25 +63,28 @@ def test_only_json_numbers_that_fit_are_numbers(spark):
 @pytest.mark.parametrize("parse", [parse_document, parse_values])
 def test_only_strict_and_complete_json_is_json(spark, parse):
     # The broken texts are made up for the test.
-    broken = ["", '{"a": [1', "{'a': []}", '{"a": [NaN]}', '{"a": [1,]}', '{"a": [01]}', "{} {}", "{}, {}", "{}]", "{a: 1}"]
+    broken = ["", '{"a": [1', "{'a': []}", "{a: 1}", '{"a": [NaN]}', '{"a": [1,]}', '{"a": [01]}']
+    broken += ["{} {}", "{}, {}", "{}]"]
     misshapen = ["null", "7", '"text"', "[{}]", '{"a": 5}', '{"a": ""}', '{"A": [1]}']
-    texts = frame(spark, "text string", [(text,) for text in [*broken, *misshapen, ' {"a": [1, "x", null]}\n']])
-    found = {row.text: (row.is_json, row.json and row.json.a) for row in texts.select("*", parse("text", "struct<a: array<string>>")).collect()}
-    assert found.pop(' {"a": [1, "x", null]}\n') == (True, ["1", "x", None])
-    assert found == dict.fromkeys(broken, (False, None)) | dict.fromkeys(misshapen, (True, None))
+    expected = dict.fromkeys(broken, (False, None)) | dict.fromkeys(misshapen, (True, None))
+    expected[' {"a": [1, "x", null]}\n'] = (True, ["1", "x", None])
+    texts = frame(spark, "text string", [(text,) for text in expected])
+    found = texts.select("text", parse("text", "struct<a: array<string>>")).select("text", "is_json", "json.a")
+    assert {row.text: row[1:] for row in found.collect()} == expected
 
 
 @pytest.mark.parametrize("parse", [parse_document, parse_values])
 def test_bare_numbers_are_rounded_as_written(spark, parse):
     random = Random(1)
     tails = ["", "5", "499", "501", "4999999", "49999999999999999", "50000000000000001"]
-    numbers = [f"{random.randrange(10 ** random.randint(1, 10))}.{random.randrange(99):02}{tail}" for tail in tails * 3000]
+    amounts = [Decimal(random.randrange(10 ** random.randint(1, 12) - 1)).scaleb(-2) for _ in range(3000)]
+    numbers = [f"{amount}{tail}" for amount in amounts for tail in tails]
     read = (
         frame(spark, "text string", [(f'{{"a": {number}}}',) for number in numbers])
         .select(parse("text", "struct<a: string>"))
         .selectExpr(read_sql("json.a", "decimal(12,2)"))
     )
-    assert [value for (value,) in read.collect()] == [Decimal(n).quantize(Decimal("0.01"), ROUND_HALF_UP) for n in numbers]
+    assert read.collect() == [(Decimal(number).quantize(Decimal("0.01"), ROUND_HALF_UP),) for number in numbers]
 
 
 def test_epoch_seconds_are_utc_in_any_session_zone(spark):

@@ -23,7 +23,8 @@ def test_a_file_lands_once_with_its_body_unchanged(spark, tmp_path, warehouse):
         report = jobs.land_loan_files(spark, data_dir, warehouse_dir=warehouse.root, run_day=run_day)
         assert [row[1] for row in rows_of(report, "file_name", "status")] == [status, "bad_body", "bad_name"]
         assert landed(warehouse) == {KEY: document}
-    assert rows_of(warehouse.read("quarantine.loan_files"), "reason", "body") == [("bad_body", "[{"), ("bad_name", BODY)]
+    refused = warehouse.read("quarantine.loan_files")
+    assert rows_of(refused, "reason", "body") == [("bad_body", "[{"), ("bad_name", BODY)]
 
 
 def test_a_second_run_lands_only_what_is_missing(spark, tmp_path, warehouse):
@@ -43,7 +44,10 @@ def test_the_last_good_response_of_a_second_lands(spark, awkward_dir, warehouse)
                 "uploaded_at": "2025-03-09 02:30:00",
                 "data": {"rates": {"AAD": 1.2}},
             },
-            "fx-rates/2025-06-01/fx_rates_2025-06-01_23-59-59.json": {"uploaded_at": "2025-06-01 23:59:59", "data": None},
+            "fx-rates/2025-06-01/fx_rates_2025-06-01_23-59-59.json": {
+                "uploaded_at": "2025-06-01 23:59:59",
+                "data": None,
+            },
         }
     assert rows_of(warehouse.read("quarantine.fx_responses"), "request_id") == [(4,), (6,), (7,), (8,)]
 

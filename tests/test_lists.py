@@ -32,7 +32,7 @@ def test_the_built_list_feeds_the_country_dimension(spark, awkward_dir, tmp_path
     built = jobs.build_country_list(spark, awkward_dir, warehouse_dir=warehouse.root, csv_dir=csv_dir)
     assert rows_of(warehouse.read("audit.skipped_country_entries"), "iso2_code") == [("Z9",), (None,), (None,)]
     dimension = jobs.dim_countries(spark, awkward_dir, countries_csv=csv_dir)
-    assert rows_of(dimension, "country", "country_code", "currency") == rows_of(built, "country", "iso2_code", "currency")
+    assert rows_of(dimension.drop("country_id")) == rows_of(built)
 
 
 def test_overlong_values_are_reported_and_kept(spark, awkward_dir, warehouse):

@@ -45,7 +45,8 @@ def resolved(spark):
 
 
 def test_each_institution_gets_one_record(resolved):
-    assert rows_of(masters.master_records(resolved), "country_code", "preferred_name", "spelling_count", "loan_count") == [
+    records = masters.master_records(resolved)
+    assert rows_of(records, "country_code", "preferred_name", "spelling_count", "loan_count") == [
         ("AA", "Dalmav Municipality", 1, 5),
         ("AA", "Failed Grid", 1, 0),
         ("AA", "Falmav Municipality", 1, 4),

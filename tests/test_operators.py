@@ -121,7 +121,8 @@ def test_one_edit_pairs(spark):
         places = product(range(len(text) + 1), [*alphabet, ""], [0, 1])
         return {text[:place] + letter + text[place + skipped :] for place, letter, skipped in places}
 
-    rows = frame(spark, "block int, text string", [*((1, text) for text in texts * 2), (2, "a"), (1, None), (None, "a")])
+    strays = [(2, "a"), (1, None), (None, "a")]
+    rows = frame(spark, "block int, text string", [(1, text) for text in texts * 2] + strays)
     assert_same_rows(
         one_edit_pairs(rows, "block", "text").collect(), [(1, a, b) for a, b in combinations(texts, 2) if b in edits(a)]
     )

@@ -24,7 +24,8 @@ def test_a_source_is_fresh_for_exactly_thirty_days(spark, second, status):
 
 def test_the_disbursement_expectation_gives_a_verdict_and_the_failed_records(spark, warehouse):
     assert expectations.expect_disbursed_within_principal(warehouse, documents(spark, drawing(100.004))).passed
-    verdict = expectations.expect_disbursed_within_principal(warehouse, documents(spark, drawing(100), drawing(100.005)))
+    delivered = documents(spark, drawing(100), drawing(100.005))
+    verdict = expectations.expect_disbursed_within_principal(warehouse, delivered)
     assert not verdict.passed
     assert rows_of(warehouse.read("audit.over_disbursed_records"), "object_key") == [(drawing(100.005)["object_key"],)]
 
@@ -48,7 +49,7 @@ def test_slips_are_anomalies_and_lasting_events_are_not(spark):
     for loan in range(30):
         principal, drawn = 10 ** random.randint(4, 8), 0
         for index in range(30):
-            drawn += random.choice([0, principal // 100, principal // 50]) + (principal // 3) * ((loan, index) == (4, 9))
+            drawn += principal // 3 if (loan, index) == (4, 9) else random.choice([0, 1, 2]) * principal // 100
             rows[loan, index] = dict(
                 loan_number=f"L{loan}",
                 end_of_period=month(index),

@@ -6,7 +6,10 @@ import pytest
 
 from lendmart.book import LoanBook
 from lendmart.quality import jobs as quality
+from lendmart.reports import changes
 from lendmart.reports import jobs as reports
+from lendmart.warehouse.catalog import save_by_loan
+from tests.comparing import assert_matches_definition
 
 
 @pytest.fixture
@@ -55,3 +58,9 @@ def test_freshness_does_not_read_the_documents(spark, sample_dir, plan_of):
 def test_a_document_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(quality.load_reconciliation(spark, sample_dir)).count("from_json(") == 1
     assert plan_of(LoanBook(spark, sample_dir).rates).count("parseJson(") == 1
+
+
+def test_balances_saved_by_loan_need_no_shuffle(spark, awkward_dir, plan_of):
+    versions = changes.terms_history(save_by_loan(LoanBook(spark, awkward_dir).balances, "balances_by_loan", 3))
+    assert "Exchange" not in plan_of(versions)
+    assert_matches_definition(versions, "loan_terms_history", awkward_dir)

@@ -4,11 +4,13 @@ from pathlib import Path
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from lendmart.portfolios import IBRD
 from lendmart.session import concurrently
-from lendmart.sources.extracts import read_extract
+from lendmart.sources.extracts import read_extract, stream_documents
 from lendmart.streaming import jobs, live_loans, monitors
+from lendmart.streaming.runner import await_all, start_batches
 from tests.awkward import awkward_tables
 from tests.builders import documents, rate_document, rows_of, statement, write_extracts
 from tests.comparing import assert_matches_definition
@@ -44,7 +46,7 @@ def after_three_runs(spark, tmp_path_factory):
         runs = [lambda job=job: job(spark, str(folder), warehouse_dir=str(root)) for job in STREAMS]
         results = concurrently(spark, *runs)
         if part == 1:
-            for commit in [*root.glob("streams/*/checkpoint/commits/1"), *root.glob("streams/*/checkpoint/commits/.1.*")]:
+            for commit in list(root.glob("streams/*/checkpoint/commits/*1*")):
                 commit.unlink()
     return str(folder), root, dict(zip(STREAMS, results))
 
@@ -95,7 +97,8 @@ def test_a_rate_revalues_just_the_months_that_it_bears_on(spark, awkward_dir, wa
 
     def take(batch_id: int, loans: list, rates: list) -> tuple[list, set]:
         before = set(folder.glob("*/*.parquet"))
-        live_loans.update_local_balances(warehouse, countries, documents(spark, *loans), documents(spark, *rates), batch_id)
+        batch = documents(spark, *loans), documents(spark, *rates)
+        live_loans.update_local_balances(warehouse, countries, *batch, batch_id)
         valued = rows_of(warehouse.read("live.local_currency_balances"), "month", "obligation_local")
         return [local for _, local in valued], {path.parent.name for path in set(folder.glob("*/*.parquet")) - before}
 
@@ -114,3 +117,16 @@ def test_a_late_rate_withdraws_an_alert(spark, warehouse):
     assert rows_of(warehouse.read("live.fx_alerts"), "previous_date", "reported_date") == [("2025-01-01", "2025-01-09")]
     monitors.update_fx_alerts(warehouse, documents(spark, rate_document("2025-01-05", AAD=105)), 1)
     assert rows_of(warehouse.read("live.fx_alerts")) == []
+
+
+def test_a_failing_stream_stops_those_that_run_with_it(spark, awkward_dir, tmp_path):
+    def fail(*_):
+        raise OSError("disk full")
+
+    queries = [
+        start_batches(stream_documents(spark, awkward_dir, "fx_documents"), str(tmp_path / name), handle, "1 second")
+        for name, handle in [("healthy", lambda *_: None), ("failing", fail)]
+    ]
+    with pytest.raises(StreamingQueryException, match="disk full"):
+        await_all(queries)
+    assert not any(query.isActive for query in queries)
