@@ -14,7 +14,7 @@ from lendmart.models.records import from_published, resolve_corrections
 from lendmart.operators.joins import union_all
 from lendmart.portfolios import PORTFOLIOS
 from lendmart.sources.extracts import read_documents, read_extract
-from lendmart.warehouse import Warehouse
+from lendmart.warehouse import Warehouse, is_warehouse
 
 
 class LoanBook:
@@ -95,11 +95,12 @@ class StagedLoanBook(LoanBook):
 
     @cached_property
     def records(self) -> DataFrame:
+        self.warehouse.require("staging.ibrd_snapshots", "staging.ida_snapshots")
         return self.warehouse.staged_records()
 
     @cached_property
     def loan_rows(self) -> DataFrame:
-        return self.warehouse.read("staging.loan_history")
+        return self._read("staging.loan_history")
 
     @cached_property
     def history(self) -> DataFrame:
@@ -110,18 +111,21 @@ class StagedLoanBook(LoanBook):
 
     @cached_property
     def quotes(self) -> DataFrame:
-        return self.warehouse.read("staging.fx_rates")
+        return self._read("staging.fx_rates")
 
     @cached_property
     def countries(self) -> DataFrame:
-        return self.warehouse.read("raw.countries")
+        return self._read("raw.countries")
 
     @cached_property
     def star(self) -> marts.Star:
-        return marts.Star(*(self.warehouse.read(f"marts.{name}") for name in marts.Star._fields))
+        return marts.Star(*(self._read(f"marts.{name}") for name in marts.Star._fields))
+
+    def _read(self, name: str) -> DataFrame:
+        self.warehouse.require(name)
+        return self.warehouse.read(name)
 
 
 def open_book(spark: SparkSession, folder: str) -> LoanBook:
     """The book over a folder that holds either a built warehouse or extracts."""
-    warehouse = Warehouse(spark, folder)
-    return StagedLoanBook(warehouse) if warehouse.holds("staging.loan_history") else LoanBook(spark, folder)
+    return StagedLoanBook(Warehouse(spark, folder)) if is_warehouse(spark, folder) else LoanBook(spark, folder)

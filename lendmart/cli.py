@@ -10,7 +10,7 @@ from datetime import date, datetime
 from lendmart.jobs import JOBS, Job
 from lendmart.session import build_session
 
-_PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
+_ISO_FORMS = {date: "YYYY-MM-DD", datetime: "YYYY-MM-DDTHH:MM"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -47,5 +47,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(flag, action="store_true")
         elif typing.get_origin(kind) is Sequence:
             command.add_argument(flag, nargs="*", default=default, help=hint)
+        elif kind in _ISO_FORMS:
+            command.add_argument(flag, type=kind.fromisoformat, metavar=_ISO_FORMS[kind], default=default, help=hint)
         else:
-            command.add_argument(flag, type=_PARSERS.get(kind, kind), default=default, help=hint)
+            command.add_argument(flag, type=kind, default=default, help=hint)

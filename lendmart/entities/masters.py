@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.keys import borrower_id, surrogate_key
 from lendmart.functions.money import total
-from lendmart.functions.text import clean_code, name_key
+from lendmart.functions.text import bare_name, clean_code, name_key
 from lendmart.models.balances import following, whole_timeline
 from lendmart.models.history import loan_timeline
 from lendmart.operators.graph import with_component
@@ -30,7 +30,7 @@ def resolve_borrowers(loan_rows: DataFrame) -> DataFrame:
     """Every use of a spelling, with its institution's ``master_id`` and ``preferred_name``."""
     spellings = materialize(_spellings(loan_rows), "spellings")
     names = materialize(_names(spellings), "names")
-    links = union_all([_typos(names), _acronyms(names), _renamings(names)])
+    links = union_all([_typos(spellings, names), _acronyms(names), _renamings(names)])
     tidy = F.regexp_replace(F.trim("borrower"), r"\s+", " ")
     is_mixed_case = (tidy != F.upper(tidy)) & (tidy != F.lower(tidy))
     preference = F.struct("held_loans", "row_count", is_mixed_case, tidy.alias("name"))
@@ -92,7 +92,8 @@ def _spellings(loan_rows: DataFrame) -> DataFrame:
             F.min("snapshot_date").alias("first_seen"),
             F.max("snapshot_date").alias("last_seen"),
         )
-        .withColumns({"name": name_key("borrower"), "successor": name_key("successor")})
+        .withColumns({"bare": bare_name("borrower"), "successor": bare_name("successor")})
+        .withColumns({"name": name_key("bare"), "successor": name_key("successor")})
         .withColumn("name_id", surrogate_key("name", "home"))
     )
 
@@ -109,16 +110,25 @@ def _names(spellings: DataFrame) -> DataFrame:
     )
 
 
-def _typos(names: DataFrame) -> DataFrame:
-    """Link a little-used name to its most used neighbour, one edit away. Different numbers are no typo."""
-    numbers = F.regexp_extract_all("name", F.lit(r"(\d+)"))
-    blocked = names.withColumn("block", F.struct("home", numbers.alias("numbers")))
-    pairs = one_edit_pairs(blocked.where(F.length("name") >= _SHORTEST_TYPO), "block", "name")
+def _typos(spellings: DataFrame, names: DataFrame) -> DataFrame:
+    """Link a little-used name to its most used neighbour, one edit away. Different numbers are no typo.
+
+    A name's spellings are compared too, since a typo in a filler word takes its key further than one edit.
+    """
+    numbers = F.regexp_extract_all("form", F.lit(r"(\d+)")).alias("numbers")
+    forms = (
+        spellings.selectExpr("name_id", "explode(array(name, bare)) AS form")
+        .where(F.length("form") >= _SHORTEST_TYPO)
+        .distinct()
+        .join(names, "name_id")
+        .select(F.struct("home", numbers).alias("block"), "form", F.struct("loans", "name_id"))
+    )
+    pairs = one_edit_pairs(forms, "block", "form")
     for side in ("a", "b"):
-        use = blocked.select("block", F.col("name").alias(f"text_{side}"), F.struct("loans", "name_id").alias(side))
-        pairs = pairs.join(use, ["block", f"text_{side}"])
+        pairs = pairs.join(forms.toDF("block", f"text_{side}", side), ["block", f"text_{side}"])
     return (
-        pairs.select(F.least("a", "b").alias("rare"), F.greatest("a", "b").alias("usual"))
+        pairs.where("a != b")
+        .select(F.least("a", "b").alias("rare"), F.greatest("a", "b").alias("usual"))
         .where(f"rare.loans < {_ESTABLISHED_LOANS} OR rare.loans * {_ESTABLISHED_LOANS} <= usual.loans")
         .groupBy(F.col("rare.name_id").alias("source"))
         .agg(F.max("usual")["name_id"].alias("target"))

@@ -4,6 +4,7 @@ Both models learn from every earlier balance whose following year was already kn
 Later balances only supply the real outcomes, against which the forecasts can be judged.
 """
 
+import math
 from collections.abc import Callable
 from datetime import date
 
@@ -14,18 +15,20 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_end_of
 from lendmart.functions.money import clamp, ratio
-from lendmart.models.balances import flow, months_around
+from lendmart.models.balances import months_around
 from lendmart.storage.scratch import materialize
 
 HORIZON = 12
 
 # The inputs, each with the values at which it is cut into bands. A null input is a band of its own.
+# A pace is what a year at some rate of drawing would take, as a share of the money left.
+_PACE_CUTS = (0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.65, 0.8, 1.0, 1.5, 2.5)
 _CUTS = {
     "months_to_close": (3, 6, 9, 12, 18, 24, 36, 48, 60),
     "months_effective": (0, 6, 24),
-    "months_idle": (3, 6, 12),
-    "undrawn_share": (0.1, 0.2, 0.35, 0.5, 0.75),
-    "pace": (0.05, 0.15, 0.25, 0.4, 0.6, 1.0, 2.0),
+    "months_idle": (3, 6, 12, 18),
+    "past_pace": _PACE_CUTS,
+    "planned_pace": _PACE_CUTS,
 }
 _PENALTY = 1e-3
 
@@ -58,29 +61,29 @@ def _forecast(balances: DataFrame, month: date, outcome: Column) -> DataFrame:
 
 
 def _open_balances(balances: DataFrame) -> DataFrame:
-    """The balances with money left: the bands of their inputs, which look only back, and the next year's changes."""
+    """The balances with money left: the bands of their inputs, and what changed in the year after them."""
 
     def change_ahead(amount: str) -> Column:
         return F.first(amount).over(months_around(HORIZON, HORIZON)) - F.col(amount)
 
+    def pace(amount: str, until: str) -> Column:
+        months = clamp(F.months_between(until, "effective_date_most_recent"), low=1, high=math.inf)
+        return ratio(amount, "undisbursed_amount_usd") * HORIZON / months
+
     inputs = {
         "months_to_close": F.months_between("closed_date_most_recent", "month"),
         "months_effective": F.months_between("month", "effective_date_most_recent"),
-        "months_idle": F.months_between("month", "last_disbursement_date"),
-        "undrawn_share": ratio("undisbursed_amount_usd", "original_principal_amount_usd"),
-        "pace": ratio(F.avg("drawn").over(months_around(1 - HORIZON, 0)) * HORIZON, "undisbursed_amount_usd"),
+        "months_idle": F.months_between("month", F.coalesce("last_disbursement_date", "board_approval_date")),
+        "past_pace": pace("disbursed_amount_usd", until="month"),
+        "planned_pace": pace("original_principal_amount_usd", until="closed_date_most_recent"),
     }
     bands = {name: " + ".join(f"int({name} > {cut})" for cut in cuts) for name, cuts in _CUTS.items()}
     return (
-        balances.withColumn("drawn", flow("disbursed_amount_usd").cast("double"))
-        .withColumns(
-            {
-                "drawn_next": change_ahead("disbursed_amount_usd"),
-                "cancelled_next": change_ahead("cancelled_amount_usd"),
-                **inputs,
-            }
+        balances.withColumns(
+            {"drawn_next": change_ahead("disbursed_amount_usd"), "cancelled_next": change_ahead("cancelled_amount_usd")}
         )
         .where("undisbursed_amount_usd > 0")
+        .withColumns(inputs)
         .selectExpr(
             "loan_number",
             "month",

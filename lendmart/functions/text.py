@@ -40,12 +40,18 @@ def clean_name(name: Column | str) -> Column:
     return F.regexp_replace(F.trim(F.lower(name)), " +", " ")
 
 
-def name_key(name: Column | str) -> Column:
-    """A name's telling words, spelled out: no case, accents (in either Unicode form), punctuation or fillers."""
+def bare_name(name: Column | str) -> Column:
+    """A name's words, without case, accents (in either Unicode form) or punctuation, unless that leaves nothing."""
     plain = F.translate(F.lower(name), "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
     # The dots inside an acronym go with the accents, so that it stays one word.
     joined = F.regexp_replace(plain, r"\p{M}|(?<=\b\p{L})\.", "")
-    words = F.filter(F.split(joined, r"[^\p{L}\p{N}]+"), lambda word: ~word.isin("", *_FILLERS))
+    words = F.trim(F.regexp_replace(joined, r"[^\p{L}\p{N}]+", " "))
+    return F.coalesce(F.nullif(words, F.lit("")), clean_name(name))
+
+
+def name_key(bare: Column | str) -> Column:
+    """A ``bare_name`` with its abbreviations spelled out and without fillers, unless that leaves nothing."""
+    words = F.filter(F.split(bare, " "), lambda word: ~word.isin(*_FILLERS))
     spelled_out = F.map_from_arrays(F.lit(list(_ABBREVIATIONS)), F.lit(list(_ABBREVIATIONS.values())))
     key = F.array_join(F.transform(words, lambda word: F.coalesce(spelled_out[word], word)), " ")
-    return F.coalesce(F.nullif(key, F.lit("")), clean_name(name))
+    return F.coalesce(F.nullif(key, F.lit("")), bare)

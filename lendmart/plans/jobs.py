@@ -19,7 +19,7 @@ from lendmart.plans import build, landing, staging
 from lendmart.plans.feeds import FEED_OF, FX_FEED, IBRD_FEED, IDA_FEED, LOAN_FEEDS, Feed
 from lendmart.portfolios import IBRD, IDA, PORTFOLIOS, Portfolio
 from lendmart.session import concurrently
-from lendmart.sources.extracts import read_documents, read_extract, stream_documents
+from lendmart.sources.extracts import has_extract, read_documents, read_extract, stream_documents
 from lendmart.sources.lists import COUNTRIES, ECONOMIES, open_list, write_list
 from lendmart.streaming.raw_loader import load_raw_documents
 from lendmart.warehouse import Warehouse
@@ -39,7 +39,8 @@ def land_loan_files(
     loan_files = read_documents(spark, data_dir, "loan_files")
     if file_names is not None:
         loan_files = loan_files.where(F.col("file_name").isin(*file_names))
-    archive = read_extract(spark, data_dir, "loan_documents")
+    has_archive = has_extract(spark, data_dir, "loan_documents")
+    archive = read_extract(spark, data_dir, "loan_documents") if has_archive else None
     return landing.land_statement_files(Warehouse(spark, warehouse_dir), loan_files, run_day, archive)
 
 
@@ -259,7 +260,9 @@ def _stage(warehouse: Warehouse, feed: Feed, data_dir: str, extract: str, strict
 
 
 def _backfill(warehouse: Warehouse, portfolio: Portfolio, data_dir: str) -> None:
-    if not warehouse.table(FEED_OF[portfolio].staging_table).exists():
+    """Start a staging table that doesn't exist yet from the portfolio's past records, if there are any."""
+    is_new = not warehouse.table(FEED_OF[portfolio].staging_table).exists()
+    if is_new and has_extract(warehouse.spark, data_dir, portfolio.extract):
         staging.backfill(warehouse, portfolio, read_extract(warehouse.spark, data_dir, portfolio.extract))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import utc_literal
 from lendmart.models.records import from_published, resolve_corrections, to_staged
-from lendmart.plans.feeds import FEED_OF, Feed, feed_name, rejections
+from lendmart.plans.feeds import FEED_OF, FX_FEED, Feed, feed_name, rejections
 from lendmart.portfolios import Portfolio
 from lendmart.session import concurrently
 from lendmart.storage.scratch import cached
@@ -55,17 +55,20 @@ def load_increment(warehouse: Warehouse, feed: Feed, documents: DataFrame, stric
 
 
 def backfill(warehouse: Warehouse, portfolio: Portfolio, records: DataFrame) -> None:
-    """Start a portfolio's staging table from its typed records of the past, unless it exists already."""
-    target = warehouse.table(FEED_OF[portfolio].staging_table)
-    if not target.exists():
-        standing = to_staged(resolve_corrections(from_published(records, portfolio)), portfolio)
-        target.replace(standing.withColumns({name: F.lit(None).cast(kind) for name, kind in LINEAGE.items()}))
+    """Make a portfolio's typed records of the past its staging table."""
+    standing = to_staged(resolve_corrections(from_published(records, portfolio)), portfolio)
+    no_lineage = {name: F.lit(None).cast(data_type) for name, data_type in LINEAGE.items()}
+    warehouse.table(FEED_OF[portfolio].staging_table).replace(standing.withColumns(no_lineage))
 
 
 def quarantine_unrouted(warehouse: Warehouse, documents: DataFrame, feeds: Sequence[Feed]) -> None:
-    """Note the documents that none of the feeds will load. Only their keys are read."""
+    """Note the documents that none of the feeds will load. Only their keys are read.
+
+    Statements and rates are loaded side by side, so each has a table of its own.
+    """
+    table = "quarantine.unrouted_rates" if FX_FEED in feeds else "quarantine.unrouted_statements"
     strays = documents.where(feed_name(feeds).isNull()).select("object_key").distinct()
-    warehouse.table("quarantine.unrouted_documents").add_missing(strays)
+    warehouse.table(table).add_missing(strays)
 
 
 def lookback_start(staged: DataFrame, feed: Feed) -> date | None:

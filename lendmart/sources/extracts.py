@@ -42,6 +42,10 @@ SCHEMAS = {
 }
 
 
+def has_extract(spark: SparkSession, data_dir: str, name: str) -> bool:
+    return files.exists(spark, f"{data_dir}/{name}.parquet")
+
+
 def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table, with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
@@ -54,6 +58,8 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of JSON texts as a stream that picks up each of its Parquet files once."""
+    if not has_extract(spark, data_dir, name):
+        raise FileNotFoundError(f"{data_dir} has no {name}.parquet.")
     # A stream's path must be a folder or a pattern; the pattern also matches a table that is one file.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)

@@ -4,6 +4,7 @@ A table is a plain Parquet folder that any Spark session can read. Each has one
 write can be repeated after a stop and then ends in the same table.
 """
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -131,7 +132,9 @@ class Table:
     def add_missing(self, rows: DataFrame) -> None:
         """Append the rows that an unpartitioned table doesn't hold yet."""
         fresh = null_safe_join(self.spec.conform(rows), self.read(), list(self.spec.columns), "left_anti")
-        _writer(fresh, "append").parquet(self.path)
+        # Under the default attempt number, this commit would also publish the finished tasks of a killed run.
+        attempt = secrets.randbelow(2**31)
+        _writer(fresh, "append").option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the partitions that hold the rows, which may be computed from the table itself.
@@ -189,12 +192,10 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches of all streams."""
-        return self._batches().select(*self.spec.columns)
+        rows = files.read_existing(self.spark, [self.path], f"{self.spec.ddl}, {BATCH_COLUMNS}")
+        return rows.select(*self.spec.columns)
 
     def read_before(self, stream: str, batch_id: int) -> DataFrame:
-        """The rows of a stream's earlier batches."""
-        is_earlier = (F.col("stream") == stream) & (F.col("batch_id") < batch_id)
-        return self._batches().where(is_earlier).select(*self.spec.columns)
-
-    def _batches(self) -> DataFrame:
-        return files.read_existing(self.spark, [self.path], f"{self.spec.ddl}, {BATCH_COLUMNS}")
+        """The rows of a stream's earlier batches. Other streams' folders, which may be changing, aren't listed."""
+        rows = files.read_existing(self.spark, [f"{self.path}/stream={stream}"], f"{self.spec.ddl}, batch_id bigint")
+        return rows.where(F.col("batch_id") < batch_id).select(*self.spec.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.joins import union_all
 from lendmart.plans.feeds import FX_FEED, LOAN_FEEDS
-from lendmart.sources.extracts import read_extract, stream_documents
+from lendmart.sources.extracts import has_extract, read_extract, stream_documents
 from lendmart.streaming import live_loans, monitors
 from lendmart.streaming.raw_loader import LEDGER, load_raw_documents
 from lendmart.streaming.runner import BatchHandler, run_batches
@@ -25,10 +25,13 @@ _LOANS, _RATES = "loan_documents", "fx_documents"
 def ingest_raw_documents(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Load each landed file once into the raw table of its folder, and return what became of every file."""
+    """Load each landed file once into the raw table of its folder, and return what became of every file.
+
+    Files come from the warehouse's landing zone and from the document tables. With the zone, these are optional.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
-    streams = {name: stream_documents(spark, data_dir, name) for name in (_LOANS, _RATES)}
-    load_raw_documents(warehouse, streams, interval)
+    names = [name for name in (_LOANS, _RATES) if has_extract(spark, data_dir, name) or not warehouse.holds("landing")]
+    load_raw_documents(warehouse, {name: stream_documents(spark, data_dir, name) for name in names}, interval)
     return warehouse.read(LEDGER)
 
 

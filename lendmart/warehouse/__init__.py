@@ -1,5 +1,5 @@
 """The warehouse: its declared tables, their documentation, and access to them under one root folder."""
 
-from lendmart.warehouse.access import Warehouse
+from lendmart.warehouse.access import Warehouse, is_warehouse
 
-__all__ = ["Warehouse"]
+__all__ = ["Warehouse", "is_warehouse"]

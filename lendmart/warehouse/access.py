@@ -13,13 +13,27 @@ from lendmart.storage.scratch import new_folder
 from lendmart.storage.table import BatchLog, Table
 from lendmart.warehouse.layout import LOGS, TABLES
 
+_MARKER = "_lendmart"
+
+
+def is_warehouse(spark: SparkSession, folder: str) -> bool:
+    return files.exists(spark, f"{folder}/{_MARKER}")
+
 
 class Warehouse:
-    """Access to the declared tables. Without a root, it is a new, empty warehouse in the shared folder."""
+    """Access to the declared tables. Without a root, it is a new, empty warehouse in the shared folder.
+
+    Loads replace tables, so a warehouse is only ever started in an empty folder: a mistyped root destroys nothing.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else new_folder(spark, "warehouse")
+        names = files.list_names(spark, self.root)
+        if not names:
+            files.write_text(spark, f"{self.root}/{_MARKER}", "")
+        elif _MARKER not in names:
+            raise FileExistsError(f"{self.root} is neither a warehouse nor empty.")
 
     def table(self, name: str) -> Table:
         return Table(self.spark, self.path(name), TABLES[name])
@@ -31,6 +45,11 @@ class Warehouse:
         """The rows of a table or log; none if it hasn't been written yet."""
         return self.log(name).read() if name in LOGS else self.table(name).read()
 
+    def require(self, *names: str) -> None:
+        """Fail unless the tables have been written, where no rows would be a wrong answer."""
+        if missing := [name for name in names if not self.table(name).exists()]:
+            raise FileNotFoundError(f"{self.root} has no {', '.join(missing)} yet.")
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole of a table, and return them as stored."""
         self.table(name).replace(rows)

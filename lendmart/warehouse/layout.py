@@ -202,7 +202,8 @@ TABLES = {
     "quarantine.ibrd_snapshots": _rejects("IBRD documents and values that staging rejected."),
     "quarantine.ida_snapshots": _rejects("IDA documents and values that staging rejected."),
     "quarantine.fx_rates": _rejects("Rate documents and values that staging rejected."),
-    "quarantine.unrouted_documents": TableSpec("Documents in no folder that staging reads.", dict(object_key=TEXT)),
+    "quarantine.unrouted_statements": TableSpec("Statements in neither portfolio's folder.", dict(object_key=TEXT)),
+    "quarantine.unrouted_rates": TableSpec("Rate documents outside their folder.", dict(object_key=TEXT)),
     "quarantine.loan_documents": _rejects("Everything that a full load of all statement documents rejects."),
     "audit.loan_file_landing": TableSpec(
         "What the last landing run did with each downloaded file.",

@@ -90,3 +90,16 @@ def test_the_marts_read_the_history_as_it_was_published(spark, awkward_dir, ware
     assert not {("IBRD", "FSL"), ("IBRD", None), ("IDA", None)} & types
     facts = jobs.fact_loan_balances(spark, warehouse.root)
     assert rows_of(facts, "loan_date_id") == rows_of(history, "loan_snapshot_id")
+
+
+def test_a_folder_with_other_content_is_left_alone(spark, awkward_dir, tmp_path):
+    foreign = tmp_path / "marts" / "dim_loans"
+    foreign.mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        jobs.dim_loans(spark, awkward_dir, warehouse_dir=str(tmp_path))
+    assert set(tmp_path.rglob("*")) == {foreign, foreign.parent}
+
+
+def test_a_report_on_an_unbuilt_warehouse_fails_instead_of_being_empty(spark, warehouse):
+    with pytest.raises(FileNotFoundError, match="no staging.loan_history yet"):
+        reports.disbursement_trend(spark, warehouse.root)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 
 from lendmart.book import LoanBook
 from lendmart.defaults import FORECAST_MONTH, REPORTING_MONTH
+from lendmart.definitions import definition
 from lendmart.forecasts import country_risk, jobs, open_loans, pricing, segments
 from lendmart.sources.extracts import SCHEMAS
 from tests.builders import balances, frame, month, rows_of
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
 
 
 def test_cancellations_are_ranked_well(spark, large_sample_dir):
@@ -38,6 +39,23 @@ def test_every_open_loan_is_forecast_from_the_past_alone(spark, awkward_dir, mod
     assert len(without) == past.where(f"month = '{FORECAST_MONTH}' AND undisbursed_amount_usd > 0").count() > 0
 
 
+def test_the_outcomes_are_those_of_the_balance_a_year_later(spark, awkward_dir):
+    pairs = f"""
+        FROM ({definition("balances")}) AS opening
+        LEFT JOIN ({definition("closing_balances")}) AS closing USING (loan_number)
+        WHERE opening.month = '{FORECAST_MONTH}' AND opening.undisbursed_amount_usd > 0"""
+    assert_matches_sql(
+        jobs.cancellation_risk_model(spark, awkward_dir).select("loan_number", "was_cancelled"),
+        f"SELECT loan_number, closing.cancelled_amount_usd > opening.cancelled_amount_usd AS was_cancelled {pairs}",
+        awkward_dir,
+    )
+    assert_matches_sql(
+        jobs.disbursement_forecast(spark, awkward_dir).select("loan_number", "actual_usd"),
+        f"SELECT loan_number, closing.disbursed_amount_usd - opening.disbursed_amount_usd AS actual_usd {pairs}",
+        awkward_dir,
+    )
+
+
 def test_rate_estimates_beat_the_mean_on_held_out_loans(spark, large_sample_dir):
     loans = jobs.hidden_rate_estimates(spark, large_sample_dir).collect()
     train, test = (np.array([row[2:] for row in loans if row.role == role], float) for role in ("train", "test"))

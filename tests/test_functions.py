@@ -12,7 +12,7 @@ from lendmart.functions.growth import solve_growth_factor
 from lendmart.functions.json_values import parse_document, parse_values, read_sql
 from lendmart.functions.keys import NULL_TOKEN, surrogate_key
 from lendmart.functions.money import cents_to_dollars, in_local_currency, ratio
-from lendmart.functions.text import name_key
+from lendmart.functions.text import bare_name, name_key
 from tests.builders import frame
 
 
@@ -106,10 +106,11 @@ def test_name_key_ignores_what_does_not_tell_names_apart(spark):
         "Société d'Énergie, Ltd.": "societe energie",
         "Socie\N{COMBINING ACUTE ACCENT}te\N{COMBINING ACUTE ACCENT} Energie": "societe energie",
         "N.W.B.": "nwb",
-        "The ?": "the ?",
+        "The": "the",
+        " ?": "?",
         None: None,
     }
-    assert evaluate(spark, "string", expected, name_key("x")) == expected
+    assert evaluate(spark, "string", expected, name_key(bare_name("x"))) == expected
 
 
 @pytest.mark.parametrize("factor", [1.0, 1.07, 0.5, 1e-6, 1e9])

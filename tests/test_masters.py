@@ -20,6 +20,8 @@ LOANS = [
     ("AA", ["State Treasury"] * 4),
     ("AA", ["Failed Grid", "Failed Grid", "State Treasury", "State Treasury"]),
     ("BB", ["Failed Port", "Failed Port", "State Treasury", "State Treasury"]),
+    ("CC", ["Bank of Cland"] * 4),
+    ("CC", ["Bank ofCland"] * 2),
     ("AA", ["Water District 1"] * 4),
     ("AA", ["Water District 2"] * 4),
     *[("AA", ["Dalmav Municipality"] * 2)] * 5,
@@ -58,6 +60,7 @@ def test_each_institution_gets_one_record(resolved):
         ("BB", "Failed Port", 1, 0),
         ("BB", "National Water Board", 1, 1),
         ("BB", "State Treasury", 1, 1),
+        ("CC", "Bank of Cland", 2, 2),
     ]
 
 

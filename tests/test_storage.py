@@ -73,6 +73,13 @@ def test_unpartitioned_tables_take_partial_changes(spark, tmp_path):
     assert rows_of(table.read()) == [("a", None, 9), STORED[2], ("d", None, None)]
 
 
+def test_an_append_that_was_killed_before_its_commit_adds_no_copies(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "schema" / "table"), TableSpec("", COLUMNS))
+    rows(spark, *STORED).write.parquet(f"{table.path}/_temporary/0/task_1_0001_m_000000")
+    table.add_missing(rows(spark, *STORED))
+    assert rows_of(table.read()) == STORED
+
+
 def test_a_replayed_batch_replaces_itself(spark, tmp_path):
     log = BatchLog(spark, str(tmp_path / "log"), TableSpec("", COLUMNS))
     for stream, batch_id, row in [("x", 0, STORED[0]), ("x", 1, STORED[1]), ("x", 1, STORED[1]), ("y", 0, STORED[2])]:
