@@ -81,6 +81,12 @@ class LoanBook:
             marts.fact_loan_balances(self.history),
         )
 
+    def create_views(self) -> None:
+        """Let the session's SQL select from the six marts, ``loan_history``, ``balances`` and ``rates``."""
+        views = dict(self.star._asdict(), loan_history=self.history, balances=self.balances, rates=self.rates)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
 
 class StagedLoanBook(LoanBook):
     """The book over a built warehouse, where corrections are resolved already: one shuffle less, no JSON."""

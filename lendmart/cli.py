@@ -7,16 +7,28 @@ import typing
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame, SparkSession
+
+from lendmart.book import open_book
 from lendmart.jobs import JOBS, Job
 from lendmart.session import build_session
 
 _ISO_FORMS = {date: "YYYY-MM-DD", datetime: "YYYY-MM-DDTHH:MM"}
 
 
+def sql(spark: SparkSession, data_dir: str, *, query: str = "SHOW VIEWS") -> DataFrame:
+    """Run your own SQL on the marts, the loan history, the balances and the rates."""
+    open_book(spark, data_dir).create_views()
+    return spark.sql(query)
+
+
+_COMMANDS = JOBS | {"sql": sql}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, data_dir, output = (options.pop(key) for key in ("job", "data_dir", "output"))
-    result = JOBS[name](build_session(f"lendmart {name}"), data_dir, **options)
+    result = _COMMANDS[name](build_session(f"lendmart {name}"), data_dir, **options)
     if output:
         result.write.parquet(output)
     else:
@@ -26,7 +38,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lendmart", description="Run a job of the lending warehouse.")
     commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder to read")

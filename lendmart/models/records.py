@@ -8,6 +8,8 @@ from lendmart.portfolios import Portfolio
 
 # What identifies a record. A null loan number is one value.
 RECORD_KEY = ("source_system", "loan_number", "snapshot_date")
+# Among the typed deliveries of one record, the greatest in these columns stands.
+DELIVERY_ORDER = ("uploaded_at", "record_id")
 
 
 def from_published(records: DataFrame, portfolio: Portfolio) -> DataFrame:
@@ -39,4 +41,4 @@ def resolve_corrections(deliveries: DataFrame) -> DataFrame:
     This is also what makes windows over a loan safe. Deliveries of one loan are unbounded, but they are
     reduced before the shuffle, and afterwards a loan has at most one row per portfolio and calendar day.
     """
-    return keep_latest(deliveries, RECORD_KEY, ["uploaded_at", "record_id"])
+    return keep_latest(deliveries, RECORD_KEY, DELIVERY_ORDER)

@@ -16,17 +16,16 @@ _RESOLUTION = 32
 _LOG_OFFSET = 750
 
 
-def value_ranks(rows: DataFrame, group: Sequence[str], value: str, *aggregates: Column) -> DataFrame:
+def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """One row per group and distinct non-null value, with its place among the group's values.
 
     ``ties`` rows hold the value, ``below`` rows a smaller one, and the group has ``group_size`` rows.
-    Any ``aggregates`` are computed over the rows that hold the value.
     """
     value_range = F.zeroifnull(F.floor(F.signum(value) * (F.ln(F.abs(value)) + _LOG_OFFSET) * _RESOLUTION))
     counts = (
         rows.where(F.isnotnull(value))
         .groupBy(*group, value)
-        .agg(F.count("*").alias("ties"), *aggregates)
+        .agg(F.count("*").alias("ties"))
         .withColumn("_cell", F.struct(F.struct(*group).alias("group"), value_range.alias("range")))
     )
     in_group = Window.partitionBy("_cell.group")

@@ -2,7 +2,8 @@
 
 A real event lasts, while a slip is gone in the next statement. So a value is suspect by how far it lies outside
 the range between its loan's previous and next values. That distance is measured in usual steps, the loan's own
-and those of its peers, and counts only as far as it is large in both.
+and those of its peers, and counts only as far as it is large in both. A loan's first and last balance have one
+neighbour, so there a real event scores like a slip.
 """
 
 from pyspark.sql import Column, DataFrame, Window

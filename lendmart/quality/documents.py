@@ -15,9 +15,11 @@ from lendmart.functions.money import total
 from lendmart.models.history import is_loan
 from lendmart.models.records import RECORD_KEY
 from lendmart.models.statements import PRECEDENCE, open_statements, read_records, source_system, standing_records
+from lendmart.operators.days import distinct_days
 from lendmart.operators.joins import null_safe_join, union_all
 from lendmart.plans.feeds import STATEMENT_LOOKBACK
 from lendmart.portfolios import PORTFOLIOS, TEXT
+from lendmart.storage.scratch import materialize
 
 # How long a portfolio may go without a new file. Statements are monthly.
 MAX_SILENCE = timedelta(days=30)
@@ -129,10 +131,14 @@ def lookback_misses(documents: DataFrame, loaded: DataFrame) -> DataFrame:
     cutoffs = loaded.groupBy("source_system").agg(
         F.date_sub(F.max("uploaded_at"), STATEMENT_LOOKBACK.days).alias("cutoff")
     )
-    standing = standing_records(read_records(documents))
+    standing = standing_records(read_records(documents)).select(*RECORD_KEY, "object_key", "uploaded_at")
     # There is one cutoff per portfolio.
-    too_old = standing.join(F.broadcast(cutoffs), "source_system").where("uploaded_at <= cutoff")
-    target = loaded.groupBy(*RECORD_KEY).agg(F.max("uploaded_at").alias("target_uploaded_at"))
+    too_old = materialize(standing.join(F.broadcast(cutoffs), "source_system").where("uploaded_at <= cutoff"), "late")
+    target = (
+        loaded.where(F.col("snapshot_date").isin(distinct_days(too_old, "snapshot_date")))
+        .groupBy(*RECORD_KEY)
+        .agg(F.max("uploaded_at").alias("target_uploaded_at"))
+    )
     return (
         null_safe_join(too_old, target, RECORD_KEY, "left")
         .where("target_uploaded_at IS NULL OR target_uploaded_at < uploaded_at")
@@ -153,7 +159,7 @@ def _key_counts(documents: DataFrame) -> DataFrame:
     """
     is_readable = F.isnotnull("value")
     for portfolio in PORTFOLIOS:
-        for data_type in {field.type for field in portfolio.published} - {TEXT}:
+        for data_type in sorted({field.type for field in portfolio.published} - {TEXT}):
             keys = [field.key for field in portfolio.published if field.type == data_type]
             has_type = (F.col("source_system") == portfolio.name) & F.col("field").isin(keys)
             is_readable &= ~has_type | F.isnotnull(F.expr(read_sql("value", data_type)))

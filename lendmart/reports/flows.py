@@ -87,23 +87,16 @@ def fiscal_year_flows(balances: DataFrame) -> DataFrame:
 def vintage_curves(balances: DataFrame) -> DataFrame:
     """The share of principal that each approval year's loans have drawn at each age, in total and at the median."""
     group = ["source_system", "approval_year", "age_months"]
-    aged = balances.where("disbursed_amount_usd IS NOT NULL AND original_principal_amount_usd > 0").withColumns(
+    aged = balances.withColumns(
         {
             "approval_year": F.year("board_approval_date"),
             "age_months": month_number("month") - month_number("board_approval_date"),
             "share": ratio("disbursed_amount_usd", "original_principal_amount_usd"),
         }
-    )
-    amounts = [F.sum("disbursed_amount_usd").alias("drawn"), F.sum("original_principal_amount_usd").alias("principal")]
-    return (
-        value_ranks(aged.where("age_months >= 0"), group, "share", *amounts)
-        .groupBy(*group)
-        .agg(
-            F.sum("ties").alias("loan_count"),
-            ratio(F.sum("drawn"), F.sum("principal")).alias("disbursed_share"),
-            percentile("share", 0.5).alias("median_share"),
-        )
-    )
+    ).where("age_months >= 0 AND share IS NOT NULL AND original_principal_amount_usd > 0")
+    overall = ratio(F.sum("disbursed_amount_usd"), F.sum("original_principal_amount_usd"))
+    medians = value_ranks(aged, group, "share").groupBy(*group).agg(percentile("share", 0.5).alias("median_share"))
+    return aged.groupBy(*group).agg(loan_count(), overall.alias("disbursed_share")).join(medians, group)
 
 
 def repayment_ladder(balances: DataFrame, first_year: int) -> DataFrame:

@@ -5,12 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.functions.dates import month_end_of
 from lendmart.functions.money import TOTAL, total
-from lendmart.models.balances import monthly_balances
 from lendmart.models.history import LOAN_ORDER, is_loan, loan_history
-from lendmart.models.records import resolve_corrections
-from lendmart.operators.joins import union_all
+from lendmart.models.records import DELIVERY_ORDER, RECORD_KEY
 from lendmart.operators.latest import keep_latest
 from lendmart.reports.measures import loan_count, obligation, undisbursed
 
@@ -24,26 +21,34 @@ def portfolio_as_of(loan_rows: DataFrame, day: date) -> DataFrame:
 
 
 def portfolio_as_known(deliveries: DataFrame, knowledge_day: date) -> DataFrame:
-    """Totals of the months before the day's: as uploaded by then, beside the same with all later corrections."""
+    """Totals of the months before the day's: as uploaded by then, beside the same with all later corrections.
 
-    def view(name: str, seen: DataFrame) -> DataFrame:
-        balances = monthly_balances(resolve_corrections(seen).where(is_loan()))
-        return balances.where(F.col("month") <= month_end_of(knowledge_day, -1)).selectExpr(
-            "source_system", "month", "loan_number", f"true AS is_{name}", f"borrowers_obligation_usd AS {name}"
-        )
-
-    views = [view("known", deliveries.where(F.col("uploaded_at") <= knowledge_day)), view("final", deliveries)]
+    Both views come from one pass, which keeps each record's last delivery up to the day and its last one after.
+    """
+    numbered = deliveries.where("loan_number IS NOT NULL").withColumn("is_known", F.col("uploaded_at") <= knowledge_day)
+    is_final = F.col("is_known") == F.min("is_known").over(Window.partitionBy(*RECORD_KEY))
+    balance = F.struct(*LOAN_ORDER, F.col("borrowers_obligation_usd").alias("debt"))
+    both_views = (
+        keep_latest(numbered, [*RECORD_KEY, "is_known"], DELIVERY_ORDER)
+        .repartition("loan_number")
+        .withColumn("is_final", is_final)
+        .where(is_loan() & (F.col("end_of_period") < knowledge_day.replace(day=1)))
+        .groupBy("loan_number", F.last_day("end_of_period").alias("month"))
+        .agg(*(F.max(F.when(F.col(f"is_{view}"), balance)).alias(view) for view in ("known", "final")))
+    )
+    # A loan's two views can lie in different portfolios; each then counts in its own.
+    in_known, in_final = (F.col(f"{view}.source_system") == F.col("source_system") for view in ("known", "final"))
+    portfolios = F.array_distinct(F.array("known.source_system", "final.source_system"))
     return (
-        union_all(views)
-        .groupBy("source_system", "month", "loan_number")
-        .agg(*(F.max(name).alias(name) for name in ("is_known", "known", "is_final", "final")))
+        both_views.withColumn("source_system", F.explode(portfolios))
+        .where("source_system IS NOT NULL")
         .groupBy("source_system", "month")
         .agg(
-            F.count("is_known").alias("known_count"),
-            F.count("is_final").alias("final_count"),
-            total("known").alias("known_usd"),
-            total("final").alias("final_usd"),
-            F.expr("count_if(is_known AND is_final AND known IS DISTINCT FROM final) AS restated_count"),
+            F.count_if(in_known).alias("known_count"),
+            F.count_if(in_final).alias("final_count"),
+            total("known.debt", in_known).alias("known_usd"),
+            total("final.debt", in_final).alias("final_usd"),
+            F.count_if(in_known & in_final & F.expr("known.debt IS DISTINCT FROM final.debt")).alias("restated_count"),
         )
     )
 

@@ -17,10 +17,21 @@ def build_session(app_name: str = "lendmart", settings: dict[str, str] | None =
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # A build or a micro-batch needs more generated classes than the default cache keeps.
         "spark.sql.codegen.cache.maxEntries": "2000",
+        # A row can be a document of a megabyte, and a batch of one column must stay below 2 GB.
+        "spark.sql.parquet.columnarReaderBatchSize": "512",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A copy of a session with some SQL settings changed. The caller's own stay as they are."""
+    sibling = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items():
+        if sibling.conf.isModifiable(key):
+            sibling.conf.set(key, value)
+    return sibling
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent steps at once and return their results. All finish before the first failure is raised."""
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.session import sibling_session
 from lendmart.sources.extracts import STREAM_OPTIONS
 from lendmart.storage import files
 
@@ -31,7 +32,10 @@ class LandingZone:
 
     def stream(self) -> DataFrame:
         """The documents as they land."""
-        reader = self.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+        # By default, Spark would look up each file of a batch in a task of its own.
+        tasks = str(self.spark.sparkContext.defaultParallelism)
+        session = sibling_session(self.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks})
+        reader = session.readStream.format("binaryFile").schema(_FILE_SCHEMA)
         return self._as_documents(reader.options(recursiveFileLookup="true", **STREAM_OPTIONS).load(self.root))
 
     def put(self, documents: DataFrame, overwrite: bool = False) -> None:

@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor."""
 
 import tempfile
+import threading
 import uuid
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
@@ -12,6 +13,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a small cached batch keeps every shuffle partition, and each write of it makes hundreds of files.
+_MERGE_CACHED_PARTITIONS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTING_LOCK = threading.Lock()
+
 
 @cache
 def _single_machine_folder() -> str:
@@ -56,7 +61,14 @@ def materialize_measured(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows for the actions of a block. Lost partitions are recomputed from their lineage."""
-    rows.persist()
+    settings = rows.sparkSession.conf
+    with _SETTING_LOCK:
+        usual = settings.get(_MERGE_CACHED_PARTITIONS)
+        settings.set(_MERGE_CACHED_PARTITIONS, "true")
+        try:
+            rows.persist()
+        finally:
+            settings.set(_MERGE_CACHED_PARTITIONS, usual)
     try:
         yield rows
     finally:

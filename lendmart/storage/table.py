@@ -4,7 +4,7 @@ A table is a plain Parquet folder that any Spark session can read. Each has one
 write can be repeated after a stop and then ends in the same table.
 """
 
-import secrets
+import random
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -133,7 +133,7 @@ class Table:
         """Append the rows that an unpartitioned table doesn't hold yet."""
         fresh = null_safe_join(self.spec.conform(rows), self.read(), list(self.spec.columns), "left_anti")
         # Under the default attempt number, this commit would also publish the finished tasks of a killed run.
-        attempt = secrets.randbelow(2**31)
+        attempt = random.randrange(1, 2**31)
         _writer(fresh, "append").option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
 
     def rewrite(self, rows: DataFrame) -> None:

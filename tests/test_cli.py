@@ -32,3 +32,10 @@ def test_a_result_is_written_to_the_output_folder(spark, awkward_dir, tmp_path,
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
     cli.main(["source_freshness", awkward_dir, "--max-silence-days", "365", "--output", str(tmp_path / "result")])
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "status") == [("pass",), ("pass",)]
+
+
+def test_own_sql_sees_the_marts(spark, awkward_dir, monkeypatch, capsys):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    query = "SELECT min(country) FROM fact_loan_balances JOIN dim_countries USING (country_id)"
+    cli.main(["sql", awkward_dir, "--query", query])
+    assert "Aland" in capsys.readouterr().out

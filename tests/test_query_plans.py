@@ -37,6 +37,7 @@ def test_copies_and_corrections_are_reduced_before_the_first_shuffle(spark, samp
         (reports.implied_depreciation_cost, 2),
         (reports.debt_service_burden, 3),
         (reports.balance_rollforward, 3),
+        (reports.portfolio_as_known, 3),
     ],
 )
 def test_steps_over_a_loan_share_its_shuffle(spark, sample_dir, plan_of, job, shuffles):
@@ -45,6 +46,25 @@ def test_steps_over_a_loan_share_its_shuffle(spark, sample_dir, plan_of, job, sh
     assert not re.search("SinglePartition|CartesianProduct|NestedLoop|Python", plan)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.top_borrowers_by_region,
+        reports.exposure_concentration,
+        reports.vintage_disbursement_curves,
+        reports.commitment_cross_rates,
+        reports.currency_depreciation_exposure,
+        reports.fx_value_at_risk,
+    ],
+)
+def test_a_report_that_uses_rows_twice_scans_them_once(spark, sample_dir, plan_of, job):
+    result = job(spark, sample_dir)
+    result.collect()
+    executed = plan_of(result).partition("== Initial Plan ==")[0]
+    assert executed.count("FileScan parquet [record_id") == 2
+    assert executed.count("FileScan parquet [object_key") <= 1
+
+
 def test_a_report_reads_only_its_columns_and_snapshots(spark, sample_dir, plan_of):
     plan = plan_of(reports.guarantor_exposure(spark, sample_dir), "formatted")
     assert len(re.findall(r"PushedFilters: .*In\(snapshot_date", plan)) == 2
