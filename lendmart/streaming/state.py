@@ -34,9 +34,9 @@ class RecordLog:
         self._log = BatchLog(warehouse.spark, f"{warehouse.stream_folder(stream)}/records", spec)
 
     def append(self, documents: DataFrame, batch_id: int) -> DataFrame:
-        """Log the standing records of a batch of documents, and return them."""
-        records = statements.read_records(documents).where("loan_number IS NOT NULL")
-        return self._log.write(statements.standing_records(records), self._stream, batch_id)
+        """Log the standing records of a batch, ordered so that readers can skip snapshots, and return them."""
+        records = statements.standing_records(statements.read_records(documents).where("loan_number IS NOT NULL"))
+        return self._log.write(records.sortWithinPartitions("snapshot_date"), self._stream, batch_id)
 
     def deliveries(self) -> DataFrame:
         return self._log.read()

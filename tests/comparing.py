@@ -24,15 +24,17 @@ def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return list(result.columns), result.fetchall()
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> None:
-    assert_matches_sql(result, definition(name), data_dir)
+def assert_matches_definition(result: DataFrame, name: str, data_dir: str) -> int:
+    return assert_matches_sql(result, definition(name), data_dir)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns and rows as the query. Returns how many rows were compared."""
     columns, expected = run_sql(sql, data_dir)
     assert result.columns == columns
     compared = [index for index, column in enumerate(columns) if column not in _FREE_FORM]
     assert_same_rows(*([[row[index] for index in compared] for row in rows] for rows in (result.collect(), expected)))
+    return len(expected)
 
 
 def assert_same_rows(actual: list, expected: list) -> None:

@@ -1,5 +1,6 @@
 """Every job runs on sample, awkward and empty tables, and gives the rows of its SQL definition if it has one."""
 
+import math
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
@@ -10,12 +11,14 @@ from lendmart.jobs import JOBS
 from tests.comparing import assert_matches_definition
 
 
-def check(spark, name: str, data_dir: str) -> None:
+def check(spark, name: str, data_dir: str) -> bool:
+    """Check a job's result, and say whether it has rows."""
     result = JOBS[name](spark, data_dir)
     if name in defined_names():
-        assert_matches_definition(result, name, data_dir)
-    else:
-        assert all(value == value for row in result.collect() for value in row), "a value is not a number"
+        return assert_matches_definition(result, name, data_dir) > 0
+    rows = result.collect()
+    assert not any(isinstance(value, float) and math.isnan(value) for row in rows for value in row)
+    return bool(rows)
 
 
 @pytest.fixture(scope="module")
@@ -35,4 +38,5 @@ def outcomes(spark, request) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("tables", ["awkward", "empty", "sample"])
 def test_job(outcomes, name, tables):
-    outcomes[name, tables].result()
+    has_rows = outcomes[name, tables].result()
+    assert has_rows or tables == "empty", "these tables don't exercise the job"
