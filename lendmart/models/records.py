@@ -6,8 +6,8 @@ from lendmart.functions.keys import loan_snapshot_id
 from lendmart.operators.latest import keep_latest
 from lendmart.portfolios import Portfolio
 
-# What identifies a record. A null loan number is one value.
-RECORD_KEY = ("source_system", "loan_number", "snapshot_date")
+# What identifies a record, the most telling column first, which sorts fastest. A null loan number is one value.
+RECORD_KEY = ("loan_number", "snapshot_date", "source_system")
 # Among the typed deliveries of one record, the greatest in these columns stands.
 DELIVERY_ORDER = ("uploaded_at", "record_id")
 

@@ -39,11 +39,14 @@ def load_increment(warehouse: Warehouse, feed: Feed, documents: DataFrame, stric
     """Upsert the documents uploaded within the lookback, or all of them into an absent or empty table.
 
     An incoming row replaces the stored one with its key, whichever was uploaded first. Nothing is deleted.
+    Rows that an earlier run took from the same document are left out, so a run without news rewrites nothing.
     """
     target = warehouse.table(feed.staging_table)
     target.recover()
+    stored = target.read()
+    start = lookback_start(stored, feed) if target.exists() else None
     documents = documents.where(feed.owns_document())
-    if target.exists() and (start := lookback_start(target.read(), feed)):
+    if start:
         documents = _uploaded_after(documents, feed, start)
 
     with cached(feed.parse(documents)) as parsed:
@@ -51,7 +54,11 @@ def load_increment(warehouse: Warehouse, feed: Feed, documents: DataFrame, stric
             _refuse_unreadable(parsed)
         # Rejects go first: the upsert moves the lookback, so a rerun might not see them again.
         warehouse.table(feed.quarantine_table).add_missing(rejections(parsed))
-        target.upsert(feed.stage(parsed), feed.key)
+        increment = feed.stage(parsed)
+        if start:
+            recent = stored.where(F.col("uploaded_at") > utc_literal(start).cast(feed.stamp_type))
+            increment = increment.join(recent, [feed.key, *feed.precedence], "left_anti")
+        target.upsert(increment, feed.key)
 
 
 def backfill(warehouse: Warehouse, portfolio: Portfolio, records: DataFrame) -> None:

@@ -143,7 +143,9 @@ def lookback_misses(documents: DataFrame, loaded: DataFrame) -> DataFrame:
         null_safe_join(too_old, target, RECORD_KEY, "left")
         .where("target_uploaded_at IS NULL OR target_uploaded_at < uploaded_at")
         .selectExpr(
-            *RECORD_KEY,
+            "source_system",
+            "loan_number",
+            "snapshot_date",
             "IF(target_uploaded_at IS NULL, 'missing', 'stale') AS kind",
             "object_key",
             "uploaded_at",

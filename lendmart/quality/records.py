@@ -55,7 +55,9 @@ def restatements(deliveries: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("version_count"), F.min("version").alias("first"), F.max("version").alias("last"))
         .where("version_count > 1")
         .selectExpr(
-            *RECORD_KEY,
+            "source_system",
+            "loan_number",
+            "snapshot_date",
             "version_count",
             "first.uploaded_at AS first_uploaded_at",
             "last.uploaded_at AS last_uploaded_at",

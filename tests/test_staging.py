@@ -46,6 +46,14 @@ def test_a_merge_takes_thirty_days_and_lets_the_increment_win(spark, warehouse):
     assert staged(warehouse) == [("added", "2025-03-02"), ("kept", "2025-03-31"), ("replaced", "2025-03-02")]
 
 
+def test_a_merge_without_news_rewrites_nothing(spark, warehouse):
+    delivered, listings = documents(spark, upload("2025-03-31", "A")), []
+    for _ in range(2):
+        staging.load_increment(warehouse, IBRD_FEED, delivered)
+        listings.append(warehouse.read(IBRD_FEED.staging_table).inputFiles())
+    assert listings[0] == listings[1] != []
+
+
 def test_a_rate_merge_takes_seventy_two_hours_and_null_rates(spark, warehouse):
     first = rate_document("2025-03-10", "2025-03-12 02:30:00", AAD=2)
     staging.load_increment(warehouse, FX_FEED, documents(spark, first))
