@@ -9,7 +9,7 @@ from lendmart.functions.dates import in_months
 from lendmart.models import marts
 from lendmart.models.balances import balances_of_months, monthly_balances
 from lendmart.models.history import is_loan, loan_history
-from lendmart.models.quotes import read_quotes, standing_quotes, usable_rates
+from lendmart.models.quotes import is_rate_file, read_quotes, standing_quotes, usable_rates
 from lendmart.models.records import from_published, resolve_corrections
 from lendmart.operators.joins import union_all
 from lendmart.portfolios import PORTFOLIOS
@@ -24,6 +24,14 @@ class LoanBook:
         self.spark = spark
         self.folder = folder
 
+    @cached_property
+    def loan_documents(self) -> DataFrame:
+        return read_documents(self.spark, self.folder, "loan_documents")
+
+    @cached_property
+    def fx_documents(self) -> DataFrame:
+        return read_documents(self.spark, self.folder, "fx_documents")
+
     @cached_property
     def deliveries(self) -> DataFrame:
         """Every delivered record of both portfolios, repeats and corrections included."""
@@ -59,7 +67,7 @@ class LoanBook:
     @cached_property
     def quotes(self) -> DataFrame:
         """The standing quote per base, currency and day."""
-        return standing_quotes(read_quotes(read_documents(self.spark, self.folder, "fx_documents")))
+        return standing_quotes(read_quotes(self.fx_documents))
 
     @cached_property
     def rates(self) -> DataFrame:
@@ -89,12 +97,20 @@ class LoanBook:
 
 
 class StagedLoanBook(LoanBook):
-    """The book over a built warehouse, where corrections are resolved already: one shuffle less, no JSON."""
+    """The book over a warehouse, where corrections are resolved already: one shuffle less, no JSON."""
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse.spark, warehouse.root)
         self.warehouse = warehouse
 
+    @cached_property
+    def loan_documents(self) -> DataFrame:
+        return self._read_raw("raw.ibrd_documents", "raw.ida_documents").where(~is_rate_file())
+
+    @cached_property
+    def fx_documents(self) -> DataFrame:
+        return self._read_raw("raw.fx_documents").where(is_rate_file())
+
     @cached_property
     def deliveries(self) -> DataFrame:
         return self.records
@@ -131,6 +147,12 @@ class StagedLoanBook(LoanBook):
         self.warehouse.require(name)
         return self.warehouse.read(name)
 
+    def _read_raw(self, *names: str) -> DataFrame:
+        """Raw tables, together with the landed files that the loader refused."""
+        if not self.warehouse.holds("audit.raw_loads"):
+            raise FileNotFoundError(f"No documents have been loaded into {self.folder} yet.")
+        return union_all(map(self.warehouse.read, [*names, "quarantine.landed_files"]))
+
 
 def open_book(spark: SparkSession, folder: str) -> LoanBook:
     """The book over a folder that holds either a built warehouse or extracts."""

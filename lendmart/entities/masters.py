@@ -33,7 +33,7 @@ def resolve_borrowers(loan_rows: DataFrame) -> DataFrame:
     links = union_all([_typos(spellings, names), _acronyms(names), _renamings(names)])
     tidy = F.regexp_replace(F.trim("borrower"), r"\s+", " ")
     is_mixed_case = (tidy != F.upper(tidy)) & (tidy != F.lower(tidy))
-    preference = F.struct("held_loans", "row_count", is_mixed_case, tidy.alias("name"))
+    preference = F.struct(F.col("held_loans") > 0, is_mixed_case, "held_loans", "row_count", tidy.alias("name"))
     resolved = with_group_totals(
         with_component(spellings, "name_id", links),
         "component",

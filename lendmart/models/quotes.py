@@ -1,6 +1,6 @@
 """Reading rate documents: ``{"uploaded_at": ..., "data": {"timestamp": ..., "base": ..., "rates": {...}}}``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import from_epoch_seconds
@@ -18,6 +18,10 @@ QUOTE_KEY = ("reported_date", "quote_currency", "base_currency")
 PRECEDENCE = ("uploaded_at", "object_key")
 
 
+def is_rate_file() -> Column:
+    return F.col("object_key").startswith(RATES_FOLDER)
+
+
 def open_rate_documents(documents: DataFrame, rate_type: str = "string") -> DataFrame:
     """Replace ``jsontext`` by the envelope's values and the ``rates``, a map, which admits any currency.
 

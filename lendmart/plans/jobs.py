@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendmart import defaults
-from lendmart.book import open_book
+from lendmart.book import StagedLoanBook, open_book
 from lendmart.functions.dates import utc_literal
 from lendmart.models import countries, history, marts
 from lendmart.plans import build, landing, staging
@@ -185,18 +185,21 @@ def warehouse_full_build(
     warehouse_dir: str | None = None,
     countries_csv: str | None = None,
     economies_csv: str | None = None,
+    from_raw_tables: bool = False,
     strict: bool = False,
     register: bool = False,
 ) -> DataFrame:
     """Build every table from the documents and lists alone, and return each one's count and control total.
 
+    With ``from_raw_tables``, the documents are those that the raw loader has put into the warehouse.
     With ``register``, the tables are also entered in the session's catalog, in the schemas raw, staging and marts.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    source = StagedLoanBook(warehouse) if from_raw_tables else open_book(spark, data_dir)
     build.build_warehouse(
         warehouse,
-        read_documents(spark, data_dir, "loan_documents"),
-        read_documents(spark, data_dir, "fx_documents"),
+        source.loan_documents,
+        source.fx_documents,
         open_list(spark, COUNTRIES, data_dir, countries_csv),
         open_list(spark, ECONOMIES, data_dir, economies_csv),
         full_refresh=True,
@@ -221,14 +224,10 @@ def warehouse_incremental_build(
     With ``from_raw_tables``, the documents are those that the raw loader has put into the warehouse.
     """
     warehouse = Warehouse(spark, warehouse_dir)
+    source = StagedLoanBook(warehouse) if from_raw_tables else open_book(spark, data_dir)
+    listed = open_list(spark, COUNTRIES, data_dir, countries_csv)
     concurrently(spark, *(partial(_backfill, warehouse, portfolio, data_dir) for portfolio in PORTFOLIOS))
-    if from_raw_tables:
-        loans = warehouse.read(IBRD_FEED.raw_table).union(warehouse.read(IDA_FEED.raw_table))
-        rates = warehouse.read(FX_FEED.raw_table)
-    else:
-        loans = read_documents(spark, data_dir, "loan_documents")
-        rates = read_documents(spark, data_dir, "fx_documents")
-    build.build_warehouse(warehouse, loans, rates, open_list(spark, COUNTRIES, data_dir, countries_csv), strict=strict)
+    build.build_warehouse(warehouse, source.loan_documents, source.fx_documents, listed, strict=strict)
     return warehouse.read("marts.fact_loan_balances")
 
 

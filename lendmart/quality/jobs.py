@@ -1,4 +1,8 @@
-"""Jobs that check the data in ``data_dir``. Those with a ``warehouse_dir`` store their findings there."""
+"""Jobs that check ``data_dir``, a folder of extracts or a warehouse.
+
+The three checks on the typed records need extracts, which keep every delivery. Jobs with a ``warehouse_dir``
+store their findings there.
+"""
 
 from datetime import date, datetime, timedelta
 
@@ -12,7 +16,7 @@ from lendmart.operators.joins import union_all
 from lendmart.plans.feeds import rejections
 from lendmart.portfolios import PORTFOLIOS
 from lendmart.quality import anomalies, balances, countries, documents, expectations, keys, rates, records
-from lendmart.sources.extracts import read_documents, read_extract
+from lendmart.sources.extracts import read_extract
 from lendmart.sources.lists import COUNTRIES, ECONOMIES, open_list
 from lendmart.warehouse import Warehouse
 
@@ -25,7 +29,7 @@ def source_freshness(
     max_silence_days: float = documents.MAX_SILENCE.days,
 ) -> DataFrame:
     """Warn of a portfolio that has received no file for too long. A warning stops nothing."""
-    landed = read_extract(spark, data_dir, "loan_documents")
+    landed = open_book(spark, data_dir).loan_documents
     return documents.source_freshness(landed, check_time, timedelta(days=max_silence_days))
 
 
@@ -33,7 +37,7 @@ def raw_loan_expectations(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Check per statement that no raw record disbursed more than its principal; if ``strict``, fail if one did."""
-    delivered = read_documents(spark, data_dir, "loan_documents")
+    delivered = open_book(spark, data_dir).loan_documents
     return _report(expectations.expect_disbursed_within_principal(Warehouse(spark, warehouse_dir), delivered), strict)
 
 
@@ -41,30 +45,30 @@ def raw_fx_bounds_check(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """List the raw quotes that lie far from their currency's recent rates; if ``strict``, fail if there is one."""
-    delivered = read_documents(spark, data_dir, "fx_documents")
+    delivered = open_book(spark, data_dir).fx_documents
     return _report(expectations.expect_plausible_quotes(Warehouse(spark, warehouse_dir), delivered), strict)
 
 
 def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the raw records' keys and values with the declared ones, to reveal what the publisher changed."""
-    return documents.schema_drift(read_documents(spark, data_dir, "loan_documents"))
+    return documents.schema_drift(open_book(spark, data_dir).loan_documents)
 
 
 def loan_quarantine_report(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """List every statement document and value that staging rejects, with its place and the reason."""
-    rejected = rejections(read_records(read_documents(spark, data_dir, "loan_documents")))
+    rejected = rejections(read_records(open_book(spark, data_dir).loan_documents))
     return Warehouse(spark, warehouse_dir).publish("quarantine.loan_documents", rejected)
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivered record on its way from the raw document to the balance facts."""
-    return documents.load_reconciliation(read_documents(spark, data_dir, "loan_documents"))
+    return documents.load_reconciliation(open_book(spark, data_dir).loan_documents)
 
 
 def lookback_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the records that an incremental build skips because they were uploaded before its lookback."""
-    delivered = read_documents(spark, data_dir, "loan_documents")
-    return documents.lookback_misses(delivered, LoanBook(spark, data_dir).deliveries)
+    book = open_book(spark, data_dir)
+    return documents.lookback_misses(book.loan_documents, book.deliveries)
 
 
 def record_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

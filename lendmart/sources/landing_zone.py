@@ -1,7 +1,10 @@
 """The landing zone: a folder or bucket in which every JSON document is a file named by its object key."""
 
-from collections.abc import Iterable
+import re
+import uuid
+from collections.abc import Iterable, Iterator
 
+from pyarrow import RecordBatch, fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,12 +50,7 @@ class LandingZone:
         root, unsafe = self.root, _UNSAFE_IN_PATH
 
         # Self-contained, so that executors don't need this package.
-        def write_files(batches):
-            import re
-            import uuid
-
-            from pyarrow import fs
-
+        def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
             if root.startswith("file:"):
                 store, base = fs.LocalFileSystem(), root.removeprefix("file:")
             else:
@@ -75,10 +73,7 @@ class LandingZone:
 
     def _as_documents(self, found: DataFrame) -> DataFrame:
         stored_name = F.substr("path", F.lit(len(self.root) + 2))
-        return found.select(
-            F.url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B"))).alias("object_key"),
-            F.expr(
-                "timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')"
-            ).alias("landed_at"),
-            F.col("content").cast("string").alias("jsontext"),
-        )
+        # A file that someone else put there can have a percent sign that encodes nothing.
+        key = F.coalesce(F.try_url_decode(F.replace(stored_name, F.lit("+"), F.lit("%2B"))), stored_name)
+        in_utc = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), TIMESTAMP_NTZ '1970-01-01')")
+        return found.select(key.alias("object_key"), in_utc.alias("landed_at"), F.expr("string(content) AS jsontext"))

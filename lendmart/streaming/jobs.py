@@ -1,4 +1,4 @@
-"""Jobs that follow the document tables in ``data_dir`` as streams.
+"""Jobs that follow the document tables in ``data_dir`` as streams, or its landing zone if it is a warehouse.
 
 Each works off the files that it hasn't seen, updates its tables under ``warehouse_dir`` and returns them.
 With an ``interval`` it keeps watching instead. Without a ``warehouse_dir`` it is a trial run from the start.
@@ -10,14 +10,15 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendmart.book import open_book
 from lendmart.operators.joins import union_all
 from lendmart.plans.feeds import FX_FEED, LOAN_FEEDS
-from lendmart.sources.extracts import has_extract, read_extract, stream_documents
+from lendmart.sources.extracts import has_extract, stream_documents
 from lendmart.streaming import live_loans, monitors
 from lendmart.streaming.raw_loader import LEDGER, load_raw_documents
 from lendmart.streaming.runner import BatchHandler, run_batches
 from lendmart.streaming.upserts import upsert_batch
-from lendmart.warehouse import Warehouse
+from lendmart.warehouse import Warehouse, is_warehouse
 
 _LOANS, _RATES = "loan_documents", "fx_documents"
 
@@ -41,7 +42,7 @@ def stream_loan_upserts(
     """Keep both portfolios' staging tables current, and return each standing record with its document."""
     warehouse = Warehouse(spark, warehouse_dir)
     run_batches(
-        stream_documents(spark, data_dir, _LOANS),
+        _documents(spark, data_dir, _LOANS),
         warehouse.stream_folder("loan_upserts"),
         lambda documents, _: upsert_batch(warehouse, LOAN_FEEDS, documents),
         interval,
@@ -69,7 +70,7 @@ def stream_fx_upserts(
     """Keep the staged exchange rates current; the last upload for a day stands."""
     warehouse = Warehouse(spark, warehouse_dir)
     run_batches(
-        stream_documents(spark, data_dir, _RATES),
+        _documents(spark, data_dir, _RATES),
         warehouse.stream_folder("fx_upserts"),
         lambda documents, _: upsert_batch(warehouse, [FX_FEED], documents),
         interval,
@@ -83,7 +84,7 @@ def stream_current_loans(
     """Keep each loan's latest balance, whatever the order in which statements and corrections arrive."""
     warehouse = Warehouse(spark, warehouse_dir)
     update = partial(live_loans.update_current_loans, warehouse)
-    return _keep_live(warehouse, live_loans.CURRENT_LOANS, stream_documents(spark, data_dir, _LOANS), update, interval)
+    return _keep_live(warehouse, live_loans.CURRENT_LOANS, _documents(spark, data_dir, _LOANS), update, interval)
 
 
 def stream_country_exposure(
@@ -92,7 +93,7 @@ def stream_country_exposure(
     """Keep the monthly debt and undrawn money per portfolio and country, corrections included."""
     warehouse = Warehouse(spark, warehouse_dir)
     update = partial(live_loans.update_country_exposure, warehouse)
-    documents = stream_documents(spark, data_dir, _LOANS)
+    documents = _documents(spark, data_dir, _LOANS)
     return _keep_live(warehouse, live_loans.COUNTRY_EXPOSURE, documents, update, interval)
 
 
@@ -104,7 +105,7 @@ def stream_local_currency_balances(
 
     def update(documents: DataFrame, batch_id: int) -> None:
         loans, rates = (documents.where(F.col("origin") == name) for name in (_LOANS, _RATES))
-        live_loans.update_local_balances(warehouse, read_extract(spark, data_dir, "countries"), loans, rates, batch_id)
+        live_loans.update_local_balances(warehouse, open_book(spark, data_dir).countries, loans, rates, batch_id)
 
     return _keep_live(warehouse, live_loans.LOCAL_BALANCES, _all_documents(spark, data_dir), update, interval)
 
@@ -120,7 +121,7 @@ def stream_fx_alerts(
     """Keep a list of the days on which a currency jumped; a correction revises or withdraws an alert."""
     warehouse = Warehouse(spark, warehouse_dir)
     update = partial(monitors.update_fx_alerts, warehouse, threshold=threshold)
-    return _keep_live(warehouse, monitors.FX_ALERTS, stream_documents(spark, data_dir, _RATES), update, interval)
+    return _keep_live(warehouse, monitors.FX_ALERTS, _documents(spark, data_dir, _RATES), update, interval)
 
 
 def stream_landing_volume(
@@ -132,11 +133,16 @@ def stream_landing_volume(
     return _keep_live(warehouse, monitors.LANDING_VOLUME, _all_documents(spark, data_dir), update, interval)
 
 
+def _documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A document table as a stream or, if the folder is a warehouse, the same kind of files in its landing zone."""
+    if is_warehouse(spark, data_dir):
+        return Warehouse(spark, data_dir).landing_zone().stream().where(FX_FEED.owns_document() == (name == _RATES))
+    return stream_documents(spark, data_dir, name)
+
+
 def _all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both tables as one stream, so that one checkpoint covers both. ``origin`` names a file's table."""
-    return union_all(
-        stream_documents(spark, data_dir, name).withColumn("origin", F.lit(name)) for name in (_LOANS, _RATES)
-    )
+    return union_all(_documents(spark, data_dir, name).withColumn("origin", F.lit(name)) for name in (_LOANS, _RATES))
 
 
 def _keep_live(

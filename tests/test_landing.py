@@ -59,3 +59,9 @@ def test_any_key_stays_inside_the_zone_and_reads_back(spark, warehouse):
     zone.put(frame(spark, "object_key string, jsontext string", [(keys[0], "another text")]))
     assert dict(rows_of(zone.read(), "object_key", "jsontext")) == {key: f'"{key}"' for key in keys}
     assert len(landed(warehouse)) == len(keys)
+
+
+def test_a_file_that_another_tool_put_there_keeps_its_name(warehouse):
+    zone = warehouse.landing_zone()
+    Path(warehouse.root, "landing", "100% sure.json").write_text("{}")
+    assert rows_of(zone.read(), "object_key") == [("100% sure.json",)]

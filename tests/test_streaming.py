@@ -130,3 +130,12 @@ def test_a_failing_stream_stops_those_that_run_with_it(spark, awkward_dir, tmp_p
     with pytest.raises(StreamingQueryException, match="disk full"):
         await_all(queries)
     assert not any(query.isActive for query in queries)
+
+
+def test_a_stream_follows_a_warehouses_landing_zone(spark, awkward_dir, warehouse):
+    warehouse.publish("raw.countries", read_extract(spark, awkward_dir, "countries"))
+    arrivals = [(report("2025-02-10", "2025-02-10", "2025-01-31"), None), (rate_document("2025-01-30", AAD=2), 20)]
+    for document, value in arrivals:
+        warehouse.landing_zone().put(documents(spark, document))
+        valued = jobs.stream_local_currency_balances(spark, warehouse.root, warehouse_dir=warehouse.root)
+        assert rows_of(valued, "obligation_local") == [(value,)]
