@@ -1,6 +1,6 @@
-"""Loans that don't move as they should: slow to take effect, not drawing, or not repaying."""
+"""Loans that don't move as they should: slow to take effect, extended, not drawing, or not repaying."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_end, month_number
@@ -36,6 +36,25 @@ def approval_lags(loan_rows: DataFrame) -> DataFrame:
     )
 
 
+def closing_extensions(balances: DataFrame) -> DataFrame:
+    """Each time that a loan's closing date moved beyond all that it had before, with the money still undrawn."""
+    earlier = loan_timeline().rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        balances.withColumn("old_closing_date", F.max("closed_date_most_recent").over(earlier))
+        .where("closed_date_most_recent > old_closing_date")
+        .select(
+            "loan_number",
+            "month",
+            F.row_number().over(loan_timeline()).alias("extension"),
+            "old_closing_date",
+            F.col("closed_date_most_recent").alias("new_closing_date"),
+            F.date_diff("closed_date_most_recent", "old_closing_date").alias("added_days"),
+            F.col("undisbursed_amount_usd").alias("undisbursed_usd"),
+            "country_code",
+        )
+    )
+
+
 def stalled_disbursements(balances: DataFrame, min_months: int = STALLED_MONTHS) -> DataFrame:
     """The long runs of months in which an effective loan with money left drew nothing."""
     is_idle = (

@@ -146,6 +146,11 @@ def approval_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return delays.approval_lags(open_book(spark, data_dir).loan_rows)
 
 
+def closing_date_extensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every extension of a loan's time to draw, an early sign of a project in trouble."""
+    return delays.closing_extensions(open_book(spark, data_dir).balances)
+
+
 def stalled_disbursements(spark: SparkSession, data_dir: str, *, min_months: int = delays.STALLED_MONTHS) -> DataFrame:
     """Find long spells in which an effective loan with money left drew nothing."""
     return delays.stalled_disbursements(open_book(spark, data_dir).balances, min_months)

@@ -89,7 +89,7 @@ class Table:
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the whole table. They must not be read from the table."""
         rows = self.spec.conform(rows)
-        if self._is_pending():
+        if self.is_pending():
             files.write_text(self.spark, self._journal_state, _SETTLED)
         self._overwrite(rows, "static")
 
@@ -125,9 +125,10 @@ class Table:
                 return
             stored = self.read(periods)
             if precedence:
-                self.rewrite(keep_latest(stored.unionByName(increment), [key], precedence))
+                self._write_journal(keep_latest(stored.unionByName(increment), [key], precedence))
             else:
-                self.rewrite(stored.join(increment, key, "left_anti").unionByName(increment))
+                self._write_journal(stored.join(increment, key, "left_anti").unionByName(increment))
+        self._publish_journal()
 
     def add_missing(self, rows: DataFrame) -> None:
         """Append the rows that an unpartitioned table doesn't hold yet."""
@@ -142,18 +143,22 @@ class Table:
         Parquet has no atomic commit, and a stop in mid-write could lose rows that exist nowhere else. So
         the new content goes to a journal first, from which ``recover`` can finish the write.
         """
-        _writer(self.spec.conform(rows), "overwrite").parquet(self._journal)
-        files.write_text(self.spark, self._journal_state, _PENDING)
+        self._write_journal(rows)
         self._publish_journal()
 
     def recover(self) -> None:
         """Finish a ``rewrite`` that was interrupted. Call it before deriving a change from the table."""
-        if self._is_pending():
+        if self.is_pending():
             self._publish_journal()
 
-    def _is_pending(self) -> bool:
+    def is_pending(self) -> bool:
+        """Whether a ``rewrite`` is unfinished, so that rows may be missing."""
         return files.read_text(self.spark, self._journal_state) == _PENDING
 
+    def _write_journal(self, rows: DataFrame) -> None:
+        _writer(self.spec.conform(rows), "overwrite").parquet(self._journal)
+        files.write_text(self.spark, self._journal_state, _PENDING)
+
     def _publish_journal(self) -> None:
         self._overwrite(self.spark.read.schema(self.spec.ddl).parquet(self._journal), "dynamic")
         files.write_text(self.spark, self._journal_state, _SETTLED)

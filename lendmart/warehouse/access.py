@@ -46,9 +46,11 @@ class Warehouse:
         return self.log(name).read() if name in LOGS else self.table(name).read()
 
     def require(self, *names: str) -> None:
-        """Fail unless the tables have been written, where no rows would be a wrong answer."""
+        """Fail unless the tables are completely written, since missing rows would give wrong answers."""
         if missing := [name for name in names if not self.table(name).exists()]:
             raise FileNotFoundError(f"{self.root} has no {', '.join(missing)} yet.")
+        if unfinished := [name for name in names if self.table(name).is_pending()]:
+            raise RuntimeError(f"The last load of {', '.join(unfinished)} hasn't finished; run it again.")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole of a table, and return them as stored."""

@@ -1,4 +1,5 @@
 import hashlib
+import json
 import math
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
@@ -73,6 +74,26 @@ def test_only_strict_and_complete_json_is_json(spark, parse):
     assert {row.text: row[1:] for row in found.collect()} == expected
 
 
+@pytest.mark.parametrize("parse", [parse_document, parse_values])
+def test_validity_agrees_with_pythons_parser_on_damaged_texts(spark, parse):
+    # The damage is made up for the test: up to two characters are inserted, replaced or deleted.
+    random, expected = Random(8), {}
+    for _ in range(20_000):
+        text = r'{"a": [{"b": -1.5e3, "c": "x\"é"}, {}], "d": [null, true, {"e": "\n"}]}'
+        for _ in range(random.randint(1, 2)):
+            place = random.randrange(len(text) + 1)
+            stray = random.choice([*"{}[],:\"'\\ \t\n\0/.+-0e", ""])
+            text = text[:place] + stray + text[place + random.randint(0, 1) :]
+        try:
+            json.loads(text)
+            expected[text] = True
+        except ValueError:
+            expected[text] = False
+    texts = frame(spark, "text string", [(text,) for text in expected])
+    found = texts.select("text", parse("text", "struct<a: array<struct<b: string>>>")).collect()
+    assert [row.text for row in found if row.is_json != expected[row.text]] == []
+
+
 @pytest.mark.parametrize("parse", [parse_document, parse_values])
 def test_bare_numbers_are_rounded_as_written(spark, parse):
     random = Random(1)

@@ -83,6 +83,8 @@ def test_a_merge_that_stopped_ends_in_the_same_table(spark, awkward_dir, warehou
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "_publish_journal", stop)
         jobs.merge_ibrd_snapshots(spark, awkward_dir, warehouse_dir=warehouse.root)
+    with pytest.raises(RuntimeError, match="hasn't finished"):
+        warehouse.require(IBRD_FEED.staging_table)
     rejected = rows_of(warehouse.read(IBRD_FEED.quarantine_table))
     merged = jobs.merge_ibrd_snapshots(spark, awkward_dir, warehouse_dir=warehouse.root)
     assert_matches_definition(merged, "merge_ibrd_snapshots", awkward_dir)
