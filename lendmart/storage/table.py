@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from lendmart.operators.days import distinct_days
 from lendmart.operators.joins import null_safe_join
-from lendmart.operators.latest import keep_latest
 from lendmart.storage import files
 from lendmart.storage.scratch import cached
 
@@ -112,7 +111,7 @@ class Table:
     def upsert(self, increment: DataFrame, key: str, precedence: Sequence[str] = ()) -> None:
         """Add rows, one per key, in place of the stored rows with their keys.
 
-        With ``precedence``, a stored row stays if it is greater in those columns. The key must determine
+        With ``precedence``, a stored row stays unless it is smaller in those columns. The key must determine
         the partition: only partitions that the increment touches are read and rewritten.
         """
         self.recover()
@@ -125,9 +124,11 @@ class Table:
                 return
             stored = self.read(periods)
             if precedence:
-                self._write_journal(keep_latest(stored.unionByName(increment), [key], precedence))
-            else:
-                self._write_journal(stored.join(increment, key, "left_anti").unionByName(increment))
+                version = F.struct(*precedence)
+                versions = stored.select(F.col(key).alias("_key"), version.alias("_version"))
+                is_outdated = (F.col(key) == F.col("_key")) & (version <= F.col("_version"))
+                increment = increment.join(versions, is_outdated, "left_anti")
+            self._write_journal(stored.join(increment, key, "left_anti").unionByName(increment))
         self._publish_journal()
 
     def add_missing(self, rows: DataFrame) -> None:

@@ -14,7 +14,8 @@ from lendmart.models.valuation import local_currency_balances
 from lendmart.operators.joins import union_all
 from lendmart.session import concurrently
 from lendmart.storage.scratch import cached
-from lendmart.streaming.state import QuoteTable, RecordLog, dollar_quotes, standing_loan_rows
+from lendmart.storage.table import BatchLog
+from lendmart.streaming.state import QuoteTable, RecordLog, dollar_quotes, logged_balances, standing_loan_rows
 from lendmart.warehouse import Warehouse
 
 CURRENT_LOANS = "current_loans"
@@ -22,6 +23,7 @@ COUNTRY_EXPOSURE = "country_exposure"
 LOCAL_BALANCES = "local_currency_balances"
 
 _DEBT_FIELDS = ("country_code", "borrowers_obligation_usd")
+_EXPOSURE_KEY = ("month", "source_system", "country_code")
 
 
 def update_current_loans(warehouse: Warehouse, documents: DataFrame, batch_id: int) -> None:
@@ -41,21 +43,32 @@ def update_current_loans(warehouse: Warehouse, documents: DataFrame, batch_id: i
     stored, key = table.read(), list(RECORD_KEY)
     with cached(standing_loan_rows(log.rivals_of(arrived))) as revised:
         withdrawn = stored.join(arrived, key, "left_semi").join(revised, [*key, "end_of_period"], "left_anti")
-        candidates = [stored.join(arrived, key, "left_anti"), revised]
+        candidates = [stored.join(arrived, "loan_number", "left_semi").join(arrived, key, "left_anti"), revised]
         if not withdrawn.isEmpty():
             candidates.append(standing_loan_rows(log.deliveries().join(withdrawn, "loan_number", "left_semi")))
-        table.rewrite(latest_balances(union_all(candidates)))
+        untouched = stored.join(arrived, "loan_number", "left_anti")
+        table.rewrite(union_all([untouched, latest_balances(union_all(candidates))]))
 
 
 def update_country_exposure(warehouse: Warehouse, documents: DataFrame, batch_id: int) -> None:
-    """Keep the monthly totals per portfolio and country, adding up again the months that the batch touches."""
+    """Keep the monthly totals per portfolio and country.
+
+    For the loans and months that a batch touches, the balances before it are taken off and those after it are
+    added. These changes are logged per batch, so that a replay doesn't count twice, and the table is their sum.
+    """
     log = RecordLog(warehouse, COUNTRY_EXPOSURE, [*_DEBT_FIELDS, "undisbursed_amount_usd"])
     table = warehouse.table(f"live.{COUNTRY_EXPOSURE}")
+    changes = BatchLog(warehouse.spark, f"{warehouse.stream_folder(COUNTRY_EXPOSURE)}/changes", table.spec)
     arrived = log.append(documents, batch_id)
     if batch_id == 0:
-        table.replace(_country_totals(monthly_balances(arrived.where(is_loan()))))
-    elif months := log.months_touched_by(arrived):
-        table.replace_where(F.col("month").isin(months), _country_totals(log.balances_of(months)))
+        moved = _contributions(monthly_balances(arrived.where(is_loan())), sign=1)
+    else:
+        months = log.months_touched_by(arrived)
+        before = logged_balances(log.deliveries_before(batch_id), months, loans=arrived)
+        after = logged_balances(log.deliveries(), months, loans=arrived)
+        moved = _contributions(before, sign=-1).union(_contributions(after, sign=1))
+    changes.write(_country_totals(moved), COUNTRY_EXPOSURE, batch_id)
+    table.replace(_country_totals(changes.read()).where("loan_count > 0"))
 
 
 def update_local_balances(
@@ -76,17 +89,24 @@ def update_local_balances(
         months = {month.replace(day=1) for month in log.months_touched_by(arrived)}
         months.update(_months_revalued_by(quoted, rates, table.periods()))
     if months:
-        table.replace_periods(local_currency_balances(log.balances_of(months), countries, rates), months)
+        balances = logged_balances(log.deliveries(), months)
+        table.replace_periods(local_currency_balances(balances, countries, rates), months)
 
 
-def _country_totals(balances: DataFrame) -> DataFrame:
-    return balances.groupBy("month", "source_system", "country_code").agg(
-        F.count("*").alias("loan_count"),
-        total("borrowers_obligation_usd").alias("obligation_usd"),
-        total("undisbursed_amount_usd").alias("undisbursed_usd"),
+def _contributions(balances: DataFrame, sign: int) -> DataFrame:
+    return balances.selectExpr(
+        *_EXPOSURE_KEY,
+        f"{sign} AS loan_count",
+        f"{sign} * borrowers_obligation_usd AS obligation_usd",
+        f"{sign} * undisbursed_amount_usd AS undisbursed_usd",
     )
 
 
+def _country_totals(contributions: DataFrame) -> DataFrame:
+    amounts = [total(name).alias(name) for name in ("obligation_usd", "undisbursed_usd")]
+    return contributions.groupBy(*_EXPOSURE_KEY).agg(F.sum("loan_count").alias("loan_count"), *amounts)
+
+
 def _months_revalued_by(quoted: DataFrame, rates: DataFrame, months: list[date]) -> list[date]:
     """Of the months (their first days), those that a quote bears on: from its day to its currency's next rate."""
     days = union_all(

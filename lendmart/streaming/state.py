@@ -50,9 +50,8 @@ class RecordLog:
         """The months that the records report on, or that the deliveries which they correct reported on."""
         return distinct_days(self.rivals_of(records), F.last_day("end_of_period"))
 
-    def balances_of(self, months: Collection[date]) -> DataFrame:
-        deliveries = self.deliveries()
-        return balances_of_months(standing_loan_rows(deliveries), deliveries, months)
+    def deliveries_before(self, batch_id: int) -> DataFrame:
+        return self._log.read_before(self._stream, batch_id)
 
 
 def standing_loan_rows(deliveries: DataFrame) -> DataFrame:
@@ -60,6 +59,12 @@ def standing_loan_rows(deliveries: DataFrame) -> DataFrame:
     return keep_latest(deliveries, RECORD_KEY, statements.PRECEDENCE).where(is_loan())
 
 
+def logged_balances(deliveries: DataFrame, months: Collection[date], loans: DataFrame | None = None) -> DataFrame:
+    """The balances that logged deliveries give for some months, of all loans or of those in ``loans``."""
+    wanted = deliveries if loans is None else deliveries.join(loans, "loan_number", "left_semi")
+    return balances_of_months(standing_loan_rows(wanted), deliveries, months)
+
+
 class QuoteTable:
     """The standing dollar quotes that a stream has brought: one row per currency and day."""
 
