@@ -53,7 +53,7 @@ def read_extract(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table of JSON texts that are about to be parsed."""
-    return _spread(read_extract(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+    return spread(read_extract(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
 def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,10 +63,10 @@ def stream_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     # A stream's path must be a folder or a pattern; the pattern also matches a table that is one file.
     folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", data_dir)
     reader = spark.readStream.schema(SCHEMAS[name]).options(**STREAM_OPTIONS)
-    return _spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), f"{data_dir}/{name}.parquet")
+    return spread(reader.parquet(f"{folder}/{{{name}.parquet}}"), f"{data_dir}/{name}.parquet")
 
 
-def _spread(scan: DataFrame, path: str) -> DataFrame:
+def spread(scan: DataFrame, path: str) -> DataFrame:
     """Give every core a share of a table that is too small to be split among them.
 
     JSON compresses so well that a small file can hold minutes of parsing. A large table isn't shuffled.
