@@ -4,33 +4,30 @@ Both run until they are done, in a logarithmic number of passes. Each pass is wr
 which keeps the plan short and survives the loss of executors.
 """
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.operators.salting import salted_lookup, with_group_totals
-from lendmart.storage.scratch import materialize
-
-# Contraction ends when no more than this many edges, a few megabytes, are left.
-REMAINDER_EDGES = 100_000
+from lendmart.operators.salting import salt, salted_lookup, with_group_totals
+from lendmart.storage.scratch import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, one of the nodes that it is connected to. Nodes without a neighbour have no row.
 
     Each pass merges every node into the neighbour that is first in a new pseudo-random order, which shrinks
     any graph by a constant factor, long chains and hubs included (Bögeholz, Brand and Todor, "In-database
-    connected component analysis", 2018). The counted remainder is settled by union-find.
+    connected component analysis", 2018). The passes go on until no edge is left.
     """
     merges = []
-    edges = _simple_graph(edges)
-    while edges.count() > remainder_edges:
-        merges.append(_pick_leaders(edges, seed=len(merges)))
-        edges = _simple_graph(_relabel(_relabel(edges, merges[-1]), merges[-1]))
-
-    components = _union_find(edges)
+    edges, remaining = _simple_graph(edges)
+    while remaining:
+        leaders = _pick_leaders(edges, seed=len(merges))
+        merges.append(leaders.select("node", "leader"))
+        edges, remaining = _simple_graph(_relabel(edges, leaders))
+    if not merges:
+        return edges.toDF("node", "component")
+
+    components = merges.pop().withColumnRenamed("leader", "component")
     for leaders in reversed(merges):
         found = salted_lookup(leaders, components.withColumnRenamed("node", "leader"), "leader", "node")
         components = materialize(found.selectExpr("node", "coalesce(component, leader) AS component"), "components")
@@ -67,39 +64,28 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return paths
 
 
-def _simple_graph(edges: DataFrame) -> DataFrame:
-    """The edges without direction, loops or repeats."""
+def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without direction, loops or repeats, and their number."""
     ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    return materialize(ordered.where("source != target").distinct(), "edges")
+    stored, totals = materialize_measured(ordered.where("source != target").distinct(), "edges", F.count("*").alias("n"))
+    return stored, totals["n"] or 0
 
 
 def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """Each ``node`` with its ``leader``, the first among itself and its neighbours."""
-    neighbours = edges.selectExpr("*", "explode(array(source, target)) AS node")
-    first = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("source", "target")))
-    return materialize(neighbours.groupBy("node").agg(F.min(first)["name"].alias("leader")), "leaders")
-
-
-def _relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Replace each source by its leader and turn the edge around, so that a second call treats the other end."""
-    found = salted_lookup(edges, leaders.withColumnRenamed("node", "source"), "source", "target")
-    return found.selectExpr("target AS source", "leader AS target")
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parents = {}
+    """Each ``node`` with its ``leader``, the first of its neighbours, and the ``salts`` of those.
 
-        def root(node):
-            while (parent := parents.setdefault(node, node)) != node:
-                parents[node] = node = parents[parent]
-            return node
+    In every other pass a node also competes itself, or the two ends of an edge would only swap names. The passes
+    between gather all spokes of a hub at once.
+    """
+    pairs = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
+    neighbour, itself = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("neighbour", "node"))
+    leader = F.min(neighbour if seed % 2 else F.least(neighbour, itself))["name"].alias("leader")
+    return materialize(pairs.groupBy("node").agg(leader, F.collect_set(salt("neighbour")).alias("salts")), "leaders")
 
-        for batch in batches:
-            for source, target in zip(batch["source"], batch["target"]):
-                parents[root(target)] = root(source)
-        if parents:
-            yield pd.DataFrame({"node": list(parents), "component": list(map(root, parents))})
 
-    node_type = dict(edges.dtypes)["source"]
-    return materialize(edges.coalesce(1).mapInPandas(settle, f"node {node_type}, component {node_type}"), "components")
+def _relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+    """Replace both ends by their leaders. The edges of a hub are spread by the salt of their other end."""
+    spread = leaders.select("node", F.explode("salts"), "leader")
+    for end, other in (("source", "target"), ("target", "source")):
+        edges = edges.withColumn("salt", salt(other)).join(spread.toDF(end, "salt", f"{end}_leader"), [end, "salt"])
+    return edges.selectExpr("source_leader AS source", "target_leader AS target")

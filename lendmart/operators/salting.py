@@ -24,5 +24,10 @@ def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -
     return salted.join(wanted, [key, "_salt"], "left").drop("_salt")
 
 
+def salt(spread_by: str) -> Column:
+    """The part that a row is dealt to."""
+    return F.pmod(F.hash(spread_by), _PARTS)
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.hash(spread_by), _PARTS))
+    return rows.withColumn("_salt", salt(spread_by))

@@ -88,8 +88,7 @@ def test_salting_neither_loses_nor_repeats_rows(spark):
     assert_same_rows(looked_up.collect(), [(*row, 1 if row[0] == "hot" else None) for row in rows])
 
 
-@pytest.mark.parametrize("remainder_edges", [12, 10_000])
-def test_connected_components(spark, remainder_edges):
+def test_connected_components(spark):
     random = Random(4)
     chain = random.sample(range(60), 60)
     edges = [
@@ -99,7 +98,7 @@ def test_connected_components(spark, remainder_edges):
         *[(300, 301), (301, 300), (302, 302)],
     ]
     both_ways = [edge for a, b in edges if a != b for edge in ((a, b), (b, a))]
-    found = connected_components(frame(spark, "source int, target int", edges), remainder_edges).collect()
+    found = connected_components(frame(spark, "source int, target int", edges)).collect()
     assert sorted(node for node, _ in found) == sorted({node for node, _ in both_ways})
     for component in {component for _, component in found}:
         assert {node for node, label in found if label == component} == hops_from(component, both_ways).keys()
