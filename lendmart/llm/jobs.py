@@ -3,15 +3,20 @@
 Results that would be as large as the corpus, such as token ids, are returned as digests.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.llm import language, packing, pieces, sharding, tokens
-from lendmart.llm.corpus import in_fold, read_documents
+from lendmart.llm import jaccard, language, packing, pieces, pii, sharding, tokens, toxicity
+from lendmart.llm.corpus import in_fold, read_documents, read_labels
 
 END_OF_DOCUMENT = 2
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the group that a Jaccard similarity of 0.75 or more on five-word shingles links it to."""
+    return jaccard.jaccard_components(read_documents(spark, data_dir)).drop("text_hash")
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and digests of the ids and the decoded text."""
     return pieces.round_trip(read_documents(spark, data_dir), model_path).selectExpr(
@@ -19,6 +24,14 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from the labels of four fifths of the documents, and score all."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
+    model = toxicity.fit_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the languages from three quarters of the documents, and identify those of all."""
     docs, held_out = read_documents(spark, data_dir), in_fold(2, 4)
@@ -43,3 +56,20 @@ def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str |
     return packing.pack(tokenized).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's protected entities, and list their spans with those of the terms that disclose them."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return pii.sanitise(read_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii.PATTERNS),
+        F.sha2(listed(of_kinds(*pii.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )

@@ -14,6 +14,7 @@ from lendmart.llm import arrays
 SPAN = 32
 GRAM_BITS = 16
 _LONGEST_GRAM = 3
+_STEM_LETTERS = 5
 # An odd number near 2^32 over the golden ratio: multiplying by it spreads small values over the high bits.
 _SPREAD = np.uint32(0x9E3779B1)
 
@@ -41,7 +42,7 @@ class Letters:
         return buckets
 
     def words(self, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """The bucket of each run of letters, and the offsets of each text's runs."""
+        """Two buckets per run of letters, for all of it and for its stem, and the offsets of each text's runs."""
         edges = np.flatnonzero(np.diff(self.codes != 0, prepend=False))
         starts, lengths = edges[::2], edges[1::2] - edges[::2]
         offsets = arrays.offsets_of(lengths)
@@ -50,7 +51,10 @@ class Letters:
         for _ in range(2):
             mixed ^= mixed >> np.uint32(15)
             mixed *= _SPREAD
-        hashes = np.add.reduceat(mixed, offsets[:-1], dtype=np.uint32)
+        running = np.concatenate([np.zeros(1, np.uint32), np.cumsum(mixed, dtype=np.uint32)])
+        whole = running[offsets[1:]] - running[offsets[:-1]]
+        stems = running[offsets[:-1] + np.minimum(lengths, _STEM_LETTERS)] - running[offsets[:-1]]
+        hashes = np.column_stack([whole, stems * _SPREAD])
         return (hashes >> np.uint32(32 - bits)).astype(np.int32), np.searchsorted(starts, self.offsets)
 
 

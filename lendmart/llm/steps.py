@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from lendmart.storage.scratch import materialize_measured
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# As a hash table, this many rows of a few integers take about 100 MB.
+_BROADCAST_ROWS = 1_000_000
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -35,6 +37,11 @@ def store_measured(rows: DataFrame, label: str, *aggregates: Column) -> tuple[Da
         return materialize_measured(rows, label, F.count("*").alias("rows"), *aggregates)
 
 
+def key_lookup(keys: DataFrame, rows: int) -> DataFrame:
+    """Counted rows of a few integers, as the side of a join to texts: broadcast if few, otherwise shuffled."""
+    return F.broadcast(keys) if rows <= _BROADCAST_ROWS else keys
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
