@@ -26,6 +26,12 @@ def run_offsets(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_boundary)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order. On short arrays this is several times faster than ``np.unique``."""
+    ordered = np.sort(values)
+    return ordered[run_offsets(ordered)[:-1]]
+
+
 def places_in_runs(keys: np.ndarray) -> np.ndarray:
     """How many equal keys stand right before each key."""
     offsets = run_offsets(keys)

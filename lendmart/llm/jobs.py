@@ -6,17 +6,30 @@ Results that would be as large as the corpus, such as token ids, are returned as
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.llm import jaccard, language, packing, pieces, pii, sharding, tokens, toxicity
-from lendmart.llm.corpus import in_fold, read_documents, read_labels
+from lendmart.llm import jaccard, language, licences, packing, pieces, pii, sharding, tokens, toxicity
+from lendmart.llm.corpus import in_fold, read_documents, read_embeddings, read_labels
+from lendmart.llm.exact_search import top_k
+from lendmart.llm.graph_search import search_graph
+from lendmart.llm.neighbour_graph import build_graph
+from lendmart.llm.vectors import is_finite
 
 END_OF_DOCUMENT = 2
 
+_IS_QUERY = "vec_id % 20 = 0"
+
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document the group that a Jaccard similarity of 0.75 or more on five-word shingles links it to."""
     return jaccard.jaccard_components(read_documents(spark, data_dir)).drop("text_hash")
 
 
+def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """For every twentieth embedding, the largest inner products among all, with components in whole 64ths."""
+    quantized = F.transform("embedding", lambda value: F.when(is_finite(value), F.floor(64 * value.cast("double"))))
+    vectors = read_embeddings(spark, data_dir).withColumn("embedding", quantized)
+    return top_k(vectors.where(_IS_QUERY), vectors, k).withColumn("score", F.col("score").cast("long"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and digests of the ids and the decoded text."""
     return pieces.round_trip(read_documents(spark, data_dir), model_path).selectExpr(
@@ -24,6 +37,23 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str
     )
 
 
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each document's confirmed licence families, and its likeliest notice, confirmed or not, if it has one."""
+    docs = read_documents(spark, data_dir)
+    ranked = F.transform("notices", lambda notice: F.struct(notice.is_confirmed, notice.probability, notice.alias("notice")))
+    scanned = licences.scan_licences(docs, licences.fit_licences(docs)).withColumn("best", F.array_max(ranked).notice)
+    return scanned.selectExpr(
+        "doc_id",
+        "if(best.is_confirmed, best.family, 'unknown') AS licence",
+        "array_join(licences, ',') AS licences",
+        "size(filter(notices, notice -> notice.is_confirmed)) AS n_notices",
+        "best.family AS predicted_family",
+        "best.probability",
+        "best.similarity AS template_similarity",
+        "best.paragraph",
+    )
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn toxicity from the labels of four fifths of the documents, and score all."""
     docs, held_out = read_documents(spark, data_dir), in_fold(0, 5)
@@ -50,6 +80,12 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    """Build the neighbour graph of all embeddings, and search it for the largest inner products of every twentieth."""
+    embeddings = read_embeddings(spark, data_dir)
+    return search_graph(embeddings.where(_IS_QUERY), build_graph(embeddings), k)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Tokenize the documents, pack them into sequences of 4,096 tokens, and return where each piece lies."""
     tokenized = tokens.tokenize(read_documents(spark, data_dir), END_OF_DOCUMENT, vocabulary_path)

@@ -11,7 +11,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from lendmart.llm.steps import constant, store_measured
+from lendmart.llm.steps import constant, store_measured, uniform
 
 _RANGES_PER_SHARD = 256
 _RANGE_BYTES = 1 << 30
@@ -94,9 +94,8 @@ def _sampled_quantiles(ranged: DataFrame, target: float, seed: int) -> list[Spli
     A record is drawn with a probability in proportion to its size, and then stands for size over probability.
     """
     stride = target / _DRAWS_PER_RANGE
-    uniform = F.pmod(F.xxhash64("position", F.lit(seed)), F.lit(1 << 53)) / float(1 << 53)
     sample = (
-        ranged.where(uniform * stride < F.col("size"))
+        ranged.where(uniform("position", F.lit(seed)) * stride < F.col("size"))
         .groupBy("range", "position.key", "position.tie")
         .agg(F.sum(F.greatest(F.col("size").cast("double"), F.lit(stride))))
     )

@@ -28,9 +28,4 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     hashes = sum(padded[shift : shift + starts[-1]] * factor for shift, factor in enumerate(factors)).view(np.int64)
 
     counts = np.maximum(lengths - width + 1, 1) * (pc.binary_length(trimmed).to_numpy() > 0)
-    return [_distinct(hashes[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[arrays.run_offsets(ordered)[:-1]]
+    return [arrays.distinct(hashes[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist())]

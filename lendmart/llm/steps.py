@@ -42,14 +42,25 @@ def key_lookup(keys: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(keys) if rows <= _BROADCAST_ROWS else keys
 
 
+def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
+    """At most so many distinct rows, chosen by their hash. A filter goes first, so that few rows are ranked."""
+    draw = uniform(*rows.columns)
+    return rows.where(draw * rows.count() < 2 * most).distinct().orderBy(draw).limit(most)
+
+
+def uniform(*keys: Column | str) -> Column:
+    """A pseudo-random number from 0 up to 1 that depends only on the keys, and so stays the same if a task is rerun."""
+    return F.pmod(F.xxhash64(*keys), F.lit(1 << 53)) / float(1 << 53)
+
+
 def unused_name(rows: DataFrame) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}
     return next(name for number in count() if (name := f"_working_{number}") not in taken)
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A list as one literal, however long and nested. ``lit`` would make an expression of each element."""
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dictionary as one literal, however long and nested. ``lit`` would make an expression of each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 

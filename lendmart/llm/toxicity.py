@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lendmart.llm import arrays, text_cnn
 from lendmart.llm.language import LanguageModel, fit_languages
 from lendmart.llm.letters import Letters
-from lendmart.llm.steps import store_measured
+from lendmart.llm.steps import bounded_sample, store_measured, uniform
 from lendmart.llm.text_cnn import FORMS, Network, Words, sigmoid
 from lendmart.llm.workers import text_or_empty, with_computed
 
@@ -55,13 +55,13 @@ def fit_toxicity(
     text count once, as toxic if any is. A fifth of the examples is kept from the network to calibrate the thresholds.
     Null labels are ignored; without a toxic example, nothing will be called toxic.
     """
-    drawn = labels.select("doc_id", "toxic").dropna().orderBy(F.xxhash64("doc_id"), "toxic").limit(most_examples)
+    drawn = bounded_sample(labels.select("doc_id", "toxic").dropna(), most_examples)
     sample, totals = store_measured(
         docs.select("doc_id", text_or_empty().alias("text"), "lang")
         .join(F.broadcast(drawn), "doc_id")
         .groupBy("text")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"), F.min("lang").alias("lang"))
-        .withColumn("draw", F.pmod(F.xxhash64("text"), F.lit(1 << 53)) / float(1 << 53)),
+        .withColumn("draw", uniform("text")),
         "toxicity-sample",
         F.sum(F.octet_length("text")).alias("bytes"),
     )
