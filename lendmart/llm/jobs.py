@@ -23,14 +23,14 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard.jaccard_components(read_documents(spark, data_dir)).drop("text_hash")
 
 
-def exact_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def exact_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
     """For every twentieth embedding, the largest inner products among all, with components in whole 64ths."""
     quantized = F.transform("embedding", lambda value: F.when(is_finite(value), F.floor(64 * value.cast("double"))))
     vectors = read_embeddings(spark, data_dir).withColumn("embedding", quantized)
     return top_k(vectors.where(_IS_QUERY), vectors, k).withColumn("score", F.col("score").cast("long"))
 
 
-def sentencepiece_round_trip(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def sentencepiece_round_trip(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and digests of the ids and the decoded text."""
     return pieces.round_trip(read_documents(spark, data_dir), model_path).selectExpr(
         "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
@@ -70,7 +70,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", mixture)
 
 
-def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes, in a pseudo-random order with equal texts adjacent."""
     records = read_documents(spark, data_dir).select(
         "doc_id", sharding.text_size().alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("key")
@@ -80,16 +80,16 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> Data
     )
 
 
-def approximate_neighbours(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+def approximate_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20) -> DataFrame:
     """Build the neighbour graph of all embeddings, and search it for the largest inner products of every twentieth."""
     embeddings = read_embeddings(spark, data_dir)
     return search_graph(embeddings.where(_IS_QUERY), build_graph(embeddings), k)
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
+def packed_sequences(spark: SparkSession, data_dir: str, *, vocabulary_path: str | None = None) -> DataFrame:
     """Tokenize the documents, pack them into sequences of 4,096 tokens, and return where each piece lies."""
-    tokenized = tokens.tokenize(read_documents(spark, data_dir), END_OF_DOCUMENT, vocabulary_path)
-    return packing.pack(tokenized).selectExpr(
+    tokenize = tokens.tokenizer(spark, END_OF_DOCUMENT, vocabulary_path)
+    return packing.pack(read_documents(spark, data_dir), tokenize).selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
@@ -109,3 +109,20 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(of_kinds(*pii.PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicate_components,
+        exact_neighbours,
+        sentencepiece_round_trip,
+        document_licences,
+        toxicity_scores,
+        document_languages,
+        balanced_shards,
+        approximate_neighbours,
+        packed_sequences,
+        personal_data_spans,
+    )
+}

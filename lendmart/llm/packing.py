@@ -1,4 +1,4 @@
-"""Packing tokenized documents into training sequences, online and in bounded space.
+"""Packing documents into training sequences, online and in bounded space.
 
 Each partition keeps a fixed number of windows open. A document goes to the window that it fills best. If it fits
 none and no more may be opened, the fullest is emitted. The windows still open at the end are merged across
@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lendmart.llm.segments import TOKEN_ID
 from lendmart.llm.steps import store
-from lendmart.llm.workers import ship_library
+from lendmart.llm.tokens import Tokenize
+from lendmart.llm.workers import ship_library, text_or_empty
 
 _ID_BYTES = TOKEN_ID.itemsize
 # A sequence's id is its partition's number followed by this many bits. The highest of them marks a merged sequence.
@@ -26,16 +27,18 @@ _SEQUENCE_BITS = 36
 _MERGED_PARTITIONS = 16
 
 
-def pack(docs: DataFrame, capacity: int = 4096, open_windows: int = 32, tolerated_padding: float = 0.01) -> DataFrame:
-    """Lay the packed ``ids`` of each ``doc_id`` into sequences of at most ``capacity`` tokens.
+def pack(
+    docs: DataFrame, tokenize: Tokenize, capacity: int = 4096, open_windows: int = 32, tolerated_padding: float = 0.01
+) -> DataFrame:
+    """Tokenize the ``text`` of each ``doc_id``, and in the same pass lay it into sequences of ``capacity`` tokens.
 
     Returns a row per piece: ``doc_id``, ``doc_tokens``, ``start`` in the document, ``length``, ``ids``,
     ``sequence_id`` and ``offset`` there, gapless from 0. Every id lies in exactly one piece. A document is cut only
     if it is longer than a sequence, if a window would be emitted with more than ``tolerated_padding`` of it empty,
     or when leftovers are merged.
 
-    Null or empty ``ids`` give no piece, and an empty table none at all. Every row is packed, also if its ``doc_id``
-    is null or repeated. Of equally full windows the oldest is taken. Other columns are ignored.
+    A null text counts as empty, and an empty table gives no pieces. Every row is packed, also if its ``doc_id`` is
+    null or repeated. Of equally full windows the oldest is taken. Other columns are ignored.
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("The capacity and the number of open windows must be at least 1.")
@@ -46,8 +49,8 @@ def pack(docs: DataFrame, capacity: int = 4096, open_windows: int = 32, tolerate
         windows, id_type = OpenWindows(capacity, open_windows, int(capacity * tolerated_padding), first_id), None
         for batch in batches:
             id_type = batch["doc_id"].type
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
-                windows.place(doc_id, ids.as_py() or b"")
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), tokenize(batch["text"]), strict=True):
+                windows.place(doc_id, ids)
                 if len(windows.emitted) >= 1024:
                     yield _drain(windows.emitted, id_type)
         windows.finish()
@@ -56,7 +59,7 @@ def pack(docs: DataFrame, capacity: int = 4096, open_windows: int = 32, tolerate
 
     schema = f"""doc_id {dict(docs.dtypes)["doc_id"]}, doc_tokens long, start long, ids binary,
         sequence_id long, offset long, is_leftover boolean"""
-    pieces = store(docs.select("doc_id", "ids").mapInArrow(pack_partition, schema), "pieces")
+    pieces = store(docs.select("doc_id", text_or_empty().alias("text")).mapInArrow(pack_partition, schema), "pieces")
     settled = pieces.where("NOT is_leftover").unionByName(_merge_leftovers(pieces.where("is_leftover"), capacity))
     return settled.selectExpr(
         "doc_id", "doc_tokens", "start", f"length(ids) DIV {_ID_BYTES} AS length", "ids", "sequence_id", "offset"

@@ -1,60 +1,60 @@
 """Token ids by a vocabulary of the tokenizers library."""
 
 import os
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from lendmart.llm import arrays
 from lendmart.llm.segments import TOKEN_ID, SegmentEncoder, read_tokenizer_file
-from lendmart.llm.workers import text_or_empty, with_computed
+from lendmart.llm.workers import slices
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
+Tokenize = Callable[[pa.Array], Iterable[bytes]]
 
-def tokenize(docs: DataFrame, end_id: int, vocabulary_path: str | None = None) -> DataFrame:
-    """Add or replace ``ids``: the packed ids of the whole ``text`` (null is empty), followed by ``end_id``.
 
-    The tokenizer adds no special tokens of its own.
-    """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_tokenizer_file(vocabulary_path, DEFAULT_VOCABULARY))
+def tokenizer(spark: SparkSession, end_id: int, vocabulary_path: str | None = None) -> Tokenize:
+    """A function for tasks that gives each whole text's packed ids, followed by ``end_id`` and no other special id."""
+    vocabulary = spark.sparkContext.broadcast(read_tokenizer_file(vocabulary_path, DEFAULT_VOCABULARY))
+    end = np.array([end_id], TOKEN_ID).tobytes()
 
-    def encode(texts: pa.Array) -> list[pa.Array]:
-        return [_encoder(vocabulary.value)(texts)]
+    def tokenize(texts: pa.Array) -> Iterator[bytes]:
+        encode = _encoder(vocabulary.value)
+        return (ids + end for part in slices(texts, 1 << 20) for ids in encode(part).to_pylist())
 
-    encoded = with_computed(docs, text_or_empty(), encode, "ids binary", slice_bytes=2 << 20)
-    return encoded.withColumn("ids", F.concat("ids", F.lit(np.array([end_id], TOKEN_ID).tobytes())))
+    return tokenize
 
 
 @lru_cache(maxsize=1)
 def _encoder(vocabulary: bytes) -> SegmentEncoder:
     # Spark already runs a task on every core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_buffer(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    library = Tokenizer.from_buffer(vocabulary)
+    library.no_truncation()
+    library.no_padding()
 
     def encode(segments: list[str]) -> list[bytes]:
-        encoding = tokenizer.encode(segments, is_pretokenized=True, add_special_tokens=False)
+        encoding = library.encode(segments, is_pretokenized=True, add_special_tokens=False)
         offsets = np.searchsorted(encoding.word_ids, np.arange(len(segments) + 1))
         return arrays.pack(np.array(encoding.ids, TOKEN_ID), offsets).to_numpy(zero_copy_only=False).tolist()
 
-    return SegmentEncoder(_safe_cuts(tokenizer), encode)
+    return SegmentEncoder(_safe_cuts(library), encode)
 
 
-def _safe_cuts(tokenizer: Tokenizer) -> np.ndarray:
+def _safe_cuts(library: Tokenizer) -> np.ndarray:
     """Word ends, if the tokenizer drops white space and parts words from punctuation. Others get whole texts."""
     may_cut = np.zeros((256, 256), bool)
-    words = tokenizer.pre_tokenizer.pre_tokenize_str(" a,  b.\nc") if tokenizer.pre_tokenizer else []
+    words = library.pre_tokenizer.pre_tokenize_str(" a,  b.\nc") if library.pre_tokenizer else []
     if [word for word, _ in words] == ["a", ",", "b", ".", "c"]:
         may_cut[:, list(b" \n")] = True
         may_cut[np.ix_(list(ascii_letters.encode()), list(b".,"))] = True
-    for token in tokenizer.get_added_tokens_decoder().values():
+    for token in library.get_added_tokens_decoder().values():
         content = list(token.content.encode())
         may_cut[content[:-1], content[1:]] = False
     return may_cut
