@@ -51,7 +51,7 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of 4,096-token sequences, with their ids. Every row is packed; a null or empty text is its end id."""
-    return packing.pack(tokens.tokenize(docs.select("doc_id", "text"), END_OF_DOCUMENT))
+    return packing.pack(docs, tokens.tokenizer(spark, END_OF_DOCUMENT))
 
 
 STAGES = [
