@@ -4,18 +4,18 @@ Sovereign defaults are too rare to learn weights from, so the weights are stated
 beside the score that it leads to.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_end_of
 from lendmart.functions.money import ratio, total
 from lendmart.functions.text import clean_code
-from lendmart.models.balances import flow
+from lendmart.models.balances import following
 from lendmart.models.countries import with_listed_country
-from lendmart.portfolios import IDA
 from lendmart.reports.delays import with_repayment_standing
 
 
@@ -38,26 +38,37 @@ class Factor:
 SCORECARD = (
     Factor("overdue_share", points=40, serious=0.05),
     Factor("debt_growth", points=15, serious=0.20),
-    Factor("concessional_share", points=20, serious=0.50),
+    Factor("poverty", points=20, serious=0.50),
     Factor("depreciation", points=25, serious=0.15),
 )
 # Each grade with the score below which it is given.
 GRADES = {"A": 20, "B": 30, "C": 45, "D": 60, "E": float("inf")}
 
+# How poor each income group is, from 0 to 1, under both sets of names that country lists use.
+POVERTY = {
+    group: rank / (len(groups) - 1)
+    for groups in (
+        ("High income", "Upper middle income", "Lower middle income", "Low income"),
+        ("Band D (richest)", "Band C", "Band B", "Band A (poorest)"),
+    )
+    for rank, group in enumerate(groups)
+}
+
 # Every repayment record starts with this many good loan-months, so that a very short one can't be ruinous.
 _GRACE_MONTHS = 12
 
 
-def country_risk_scores(balances: DataFrame, countries: DataFrame, rates: DataFrame, month: date) -> DataFrame:
-    """Each country with a balance in the month, scored from 0 (safest) to 100 on what was known by then.
+def country_risk_scores(
+    balances: DataFrame, countries: DataFrame, rates: DataFrame, month: date, poverty: Mapping[str, float] = POVERTY
+) -> DataFrame:
+    """Each country with a loan in the month, scored from 0 (safest) to 100 on what was known by then.
 
     ``overdue_share``: of the last two years' loan-months with instalments due, those a year without repayment.
-    ``debt_growth``: the year's change in debt over the debt at its start.
-    ``concessional_share``: IDA's part in the debt of the income group. IDA lends to the poorest, so this ranks
-    the groups whatever they are called.
+    ``debt_growth``: the year's change in debt over the debt at its start, with the loans that came and went.
+    ``poverty``: that of the country's income group; unknown if it has none, or one that isn't in the mapping.
     ``depreciation``: the year's rise in the price of the dollar.
     """
-    peers = Window.partitionBy("income_group")
+    poverty_of = F.map_from_arrays(F.lit(list(poverty)), F.lit([float(value) for value in poverty.values()]))
     score = sum(factor.earned() for factor in SCORECARD)
     return (
         with_listed_country(_track_records(balances, month), countries, "country", "income_group", "currency")
@@ -65,8 +76,8 @@ def country_risk_scores(balances: DataFrame, countries: DataFrame, rates: DataFr
         .withColumns(
             {
                 "overdue_share": F.col("overdue") / (F.col("due") + _GRACE_MONTHS),
-                "debt_growth": ratio("growth_usd", F.greatest(F.expr("obligation_usd - growth_usd"), F.lit(0))),
-                "concessional_share": ratio(F.sum("ida_usd").over(peers), F.sum("obligation_usd").over(peers)),
+                "debt_growth": ratio("obligation_usd", F.greatest("opening_usd", F.lit(0))) - 1,
+                "poverty": poverty_of[F.trim("income_group")],
             }
         )
         .select(
@@ -83,19 +94,27 @@ def country_risk_scores(balances: DataFrame, countries: DataFrame, rates: DataFr
 
 
 def _track_records(balances: DataFrame, month: date) -> DataFrame:
-    """One row per country. Codes in the wrong case or with blanks count for the country that they mean."""
-    is_current = F.col("month") == month_end_of(month)
+    """One row per country. Codes in the wrong case or with blanks count for the country that they mean.
+
+    A loan that a statement omits keeps its last balance for a month, and through a longer gap if it is back by now.
+    """
+
+    def holds_in(day: date) -> Column:
+        is_last = F.isnull("next_month") & (F.col("month") >= month_end_of(day, -1))
+        return (F.col("month") <= day) & ((F.col("next_month") > day) | is_last)
+
+    is_current, is_opening = holds_in(month_end_of(month)), holds_in(month_end_of(month, -12))
+    known = balances.where(F.col("month") <= month_end_of(month)).withColumn("next_month", following("month"))
+    is_recent = F.col("month") > month_end_of(month, -24)
     return (
-        with_repayment_standing(balances.withColumn("growth", flow("borrowers_obligation_usd")))
-        .where(F.col("month").between(month_end_of(month, -23), month_end_of(month)))
+        with_repayment_standing(known)
         .groupBy(clean_code("country_code").alias("country_code"))
         .agg(
             F.count_if(is_current).alias("loan_count"),
             total("borrowers_obligation_usd", is_current).alias("obligation_usd"),
-            total("borrowers_obligation_usd", is_current & (F.col("source_system") == IDA.name)).alias("ida_usd"),
-            total("growth", F.col("month") > month_end_of(month, -12)).alias("growth_usd"),
-            F.count_if("is_due").alias("due"),
-            F.count_if("is_overdue").alias("overdue"),
+            total("borrowers_obligation_usd", is_opening).alias("opening_usd"),
+            F.count_if(is_recent & F.col("is_due")).alias("due"),
+            F.count_if(is_recent & F.col("is_overdue")).alias("overdue"),
         )
         .where("country_code != '' AND loan_count > 0")
     )

@@ -119,7 +119,8 @@ def test_each_weakness_raises_a_countrys_risk(spark):
         for index in range(12, 50)
     ]
     countries = [
-        dict(iso2_code=code, income_group="Low" if code == "POOR" else "High", currency=code) for code in codes
+        dict(iso2_code=code, income_group="Low income" if code == "POOR" else "High income", currency=code)
+        for code in codes
     ]
     rates = [
         (code, month(index), 100 if (code, index) == ("TYPO", 47) else 1 + index * (code == "SLIDING"))
@@ -136,3 +137,34 @@ def test_each_weakness_raises_a_countrys_risk(spark):
     sound = score.pop("SOUND")
     assert score.pop("TYPO") == sound >= 0
     assert len(score) == 4 and all(sound + 5 < weaker <= 100 for weaker in score.values())
+
+
+def risk_of(spark, loans: list[tuple], groups: dict[str, str | None], column: str) -> dict:
+    """A column of the scores after 24 months, for loans given as country, debt and the months that report them."""
+    rows = [
+        dict(loan_number=str(number), country_code=code, end_of_period=month(index), borrowers_obligation_usd=debt)
+        for number, (code, debt, indexes) in enumerate(loans)
+        for index in indexes
+    ]
+    countries = frame(spark, SCHEMAS["countries"], [dict(iso2_code=code, income_group=groups[code]) for code in groups])
+    rates = frame(spark, "currency string, reported_date date, fx_rate decimal(16,8)", [])
+    scores = country_risk.country_risk_scores(balances(spark, rows), countries, rates, month(23))
+    return dict(rows_of(scores, "country_code", column))
+
+
+def test_debt_growth_counts_the_loans_that_come_and_go_but_not_gaps(spark):
+    loans = [
+        *((code, 100, range(24)) for code in ("NEW", "GONE", "GAP", "LATE")),
+        ("NEW", 900, range(18, 24)),
+        ("GONE", 300, range(15)),
+        ("GAP", 300, [*range(9), *range(13, 24)]),
+        ("LATE", 300, range(23)),
+        ("FIRST", 50, range(20, 24)),
+    ]
+    assert risk_of(spark, loans, {}, "debt_growth") == dict(NEW=9.0, GONE=-0.75, GAP=0.0, LATE=0.0, FIRST=None)
+
+
+def test_a_richer_group_never_scores_worse_and_an_unknown_one_lies_between(spark):
+    groups = dict(D="Band D (richest)", C="Band C", N=None, B="Band B", A="Band A (poorest)")
+    score = risk_of(spark, [(code, 100, range(24)) for code in [*groups, "UNLISTED"]], groups, "risk_score")
+    assert score["D"] < score["C"] < score["N"] == score["UNLISTED"] < score["B"] < score["A"]
