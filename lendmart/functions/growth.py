@@ -3,16 +3,16 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 60
 _TOLERANCE = 1e-14
 
 
-def solve_growth_factor(stakes: str, outcome: str) -> Column:
+def solve_growth_factor(stakes: str, outcome: str, most_steps: int = 60) -> Column:
     """The g for which the sum of ``amount * g ^ years`` over an array of positive stakes is the outcome.
 
     The logarithm of the sum is convex and rising in ln g, so Newton's method descends to the root from any
     point above it. It starts at the lower of two such points: the solution if all stakes had their mean
-    duration, and the first g at which a single stake reaches the outcome.
+    duration, and the first g at which a single stake reaches the outcome. If ``most_steps`` don't
+    suffice, the job fails.
     """
 
     def summed(term: str) -> str:
@@ -27,10 +27,11 @@ def solve_growth_factor(stakes: str, outcome: str) -> Column:
             struct(state.rate AS rate, true AS is_solved),
             struct(state.rate - ln(value / {outcome}) * value / {summed(f"{grown} * stake.years")} AS rate,
                    false AS is_solved)))"""
+    unsolved = f"A growth factor was not found within {most_steps} steps."
     return F.expr(
         f"""reduce(
-            sequence(1, {_MAX_STEPS}),
+            sequence(1, {most_steps}),
             struct(least({at_mean_duration}, {by_one_stake}) AS rate, false AS is_solved),
             (state, attempt) -> IF(state.is_solved, state, {step}),
-            state -> exp(state.rate))"""
+            state -> IF(state.is_solved OR state.rate IS NULL, exp(state.rate), raise_error('{unsolved}')))"""
     )
