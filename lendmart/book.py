@@ -1,11 +1,10 @@
 """The loan book: the few resolved views of the data on which marts, checks and reports are built."""
 
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendmart.functions.dates import in_months
 from lendmart.models import marts
 from lendmart.models.balances import balances_of_months, monthly_balances
 from lendmart.models.history import is_loan, loan_history
@@ -13,7 +12,9 @@ from lendmart.models.quotes import is_rate_file, read_quotes, standing_quotes, u
 from lendmart.models.records import from_published, resolve_corrections
 from lendmart.operators.joins import union_all
 from lendmart.portfolios import PORTFOLIOS
+from lendmart.session import concurrently
 from lendmart.sources.extracts import read_documents, read_extract
+from lendmart.storage.scratch import cached
 from lendmart.warehouse import Warehouse, is_warehouse
 
 
@@ -89,6 +90,20 @@ class LoanBook:
             marts.fact_loan_balances(self.history),
         )
 
+    def stored_marts(self, *names: str) -> list[DataFrame]:
+        """Tables of the star as they are stored. Extracts have none, so there they are built in a trial warehouse."""
+        trial = Warehouse(self.spark)
+        with cached(self.history.drop("record_id", "uploaded_at")) as history:
+            builders = {
+                "dim_borrowers": lambda: marts.dim_borrowers(history),
+                "dim_countries": lambda: marts.dim_countries(self.countries),
+                "dim_date": lambda: marts.dim_date(self.spark),
+                "dim_loans": lambda: marts.dim_loans(history.where("is_current")),
+                "fact_fx_rates": lambda: marts.fact_fx_rates(self.quotes),
+                "fact_loan_balances": lambda: marts.fact_loan_balances(history),
+            }
+            return concurrently(self.spark, *(partial(trial.publish, f"marts.{name}", builders[name]()) for name in names))
+
     def create_views(self) -> None:
         """Let the session's SQL select from the six marts, ``loan_history``, ``balances`` and ``rates``."""
         views = dict(self.star._asdict(), loan_history=self.history, balances=self.balances, rates=self.rates)
@@ -129,7 +144,8 @@ class StagedLoanBook(LoanBook):
         return self.loan_rows
 
     def balances_of(self, *months: date) -> DataFrame:
-        return monthly_balances(self.loan_rows.where(in_months("end_of_period", months)))
+        self.warehouse.require("staging.loan_history")
+        return monthly_balances(self.warehouse.table("staging.loan_history").read({day.replace(day=1) for day in months}))
 
     @cached_property
     def quotes(self) -> DataFrame:
@@ -141,7 +157,10 @@ class StagedLoanBook(LoanBook):
 
     @cached_property
     def star(self) -> marts.Star:
-        return marts.Star(*(self._read(f"marts.{name}") for name in marts.Star._fields))
+        return marts.Star(*self.stored_marts(*marts.Star._fields))
+
+    def stored_marts(self, *names: str) -> list[DataFrame]:
+        return [self._read(f"marts.{name}") for name in names]
 
     def _read(self, name: str) -> DataFrame:
         self.warehouse.require(name)

@@ -4,7 +4,7 @@ import argparse
 import inspect
 import types
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,22 +25,22 @@ def sql(spark: SparkSession, data_dir: str, *, query: str = "SHOW VIEWS") -> Dat
 _COMMANDS = JOBS | {"sql": sql}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] = _COMMANDS) -> None:
+    options = vars(build_parser(commands).parse_args(arguments))
     name, data_dir, output = (options.pop(key) for key in ("job", "data_dir", "output"))
-    result = _COMMANDS[name](build_session(f"lendmart {name}"), data_dir, **options)
+    result = commands[name](build_session(f"lendmart {name}"), data_dir, **options)
     if output:
         result.write.parquet(output)
     else:
         result.show(truncate=40)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="lendmart", description="Run a job of the lending warehouse.")
-    commands = parser.add_subparsers(dest="job", metavar="job", required=True)
-    for name, job in _COMMANDS.items():
+def build_parser(commands: Mapping[str, Job] = _COMMANDS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="lendmart", description="Run a job on a folder of tables.")
+    choices = parser.add_subparsers(dest="job", metavar="job", required=True)
+    for name, job in commands.items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = choices.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder to read")
         command.add_argument("--output", help="a new folder for the result, as Parquet; else its first rows are shown")
         _add_options(command, job)
@@ -54,12 +54,15 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         flag, kind, default = f"--{parameter.name.replace('_', '-')}", parameter.annotation, parameter.default
         if typing.get_origin(kind) in (types.UnionType, typing.Union):
             kind = typing.get_args(kind)[0]
-        hint = None if default is None else f"default: {default}"
+        if default is parameter.empty:
+            presence = dict(required=True)
+        else:
+            presence = dict(default=default, help=None if default is None else f"default: {default}")
         if kind is bool:
             command.add_argument(flag, action="store_true")
         elif typing.get_origin(kind) is Sequence:
-            command.add_argument(flag, nargs="*", default=default, help=hint)
+            command.add_argument(flag, nargs="*", **presence)
         elif kind in _ISO_FORMS:
-            command.add_argument(flag, type=kind.fromisoformat, metavar=_ISO_FORMS[kind], default=default, help=hint)
+            command.add_argument(flag, type=kind.fromisoformat, metavar=_ISO_FORMS[kind], **presence)
         else:
-            command.add_argument(flag, type=kind, default=default, help=hint)
+            command.add_argument(flag, type=kind, **presence)

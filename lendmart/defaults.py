@@ -1,14 +1,7 @@
-"""Default dates of the jobs.
-
-No job reads the clock, so a rerun gives the same result. A scheduler passes its own dates as options.
-"""
+"""Default dates of the reports and models. Uploads are stamped, and freshness is judged, by the clock instead."""
 
 from datetime import date, datetime
 
-# The day with which landed statement files are stamped, and the time at which freshness is judged.
-RUN_DAY = date(2025, 6, 20)
-CHECK_TIME = datetime(2025, 6, 25)
-
 # The reporting period; reports on a single month describe its last one.
 FIRST_DAY = date(2021, 1, 1)
 REPORTING_MONTH = date(2024, 12, 31)

@@ -2,7 +2,7 @@
 
 from calendar import monthrange
 from collections.abc import Collection
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +14,11 @@ OPEN_END = date(9999, 12, 31)
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
+def utc_now() -> datetime:
+    """The present, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def month_number(day: Column | str) -> Column:
     """A number for a date's month that grows by one from each month to the next."""
     return F.year(day) * 12 + F.month(day)

@@ -8,6 +8,8 @@ The value readers return SQL text: a statement has dozens of fields, and one ``s
 far faster than as many trees of ``Column`` calls.
 """
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,43 +21,47 @@ _PATTERNS = {
     "decimal": r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?0*\d{1,4})?",
 }
 
-# An element type for arrays and objects whose items are only counted: anything fits it, as null.
-UNREAD = "array<int>"
-
-_END_MARK = "end of the document"
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
-# A number that may fit a declared type, but has more digits than a double keeps.
-_LONG_NUMBER = r"\.\d{6,}+(?<=[\d.]{17})"
+# Strict JSON of any size. Only nesting stays limited, to the parser's thousand levels.
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit',
+    'maxStringLen', '{2**31 - 1}', 'maxNumLen', '{2**31 - 1}')"""
+# Keys that no text can know, and so none can forge.
+_START, _END = (f"key_{uuid.uuid4().hex}" for _ in range(2))
+# From the previous match on, past strings and integers, the next value that has a fraction or an exponent.
+_NEXT_FRACTION = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+
+
+def parse_outline(text: str, schema: str) -> Column:
+    """A generator of two columns: ``is_json``, and ``json``, the text read as ``schema``, for its shape.
+
+    A field that doesn't have the declared shape reads as null, as does an array with such an item. Anything fits a
+    string. Being a generator, the expression is evaluated once per row and never copied into the filters that use
+    its result. The parser doesn't tell a wrong shape from wrong syntax, so a text with either is read a second time.
+    """
+    is_json = f"{_is_whole('parsed')} OR exists(array({_wrapped(text, 'string')}), again -> {_is_whole('again')})"
+    outcome = f"is_json -> struct(is_json AS is_json, IF(is_json, parsed.{_START}['{_START}'], NULL) AS json)"
+    return F.expr(f"inline(transform(array({_wrapped(text, schema)}), parsed -> transform(array({is_json}), {outcome})[0]))")
 
 
-def parse_document(text: str, schema: str) -> Column:
-    """A generator of two columns: ``is_json``, and ``json``, the text read as ``schema``.
+def parse_values(text: str, schema: str) -> Column:
+    """``parse_outline``, with each number in an object or array read as the very text that it is written in.
 
-    Parts that don't have the declared shape read as null. Being a generator, the expression is evaluated once
-    per row and never copied into the filters that use its result.
+    Left bare, one with a fraction would pass through a double, so it is put in quotes first.
     """
-    return F.expr(f"inline({_through_variant(text, schema)})")
+    return parse_outline(f"""regexp_replace({text}, r'{_NEXT_FRACTION}', '$1"$2"')""", schema)
 
 
-def parse_values(text: str, schema: str) -> Column:
-    """``parse_document`` for a schema with many leaves, which ``from_json`` reads three times as fast.
+def _wrapped(text: str, schema: str) -> str:
+    """Spark's parser stops after the first value, so a key is put behind the text to show that nothing follows."""
+    wrapped = f"""concat('{{"{_START}": {{"{_START}": ', {text}, ', "{_END}": null}}}}')"""
+    return f"from_json({wrapped}, '{_START} map<string, {schema}>, misfit string', {_OPTIONS})"
 
-    That parser passes bare numbers through a double, and gives up on parts of the wrong shape. The few texts
-    for which either matters are read the slow way.
-    """
-    wrapped = f"""concat('{{"found": [', {text}, '], "{_END_MARK}": true}}')"""
-    quick = f"from_json({wrapped}, 'found array<{schema}>, `{_END_MARK}` boolean, misfit string', {_STRICT})"
-    is_whole = f"quick.misfit IS NULL AND quick.`{_END_MARK}` AND size(quick.found) = 1"
-    either = f"IF({is_whole}, struct(true AS is_json, quick.found[0] AS json), {_through_variant(text, schema)}[0])"
-    return F.expr(f"inline(transform(array(IF({text} RLIKE r'{_LONG_NUMBER}', NULL, {quick})), quick -> {either}))")
-
-
-def _through_variant(text: str, schema: str) -> str:
-    """Spark's parsers stop after the first value, so a mark is put behind the text to show that nothing follows."""
-    marked = f"""try_parse_json(concat('[', {text}, ',"{_END_MARK}"]'))"""
-    is_json = f"try_variant_get(parsed, '$[1]', 'string') <=> '{_END_MARK}'"
-    value = f"IF({is_json}, try_variant_get(parsed, '$[0]', '{schema}'), NULL)"
-    return f"transform(array({marked}), parsed -> struct({is_json} AS is_json, {value} AS json))"
+
+def _is_whole(parsed: str) -> str:
+    return f"({parsed}.misfit IS NULL AND map_keys({parsed}.{_START}) <=> array('{_START}', '{_END}'))"
 
 
 def has_form_sql(text: str, data_type: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.json_values import parse_document
+from lendmart.functions.json_values import parse_outline
 
 # The region under which the country service lists groups of countries.
 AGGREGATE_REGION = "Aggregates"
@@ -23,8 +23,8 @@ _IS_REGISTERED = "upper(iso2_code) = alpha_2"
 def page_entries(pages: DataFrame) -> DataFrame:
     """The entries of the country service's pages, each of which is ``[paging, [entry, ...]]``."""
     return (
-        pages.select("file_name", parse_document("body", "array<array<variant>>"))
-        .selectExpr("file_name", "explode(get(json, 1)) AS entry")
+        pages.select("file_name", parse_outline("body", "array<variant>"))
+        .selectExpr("file_name", "explode(try_cast(get(json, 1) AS array<variant>)) AS entry")
         .select(
             "file_name",
             *(F.try_variant_get("entry", path, "string").alias(name) for name, path in _ENTRY_PATHS.items()),

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import to_second_text
-from lendmart.functions.json_values import UNREAD, parse_document, read_sql
+from lendmart.functions.json_values import parse_outline, read_sql
 from lendmart.models.quotes import RATES_FOLDER
 from lendmart.portfolios import IBRD, IDA
 
@@ -37,9 +37,13 @@ def name_loan_files(loan_files: DataFrame) -> DataFrame:
     )
 
 
-def sort_loan_files(named: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each named file with its ``status``, given the ``stored`` object keys."""
-    taken = stored.selectExpr("object_key AS taken_key").distinct()
+def taken_keys(named: DataFrame, stored: DataFrame) -> DataFrame:
+    """The keys of the named files that are ``stored`` already. No body is read for this."""
+    return named.select("object_key").join(stored, "object_key", "left_semi").distinct().toDF("taken_key")
+
+
+def sort_loan_files(named: DataFrame, taken: DataFrame) -> DataFrame:
+    """Each named file with its ``status``, given their ``taken_keys``."""
     # Files without a key are spread by their name instead of piling up under null.
     is_taken = F.coalesce("object_key", "file_name") == F.col("taken_key")
     status = (
@@ -49,7 +53,7 @@ def sort_loan_files(named: DataFrame, stored: DataFrame) -> DataFrame:
         .otherwise(LANDED)
     )
     return (
-        named.select("*", parse_document("body", f"array<{UNREAD}>"))
+        named.select("*", parse_outline("body", "array<string>"))
         .withColumn("record_count", F.array_size("json"))
         .join(taken, is_taken, "left")
         .withColumn("status", status)
@@ -79,7 +83,7 @@ def stamp_responses(responses: DataFrame) -> DataFrame:
         F.lit(".json"),
     )
     return (
-        responses.select("*", parse_document("body", UNREAD))
+        responses.select("*", parse_outline("body", "string"))
         .withColumn("failure", failure)
         .withColumns({"uploaded_at": stamp.cast("timestamp_ntz"), "object_key": key})
         .drop("is_json", "json")

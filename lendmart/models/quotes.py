@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import from_epoch_seconds
-from lendmart.functions.json_values import UNREAD, parse_document, read_sql, reject_sql, unreadable_reason_sql
+from lendmart.functions.json_values import parse_values, read_sql, reject_sql, unreadable_reason_sql
 from lendmart.functions.keys import fx_rate_id
 from lendmart.operators.latest import keep_latest
 
@@ -22,15 +22,16 @@ def is_rate_file() -> Column:
     return F.col("object_key").startswith(RATES_FOLDER)
 
 
-def open_rate_documents(documents: DataFrame, rate_type: str = "string") -> DataFrame:
+def open_rate_documents(documents: DataFrame, rates_type: str = "map<string, string>") -> DataFrame:
     """Replace ``jsontext`` by the envelope's values and the ``rates``, a map, which admits any currency.
 
     ``defect`` says why a document is unsound, and is null for a sound one. Unsound documents have no rates.
     """
-    data = f"struct<timestamp: variant, base: variant, rates: map<string, {rate_type}>>"
-    kept = [column for column in documents.columns if column != "jsontext"]
+    data = f"struct<timestamp: variant, base: string, rates: {rates_type}>"
     seconds = "IF(schema_of_variant(json.data.timestamp) = 'BIGINT', try_cast(json.data.timestamp AS bigint), NULL)"
-    base = "IF(schema_of_variant(json.data.base) = 'STRING', try_cast(json.data.base AS string), NULL)"
+    # Only a base that reads like a number, an array or an object needs a second look at how it was written.
+    base_type = "schema_of_variant(from_json(jsontext, 'data struct<base: variant>').data.base)"
+    base = rf"IF(json.data.base NOT RLIKE r'^(?:[-\d\[{{]|true|false)' OR {base_type} = 'STRING', json.data.base, NULL)"
     defect = f"""
         CASE WHEN NOT startswith(object_key, '{RATES_FOLDER}') THEN 'unrouted'
              WHEN NOT is_json THEN 'invalid_json'
@@ -38,7 +39,7 @@ def open_rate_documents(documents: DataFrame, rate_type: str = "string") -> Data
                   OR base_currency IS NULL OR length(base_currency) > 3 THEN 'bad_envelope'
         END AS defect"""
     return (
-        documents.select(*kept, parse_document("jsontext", f"struct<uploaded_at: string, data: {data}>"))
+        documents.select("*", parse_values("jsontext", f"struct<uploaded_at: string, data: {data}>"))
         .withColumns(
             {
                 "uploaded_at": F.expr(read_sql("json.uploaded_at", "timestamp_ntz")),
@@ -47,13 +48,13 @@ def open_rate_documents(documents: DataFrame, rate_type: str = "string") -> Data
             }
         )
         .selectExpr("*", "CAST(reported_at AS date) AS reported_date", defect)
-        .selectExpr("* EXCEPT (is_json, json)", "IF(defect IS NULL, json.data.rates, NULL) AS rates")
+        .selectExpr("* EXCEPT (jsontext, is_json, json)", "IF(defect IS NULL, json.data.rates, NULL) AS rates")
     )
 
 
 def rate_envelopes(documents: DataFrame) -> DataFrame:
     """``open_rate_documents`` without the cost of reading the rates."""
-    return open_rate_documents(documents, UNREAD).drop("rates")
+    return open_rate_documents(documents, "struct<>").drop("rates")
 
 
 def read_quotes(documents: DataFrame) -> DataFrame:

@@ -30,16 +30,20 @@ def with_previous_rate(rates: DataFrame) -> DataFrame:
 
 def local_currency_balances(balances: DataFrame, countries: DataFrame, rates: DataFrame) -> DataFrame:
     """Every balance's debt in its country's currency, at the latest rate on or before its period end."""
+    return valued_debts(debts_by_currency(balances, countries), AsOfIndex(rates, "currency", "reported_date"))
+
+
+def debts_by_currency(balances: DataFrame, countries: DataFrame) -> DataFrame:
+    """Every balance's debt in dollars, with the currency of its listed country."""
     owed = balances.selectExpr(
         "loan_number", "month", "end_of_period", "country_code", "borrowers_obligation_usd AS obligation_usd"
     )
-    valued = AsOfIndex(rates, "currency", "reported_date").look_up(
-        with_listed_country(owed, countries, "currency"),
-        "currency",
-        F.col("end_of_period"),
-        rate_date="reported_date",
-        fx_rate="fx_rate",
-    )
+    return with_listed_country(owed, countries, "currency").drop("country_code")
+
+
+def valued_debts(debts: DataFrame, rates: AsOfIndex) -> DataFrame:
+    """``debts_by_currency`` at the rates that held at their period ends."""
+    valued = rates.look_up(debts, "currency", F.col("end_of_period"), rate_date="reported_date", fx_rate="fx_rate")
     return valued.select(
         "loan_number",
         "month",

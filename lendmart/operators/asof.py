@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_number
+from lendmart.operators.joins import BROADCAST_ROWS
 from lendmart.storage.scratch import materialize_measured
 
-# A lookup table of up to this many narrow rows (about 100 MB in memory) is sent to every executor.
-BROADCAST_ROWS = 1_000_000
-
 
 class AsOfIndex:
     """Finds, for any key and day, the series' latest entry on or before that day.
@@ -19,22 +17,26 @@ class AsOfIndex:
     the months spread a hot key over many tasks.
     """
 
-    def __init__(self, series: DataFrame, key: str, day: str, broadcast_rows: int = BROADCAST_ROWS):
-        """``series`` has one row per ``key`` and ``day``; it is computed once, here."""
+    def __init__(
+        self, series: DataFrame, key: str, day: str, broadcast_rows: int = BROADCAST_ROWS, is_stored: bool = False
+    ):
+        """``series`` has one row per ``key`` and ``day``. Unless it ``is_stored`` already, it is written out here."""
         entries = series.select(
             F.col(key).alias("_key"),
             F.col(day).alias("_from"),
             F.lead(day).over(Window.partitionBy(key).orderBy(day)).alias("_next"),
             F.struct("*").alias("_entry"),
         )
-        entries, size = materialize_measured(
-            entries,
-            "as-of-index",
+        sizes = (
             F.count("*").alias("entries"),
             F.count_if(F.isnull("_next")).alias("keys"),
             month_number(F.min("_from")).alias("first_month"),
             month_number(F.max("_from")).alias("last_month"),
         )
+        if is_stored:
+            size = entries.agg(*sizes).first()
+        else:
+            entries, size = materialize_measured(entries, "as-of-index", *sizes)
         self._last_month = F.lit(size["last_month"] or 0)
         held_until = F.coalesce(month_number(F.date_sub("_next", 1)), self._last_month)
         index = entries.withColumn("_month", F.explode(F.sequence(month_number("_from"), held_until)))

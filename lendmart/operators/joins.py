@@ -6,6 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A table of up to this many narrow rows (about 100 MB in memory) may be sent to every executor.
+BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Counted narrow rows as the side of a join that spares the other a shuffle, unless they are too many."""
+    return F.broadcast(keys) if count <= BROADCAST_ROWS else keys
+
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, columns matched by name; a column that a part lacks is null there."""

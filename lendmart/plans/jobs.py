@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from lendmart import defaults
 from lendmart.book import StagedLoanBook, open_book
-from lendmart.functions.dates import utc_literal
-from lendmart.models import countries, history, marts
-from lendmart.plans import build, landing, staging
+from lendmart.functions.dates import utc_literal, utc_now
+from lendmart.models import attributes, countries, history, marts
+from lendmart.plans import build, gates, landing, staging, withdrawal
 from lendmart.plans.feeds import FEED_OF, FX_FEED, IBRD_FEED, IDA_FEED, LOAN_FEEDS, Feed
 from lendmart.portfolios import IBRD, IDA, PORTFOLIOS, Portfolio
+from lendmart.quality.expectations import ExpectationFailed
 from lendmart.session import concurrently
 from lendmart.sources.extracts import has_extract, read_documents, read_extract, stream_documents
 from lendmart.sources.lists import COUNTRIES, ECONOMIES, open_list, write_list
@@ -33,15 +34,18 @@ def land_loan_files(
     *,
     warehouse_dir: str | None = None,
     file_names: Sequence[str] | None = None,
-    run_day: date = defaults.RUN_DAY,
+    run_day: date | None = None,
 ) -> DataFrame:
-    """Wrap downloaded statement files (all, or those named) and land each once in its portfolio's folder."""
+    """Wrap downloaded statement files (all, or those named) and land each once in its portfolio's folder.
+
+    They are stamped as uploaded on ``run_day``, by default today in UTC.
+    """
     loan_files = read_documents(spark, data_dir, "loan_files")
     if file_names is not None:
         loan_files = loan_files.where(F.col("file_name").isin(*file_names))
     has_archive = has_extract(spark, data_dir, "loan_documents")
     archive = read_extract(spark, data_dir, "loan_documents") if has_archive else None
-    return landing.land_statement_files(Warehouse(spark, warehouse_dir), loan_files, run_day, archive)
+    return landing.land_statement_files(Warehouse(spark, warehouse_dir), loan_files, run_day or utc_now().date(), archive)
 
 
 def land_fx_responses(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
@@ -152,6 +156,18 @@ def dim_loans_per_snapshot(spark: SparkSession, data_dir: str, *, warehouse_dir:
     return _publish(rows, "marts.dim_loans_per_snapshot", warehouse_dir)
 
 
+def loan_product_attributes(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Give each loan its product line, its type of interest rate and its fiscal year of approval."""
+    rows = attributes.loan_attributes(open_book(spark, data_dir).loan_rows)
+    return _publish(rows, "marts.loan_attributes", warehouse_dir)
+
+
+def borrower_types(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
+    """Class each borrower as central or local government, public agency, financial institution or company."""
+    rows = attributes.borrower_types(marts.dim_borrowers(open_book(spark, data_dir).loan_rows))
+    return _publish(rows, "marts.borrower_types", warehouse_dir)
+
+
 def dim_countries(
     spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, countries_csv: str | None = None
 ) -> DataFrame:
@@ -210,6 +226,37 @@ def warehouse_full_build(
     return build.control_totals(warehouse)
 
 
+def gated_warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    warehouse_dir: str | None = None,
+    tolerated_share: float = 0.05,
+    check_time: datetime | None = None,
+    countries_csv: str | None = None,
+    economies_csv: str | None = None,
+    from_raw_tables: bool = False,
+    strict: bool = False,
+) -> DataFrame:
+    """Check the raw documents, build everything, check the new marts' keys, and publish only if no gate blocks.
+
+    Returns the gates' results of all of the warehouse's runs. Freshness is judged at ``check_time``, by default now in
+    UTC. With ``strict``, a run that didn't publish fails the job.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    run = gates.build_behind_gates(
+        warehouse,
+        StagedLoanBook(warehouse) if from_raw_tables else open_book(spark, data_dir),
+        open_list(spark, COUNTRIES, data_dir, countries_csv),
+        open_list(spark, ECONOMIES, data_dir, economies_csv),
+        tolerated_share,
+        check_time or utc_now(),
+    )
+    if strict and not run.is_published:
+        raise ExpectationFailed(f"The gate '{run.blocked_by}' blocked run {run.number}; see {gates.FAILURES}.")
+    return warehouse.read(gates.RESULTS)
+
+
 def warehouse_incremental_build(
     spark: SparkSession,
     data_dir: str,
@@ -232,7 +279,7 @@ def warehouse_incremental_build(
 
 
 def loan_files_to_balances(
-    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_day: date = defaults.RUN_DAY
+    spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None, run_day: date | None = None
 ) -> DataFrame:
     """Land the downloaded files, load and stage everything in the store, and build the balance facts."""
     warehouse = Warehouse(spark, warehouse_dir)
@@ -245,6 +292,25 @@ def loan_files_to_balances(
     return warehouse.read("marts.fact_loan_balances")
 
 
+def withdraw_loan_uploads(
+    spark: SparkSession, data_dir: str, *, first_day: date, last_day: date, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Take the statements uploaded on some days back out of staging and the marts, and list the records that change.
+
+    A warehouse that hasn't been loaded is first loaded in full, so a trial run shows what a withdrawal would do.
+    """
+    warehouse, documents = Warehouse(spark, warehouse_dir), open_book(spark, data_dir).loan_documents
+    if unloaded := [feed for feed in LOAN_FEEDS if not warehouse.table(feed.staging_table).exists()]:
+        concurrently(spark, *(partial(staging.load_in_full, warehouse, feed, documents) for feed in unloaded))
+        build.build_loan_marts(warehouse)
+    past = {
+        portfolio: read_extract(spark, data_dir, portfolio.extract)
+        for portfolio, feed in FEED_OF.items()
+        if staging.is_backfilled(warehouse, feed)
+    }
+    return withdrawal.withdraw_uploads(warehouse, documents, first_day, last_day, past)
+
+
 def _publish(rows: DataFrame, table: str, warehouse_dir: str | None) -> DataFrame:
     return Warehouse(rows.sparkSession, warehouse_dir).publish(table, rows)
 

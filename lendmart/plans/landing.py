@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from lendmart.models import landing
+from lendmart.operators.joins import broadcast_if_few
 from lendmart.session import concurrently
 from lendmart.storage.scratch import cached
 from lendmart.warehouse import Warehouse
@@ -22,7 +23,10 @@ def land_statement_files(
     if archive is not None:
         stored = stored.union(archive.select("object_key"))
 
-    with cached(landing.sort_loan_files(named, stored)) as files:
+    with (
+        cached(landing.taken_keys(named, stored)) as taken,
+        cached(landing.sort_loan_files(named, broadcast_if_few(taken, taken.count()))) as files,
+    ):
         refused = files.where("status IN ('bad_name', 'bad_body')").withColumnRenamed("status", "reason")
         concurrently(
             warehouse.spark,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import utc_literal
 from lendmart.models.records import from_published, resolve_corrections, to_staged
+from lendmart.operators.joins import broadcast_if_few
 from lendmart.plans.feeds import FEED_OF, FX_FEED, Feed, feed_name, rejections
 from lendmart.portfolios import Portfolio
 from lendmart.session import concurrently
@@ -15,17 +16,28 @@ from lendmart.storage.scratch import cached
 from lendmart.warehouse import Warehouse
 from lendmart.warehouse.layout import LINEAGE
 
+WITHDRAWN = "audit.withdrawn_documents"
+
 
 class UnreadableValue(ValueError):
     """A strict load met a value that doesn't fit its declared type."""
 
 
+def loadable(warehouse: Warehouse, feed: Feed, documents: DataFrame) -> DataFrame:
+    """The documents in the feed's folder that haven't been withdrawn."""
+    own = documents.where(feed.owns_document())
+    if not warehouse.holds(WITHDRAWN):
+        return own
+    withdrawn = warehouse.read(WITHDRAWN).select("object_key")
+    return own.join(broadcast_if_few(withdrawn, withdrawn.count()), "object_key", "left_anti")
+
+
 def load_in_full(warehouse: Warehouse, feed: Feed, documents: DataFrame, strict: bool = False) -> None:
     """Replace the feed's staging table and its quarantine with what the documents give.
 
     With ``strict``, an unreadable value fails the load before anything is written.
     """
-    with cached(feed.parse(documents.where(feed.owns_document()))) as parsed:
+    with cached(feed.parse(loadable(warehouse, feed, documents))) as parsed:
         if strict:
             _refuse_unreadable(parsed)
         concurrently(
@@ -45,7 +57,7 @@ def load_increment(warehouse: Warehouse, feed: Feed, documents: DataFrame, stric
     target.recover()
     stored = target.read()
     start = lookback_start(stored, feed) if target.exists() else None
-    documents = documents.where(feed.owns_document())
+    documents = loadable(warehouse, feed, documents)
     if start:
         documents = _uploaded_after(documents, feed, start)
 
@@ -63,9 +75,21 @@ def load_increment(warehouse: Warehouse, feed: Feed, documents: DataFrame, stric
 
 def backfill(warehouse: Warehouse, portfolio: Portfolio, records: DataFrame) -> None:
     """Make a portfolio's typed records of the past its staging table."""
+    warehouse.table(FEED_OF[portfolio].staging_table).replace(past_rows(portfolio, records))
+
+
+def is_backfilled(warehouse: Warehouse, feed: Feed) -> bool:
+    """Whether a staging table holds rows that came from typed records."""
+    table = warehouse.table(feed.staging_table)
+    table.recover()
+    return not table.read().where("object_key IS NULL").isEmpty()
+
+
+def past_rows(portfolio: Portfolio, records: DataFrame) -> DataFrame:
+    """The staging rows of typed records, which came from no document."""
     standing = to_staged(resolve_corrections(from_published(records, portfolio)), portfolio)
     no_lineage = {name: F.lit(None).cast(data_type) for name, data_type in LINEAGE.items()}
-    warehouse.table(FEED_OF[portfolio].staging_table).replace(standing.withColumns(no_lineage))
+    return standing.withColumns(no_lineage)
 
 
 def quarantine_unrouted(warehouse: Warehouse, documents: DataFrame, feeds: Sequence[Feed]) -> None:

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lendmart import defaults
 from lendmart.book import LoanBook, open_book
+from lendmart.functions.dates import utc_now
+from lendmart.models.marts import Star
 from lendmart.models.statements import read_records
 from lendmart.operators.joins import union_all
 from lendmart.plans.feeds import rejections
@@ -25,12 +27,12 @@ def source_freshness(
     spark: SparkSession,
     data_dir: str,
     *,
-    check_time: datetime = defaults.CHECK_TIME,
+    check_time: datetime | None = None,
     max_silence_days: float = documents.MAX_SILENCE.days,
 ) -> DataFrame:
-    """Warn of a portfolio that has received no file for too long. A warning stops nothing."""
+    """Warn of a portfolio that has received no file for too long, by default as of now in UTC. It stops nothing."""
     landed = open_book(spark, data_dir).loan_documents
-    return documents.source_freshness(landed, check_time, timedelta(days=max_silence_days))
+    return documents.source_freshness(landed, check_time or utc_now(), timedelta(days=max_silence_days))
 
 
 def raw_loan_expectations(
@@ -92,8 +94,8 @@ def upload_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_key_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the marts' keys are unique and that facts find their dimensions, as stored or else as built now."""
-    return keys.key_checks(open_book(spark, data_dir).star)
+    """Check that the stored marts' keys are unique and not null, and that every reference finds its row."""
+    return keys.summarize(keys.key_findings(Star(*open_book(spark, data_dir).stored_marts(*Star._fields))))
 
 
 def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Checks on the keys that hold the star schema together."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,47 +15,76 @@ _PRIMARY_KEYS = {
     "dim_date": "calendar_date",
     "dim_loans": "loan_id",
     "fact_fx_rates": "fx_rate_id",
-    "fact_loan_balances": "source_system || loan_date_id",
+    "fact_loan_balances": "loan_date_id",
 }
-# The facts' references, by the table that they point to.
+# Each reference, as table and column, with the table that it points to.
 _FOREIGN_KEYS = {
-    "fact_fx_rates": {"dim_date": "reported_date"},
-    "fact_loan_balances": {
-        "dim_borrowers": "borrower_id",
-        "dim_countries": "country_id",
-        "dim_date": "balance_date",
-        "dim_loans": "loan_id",
-    },
+    ("dim_loans", "borrower_id"): "dim_borrowers",
+    ("fact_fx_rates", "reported_date"): "dim_date",
+    ("fact_loan_balances", "balance_date"): "dim_date",
+    ("fact_loan_balances", "borrower_id"): "dim_borrowers",
+    ("fact_loan_balances", "country_id"): "dim_countries",
+    ("fact_loan_balances", "loan_id"): "dim_loans",
 }
+# These are kept apart from the statements, so a reference that finds no row is news about the data, not a faulty build.
+_KEPT_APART = ("dim_countries", "dim_date")
 
 
-def key_checks(star: Star) -> DataFrame:
-    """Per table that has rows or is referred to: its null and repeated keys, and the references that find no row.
+def key_findings(star: Star) -> DataFrame:
+    """Per check and ``key``, how many rows were checked and how many failed. A null reference points nowhere, and passes.
 
     Keys and references are counted together in one aggregation, so each table is read once and nothing is joined.
     """
+    targets = {(table, key): table for table, key in _PRIMARY_KEYS.items()} | _FOREIGN_KEYS
 
     def mentions(name: str, rows: DataFrame) -> DataFrame:
-        keys = {name: _PRIMARY_KEYS[name], **_FOREIGN_KEYS.get(name, {})}
-        listed = ", ".join(f"'{table}', string({key}), {table == name}" for table, key in keys.items())
-        return rows.selectExpr(f"stack({len(keys)}, {listed}) AS (table_name, key, is_own)")
+        own = [f"'{to}', string({key}), '{table}_{key}'" for (table, key), to in targets.items() if table == name]
+        # Both portfolios may report a loan number on the same day.
+        scope = "source_system" if name == "fact_loan_balances" else "''"
+        stacked = rows.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (target, key, mention)", f"{scope} AS scope")
+        return stacked.withColumn("scope", F.when(F.col("target") == name, F.col("scope")).otherwise(""))
 
-    return (
+    counted = (
         union_all(mentions(name, rows) for name, rows in star._asdict().items())
-        .groupBy("table_name", "key")
-        .agg(F.expr("count_if(is_own) AS holders"), F.expr("count_if(NOT is_own) AS referrers"))
-        .groupBy("table_name")
-        .agg(
-            F.expr("sum(holders) AS row_count"),
-            F.expr("sum(IF(key IS NULL, holders, 0)) AS null_key_count"),
-            F.expr("count_if(key IS NOT NULL AND holders > 1) AS repeated_key_count"),
-            F.expr("sum(referrers) AS reference_count"),
-            F.expr("sum(IF(key IS NULL OR holders = 0, referrers, 0)) AS orphan_count"),
-        )
-        .withColumn("passed", F.expr("null_key_count + repeated_key_count + orphan_count = 0"))
+        .groupBy("target", "key", "scope")
+        .agg(*(F.expr(f"count_if(mention = '{table}_{key}') AS {table}_{key}") for table, key in targets))
+    )
+    findings = ", ".join(
+        f"struct('{table}', '{key}', '{check}', IF({applies}, {table}_{key}, 0), {fails})"
+        for table, key, check, applies, fails in _checks()
+    )
+    return (
+        counted.selectExpr(f"inline(array({findings})) AS (table_name, column_name, check_name, checked_count, fails)", "key")
+        .where("checked_count > 0")
+        .selectExpr("* EXCEPT (fails)", "IF(fails, checked_count, 0) AS failed_count")
+    )
+
+
+def summarize(findings: DataFrame) -> DataFrame:
+    """One row for each of the checks, with its ``status``: ``pass``, ``fail``, or ``warn`` for a country or day."""
+    listed = ", ".join(f"('{table}', '{key}', '{check}', 0L, 0L)" for table, key, check, _, _ in _checks())
+    every_check = findings.sparkSession.sql(
+        f"VALUES {listed} AS checks(table_name, column_name, check_name, checked_count, failed_count)"
+    )
+    lenient = [f"{table}.{key}" for (table, key), target in _FOREIGN_KEYS.items() if target in _KEPT_APART]
+    only_warns = F.concat_ws(".", "table_name", "column_name").isin(lenient)
+    return (
+        union_all([every_check, findings])
+        .groupBy("table_name", "column_name", "check_name")
+        .agg(*(F.sum(name).alias(name) for name in ("checked_count", "failed_count")))
+        .withColumn("status", F.when(F.col("failed_count") == 0, "pass").when(only_warns, "warn").otherwise("fail"))
     )
 
 
+def _checks() -> Iterator[tuple[str, str, str, str, str]]:
+    """Table, column and name of each check, and as SQL over a key's counts, whether it applies and whether it fails."""
+    for table, key in _PRIMARY_KEYS.items():
+        yield table, key, "not_null", "true", "key IS NULL"
+        yield table, key, "unique", "key IS NOT NULL", f"{table}_{key} > 1"
+    for (table, key), target in _FOREIGN_KEYS.items():
+        yield table, key, "relationship", "key IS NOT NULL", f"{target}_{_PRIMARY_KEYS[target]} = 0"
+
+
 def calendar_coverage(star: Star) -> DataFrame:
     """The calendar with each day's facts. A day that has facts but is not in the calendar has no attributes."""
     days = [

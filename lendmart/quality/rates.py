@@ -15,7 +15,12 @@ HISTORY_LENGTH, SHORTEST_HISTORY, TOLERATED_FACTOR = 30, 3, 2
 
 
 def implausible_quotes(entries: DataFrame) -> DataFrame:
-    """Of the rows of ``read_quotes``, the dollar quotes that aren't positive or lie far from their recent median.
+    """Of the rows of ``read_quotes``, the dollar quotes that aren't positive or lie far from their recent median."""
+    return judged_quotes(entries).where("reason IS NOT NULL").distinct()
+
+
+def judged_quotes(entries: DataFrame) -> DataFrame:
+    """Every delivered dollar quote that has a value, with the ``reason`` why it is implausible, if it is.
 
     Medians are taken once per currency and day, and looked up by each of the day's quotes.
     """
@@ -26,7 +31,7 @@ def implausible_quotes(entries: DataFrame) -> DataFrame:
         .withColumn("recent", recent)
         .selectExpr("currency", "reported_date", f"IF(size(recent) >= {SHORTEST_HISTORY}, {middle}, NULL) AS median")
     )
-    quotes = readable_quotes(entries).where(F.col("base_currency") == BASE_CURRENCY)
+    quotes = readable_quotes(entries).where((F.col("base_currency") == BASE_CURRENCY) & F.isnotnull("fx_rate"))
     judged = AsOfIndex(medians, "currency", "reported_date").look_up(
         quotes, "quote_currency", F.date_sub("reported_date", 1), median="median"
     )
@@ -35,12 +40,8 @@ def implausible_quotes(entries: DataFrame) -> DataFrame:
              WHEN fx_rate * {TOLERATED_FACTOR} < median THEN 'too_low'
              WHEN fx_rate > median * {TOLERATED_FACTOR} THEN 'too_high'
         END AS reason"""
-    return (
-        judged.selectExpr(
-            "object_key", "quote_currency", "reported_date", "fx_rate", "double(median) AS reference_rate", reason
-        )
-        .where("reason IS NOT NULL")
-        .distinct()
+    return judged.selectExpr(
+        "object_key", "quote_currency", "reported_date", "fx_rate", "double(median) AS reference_rate", reason
     )
 
 

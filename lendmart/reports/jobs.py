@@ -21,6 +21,7 @@ from lendmart.reports import (
     flows,
     guarantees,
     point_in_time,
+    positions,
     statuses,
 )
 
@@ -31,6 +32,12 @@ def star_join_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.quarterly_exposure(book.balances, book.countries)
 
 
+def borrower_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each borrower's current debt, commitments, guarantee cover and remaining term from the stored star."""
+    names = ("fact_loan_balances", "dim_loans", "dim_borrowers", "dim_countries")
+    return positions.borrower_positions(*open_book(spark, data_dir).stored_marts(*names))
+
+
 def exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report monthly exposure with subtotals by region, country and portfolio."""
     return exposure.exposure_rollup(open_book(spark, data_dir).balances)

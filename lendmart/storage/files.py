@@ -37,6 +37,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, path: str, destination: str) -> None:
+    """Rename a file or folder to a path that isn't taken."""
+    file_system, location = _locate(spark, path)
+    _, target = _locate(spark, destination)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(location, target):
+        raise OSError(f"{path} could not be moved to {destination}.")
+
+
 def read_existing(spark: SparkSession, paths: list[str], ddl: str, reader: DataFrameReader | None = None) -> DataFrame:
     """The rows under those of the paths that exist, if any. The default reader is Parquet's."""
     if found := [path for path in paths if exists(spark, path)]:

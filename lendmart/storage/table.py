@@ -1,25 +1,32 @@
 """Parquet tables with declared columns, and the ways in which jobs change them.
 
-A table is a plain Parquet folder that any Spark session can read. Each has one writer at a time. Every
-write can be repeated after a stop and then ends in the same table.
+A table is a plain Parquet folder that any Spark session can read. Each has one writer at a time. New content is
+written beside the table and moved in once it is complete, so a failed write leaves the table as it was, and a stop
+between two moves is finished by the next write. What is displaced goes to ``_replaced``; nothing is ever deleted.
 """
 
 import random
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+import re
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendmart.operators.days import distinct_days
 from lendmart.operators.joins import null_safe_join
 from lendmart.storage import files
 from lendmart.storage.scratch import cached
 
-PERIOD = "period"
+PERIOD, BUCKET = "period", "bucket"
 BATCH_COLUMNS = "stream string, batch_id bigint"
-_PENDING, _SETTLED = "pending", "settled"
+
+# A period's first day, None for rows without a date, or a bucket's number.
+Partition = date | int | None
+
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_WHOLE, _PARTS = "whole", "parts"
 
 
 class SchemaMismatch(ValueError):
@@ -28,17 +35,34 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's declaration. With ``partition_by``, it has one folder per month or year of that date."""
+    """A table's declaration.
+
+    With ``partition_by``, it has one folder per month or year of that date or, with ``buckets``, per hash of that column.
+    """
 
     description: str
     columns: dict[str, str]
     partition_by: str | None = None
     partition_unit: str = "month"
+    buckets: int | None = None
 
     @property
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {data_type}" for name, data_type in self.columns.items())
 
+    @property
+    def partition_column(self) -> str:
+        return BUCKET if self.buckets else PERIOD
+
+    @property
+    def partition_ddl(self) -> str | None:
+        return self.partition_by and f"{self.partition_column} {'int' if self.buckets else 'date'}"
+
+    def partition(self) -> Column:
+        if self.buckets:
+            return F.pmod(F.xxhash64(self.partition_by), self.buckets).cast("int")
+        return F.trunc(self.partition_by, self.partition_unit)
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of the rows, in order. Nothing is cast: another type is an error."""
         found = dict(rows.dtypes)
@@ -52,14 +76,6 @@ class TableSpec:
         return rows.selectExpr(*self.columns)
 
 
-def _writer(rows: DataFrame, mode: str, partition_overwrite: str = "static") -> DataFrameWriter:
-    return (
-        rows.write.mode(mode)
-        .option("partitionOverwriteMode", partition_overwrite)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
-
-
 class Table:
     """A declared table at a path."""
 
@@ -70,43 +86,52 @@ class Table:
         parent, _, name = path.rpartition("/")
         self._journal = f"{parent}/_journal/{name}"
         self._journal_state = f"{self._journal}.state"
+        self._replaced = f"{parent}/_replaced/{name}"
 
     def exists(self) -> bool:
-        """Whether a write ever finished. What an interrupted first write left behind doesn't count."""
+        """Whether a write ever finished."""
         return files.exists(self.spark, f"{self.path}/_SUCCESS")
 
-    def read(self, periods: Iterable[date] | None = None) -> DataFrame:
-        """All rows, or those of the partitions that start on the given days. No rows before the first write."""
-        folders = [self.path] if periods is None else [self._folder(period) for period in periods]
-        return files.read_existing(self.spark, folders, self.spec.ddl).drop(PERIOD)
+    def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. No rows before the first write, and an error after a stop in one."""
+        if self.is_pending():
+            raise RuntimeError(f"The last load of {self.path} hasn't finished; run it again.")
+        folders = [self.path] if partitions is None else [self._folder(partition) for partition in partitions]
+        return files.read_existing(self.spark, folders, self.spec.ddl).drop(self.spec.partition_column)
 
     def periods(self) -> list[date]:
-        """The first days of the table's partitions, from the names of its folders."""
+        """The first days of the table's dated partitions, from the names of its folders."""
         names = [name.partition("=") for name in files.list_names(self.spark, self.path)]
-        return sorted(date.fromisoformat(value) for column, _, value in names if column == PERIOD)
+        return sorted(date.fromisoformat(day) for column, _, day in names if column == PERIOD and day != _NULL_FOLDER)
+
+    def partitions_of(self, rows: DataFrame) -> set[Partition]:
+        """The partitions that the rows belong in. The calendar or the number of buckets bounds them."""
+        return {partition for (partition,) in rows.select(self.spec.partition()).distinct().collect()}
+
+    def draft(self) -> "Table":
+        """A new table of the same declaration, which no reader sees until this one ``adopt``s it."""
+        return Table(self.spark, f"{self._journal}/{uuid.uuid4().hex}", self.spec)
+
+    def adopt(self, draft: "Table") -> None:
+        """Make a written ``draft`` the whole table."""
+        self._commit(draft, _WHOLE)
 
     def replace(self, rows: DataFrame) -> None:
-        """Make the rows the whole table. They must not be read from the table."""
-        rows = self.spec.conform(rows)
-        if self.is_pending():
-            files.write_text(self.spark, self._journal_state, _SETTLED)
-        self._overwrite(rows, "static")
+        """Make the rows, which may be computed from the table itself, the whole table."""
+        self.adopt(self._drafted(rows))
 
-    def replace_periods(self, rows: DataFrame, periods: Iterable[date]) -> None:
-        """Make the rows the whole content of the given partitions; one without rows is emptied."""
-        with cached(self.spec.conform(rows)) as rows:
-            emptied = set(periods) - self._periods_of(rows)
-            self._overwrite(rows, "dynamic")
-            for period in emptied:
-                _writer(rows.limit(0), "overwrite").parquet(self._folder(period))
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
+        """Make the rows the whole content of their partitions, and empty those of the given ones that get none."""
+        self.recover()
+        draft = self._drafted(rows)
+        for partition in partitions:
+            files.make_folder(self.spark, draft._folder(partition))
+        self._commit(draft, _PARTS if self.exists() else _WHOLE)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
-        """In an unpartitioned table, put the rows in place of the stored ones that meet the condition."""
+        """In a small table, put the rows in place of the stored ones that meet the condition."""
         self.recover()
-        if self.exists():
-            self.rewrite(self.read().where(~condition).unionByName(self.spec.conform(rows)))
-        else:
-            self.replace(rows)
+        self.replace(self.read().where(~condition).unionByName(self.spec.conform(rows)))
 
     def upsert(self, increment: DataFrame, key: str, precedence: Sequence[str] = ()) -> None:
         """Add rows, one per key, in place of the stored rows with their keys.
@@ -119,67 +144,98 @@ class Table:
             self.replace(increment)
             return
         with cached(self.spec.conform(increment)) as increment:
-            periods = self._periods_of(increment)
-            if not periods:
+            partitions = self.partitions_of(increment)
+            if not partitions:
                 return
-            stored = self.read(periods)
+            stored = self.read(partitions)
             if precedence:
                 version = F.struct(*precedence)
                 versions = stored.select(F.col(key).alias("_key"), version.alias("_version"))
                 is_outdated = (F.col(key) == F.col("_key")) & (version <= F.col("_version"))
                 increment = increment.join(versions, is_outdated, "left_anti")
-            self._write_journal(stored.join(increment, key, "left_anti").unionByName(increment))
-        self._publish_journal()
+            self.replace_partitions(stored.join(increment, key, "left_anti").unionByName(increment))
 
     def add_missing(self, rows: DataFrame) -> None:
-        """Append the rows that an unpartitioned table doesn't hold yet."""
-        fresh = null_safe_join(self.spec.conform(rows), self.read(), list(self.spec.columns), "left_anti")
-        # Under the default attempt number, this commit would also publish the finished tasks of a killed run.
-        attempt = random.randrange(1, 2**31)
-        _writer(fresh, "append").option("mapreduce.job.application.attempt.id", attempt).parquet(self.path)
-
-    def rewrite(self, rows: DataFrame) -> None:
-        """Replace the partitions that hold the rows, which may be computed from the table itself.
-
-        Parquet has no atomic commit, and a stop in mid-write could lose rows that exist nowhere else. So
-        the new content goes to a journal first, from which ``recover`` can finish the write.
-        """
-        self._write_journal(rows)
-        self._publish_journal()
+        """Append the rows that the table doesn't hold yet."""
+        self.recover()
+        self._append(null_safe_join(self.spec.conform(rows), self.read(), list(self.spec.columns), "left_anti"))
 
     def recover(self) -> None:
-        """Finish a ``rewrite`` that was interrupted. Call it before deriving a change from the table."""
+        """Finish a change that was interrupted between its moves. Call it before deriving a change from the table."""
         if self.is_pending():
             self._publish_journal()
 
     def is_pending(self) -> bool:
-        """Whether a ``rewrite`` is unfinished, so that rows may be missing."""
-        return files.read_text(self.spark, self._journal_state) == _PENDING
+        """Whether a change is half moved in, so that rows may be missing."""
+        return self._pending_change() is not None
 
-    def _write_journal(self, rows: DataFrame) -> None:
-        _writer(self.spec.conform(rows), "overwrite").parquet(self._journal)
-        files.write_text(self.spark, self._journal_state, _PENDING)
+    def _pending_change(self) -> re.Match | None:
+        return re.fullmatch(rf"({_WHOLE}|{_PARTS}) (\w{{32}})", files.read_text(self.spark, self._journal_state) or "")
+
+    def _drafted(self, rows: DataFrame) -> "Table":
+        draft = self.draft()
+        draft._append(self.spec.conform(rows))
+        return draft
+
+    def _commit(self, draft: "Table", extent: str) -> None:
+        files.write_text(self.spark, self._journal_state, f"{extent} {draft.path.rpartition('/')[2]}")
+        self._publish_journal()
 
     def _publish_journal(self) -> None:
-        self._overwrite(self.spark.read.schema(self.spec.ddl).parquet(self._journal), "dynamic")
-        files.write_text(self.spark, self._journal_state, _SETTLED)
+        """Move in what is still in the pending draft. Any step can be the last, and a repeat does the rest."""
+        extent, change = self._pending_change().groups()
+        draft, retired = f"{self._journal}/{change}", f"{self._replaced}/{change}"
+        names = files.list_names(self.spark, draft)
+        for part in [""] if extent == _WHOLE and names else [f"/{name}" for name in names if "=" in name]:
+            if files.exists(self.spark, self.path + part):
+                files.move(self.spark, self.path + part, retired + part)
+            files.move(self.spark, draft + part, self.path + part)
+        files.write_text(self.spark, self._journal_state, "")
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _folder(self, partition: Partition) -> str:
+        return f"{self.path}/{self.spec.partition_column}={_NULL_FOLDER if partition is None else partition}"
+
+    def _append(self, rows: DataFrame) -> None:
+        writer, column = rows.write, self.spec.partition_column
+        if self.spec.partition_by:
+            # Rebalancing gives files of even size: it merges small partitions and splits large ones.
+            writer = rows.withColumn(column, self.spec.partition()).hint("rebalance", column).write.partitionBy(column)
+        # Under the default attempt number, this commit would also publish the finished tasks of a killed run.
+        writer.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(self.path)
 
-    def _folder(self, period: date) -> str:
-        return f"{self.path}/{PERIOD}={period}"
 
-    def _period(self) -> Column:
-        return F.trunc(self.spec.partition_by, self.spec.partition_unit)
+class MonthlyLog(Table):
+    """What a stream remembers, by month: each batch appends its rows, marked with its ``batch_id``.
 
-    def _periods_of(self, rows: DataFrame) -> set[date]:
-        return set(distinct_days(rows, self._period()))
+    ``reduce`` must leave of any rows those that readers care about, and so make a replayed batch's repeats harmless.
+    A month is rewritten through it once it has ``spare_files`` more than its size calls for.
+    """
 
-    def _overwrite(self, rows: DataFrame, partition_overwrite: str) -> None:
-        if not self.spec.partition_by:
-            _writer(rows, "overwrite").parquet(self.path)
-            return
-        # Rebalancing gives files of even size: it merges small partitions and splits large ones.
-        by_period = rows.withColumn(PERIOD, self._period()).hint("rebalance", PERIOD)
-        _writer(by_period, "overwrite", partition_overwrite).partitionBy(PERIOD).parquet(self.path)
+    _FILE_BYTES = 16 << 20
+
+    def __init__(
+        self, spark: SparkSession, path: str, spec: TableSpec, reduce: Callable[[DataFrame], DataFrame], spare_files: int = 16
+    ):
+        super().__init__(spark, path, replace(spec, columns=spec.columns | {"batch_id": "bigint"}))
+        self._reduce = reduce
+        self._spare_files = spare_files
+
+    def append(self, rows: DataFrame, batch_id: int, months: Iterable[date | None]) -> None:
+        """Add a batch's rows, which lie in the given months."""
+        self.recover()
+        if crowded := list(filter(self._is_crowded, months)):
+            self.replace_partitions(self._reduce(self.read_before(batch_id, crowded)), crowded)
+        self._append(self.spec.conform(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))))
+
+    def read_before(self, batch_id: int, months: Iterable[date | None]) -> DataFrame:
+        self.recover()
+        return self.read(months).where(F.col("batch_id") < batch_id)
+
+    def _is_crowded(self, month: date | None) -> bool:
+        spare = len(files.list_names(self.spark, self._folder(month))) - self._spare_files
+        return spare > 0 and spare > files.size_in_bytes(self.spark, self._folder(month)) / self._FILE_BYTES
 
 
 class BatchLog:
@@ -192,16 +248,11 @@ class BatchLog:
 
     def write(self, rows: DataFrame, stream: str, batch_id: int) -> DataFrame:
         """Store a stream's batch and return it as stored."""
-        folder = f"{self.path}/stream={stream}/batch_id={batch_id}"
-        _writer(self.spec.conform(rows), "overwrite").parquet(folder)
-        return self.spark.read.schema(self.spec.ddl).parquet(folder)
+        batch = Table(self.spark, f"{self.path}/stream={stream}/batch_id={batch_id}", self.spec)
+        batch.replace(rows)
+        return batch.read()
 
     def read(self) -> DataFrame:
         """The rows of all batches of all streams."""
         rows = files.read_existing(self.spark, [self.path], f"{self.spec.ddl}, {BATCH_COLUMNS}")
         return rows.select(*self.spec.columns)
-
-    def read_before(self, stream: str, batch_id: int) -> DataFrame:
-        """The rows of a stream's earlier batches. Other streams' folders, which may be changing, aren't listed."""
-        rows = files.read_existing(self.spark, [f"{self.path}/stream={stream}"], f"{self.spec.ddl}, batch_id bigint")
-        return rows.where(F.col("batch_id") < batch_id).select(*self.spec.columns)

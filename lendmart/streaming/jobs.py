@@ -107,7 +107,8 @@ def stream_local_currency_balances(
         loans, rates = (documents.where(F.col("origin") == name) for name in (_LOANS, _RATES))
         live_loans.update_local_balances(warehouse, open_book(spark, data_dir).countries, loans, rates, batch_id)
 
-    return _keep_live(warehouse, live_loans.LOCAL_BALANCES, _all_documents(spark, data_dir), update, interval)
+    valued = _keep_live(warehouse, live_loans.LOCAL_BALANCES, _all_documents(spark, data_dir), update, interval)
+    return valued.drop("end_of_period")
 
 
 def stream_fx_alerts(

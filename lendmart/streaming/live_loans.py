@@ -5,16 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.functions.dates import valid_until
+from lendmart.functions.dates import in_months, valid_until
 from lendmart.functions.money import total
-from lendmart.models.balances import latest_balances, monthly_balances
+from lendmart.models.balances import latest_balances
 from lendmart.models.history import is_loan
 from lendmart.models.records import RECORD_KEY
-from lendmart.models.valuation import local_currency_balances
+from lendmart.models.valuation import debts_by_currency, valued_debts
+from lendmart.operators.asof import AsOfIndex
 from lendmart.operators.joins import union_all
 from lendmart.session import concurrently
 from lendmart.storage.scratch import cached
-from lendmart.storage.table import BatchLog
+from lendmart.storage.table import Table, TableSpec
 from lendmart.streaming.state import QuoteTable, RecordLog, dollar_quotes, logged_balances, standing_loan_rows
 from lendmart.warehouse import Warehouse
 
@@ -27,7 +28,7 @@ _EXPOSURE_KEY = ("month", "source_system", "country_code")
 
 
 def update_current_loans(warehouse: Warehouse, documents: DataFrame, batch_id: int) -> None:
-    """Keep each loan's latest balance.
+    """Keep each loan's latest balance, rewriting only the buckets of the batch's loans.
 
     The stored row and the batch's records are enough to decide, unless a correction withdraws or backdates
     the stored row. Only for those loans is the whole log searched.
@@ -40,57 +41,69 @@ def update_current_loans(warehouse: Warehouse, documents: DataFrame, batch_id: i
         return
 
     table.recover()
-    stored, key = table.read(), list(RECORD_KEY)
+    buckets, key = table.partitions_of(arrived), list(RECORD_KEY)
+    stored = table.read(buckets)
     with cached(standing_loan_rows(log.rivals_of(arrived))) as revised:
         withdrawn = stored.join(arrived, key, "left_semi").join(revised, [*key, "end_of_period"], "left_anti")
         candidates = [stored.join(arrived, "loan_number", "left_semi").join(arrived, key, "left_anti"), revised]
         if not withdrawn.isEmpty():
             candidates.append(standing_loan_rows(log.deliveries().join(withdrawn, "loan_number", "left_semi")))
         untouched = stored.join(arrived, "loan_number", "left_anti")
-        table.rewrite(union_all([untouched, latest_balances(union_all(candidates))]))
+        table.replace_partitions(union_all([untouched, latest_balances(union_all(candidates))]), buckets)
 
 
 def update_country_exposure(warehouse: Warehouse, documents: DataFrame, batch_id: int) -> None:
     """Keep the monthly totals per portfolio and country.
 
-    For the loans and months that a batch touches, the balances before it are taken off and those after it are
-    added. These changes are logged per batch, so that a replay doesn't count twice, and the table is their sum.
+    For the loans and months that a batch touches, the balances before it are taken off the running totals and those
+    after it are added. The totals carry the number of their last batch, so that a replay doesn't count twice.
     """
     log = RecordLog(warehouse, COUNTRY_EXPOSURE, [*_DEBT_FIELDS, "undisbursed_amount_usd"])
     table = warehouse.table(f"live.{COUNTRY_EXPOSURE}")
-    changes = BatchLog(warehouse.spark, f"{warehouse.stream_folder(COUNTRY_EXPOSURE)}/changes", table.spec)
-    arrived = log.append(documents, batch_id)
-    if batch_id == 0:
-        moved = _contributions(monthly_balances(arrived.where(is_loan())), sign=1)
-    else:
+    spec = TableSpec("Running totals, those without loans too.", table.spec.columns | {"batch_id": "bigint"})
+    totals = Table(warehouse.spark, f"{warehouse.stream_folder(COUNTRY_EXPOSURE)}/totals", spec)
+    totals.recover()
+    if totals.read().where(F.col("batch_id") == batch_id).isEmpty():
+        arrived = log.append(documents, batch_id)
         months = log.months_touched_by(arrived)
-        before = logged_balances(log.deliveries_before(batch_id), months, loans=arrived)
-        after = logged_balances(log.deliveries(), months, loans=arrived)
-        moved = _contributions(before, sign=-1).union(_contributions(after, sign=1))
-    changes.write(_country_totals(moved), COUNTRY_EXPOSURE, batch_id)
-    table.replace(_country_totals(changes.read()).where("loan_count > 0"))
+        with cached(log.reporting_on(months).join(arrived, "loan_number", "left_semi")) as deliveries:
+            before = _contributions(logged_balances(deliveries.where(F.col("batch_id") < batch_id), months), sign=-1)
+            after = _contributions(logged_balances(deliveries, months), sign=1)
+            moved = _country_totals(union_all([totals.read(), before, after]))
+            totals.replace(moved.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+    table.replace(totals.read().where("loan_count > 0"))
 
 
 def update_local_balances(
     warehouse: Warehouse, countries: DataFrame, loan_documents: DataFrame, fx_documents: DataFrame, batch_id: int
 ) -> None:
-    """Keep every balance valued in its country's currency, revaluing the months that records or rates touch."""
+    """Keep every balance valued in its country's currency, rewriting the months that records or rates touch.
+
+    Only the batch's loans are resolved from the log; the others' stored debts are just valued again. A month that the
+    log knows and the table lacks, be it new or lost, is resolved in full.
+    """
     log = RecordLog(warehouse, LOCAL_BALANCES, _DEBT_FIELDS)
     table = warehouse.table(f"live.{LOCAL_BALANCES}")
+    table.recover()
     with cached(dollar_quotes(fx_documents)) as quoted:
         arrived, rates = concurrently(
             warehouse.spark,
             lambda: log.append(loan_documents, batch_id),
             lambda: QuoteTable(warehouse, LOCAL_BALANCES).merge(quoted),
         )
-        if batch_id == 0:
-            table.replace(local_currency_balances(monthly_balances(arrived.where(is_loan())), countries, rates))
-            return
-        months = {month.replace(day=1) for month in log.months_touched_by(arrived)}
-        months.update(_months_revalued_by(quoted, rates, table.periods()))
-    if months:
-        balances = logged_balances(log.deliveries(), months)
-        table.replace_periods(local_currency_balances(balances, countries, rates), months)
+        held = set(table.periods()) if batch_id else set()
+        revalued = _months_revalued_by(quoted, rates, held) if held else set()
+    absent, revised = log.months() - held, log.months_touched_by(arrived) & held if held else set()
+    if table.exists() and not absent | revised | revalued:
+        return
+
+    touched = logged_balances(log.reporting_on(revised).join(arrived, "loan_number", "left_semi"), revised)
+    resolved = debts_by_currency(touched.unionByName(logged_balances(log.reporting_on(absent), absent)), countries)
+    is_touched = F.expr("loan_number = arrived") & in_months("month", revised)
+    kept = table.read(revised | revalued).join(arrived.selectExpr("loan_number AS arrived"), is_touched, "left_anti")
+    index = AsOfIndex(rates, "currency", "reported_date", is_stored=True)
+    debts = resolved.unionByName(kept.select(*resolved.columns))
+    table.replace_partitions(valued_debts(debts, index), absent | revised | revalued)
 
 
 def _contributions(balances: DataFrame, sign: int) -> DataFrame:
@@ -107,7 +120,7 @@ def _country_totals(contributions: DataFrame) -> DataFrame:
     return contributions.groupBy(*_EXPOSURE_KEY).agg(F.sum("loan_count").alias("loan_count"), *amounts)
 
 
-def _months_revalued_by(quoted: DataFrame, rates: DataFrame, months: list[date]) -> list[date]:
+def _months_revalued_by(quoted: DataFrame, rates: DataFrame, months: set[date]) -> set[date]:
     """Of the months (their first days), those that a quote bears on: from its day to its currency's next rate."""
     days = union_all(
         [
@@ -123,4 +136,4 @@ def _months_revalued_by(quoted: DataFrame, rates: DataFrame, months: list[date])
         .agg(F.max("until"))
         .collect()
     )
-    return [month for month in months if any(first <= month <= last for first, last in spans)]
+    return {month for month in months if any(first <= month <= last for first, last in spans)}

@@ -3,20 +3,23 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendmart.functions.json_values import UNREAD, parse_document
+from lendmart.functions.json_values import parse_outline, read_sql
+from lendmart.operators.joins import broadcast_if_few
 from lendmart.operators.latest import keep_latest
 from lendmart.plans.feeds import FEEDS, FX_FEED, feed_name
 from lendmart.session import concurrently
 from lendmart.storage.scratch import cached
+from lendmart.storage.table import MonthlyLog, TableSpec
 from lendmart.streaming.runner import await_all, start_batches
 from lendmart.warehouse import Warehouse
 
 LEDGER = "audit.raw_loads"
 
-_OUTLINE = f"struct<uploaded_at: string, loans: array<{UNREAD}>, data: struct<rates: map<string, {UNREAD}>>>"
+_KEYS = TableSpec("The keys that a stream has brought.", dict(object_key="string", key_day="date"), "key_day")
+_OUTLINE = "struct<uploaded_at: string, loans: array<string>, data: struct<rates: map<string, string>>>"
 
 
 def load_raw_documents(warehouse: Warehouse, streams: Mapping[str, DataFrame], interval: str | None = None) -> None:
@@ -31,21 +34,43 @@ def load_raw_documents(warehouse: Warehouse, streams: Mapping[str, DataFrame], i
 
 def load_batch(warehouse: Warehouse, stream: str, documents: DataFrame, batch_id: int) -> None:
     """Enter the files that the stream hasn't brought before in the ledger, and in a raw table or quarantine."""
-    ledger = warehouse.log(LEDGER)
-    known = ledger.read_before(stream, batch_id)
-    fresh = keep_latest(documents, ["object_key"], ["landed_at"]).join(known, "object_key", "left_anti")
-
-    with cached(route_documents(fresh)) as routed:
-        entered = ledger.write(routed, stream, batch_id)
-        destination = F.coalesce(
-            F.when(F.col("status") != "loaded", "quarantine.landed_files"),
-            *(F.when(F.col("raw_table") == feed.name, feed.raw_table) for feed in FEEDS),
-        )
-        writes = [
-            partial(warehouse.log(table).write, routed.where(destination == table), stream, batch_id)
-            for (table,) in entered.select(destination).distinct().collect()
-        ]
-        concurrently(warehouse.spark, *writes)
+    folder = warehouse.stream_folder(f"raw_{stream}")
+    seen = MonthlyLog(warehouse.spark, f"{folder}/keys", _KEYS, lambda rows: rows.dropDuplicates(["object_key"]))
+    with cached(documents.groupBy("object_key").count().withColumn("key_day", _day_in_key())) as keys:
+        months = seen.partitions_of(keys)
+        known = seen.read_before(batch_id, months)
+        with cached(route_documents(_first_deliveries(documents, keys, known))) as routed:
+            _store(warehouse, routed, stream, batch_id)
+        seen.append(keys, batch_id, months)
+
+
+def _day_in_key() -> Column:
+    """The date in a key's folder, if any. A key can only have been seen among those of its own month."""
+    return F.expr(read_sql(r"regexp_extract(object_key, r'\d{4}-\d\d-\d\d', 0)", "date"))
+
+
+def _first_deliveries(documents: DataFrame, keys: DataFrame, known: DataFrame) -> DataFrame:
+    """One copy of each document whose key isn't known. Of the texts, only those delivered twice are shuffled."""
+    is_known = known.selectExpr("object_key", "true AS is_known").distinct()
+    contested = keys.join(is_known, "object_key", "left").where("count > 1 OR is_known").select("object_key", "is_known")
+    if not (count := contested.count()):
+        return documents
+    single = documents.join(broadcast_if_few(contested, count), "object_key", "left_anti")
+    repeated = documents.join(broadcast_if_few(contested.where("is_known IS NULL"), count), "object_key", "left_semi")
+    return single.unionByName(keep_latest(repeated, ["object_key"], ["landed_at"]))
+
+
+def _store(warehouse: Warehouse, routed: DataFrame, stream: str, batch_id: int) -> None:
+    entered = warehouse.log(LEDGER).write(routed, stream, batch_id)
+    destination = F.coalesce(
+        F.when(F.col("status") != "loaded", "quarantine.landed_files"),
+        *(F.when(F.col("raw_table") == feed.name, feed.raw_table) for feed in FEEDS),
+    )
+    writes = [
+        partial(warehouse.log(table).write, routed.where(destination == table), stream, batch_id)
+        for (table,) in entered.select(destination).distinct().collect()
+    ]
+    concurrently(warehouse.spark, *writes)
 
 
 def route_documents(documents: DataFrame) -> DataFrame:
@@ -56,7 +81,7 @@ def route_documents(documents: DataFrame) -> DataFrame:
         ~is_rates, F.array_size("json.loans")
     )
     stamp = F.coalesce(*(F.when(feed.owns_document(), feed.read_stamp("json.uploaded_at")) for feed in FEEDS))
-    return documents.select("*", feed_name().alias("raw_table"), parse_document("jsontext", _OUTLINE)).select(
+    return documents.select("*", feed_name().alias("raw_table"), parse_outline("jsontext", _OUTLINE)).select(
         *documents.columns,
         "raw_table",
         status.alias("status"),

@@ -6,63 +6,85 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lendmart.functions.dates import in_months
 from lendmart.models import quotes, statements
-from lendmart.models.balances import balances_of_months
+from lendmart.models.balances import monthly_balances
 from lendmart.models.history import is_loan
 from lendmart.models.records import RECORD_KEY
 from lendmart.operators.days import distinct_days
 from lendmart.operators.latest import keep_latest
 from lendmart.plans.feeds import FX_FEED
 from lendmart.portfolios import DATE, FIELD_TYPES, TEXT
-from lendmart.storage.table import BatchLog, Table, TableSpec
+from lendmart.storage.scratch import cached
+from lendmart.storage.table import MonthlyLog, Table, TableSpec
 from lendmart.warehouse import Warehouse
 from lendmart.warehouse.layout import LINEAGE, TABLES
 
 
 class RecordLog:
-    """A few fields of the numbered records that a stream has brought.
+    """A few fields of the numbered records that a stream has brought, by the month of their snapshot.
 
-    A batch only appends its own rows; corrections are resolved when the log is read. What a correction
-    displaced thus stays visible, and a replayed batch finds the same months to revise as its first attempt.
+    A batch only appends its own rows; corrections are resolved when the log is read, and folded in when a month is
+    compacted. What a batch displaced thus stays visible to its replay. A small index says which snapshot months report
+    on which months, so that readers open no others.
     """
 
     def __init__(self, warehouse: Warehouse, stream: str, fields: Sequence[str]):
-        self._stream = stream
-        self._fields = {name: FIELD_TYPES[name] for name in ("loan_number", "loan_type", "end_of_period", *fields)}
-        columns = dict(source_system=TEXT, snapshot_date=DATE, uploaded_at=DATE, **LINEAGE, **self._fields)
-        spec = TableSpec("Each batch's standing records.", columns)
-        self._log = BatchLog(warehouse.spark, f"{warehouse.stream_folder(stream)}/records", spec)
+        types = {name: FIELD_TYPES[name] for name in ("loan_number", "loan_type", "end_of_period", *fields)}
+        self._columns = dict(source_system=TEXT, snapshot_date=DATE, uploaded_at=DATE, **LINEAGE, **types)
+        spec = TableSpec("Each batch's standing records.", self._columns, partition_by="snapshot_date")
+        index = TableSpec("The months that each snapshot month reports on.", dict(snapshot_month=DATE, month=DATE))
+        self._log = MonthlyLog(warehouse.spark, f"{warehouse.stream_folder(stream)}/records", spec, _standing)
+        self._index = Table(warehouse.spark, f"{warehouse.stream_folder(stream)}/months", index)
+        self._reported: set[tuple[date, date | None]] = set()
 
     def append(self, documents: DataFrame, batch_id: int) -> DataFrame:
-        """Log the standing records of a batch, ordered so that readers can skip snapshots, and return them."""
+        """Log the standing records of a batch, and return them. Each batch must begin with this."""
         records = statements.standing_records(statements.read_records(documents).where("loan_number IS NOT NULL"))
-        return self._log.write(records.sortWithinPartitions("snapshot_date"), self._stream, batch_id)
+        self._index.recover()
+        self._reported = set(map(tuple, self._index.read().collect()))
+        with cached(records.select(*self._columns)) as records:
+            pairs = records.selectExpr("trunc(snapshot_date, 'month')", "trunc(end_of_period, 'month')").distinct()
+            reported = set(map(tuple, pairs.collect()))
+            if not reported <= self._reported:
+                self._index.replace(self._index.read().union(pairs).distinct())
+                self._reported |= reported
+            snapshot_months = {snapshot_month for snapshot_month, _ in reported}
+            self._log.append(records, batch_id, snapshot_months)
+        return self._log.read(snapshot_months).where(F.col("batch_id") == batch_id)
 
     def deliveries(self) -> DataFrame:
         return self._log.read()
 
+    def months(self) -> set[date]:
+        """The first day of every month that was ever reported on."""
+        return {month for _, month in self._reported if month}
+
     def rivals_of(self, records: DataFrame) -> DataFrame:
-        """Every logged delivery of the records' loans and snapshots. Other snapshots' files are skipped."""
-        in_snapshots = F.col("snapshot_date").isin(distinct_days(records, "snapshot_date"))
-        return self.deliveries().where(in_snapshots).join(records, list(RECORD_KEY), "left_semi")
+        """Every logged delivery of the records' loans and snapshots."""
+        return self._log.read(self._log.partitions_of(records)).join(records, list(RECORD_KEY), "left_semi")
 
-    def months_touched_by(self, records: DataFrame) -> list[date]:
+    def months_touched_by(self, records: DataFrame) -> set[date]:
         """The months that the records report on, or that the deliveries which they correct reported on."""
-        return distinct_days(self.rivals_of(records), F.last_day("end_of_period"))
+        return set(distinct_days(self.rivals_of(records), F.trunc("end_of_period", "month")))
 
-    def deliveries_before(self, batch_id: int) -> DataFrame:
-        return self._log.read_before(self._stream, batch_id)
+    def reporting_on(self, months: Collection[date]) -> DataFrame:
+        """The deliveries of the snapshot months that bear on the balances of some months."""
+        return self._log.read({snapshot_month for snapshot_month, month in self._reported if month in months})
 
 
 def standing_loan_rows(deliveries: DataFrame) -> DataFrame:
     """Of logged deliveries, those that stand and are loans."""
-    return keep_latest(deliveries, RECORD_KEY, statements.PRECEDENCE).where(is_loan())
+    return _standing(deliveries).where(is_loan())
+
+
+def logged_balances(deliveries: DataFrame, months: Collection[date]) -> DataFrame:
+    """The balances that logged deliveries give for some months."""
+    return monthly_balances(standing_loan_rows(deliveries).where(in_months("end_of_period", months)))
 
 
-def logged_balances(deliveries: DataFrame, months: Collection[date], loans: DataFrame | None = None) -> DataFrame:
-    """The balances that logged deliveries give for some months, of all loans or of those in ``loans``."""
-    wanted = deliveries if loans is None else deliveries.join(loans, "loan_number", "left_semi")
-    return balances_of_months(standing_loan_rows(wanted), deliveries, months)
+def _standing(deliveries: DataFrame) -> DataFrame:
+    return keep_latest(deliveries, RECORD_KEY, statements.PRECEDENCE)
 
 
 class QuoteTable:

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lendmart.plans.feeds import Feed, rejections
-from lendmart.plans.staging import quarantine_unrouted
+from lendmart.plans.staging import loadable, quarantine_unrouted
 from lendmart.session import concurrently
 from lendmart.storage.scratch import cached
 from lendmart.warehouse import Warehouse
@@ -26,7 +26,7 @@ def upsert_batch(warehouse: Warehouse, feeds: Sequence[Feed], documents: DataFra
 
 
 def _upsert_feed(warehouse: Warehouse, feed: Feed, documents: DataFrame) -> None:
-    with cached(feed.parse(documents.where(feed.owns_document()))) as parsed:
+    with cached(feed.parse(loadable(warehouse, feed, documents))) as parsed:
         concurrently(
             warehouse.spark,
             lambda: warehouse.table(feed.staging_table).upsert(feed.stage(parsed), feed.key, feed.precedence),

@@ -1,5 +1,5 @@
 """The warehouse: its declared tables, their documentation, and access to them under one root folder."""
 
-from lendmart.warehouse.access import Warehouse, is_warehouse
+from lendmart.warehouse.access import DraftWarehouse, Warehouse, is_warehouse
 
-__all__ = ["Warehouse", "is_warehouse"]
+__all__ = ["DraftWarehouse", "Warehouse", "is_warehouse"]

@@ -1,6 +1,7 @@
 """A warehouse under one root folder: ``<root>/<schema>/<table>``."""
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,10 +48,10 @@ class Warehouse:
 
     def require(self, *names: str) -> None:
         """Fail unless the tables are completely written, since missing rows would give wrong answers."""
-        if missing := [name for name in names if not self.table(name).exists()]:
-            raise FileNotFoundError(f"{self.root} has no {', '.join(missing)} yet.")
         if unfinished := [name for name in names if self.table(name).is_pending()]:
             raise RuntimeError(f"The last load of {', '.join(unfinished)} hasn't finished; run it again.")
+        if missing := [name for name in names if not self.table(name).exists()]:
+            raise FileNotFoundError(f"{self.root} has no {', '.join(missing)} yet.")
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Make the rows the whole of a table, and return them as stored."""
@@ -78,3 +79,21 @@ class Warehouse:
     def stream_folder(self, stream: str) -> str:
         """Where a stream keeps its checkpoint and its private tables, which are only valid together."""
         return f"{self.root}/streams/{stream}"
+
+
+class DraftWarehouse(Warehouse):
+    """A view of a warehouse in which the named tables start empty, and stay hidden from readers until released."""
+
+    def __init__(self, warehouse: Warehouse, names: Iterable[str]):
+        super().__init__(warehouse.spark, warehouse.root)
+        self._drafts = {name: warehouse.table(name).draft() for name in names}
+
+    def path(self, name: str) -> str:
+        return self._drafts[name].path if name in self._drafts else super().path(name)
+
+    def release(self) -> None:
+        """Put the tables, which must all be written, in place of the published ones. This only renames folders."""
+        self.require(*self._drafts)
+        drafts, self._drafts = self._drafts, {}
+        for name, draft in drafts.items():
+            self.table(name).adopt(draft)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from lendmart.storage import files
-from lendmart.storage.table import BATCH_COLUMNS, PERIOD, TableSpec
+from lendmart.storage.table import BATCH_COLUMNS, TableSpec
 from lendmart.warehouse.access import Warehouse
 from lendmart.warehouse.glossary import meaning
 from lendmart.warehouse.layout import LOGS, TABLES
@@ -22,7 +22,7 @@ def register_tables(warehouse: Warehouse, schema_prefix: str = "") -> list[str]:
             continue
         qualified = schema_prefix + name
         location = files.qualified(spark, warehouse.path(name))
-        partition = BATCH_COLUMNS if name in LOGS else spec.partition_by and f"{PERIOD} date"
+        partition = BATCH_COLUMNS if name in LOGS else spec.partition_ddl
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified.rpartition('.')[0]}")
         spark.sql(_create_statement(qualified, spec, partition, location))
         (found,) = spark.sql(f"DESCRIBE EXTENDED {qualified}").where("col_name = 'Location'").collect()

@@ -16,6 +16,11 @@ _MEANINGS = {
     "loan_status": "Where the loan stands between approval and repayment.",
     "loan_type": "The instrument's code. For IDA, the start of the credit's number.",
     "borrower": "Who owes the money, as the statement spells it.",
+    "borrower_type": "The kind of institution that the borrower's name tells of.",
+    "type_word": "The word in the name from which the borrower's type follows.",
+    "product_line": "The instrument's name.",
+    "interest_rate_type": "fixed, variable, or multiple if the loan has several rates at once.",
+    "approval_fiscal_year": "The fiscal year of approval, which begins in the July before.",
     "guarantor": "Who pays if the borrower doesn't.",
     "guarantor_country_code": "The lender's code for the guarantor's country.",
     "currency_of_commitment": "The currency that the loan was promised in.",

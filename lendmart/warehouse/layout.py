@@ -45,6 +45,22 @@ def _raw_documents(kind: str) -> TableSpec:
     )
 
 
+def _withdrawn_records(portfolio: Portfolio) -> TableSpec:
+    return TableSpec(
+        f"{portfolio.name} records that stood until their document was withdrawn, and what stood then.",
+        dict(
+            source_system=TEXT,
+            loan_number=TEXT,
+            snapshot_date=DATE,
+            action=TEXT,
+            old_object_key=TEXT,
+            old_obligation_usd=MONEY,
+            new_object_key=TEXT,
+            new_obligation_usd=MONEY,
+        ),
+    )
+
+
 def _rejects(description: str) -> TableSpec:
     return TableSpec(description, dict(**LINEAGE, field=TEXT, reason=TEXT, raw_value=TEXT))
 
@@ -84,11 +100,26 @@ TABLES = {
             is_current=FLAG,
             snapshot_date=DATE,
         ),
+        partition_by="end_of_period",
     ),
     "marts.dim_borrowers": TableSpec("One row per borrower name and country.", _BORROWER_COLUMNS),
     "marts.dim_borrowers_per_snapshot": TableSpec("The borrower of every loan row.", _BORROWER_COLUMNS),
     "marts.dim_loans": TableSpec("One row per loan, with its latest terms.", _LOAN_COLUMNS),
     "marts.dim_loans_per_snapshot": TableSpec("The terms of every loan in every snapshot.", _LOAN_COLUMNS),
+    "marts.loan_attributes": TableSpec(
+        "Each numbered loan's product line, type of interest rate and fiscal year of approval.",
+        dict(
+            loan_id=TEXT,
+            loan_number=TEXT,
+            loan_type=TEXT,
+            product_line=TEXT,
+            interest_rate_type=TEXT,
+            approval_fiscal_year=INT,
+        ),
+    ),
+    "marts.borrower_types": TableSpec(
+        "Each borrower's type of institution.", dict(**_BORROWER_COLUMNS, borrower_type=TEXT, type_word=TEXT)
+    ),
     "marts.dim_countries": TableSpec(
         "One row per listed country.",
         dict(
@@ -129,6 +160,7 @@ TABLES = {
             source_system=TEXT,
             is_current=FLAG,
         ),
+        partition_by="balance_date",
     ),
     "marts.fact_fx_rates": TableSpec(
         "Daily exchange rates.",
@@ -159,6 +191,8 @@ TABLES = {
             borrowers_obligation_usd=MONEY,
             undisbursed_amount_usd=MONEY,
         ),
+        partition_by="loan_number",
+        buckets=64,
     ),
     "live.country_exposure": TableSpec(
         "Monthly totals per portfolio and country.",
@@ -176,6 +210,7 @@ TABLES = {
         dict(
             loan_number=TEXT,
             month=DATE,
+            end_of_period=DATE,
             currency=TEXT,
             rate_date=DATE,
             fx_rate=RATE,
@@ -242,13 +277,18 @@ TABLES = {
             **_fields(["loan_number", "disbursed_amount_usd", "original_principal_amount_usd"]),
         ),
     ),
+    "audit.withdrawn_documents": TableSpec(
+        "Statement documents that no load may take.", dict(object_key=TEXT, uploaded_at=DATE)
+    ),
+    "audit.withdrawn_ibrd_records": _withdrawn_records(IBRD),
+    "audit.withdrawn_ida_records": _withdrawn_records(IDA),
     "audit.implausible_quotes": TableSpec(
         "Raw quotes outside their currency's recent range.",
         dict(object_key=TEXT, quote_currency=TEXT, reported_date=DATE, fx_rate=RATE, reference_rate=REAL, reason=TEXT),
     ),
 }
 
-# Tables to which the raw loader appends, batch by batch.
+# Tables to which the raw loader and the gates append, batch by batch or run by run.
 LOGS = {
     "raw.ibrd_documents": _raw_documents("IBRD statement"),
     "raw.ida_documents": _raw_documents("IDA statement"),
@@ -261,4 +301,11 @@ LOGS = {
         "What the raw loader did with each landed file.",
         dict(object_key=TEXT, landed_at=TIME, raw_table=TEXT, status=TEXT, item_count=INT),
     ),
+    "audit.gate_results": TableSpec(
+        "What each gate of each gated build found, and how many balance facts readers saw afterwards.",
+        dict(run=INT, gate=TEXT, checked_count=COUNT, failed_count=COUNT, status=TEXT, published_rows=COUNT),
+    ),
+    "audit.gate_failures": TableSpec(
+        "The sources, records, quotes and keys that failed a gate.", dict(run=INT, gate=TEXT, subject=TEXT, reason=TEXT)
+    ),
 }

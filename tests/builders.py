@@ -15,6 +15,7 @@ from lendmart.functions.dates import month_end_of
 from lendmart.models.balances import monthly_balances
 from lendmart.portfolios import FIELD_TYPES, MONEY, PERCENT, Portfolio
 from lendmart.sources.extracts import SCHEMAS
+from lendmart.storage import files
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -29,6 +30,15 @@ _ARROW_TYPES = {
 }
 _record_ids = count(1)
 
+# The days that the SQL definitions assume, for the jobs that would read the clock or must be told.
+DEFINED_OPTIONS = {
+    "land_loan_files": dict(run_day=date(2025, 6, 20)),
+    "loan_files_to_balances": dict(run_day=date(2025, 6, 20)),
+    "source_freshness": dict(check_time=datetime(2025, 6, 25)),
+    "gated_warehouse_build": dict(check_time=datetime(2025, 6, 25)),
+    "withdraw_loan_uploads": dict(first_day=date(2025, 3, 1), last_day=date(2025, 3, 31)),
+}
+
 
 def _table(ddl: str, rows: list) -> pa.Table:
     """Rows are tuples or dicts. Dates and times may be given as ISO text, and decimals as any number."""
@@ -114,3 +124,15 @@ def loan_rows(spark: SparkSession, rows: list[dict]) -> DataFrame:
 
 def balances(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return monthly_balances(loan_rows(spark, rows))
+
+
+def stop_after_moves(monkeypatch, moves: int, within: str = "") -> None:
+    """Let so many moves succeed whose path contains ``within``, and then stop as a killed job would."""
+    move, made = files.move, count()
+
+    def move_or_stop(spark: SparkSession, path: str, destination: str) -> None:
+        if within in path and next(made) >= moves:
+            raise InterruptedError
+        move(spark, path, destination)
+
+    monkeypatch.setattr(files, "move", move_or_stop)

@@ -1,15 +1,19 @@
 import pytest
+from pyspark.sql import functions as F
 
+from lendmart.book import open_book
 from lendmart.models import marts
+from lendmart.models.history import is_loan
 from lendmart.plans import jobs, staging
 from lendmart.plans.build import BUILT_TABLES, control_totals
 from lendmart.portfolios import IBRD
+from lendmart.quality import keys
 from lendmart.reports import jobs as reports
 from lendmart.streaming.jobs import ingest_raw_documents
 from lendmart.warehouse import Warehouse
 from lendmart.warehouse.catalog import register_tables
 from lendmart.warehouse.layout import TABLES
-from tests.builders import rate_document, rows_of, statement, write_extracts
+from tests.builders import DEFINED_OPTIONS, rate_document, rows_of, statement, write_extracts
 from tests.comparing import assert_matches_definition
 
 
@@ -75,8 +79,9 @@ def test_routine_builds_from_the_raw_tables_move_the_current_row(spark, tmp_path
 
 
 def test_taking_the_files_to_balances_twice_changes_nothing(spark, awkward_dir, warehouse):
+    options = DEFINED_OPTIONS["loan_files_to_balances"]
     for _ in range(2):
-        facts = jobs.loan_files_to_balances(spark, awkward_dir, warehouse_dir=warehouse.root)
+        facts = jobs.loan_files_to_balances(spark, awkward_dir, warehouse_dir=warehouse.root, **options)
     assert_matches_definition(facts, "loan_files_to_balances", awkward_dir)
     keys = rows_of(warehouse.read("raw.ibrd_documents"), "object_key")
     assert len(keys) == len(set(keys))
@@ -103,3 +108,33 @@ def test_a_folder_with_other_content_is_left_alone(spark, awkward_dir, tmp_path)
 def test_a_report_on_an_unbuilt_warehouse_fails_instead_of_being_empty(spark, warehouse):
     with pytest.raises(FileNotFoundError, match="no staging.loan_history yet"):
         reports.disbursement_trend(spark, warehouse.root)
+
+
+def test_a_report_on_one_month_reads_one_partition(spark, built):
+    month = built.table("staging.loan_history").periods()[-1]
+    scanned = open_book(spark, built.root).balances_of(month).inputFiles()
+    assert {path.split("/")[-2] for path in scanned} == {f"period={month}"}
+
+
+def test_undated_facts_survive_partitioning(built):
+    undated = built.staged_records().where(is_loan()).where("end_of_period IS NULL").count()
+    assert built.read("marts.fact_loan_balances").where("balance_date IS NULL").count() == undated > 0
+
+
+def test_positions_are_read_from_the_stored_marts_alone(spark, built):
+    scanned = reports.borrower_positions(spark, built.root).inputFiles()
+    assert scanned and all(f"{built.root}/marts/" in path for path in scanned)
+
+
+def test_a_planted_orphan_or_repeat_fails_its_key_check(spark, built):
+    def failed(star: marts.Star) -> list[tuple]:
+        checks = keys.summarize(keys.key_findings(star))
+        return rows_of(checks.where("status = 'fail'"), "table_name", "column_name", "check_name", "failed_count")
+
+    star = open_book(spark, built.root).star
+    stray = star.dim_loans.orderBy("loan_id").limit(1).withColumn("borrower_id", F.lit("nobody"))
+    assert failed(star) == []
+    assert failed(star._replace(dim_loans=star.dim_loans.union(stray))) == [
+        ("dim_loans", "borrower_id", "relationship", 1),
+        ("dim_loans", "loan_id", "unique", 2),
+    ]

@@ -30,7 +30,8 @@ def test_options_get_the_types_that_their_job_declares(command, expected):
 
 def test_a_result_is_written_to_the_output_folder(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
-    cli.main(["source_freshness", awkward_dir, "--max-silence-days", "365", "--output", str(tmp_path / "result")])
+    options = ["--check-time", "2025-06-25", "--max-silence-days", "365", "--output", str(tmp_path / "result")]
+    cli.main(["source_freshness", awkward_dir, *options])
     assert rows_of(spark.read.parquet(str(tmp_path / "result")), "status") == [("pass",), ("pass",)]
 
 
@@ -39,3 +40,9 @@ def test_own_sql_sees_the_marts(spark, awkward_dir, monkeypatch, capsys):
     query = "SELECT min(country) FROM fact_loan_balances JOIN dim_countries USING (country_id)"
     cli.main(["sql", awkward_dir, "--query", query])
     assert "Aland" in capsys.readouterr().out
+
+
+def test_a_withdrawal_must_be_told_its_days(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["withdraw_loan_uploads", "in"])
+    assert "--first-day, --last-day" in capsys.readouterr().err

@@ -8,12 +8,13 @@ import pytest
 
 from lendmart.definitions import defined_names
 from lendmart.jobs import JOBS
+from tests.builders import DEFINED_OPTIONS
 from tests.comparing import assert_matches_definition
 
 
 def check(spark, name: str, data_dir: str) -> bool:
     """Check a job's result, and say whether it has rows."""
-    result = JOBS[name](spark, data_dir)
+    result = JOBS[name](spark, data_dir, **DEFINED_OPTIONS.get(name, {}))
     if name in defined_names():
         return assert_matches_definition(result, name, data_dir) > 0
     rows = result.collect()

@@ -6,11 +6,12 @@ from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import from_epoch_seconds, in_months, month_end_of
 from lendmart.functions.growth import solve_growth_factor
-from lendmart.functions.json_values import parse_document, parse_values, read_sql
+from lendmart.functions.json_values import parse_outline, parse_values, read_sql
 from lendmart.functions.keys import NULL_TOKEN, surrogate_key
 from lendmart.functions.money import cents_to_dollars, in_local_currency, ratio
 from lendmart.functions.text import bare_name, name_key
@@ -61,11 +62,11 @@ def test_only_json_numbers_that_fit_are_numbers(spark):
     assert evaluate(spark, "string", expected, F.expr(read_sql("x", "decimal(4,2)"))) == expected
 
 
-@pytest.mark.parametrize("parse", [parse_document, parse_values])
+@pytest.mark.parametrize("parse", [parse_outline, parse_values])
 def test_only_strict_and_complete_json_is_json(spark, parse):
     # The broken texts are made up for the test.
     broken = ["", '{"a": [1', "{'a': []}", "{a: 1}", '{"a": [NaN]}', '{"a": [1,]}', '{"a": [01]}']
-    broken += ["{} {}", "{}, {}", "{}]"]
+    broken += ["{} {}", "{}, {}", "{}]", '1,"end of the document"', '1, "b": 2', "1}} {", "{1.5: 2}", "[1.5.5]"]
     misshapen = ["null", "7", '"text"', "[{}]", '{"a": 5}', '{"a": ""}', '{"A": [1]}']
     expected = dict.fromkeys(broken, (False, None)) | dict.fromkeys(misshapen, (True, None))
     expected[' {"a": [1, "x", null]}\n'] = (True, ["1", "x", None])
@@ -74,7 +75,7 @@ def test_only_strict_and_complete_json_is_json(spark, parse):
     assert {row.text: row[1:] for row in found.collect()} == expected
 
 
-@pytest.mark.parametrize("parse", [parse_document, parse_values])
+@pytest.mark.parametrize("parse", [parse_outline, parse_values])
 def test_validity_agrees_with_pythons_parser_on_damaged_texts(spark, parse):
     # The damage is made up for the test: up to two characters are inserted, replaced or deleted.
     random, expected = Random(8), {}
@@ -94,15 +95,14 @@ def test_validity_agrees_with_pythons_parser_on_damaged_texts(spark, parse):
     assert [row.text for row in found if row.is_json != expected[row.text]] == []
 
 
-@pytest.mark.parametrize("parse", [parse_document, parse_values])
-def test_bare_numbers_are_rounded_as_written(spark, parse):
+def test_bare_numbers_are_rounded_as_written(spark):
     random = Random(1)
     tails = ["", "5", "499", "501", "4999999", "49999999999999999", "50000000000000001"]
     amounts = [Decimal(random.randrange(10 ** random.randint(1, 12) - 1)).scaleb(-2) for _ in range(3000)]
     numbers = [f"{amount}{tail}" for amount in amounts for tail in tails]
     read = (
         frame(spark, "text string", [(f'{{"a": {number}}}',) for number in numbers])
-        .select(parse("text", "struct<a: string>"))
+        .select(parse_values("text", "struct<a: string>"))
         .selectExpr(read_sql("json.a", "decimal(12,2)"))
     )
     assert read.collect() == [(Decimal(number).quantize(Decimal("0.01"), ROUND_HALF_UP),) for number in numbers]
@@ -141,3 +141,10 @@ def test_the_growth_factor_is_found_again(spark, factor):
     listed = ", ".join(f"struct({amount}D AS amount, {years}D AS years)" for amount, years in stakes)
     given = spark.sql(f"SELECT array({listed}) AS stakes, {outcome}D AS outcome")
     assert math.isclose(given.select(solve_growth_factor("stakes", "outcome")).first()[0], factor, rel_tol=1e-10)
+
+
+def test_a_growth_factor_that_is_not_found_is_an_error(spark):
+    stakes = "array(struct(9D AS amount, 0.1D AS years), struct(1D AS amount, 9D AS years))"
+    given = spark.sql(f"SELECT {stakes} AS stakes, 50D AS outcome")
+    with pytest.raises(SparkRuntimeException, match="not found within 1 steps"):
+        given.select(solve_growth_factor("stakes", "outcome", most_steps=1)).collect()

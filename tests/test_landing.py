@@ -2,6 +2,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+from lendmart.functions.dates import utc_now
 from lendmart.plans import jobs
 from tests.builders import frame, rows_of, write_extracts
 
@@ -65,3 +66,18 @@ def test_a_file_that_another_tool_put_there_keeps_its_name(warehouse):
     zone = warehouse.landing_zone()
     Path(warehouse.root, "landing", "100% sure.json").write_text("{}")
     assert rows_of(zone.read(), "object_key") == [("100% sure.json",)]
+
+
+def test_a_file_is_stamped_with_the_current_day_in_utc(spark, tmp_path, warehouse):
+    started = utc_now().date()
+    jobs.land_loan_files(spark, write_extracts(tmp_path, loan_files=[(Path(KEY).name, BODY)]), warehouse_dir=warehouse.root)
+    assert started <= date.fromisoformat(json.loads(landed(warehouse)[KEY])["uploaded_at"]) <= utc_now().date()
+
+
+def test_a_statement_of_140_megabytes_lands_loads_and_stages(spark, tmp_path, warehouse):
+    record = '{"loan_number": "L%d", "loan_type": "FSL", "disbursed_amount": 1.00499999999999999999, "note": "%s"}'
+    body = "[" + ", ".join(record % (number, "x" * 100_000) for number in range(1400)) + "]"
+    data_dir = write_extracts(tmp_path, loan_files=[(Path(KEY).name, body)])
+    facts = jobs.loan_files_to_balances(spark, data_dir, warehouse_dir=warehouse.root)
+    assert rows_of(facts, "disbursed_amount_usd") == [(1,)] * 1400
+    assert rows_of(warehouse.read("audit.raw_loads"), "status", "item_count") == [("loaded", 1400)]

@@ -8,7 +8,7 @@ from lendmart.quality import expectations, jobs
 from lendmart.quality.anomalies import anomaly_scores
 from lendmart.quality.documents import source_freshness
 from lendmart.streaming.jobs import ingest_raw_documents
-from tests.builders import balances, documents, month, rate_document, rows_of, statement
+from tests.builders import DEFINED_OPTIONS, balances, documents, month, rate_document, rows_of, statement
 from tests.comparing import assert_matches_definition
 
 
@@ -50,7 +50,8 @@ def test_checks_run_on_a_warehouses_raw_tables(spark, sample_dir, warehouse):
         jobs.source_freshness(spark, warehouse.root)
     ingest_raw_documents(spark, sample_dir, warehouse_dir=warehouse.root)
     for job in (jobs.source_freshness, jobs.raw_loan_expectations, jobs.raw_fx_bounds_check):
-        assert_matches_definition(job(spark, warehouse.root), job.__name__, sample_dir)
+        result = job(spark, warehouse.root, **DEFINED_OPTIONS.get(job.__name__, {}))
+        assert_matches_definition(result, job.__name__, sample_dir)
 
 
 def test_slips_are_anomalies_and_lasting_events_are_not(spark):

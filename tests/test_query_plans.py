@@ -76,8 +76,8 @@ def test_freshness_does_not_read_the_documents(spark, sample_dir, plan_of):
 
 
 def test_a_document_is_parsed_once(spark, sample_dir, plan_of):
-    assert plan_of(quality.load_reconciliation(spark, sample_dir)).count("from_json(") == 1
-    assert plan_of(LoanBook(spark, sample_dir).rates).count("parseJson(") == 1
+    assert plan_of(quality.load_reconciliation(spark, sample_dir)).count("StructField(loans,") == 1
+    assert plan_of(LoanBook(spark, sample_dir).rates).count("StructField(rates,") == 1
 
 
 def test_balances_saved_by_loan_need_no_shuffle(spark, awkward_dir, plan_of):

@@ -1,7 +1,11 @@
+from decimal import Decimal
+
 import pytest
 
+from lendmart.models.quotes import rate_envelopes
+from lendmart.models.statements import read_records
 from lendmart.plans import jobs, staging
-from lendmart.plans.feeds import FX_FEED, IBRD_FEED
+from lendmart.plans.feeds import FX_FEED, IBRD_FEED, rejections
 from lendmart.portfolios import IBRD
 from lendmart.storage.table import Table
 from tests.builders import documents, rate_document, rows_of, statement, typed_record, write_extracts
@@ -89,3 +93,30 @@ def test_a_merge_that_stopped_ends_in_the_same_table(spark, awkward_dir, warehou
     merged = jobs.merge_ibrd_snapshots(spark, awkward_dir, warehouse_dir=warehouse.root)
     assert_matches_definition(merged, "merge_ibrd_snapshots", awkward_dir)
     assert rows_of(warehouse.read(IBRD_FEED.quarantine_table)) == rejected != []
+
+
+def written(record: str) -> dict:
+    """A document with one record that is given as JSON text."""
+    return upload("2025-01-12") | {"jsontext": f'{{"snapshot_date": "{SNAPSHOT}", "uploaded_at": "{SNAPSHOT}", "loans": [{record}]}}'}
+
+
+@pytest.mark.parametrize("undeclared", ["", ', "note": 0.12345678901234567890123'])
+def test_a_value_reads_as_written_whatever_else_its_document_holds(spark, undeclared):
+    values = '"loan_number": 12345678.0, "borrower": "a\\": 1.50, b", "disbursed_amount": 1.00499999999999999999e0'
+    records = read_records(documents(spark, written(f"{{{values}{undeclared}}}")))
+    expected = [("12345678.0", 'a": 1.50, b', Decimal("1.00"))]
+    assert rows_of(records, "loan_number", "borrower", "disbursed_amount_usd") == expected
+
+
+def test_a_number_beyond_any_double_is_too_large(spark):
+    rejected = rejections(read_records(documents(spark, written('{"disbursed_amount": 1e400}'))))
+    assert rows_of(rejected, "reason", "raw_value") == [("too_large", "1e400")]
+
+
+def test_a_base_must_be_a_string_and_a_timestamp_an_integer(spark):
+    cases = {('"1.5"', "7"): None, ("1.5", "7"): "bad_envelope", ("[]", "7"): "bad_envelope"}
+    cases |= {('"USD"', stamp): "bad_envelope" for stamp in ("7.0", '"7"')}
+    for (base, stamp), defect in cases.items():
+        text = f'{{"uploaded_at": "2025-01-01 00:00:00", "data": {{"base": {base}, "timestamp": {stamp}, "rates": {{}}}}}}'
+        opened = rate_envelopes(documents(spark, rate_document("2025-01-01") | {"jsontext": text}))
+        assert rows_of(opened, "defect") == [(defect,)]

@@ -5,9 +5,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from lendmart.operators.latest import keep_latest
 from lendmart.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
-from lendmart.storage.table import BatchLog, SchemaMismatch, Table, TableSpec
-from tests.builders import frame, rows_of
+from lendmart.storage.table import BatchLog, MonthlyLog, SchemaMismatch, Table, TableSpec
+from tests.builders import frame, rows_of, stop_after_moves
 
 COLUMNS = {"key": "string", "day": "date", "version": "int"}
 STORED = [("a", "2024-01-05", 2), ("b", "2024-01-06", 2), ("c", "2024-02-01", 2)]
@@ -44,22 +45,42 @@ def test_with_a_precedence_the_greater_row_stays(spark, table):
     assert rows_of(table.read(), "key", "version") == [("a", 2), ("b", 3), ("c", 2)]
 
 
-def test_an_upsert_that_stopped_after_emptying_a_partition_loses_nothing(spark, table, monkeypatch):
-    def stop_in_mid_commit(*_):
-        rows(spark).write.mode("overwrite").parquet(f"{table.path}/period=2024-01-01")
-        raise InterruptedError
+@pytest.mark.parametrize("moves", range(4))
+def test_an_upsert_that_stopped_after_any_move_loses_nothing(spark, table, monkeypatch, moves):
+    increment = [("a", "2024-01-05", 3), ("c", "2024-02-01", 3)]
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        stop_after_moves(patch, moves)
+        table.upsert(rows(spark, *increment), "key")
+    with pytest.raises(RuntimeError, match="hasn't finished"):
+        table.read()
+    table.upsert(rows(spark, *increment), "key")
+    assert rows_of(table.read()) == [increment[0], STORED[1], increment[1]]
+
+
+def test_a_failed_rebuild_leaves_the_old_table_readable(spark, table):
+    failing = rows(spark, *STORED).withColumn("version", F.expr("IF(key = 'c', raise_error('disk full'), 9)"))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(failing)
+    assert table.exists() and rows_of(table.read()) == STORED
+
 
-    increment = rows(spark, ("a", "2024-01-05", 3))
+def test_a_rebuild_that_stopped_between_its_moves_is_finished(spark, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_overwrite", stop_in_mid_commit)
-        table.upsert(increment, "key")
-    assert rows_of(table.read()) == STORED[2:]
-    table.upsert(increment, "key")
-    assert rows_of(table.read()) == [("a", "2024-01-05", 3), *STORED[1:]]
+        stop_after_moves(patch, 1)
+        table.replace(rows(spark, STORED[0]))
+    table.recover()
+    assert rows_of(table.read()) == STORED[:1]
+
+
+def test_rows_without_a_date_have_a_partition_of_their_own(spark, table):
+    for version in (1, 2):
+        table.upsert(rows(spark, ("z", None, version)), "key")
+    assert rows_of(table.read()) == [*STORED, ("z", None, 2)]
+    assert table.periods() == [date(2024, 1, 1), date(2024, 2, 1)]
 
 
 def test_a_replaced_period_without_rows_is_emptied(spark, table):
-    table.replace_periods(rows(spark, ("z", "2024-02-02", 1)), table.periods())
+    table.replace_partitions(rows(spark, ("z", "2024-02-02", 1)), table.periods())
     assert rows_of(table.read()) == [("z", "2024-02-02", 1)]
     assert rows_of(table.read([date(2024, 1, 1), date(2030, 1, 1)])) == []
 
@@ -85,7 +106,16 @@ def test_a_replayed_batch_replaces_itself(spark, tmp_path):
     for stream, batch_id, row in [("x", 0, STORED[0]), ("x", 1, STORED[1]), ("x", 1, STORED[1]), ("y", 0, STORED[2])]:
         log.write(rows(spark, row), stream, batch_id)
     assert rows_of(log.read()) == STORED
-    assert rows_of(log.read_before("x", 1)) == STORED[:1]
+
+
+def test_a_monthly_log_folds_crowded_months_and_keeps_batches_apart(spark, tmp_path):
+    spec, january = TableSpec("", COLUMNS, partition_by="day"), [date(2024, 1, 1)]
+    log = MonthlyLog(spark, str(tmp_path / "log"), spec, lambda logged: keep_latest(logged, ["key"], ["version"]), 2)
+    for batch_id in range(7):
+        log.append(rows(spark, ("a", "2024-01-05", batch_id)), batch_id, january)
+    assert len(log.read().inputFiles()) <= 3
+    assert max(rows_of(log.read_before(6, january), "version")) == (5,)
+    assert max(rows_of(log.read(), "version")) == (6,)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):

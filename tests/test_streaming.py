@@ -1,5 +1,6 @@
 """The streams reach the batch result whatever the order of arrival, across restarts and replayed batches."""
 
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -9,10 +10,11 @@ from pyspark.errors import StreamingQueryException
 from lendmart.portfolios import IBRD
 from lendmart.session import concurrently
 from lendmart.sources.extracts import read_extract, stream_documents
+from lendmart.storage.scratch import shared_folder
 from lendmart.streaming import jobs, live_loans, monitors
 from lendmart.streaming.runner import await_all, start_batches
 from tests.awkward import awkward_tables
-from tests.builders import documents, rate_document, rows_of, statement, write_extracts
+from tests.builders import documents, rate_document, rows_of, statement, stop_after_moves, write_extracts
 from tests.comparing import assert_matches_definition
 
 STREAMS = [
@@ -139,3 +141,50 @@ def test_a_stream_follows_a_warehouses_landing_zone(spark, awkward_dir, warehous
         warehouse.landing_zone().put(documents(spark, document))
         valued = jobs.stream_local_currency_balances(spark, warehouse.root, warehouse_dir=warehouse.root)
         assert rows_of(valued, "obligation_local") == [(value,)]
+
+
+@pytest.mark.parametrize("is_journalled", [True, False])
+def test_a_month_whose_folder_is_absent_after_a_stop_comes_back(
+    spark, awkward_dir, warehouse, tmp_path, monkeypatch, is_journalled
+):
+    update = partial(live_loans.update_local_balances, warehouse, read_extract(spark, awkward_dir, "countries"))
+    loans = [report("2025-02-10", "2025-02-10", "2025-01-31"), report("2025-05-10", "2025-05-10", "2025-04-30")]
+    update(documents(spark, *loans), documents(spark), 0)
+    january = Path(warehouse.path("live.local_currency_balances"), "period=2025-01-01")
+    rates_only = documents(spark), documents(spark, rate_document("2024-11-11", AAD=2))
+    if is_journalled:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            stop_after_moves(patch, 1, within=january.name)
+            update(*rates_only, 1)
+    else:
+        january.rename(tmp_path / "lost")
+    assert not january.exists()
+    update(*rates_only, 1)
+    valued = warehouse.read("live.local_currency_balances")
+    assert rows_of(valued, "month", "obligation_local") == [("2025-01-31", 20), ("2025-04-30", 20)]
+
+
+@pytest.mark.parametrize("name", [live_loans.CURRENT_LOANS, live_loans.COUNTRY_EXPOSURE, live_loans.LOCAL_BALANCES])
+def test_one_record_leaves_most_files_untouched_and_no_scratch_folder(spark, awkward_dir, warehouse, name):
+    def take(batch_id: int, *delivered: dict) -> set[Path]:
+        arguments = [documents(spark, *delivered)]
+        if name == live_loans.LOCAL_BALANCES:
+            arguments = [read_extract(spark, awkward_dir, "countries"), *arguments, documents(spark)]
+        getattr(live_loans, "update_" + name.replace("_currency", ""))(warehouse, *arguments, batch_id)
+        return {path for path in Path(warehouse.root).rglob("*.parquet") if "_replaced" not in path.parts}
+
+    def monthly(day: str) -> dict:
+        return statement(IBRD, day, day, *(dict(loan_number=loan, loan_type="FSL", end_of_period=day) for loan in "ABCDEFG"))
+
+    before = take(0, *(monthly(f"2024-{month:02}-28") for month in range(1, 13)))
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    after = take(1, report("2024-12-28", "2025-01-05", "2024-12-28"))
+    assert len(before - after) <= 2 and len(after - before) <= 3 and len(before) >= 14
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
+def test_a_replayed_batch_does_not_move_exposure_twice(spark, warehouse):
+    first, second = report("2025-03-10", "2025-03-10", "2025-02-28"), report("2025-03-11", "2025-03-11", "2025-02-28", loan_number="B")
+    for batch_id, document in [(0, first), (1, second), (1, second)]:
+        live_loans.update_country_exposure(warehouse, documents(spark, document), batch_id)
+    assert rows_of(warehouse.read("live.country_exposure")) == [("2025-02-28", "IBRD", "AA", 2, 20, 0)]
