@@ -102,7 +102,8 @@ class LoanBook:
                 "fact_fx_rates": lambda: marts.fact_fx_rates(self.quotes),
                 "fact_loan_balances": lambda: marts.fact_loan_balances(history),
             }
-            return concurrently(self.spark, *(partial(trial.publish, f"marts.{name}", builders[name]()) for name in names))
+            writes = [partial(trial.publish, f"marts.{name}", builders[name]()) for name in names]
+            return concurrently(self.spark, *writes)
 
     def create_views(self) -> None:
         """Let the session's SQL select from the six marts, ``loan_history``, ``balances`` and ``rates``."""
@@ -145,7 +146,8 @@ class StagedLoanBook(LoanBook):
 
     def balances_of(self, *months: date) -> DataFrame:
         self.warehouse.require("staging.loan_history")
-        return monthly_balances(self.warehouse.table("staging.loan_history").read({day.replace(day=1) for day in months}))
+        periods = {day.replace(day=1) for day in months}
+        return monthly_balances(self.warehouse.table("staging.loan_history").read(periods))
 
     @cached_property
     def quotes(self) -> DataFrame:

@@ -43,7 +43,8 @@ def parse_outline(text: str, schema: str) -> Column:
     """
     is_json = f"{_is_whole('parsed')} OR exists(array({_wrapped(text, 'string')}), again -> {_is_whole('again')})"
     outcome = f"is_json -> struct(is_json AS is_json, IF(is_json, parsed.{_START}['{_START}'], NULL) AS json)"
-    return F.expr(f"inline(transform(array({_wrapped(text, schema)}), parsed -> transform(array({is_json}), {outcome})[0]))")
+    judged = f"parsed -> transform(array({is_json}), {outcome})[0]"
+    return F.expr(f"inline(transform(array({_wrapped(text, schema)}), {judged}))")
 
 
 def parse_values(text: str, schema: str) -> Column:

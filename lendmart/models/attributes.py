@@ -26,11 +26,11 @@ PRODUCT_LINES = {
 # Words that tell a borrower's type, in English, French and Spanish. The first type that a name mentions wins, so a
 # municipal bank is a bank, and a ministry of railways no company.
 TYPE_WORDS = {
-    "central_government": ["ministry", "ministere", "ministerio", "secretaria", "treasury", "tresor", "tesoro", "erario"],
+    "central_government": ["ministry", "ministere", "ministerio", "secretaria", "treasury", "tresor", "erario"],
     "financial_institution": ["bank", "banque", "banco", "fund", "fonds", "fondo", "credit", "credito", "caisse"],
     "company": ["company", "corporation", "holding", "ltd", "limited", "inc", "societe", "empresa", "operator"],
     "public_agency": ["agency", "agence", "agencia", "authority", "board", "commission", "institute", "trust"],
-    "local_government": ["municipality", "municipalite", "municipio", "city", "ville", "province", "county", "district"],
+    "local_government": ["municipality", "municipalite", "municipio", "city", "ville", "province", "district"],
 }
 # Words that only suggest a type, and count if none of the above occurs.
 SECTOR_WORDS = {
@@ -66,11 +66,13 @@ def loan_attributes(loan_rows: DataFrame) -> DataFrame:
     lines = F.map_from_arrays(F.lit(list(PRODUCT_LINES)), F.lit(list(PRODUCT_LINES.values())))
     line = F.when(F.col("latest.source_system") == IDA.name, "Credit").otherwise(lines[F.col("latest.loan_type")])
     fiscal_year = F.year(F.add_months("latest.board_approval_date", 6)).alias("approval_fiscal_year")
-    return loans.select(loan_id(), "loan_number", "latest.loan_type", line.alias("product_line"), "interest_rate_type", fiscal_year)
+    return loans.select(
+        loan_id(), "loan_number", "latest.loan_type", line.alias("product_line"), "interest_rate_type", fiscal_year
+    )
 
 
 def borrower_types(borrowers: DataFrame) -> DataFrame:
-    """Each row of the borrower dimension with its ``borrower_type``, or ``unknown``, and the ``type_word`` that told it.
+    """Each borrower with its ``borrower_type``, or ``unknown``, and the ``type_word`` in its name that told it.
 
     Case, accents, punctuation and usual abbreviations don't matter. A word spelled right beats a misspelled one.
     """

@@ -67,7 +67,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
 def _simple_graph(edges: DataFrame) -> tuple[DataFrame, int]:
     """The edges without direction, loops or repeats, and their number."""
     ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-    stored, totals = materialize_measured(ordered.where("source != target").distinct(), "edges", F.count("*").alias("n"))
+    distinct = ordered.where("source != target").distinct()
+    stored, totals = materialize_measured(distinct, "edges", F.count("*").alias("n"))
     return stored, totals["n"] or 0
 
 
@@ -78,7 +79,8 @@ def _pick_leaders(edges: DataFrame, seed: int) -> DataFrame:
     between gather all spokes of a hub at once.
     """
     pairs = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
-    neighbour, itself = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("name")) for end in ("neighbour", "node"))
+    ends = F.col("neighbour"), F.col("node")
+    neighbour, itself = (F.struct(F.xxhash64(F.lit(seed), end), end.alias("name")) for end in ends)
     leader = F.min(neighbour if seed % 2 else F.least(neighbour, itself))["name"].alias("leader")
     return materialize(pairs.groupBy("node").agg(leader, F.collect_set(salt("neighbour")).alias("salts")), "leaders")
 

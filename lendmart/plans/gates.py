@@ -76,7 +76,8 @@ def build_behind_gates(
             judged = rates.judged_quotes(entries).selectExpr("object_key || ' ' || quote_currency AS subject", "reason")
             yield _count_failures(judged.distinct(), tolerated_share)
 
-        build.build_warehouse(draft, source.loan_documents, source.fx_documents, countries, economies, full_refresh=True)
+        delivered = source.loan_documents, source.fx_documents
+        build.build_warehouse(draft, *delivered, countries, economies, full_refresh=True)
         with cached(keys.key_findings(StagedLoanBook(draft).star)) as found:
             statuses = [check.status for check in keys.summarize(found).collect()]
             subject = "concat_ws(' ', table_name, column_name, key) AS subject"

@@ -45,7 +45,8 @@ def land_loan_files(
         loan_files = loan_files.where(F.col("file_name").isin(*file_names))
     has_archive = has_extract(spark, data_dir, "loan_documents")
     archive = read_extract(spark, data_dir, "loan_documents") if has_archive else None
-    return landing.land_statement_files(Warehouse(spark, warehouse_dir), loan_files, run_day or utc_now().date(), archive)
+    run_day = run_day or utc_now().date()
+    return landing.land_statement_files(Warehouse(spark, warehouse_dir), loan_files, run_day, archive)
 
 
 def land_fx_responses(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

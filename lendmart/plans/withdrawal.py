@@ -34,7 +34,8 @@ def withdraw_uploads(
     in_range = documents.where(IBRD_FEED.upload_time().cast("date").between(first_day, last_day))
     sound = statement_envelopes(in_range).where("defect IS NULL").select("object_key", "uploaded_at").distinct()
     warehouse.table(staging.WITHDRAWN).add_missing(sound)
-    concurrently(warehouse.spark, *(partial(_correct, warehouse, each, documents, past.get(each)) for each in PORTFOLIOS))
+    corrections = [partial(_correct, warehouse, each, documents, past.get(each)) for each in PORTFOLIOS]
+    concurrently(warehouse.spark, *corrections)
     build.build_loan_marts(warehouse)
 
     withdrawn = warehouse.read(staging.WITHDRAWN).where(F.col("uploaded_at").between(first_day, last_day))

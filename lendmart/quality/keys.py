@@ -31,7 +31,7 @@ _KEPT_APART = ("dim_countries", "dim_date")
 
 
 def key_findings(star: Star) -> DataFrame:
-    """Per check and ``key``, how many rows were checked and how many failed. A null reference points nowhere, and passes.
+    """Per check and ``key``, how many rows were checked and how many failed. A null reference is no orphan.
 
     Keys and references are counted together in one aggregation, so each table is read once and nothing is joined.
     """
@@ -54,7 +54,8 @@ def key_findings(star: Star) -> DataFrame:
         for table, key, check, applies, fails in _checks()
     )
     return (
-        counted.selectExpr(f"inline(array({findings})) AS (table_name, column_name, check_name, checked_count, fails)", "key")
+        counted.selectExpr(f"inline(array({findings}))", "key")
+        .toDF("table_name", "column_name", "check_name", "checked_count", "fails", "key")
         .where("checked_count > 0")
         .selectExpr("* EXCEPT (fails)", "IF(fails, checked_count, 0) AS failed_count")
     )

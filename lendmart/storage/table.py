@@ -37,7 +37,7 @@ class SchemaMismatch(ValueError):
 class TableSpec:
     """A table's declaration.
 
-    With ``partition_by``, it has one folder per month or year of that date or, with ``buckets``, per hash of that column.
+    With ``partition_by``, it has a folder per month or year of that date or, with ``buckets``, per hash of it.
     """
 
     description: str
@@ -216,7 +216,12 @@ class MonthlyLog(Table):
     _FILE_BYTES = 16 << 20
 
     def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, reduce: Callable[[DataFrame], DataFrame], spare_files: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        spec: TableSpec,
+        reduce: Callable[[DataFrame], DataFrame],
+        spare_files: int = 16,
     ):
         super().__init__(spark, path, replace(spec, columns=spec.columns | {"batch_id": "bigint"}))
         self._reduce = reduce

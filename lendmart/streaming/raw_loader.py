@@ -52,7 +52,8 @@ def _day_in_key() -> Column:
 def _first_deliveries(documents: DataFrame, keys: DataFrame, known: DataFrame) -> DataFrame:
     """One copy of each document whose key isn't known. Of the texts, only those delivered twice are shuffled."""
     is_known = known.selectExpr("object_key", "true AS is_known").distinct()
-    contested = keys.join(is_known, "object_key", "left").where("count > 1 OR is_known").select("object_key", "is_known")
+    marked = keys.join(is_known, "object_key", "left")
+    contested = marked.where("count > 1 OR is_known").select("object_key", "is_known")
     if not (count := contested.count()):
         return documents
     single = documents.join(broadcast_if_few(contested, count), "object_key", "left_anti")

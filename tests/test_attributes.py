@@ -4,7 +4,8 @@ from tests.builders import frame, loan_rows, month, rows_of
 
 def test_a_loans_attributes_follow_its_latest_row_and_all_its_balances(spark):
     def loan(number: str, rates: list, **fields) -> list[dict]:
-        return [dict(loan_number=number, end_of_period=month(at), interest_rate=rate, **fields) for at, rate in enumerate(rates)]
+        own = dict(loan_number=number, **fields)
+        return [dict(own, end_of_period=month(index), interest_rate=rate) for index, rate in enumerate(rates)]
 
     rows = [
         *loan("fixed", [2, None, 2], loan_type="SCPM", board_approval_date="2019-06-30"),

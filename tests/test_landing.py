@@ -70,7 +70,8 @@ def test_a_file_that_another_tool_put_there_keeps_its_name(warehouse):
 
 def test_a_file_is_stamped_with_the_current_day_in_utc(spark, tmp_path, warehouse):
     started = utc_now().date()
-    jobs.land_loan_files(spark, write_extracts(tmp_path, loan_files=[(Path(KEY).name, BODY)]), warehouse_dir=warehouse.root)
+    data_dir = write_extracts(tmp_path, loan_files=[(Path(KEY).name, BODY)])
+    jobs.land_loan_files(spark, data_dir, warehouse_dir=warehouse.root)
     assert started <= date.fromisoformat(json.loads(landed(warehouse)[KEY])["uploaded_at"]) <= utc_now().date()
 
 

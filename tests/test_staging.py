@@ -97,7 +97,8 @@ def test_a_merge_that_stopped_ends_in_the_same_table(spark, awkward_dir, warehou
 
 def written(record: str) -> dict:
     """A document with one record that is given as JSON text."""
-    return upload("2025-01-12") | {"jsontext": f'{{"snapshot_date": "{SNAPSHOT}", "uploaded_at": "{SNAPSHOT}", "loans": [{record}]}}'}
+    empty = upload("2025-01-12")
+    return empty | {"jsontext": empty["jsontext"].replace("[]", f"[{record}]")}
 
 
 @pytest.mark.parametrize("undeclared", ["", ', "note": 0.12345678901234567890123'])
@@ -117,6 +118,7 @@ def test_a_base_must_be_a_string_and_a_timestamp_an_integer(spark):
     cases = {('"1.5"', "7"): None, ("1.5", "7"): "bad_envelope", ("[]", "7"): "bad_envelope"}
     cases |= {('"USD"', stamp): "bad_envelope" for stamp in ("7.0", '"7"')}
     for (base, stamp), defect in cases.items():
-        text = f'{{"uploaded_at": "2025-01-01 00:00:00", "data": {{"base": {base}, "timestamp": {stamp}, "rates": {{}}}}}}'
+        data = f'{{"base": {base}, "timestamp": {stamp}, "rates": {{}}}}'
+        text = f'{{"uploaded_at": "2025-01-01 00:00:00", "data": {data}}}'
         opened = rate_envelopes(documents(spark, rate_document("2025-01-01") | {"jsontext": text}))
         assert rows_of(opened, "defect") == [(defect,)]

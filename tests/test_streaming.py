@@ -174,7 +174,8 @@ def test_one_record_leaves_most_files_untouched_and_no_scratch_folder(spark, awk
         return {path for path in Path(warehouse.root).rglob("*.parquet") if "_replaced" not in path.parts}
 
     def monthly(day: str) -> dict:
-        return statement(IBRD, day, day, *(dict(loan_number=loan, loan_type="FSL", end_of_period=day) for loan in "ABCDEFG"))
+        loans = [dict(loan_number=number, loan_type="FSL", end_of_period=day) for number in "ABCDEFG"]
+        return statement(IBRD, day, day, *loans)
 
     before = take(0, *(monthly(f"2024-{month:02}-28") for month in range(1, 13)))
     scratch = set(Path(shared_folder(spark)).iterdir())
@@ -184,7 +185,8 @@ def test_one_record_leaves_most_files_untouched_and_no_scratch_folder(spark, awk
 
 
 def test_a_replayed_batch_does_not_move_exposure_twice(spark, warehouse):
-    first, second = report("2025-03-10", "2025-03-10", "2025-02-28"), report("2025-03-11", "2025-03-11", "2025-02-28", loan_number="B")
+    first = report("2025-03-10", "2025-03-10", "2025-02-28")
+    second = report("2025-03-11", "2025-03-11", "2025-02-28", loan_number="B")
     for batch_id, document in [(0, first), (1, second), (1, second)]:
         live_loans.update_country_exposure(warehouse, documents(spark, document), batch_id)
     assert rows_of(warehouse.read("live.country_exposure")) == [("2025-02-28", "IBRD", "AA", 2, 20, 0)]
