@@ -52,7 +52,9 @@ def top_k(queries: DataFrame, data: DataFrame, k: int, block_bytes: int = 2 << 2
         found = np.nonzero(search.scores > -np.inf)
         return hits_table(tree.ids[found[0]], search.ids[found], search.scores[found])
 
-    by_lane = trees(asking, query_blocks).selectExpr("block AS asker", f"explode(sequence(0L, {lanes - 1})) AS lane", "tree")
+    by_lane = trees(asking, query_blocks).selectExpr(
+        "block AS asker", f"explode(sequence(0L, {lanes - 1})) AS lane", "tree"
+    )
     by_asker = trees(searched, data_blocks).selectExpr(
         f"explode(sequence(0L, {query_blocks - 1})) AS asker", f"block % {lanes} AS lane", "tree"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lendmart.llm import arrays
 from lendmart.llm.steps import store, store_measured
-from lendmart.llm.vectors import HITS_SCHEMA, Vectors, as_matrix, best_hits, hits_table, in_blocks
+from lendmart.llm.vectors import HITS_SCHEMA, Vectors, as_matrix, best_hits, block_of, hits_table, in_blocks
 from lendmart.llm.workers import ship_library
 from lendmart.operators.joins import union_all
 
@@ -34,11 +34,12 @@ def search_graph(queries: DataFrame, graph: Vectors, k: int, beam: int = 256) ->
     """
     ship_library(queries.sparkSession)
     asking, width = Vectors.of(queries, keep_zero=False), max(beam, k + 1)
-    blocks, query_blocks, dimensions = graph.blocks(_NODES_PER_BLOCK), asking.blocks(_QUERIES_PER_BLOCK), graph.dimensions
+    blocks, query_blocks = graph.blocks(_NODES_PER_BLOCK), asking.blocks(_QUERIES_PER_BLOCK)
+    dimensions = graph.dimensions
 
     @F.arrow_udf("long")
-    def block_of(ids: pa.Array) -> pa.Array:
-        return pa.array(_block_of(ids.to_numpy(), blocks))
+    def home(ids: pa.Array) -> pa.Array:
+        return pa.array(block_of(ids.to_numpy(), blocks))
 
     def enter(nodes: pa.Table, askers: pa.Table) -> pa.Table:
         return _enter(nodes, askers, dimensions)
@@ -50,9 +51,9 @@ def search_graph(queries: DataFrame, graph: Vectors, k: int, beam: int = 256) ->
         candidates = arrays.unpack(requests["candidates"].combine_chunks(), np.int64)
         return _score(nodes, requests, *candidates, requests["to_beat"].to_numpy(), dimensions)
 
-    nodes = store(graph.rows.select(block_of("vec_id").alias("block"), "vec_id", "vector"), "node-blocks").groupBy("block")
+    nodes = store(graph.rows.select(home("vec_id").alias("block"), "vec_id", "vector"), "node-blocks").groupBy("block")
     askers = asking.rows.withColumnRenamed("vec_id", "query_id")
-    entering = askers.withColumn("block", block_of("query_id")).groupBy("block")
+    entering = askers.withColumn("block", home("query_id")).groupBy("block")
     seen, arrived = nodes.cogroup(entering).applyInArrow(enter, HITS_SCHEMA).withColumn("is_new", F.lit(True)), []
     while True:
         beams, progress = store_measured(_narrow(seen, width), "beams", F.bool_or("is_new").alias("is_moving"))
@@ -62,7 +63,8 @@ def search_graph(queries: DataFrame, graph: Vectors, k: int, beam: int = 256) ->
         reached = beams.where("is_new").join(graph.rows, "vec_id").select("query_id", "to_beat", "neighbours")
         own, reached = (in_blocks(side, query_blocks, "query_id").groupBy("block") for side in (askers, reached))
         requests = own.cogroup(reached).applyInArrow(route, _REQUESTS_SCHEMA)
-        hits = nodes.cogroup(requests.groupBy("block")).applyInArrow(answer, HITS_SCHEMA).withColumn("is_new", F.lit(True))
+        answers = nodes.cogroup(requests.groupBy("block")).applyInArrow(answer, HITS_SCHEMA)
+        hits = answers.withColumn("is_new", F.lit(True))
         seen = hits.unionByName(beams.where("is_moving").selectExpr("query_id", "vec_id", "score", "false AS is_new"))
 
 
@@ -85,10 +87,6 @@ def _narrow(seen: DataFrame, width: int) -> DataFrame:
     return best_hits(distinct, width).withColumns({"to_beat": last, "is_moving": F.max("is_new").over(of_query)})
 
 
-def _block_of(ids: np.ndarray, blocks: int) -> np.ndarray:
-    return (arrays.scramble(ids) % np.uint64(blocks)).astype(np.int64)
-
-
 def _enter(nodes: pa.Table, askers: pa.Table, dimensions: int) -> pa.Table:
     """Score each query against a few nodes spread evenly over its block, beginning where its own id would stand."""
     ids = np.sort(nodes["vec_id"].to_numpy())
@@ -105,15 +103,17 @@ def _route(askers: pa.Table, reached: pa.Table, blocks: int) -> pa.Table:
     query_ids, requests = reached["query_id"].to_numpy(), []
     for start, stop in pairwise(arrays.run_offsets(query_ids).tolist()):
         candidates = arrays.distinct(neighbours[offsets[start] : offsets[stop]])
-        homes = _block_of(candidates, blocks)
+        homes = block_of(candidates, blocks)
         by_home = np.argsort(homes, kind="stable")
         candidates, homes = candidates[by_home], homes[by_home]
-        requests += [(start, homes[a], candidates[a:b].tobytes()) for a, b in pairwise(arrays.run_offsets(homes).tolist())]
+        for first, last in pairwise(arrays.run_offsets(homes).tolist()):
+            requests.append((start, homes[first], candidates[first:last].tobytes()))
 
     rows, homes, candidates = zip(*requests) if requests else ((), (), ())
     rows = np.array(rows, np.int64)
     vectors = askers["vector"].take(np.searchsorted(askers["query_id"].to_numpy(), query_ids[rows]))
-    columns = pa.array(homes, pa.int64()), query_ids[rows], vectors, reached["to_beat"].take(rows), pa.array(candidates, pa.binary())
+    homes, candidates = pa.array(homes, pa.int64()), pa.array(candidates, pa.binary())
+    columns = homes, query_ids[rows], vectors, reached["to_beat"].take(rows), candidates
     return pa.table(list(columns), names=["block", "query_id", "vector", "to_beat", "candidates"])
 
 

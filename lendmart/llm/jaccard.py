@@ -23,10 +23,10 @@ from xxhash import xxh3_128_digest
 from lendmart.llm import arrays
 from lendmart.llm.prefix_filters import least_overlap, spanning_links
 from lendmart.llm.shingles import shingle_sets
-from lendmart.llm.steps import key_lookup, store, store_counted, store_measured
+from lendmart.llm.steps import store, store_counted, store_measured
 from lendmart.llm.workers import text_or_empty, with_computed
 from lendmart.operators.graph import connected_components
-from lendmart.operators.joins import null_safe_join
+from lendmart.operators.joins import broadcast_if_few, null_safe_join
 from lendmart.operators.salting import salted_lookup, with_group_totals
 
 # What tells rows apart, even if an id is null or repeated.
@@ -58,7 +58,8 @@ def jaccard_components(
     profiles = store(profiled.drop("text").withColumn("node", F.monotonically_increasing_id()), "shingle-profiles")
 
     smallest = F.min("node").alias("node"), F.min("doc_id").alias("first_id")
-    classes = store(profiles.where("size > 0").groupBy("digest").agg(*smallest, F.count("*").alias("copies")), "classes")
+    classes = profiles.where("size > 0").groupBy("digest").agg(*smallest, F.count("*").alias("copies"))
+    classes = store(classes, "classes")
     sets = _whole_sets(texts, _screen(profiles, classes), width)
     components = _connect(_tiled(sets, percent, tile_tokens), percent, random_orders, tile_tokens)
 
@@ -84,10 +85,10 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     surplus, totals = store_measured(surplus, "duplicates", F.bool_or("is_first").alias("has_repeats"))
 
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row"))
-    kept = null_safe_join(rows, key_lookup(surplus, totals["rows"] or 0), _ROW_KEY, "left_anti")
+    kept = null_safe_join(rows, broadcast_if_few(surplus, totals["rows"] or 0), _ROW_KEY, "left_anti")
     if totals["has_repeats"]:
-        repeated = null_safe_join(rows, key_lookup(surplus.where("is_first"), totals["rows"]), _ROW_KEY, "left_semi")
-        kept = kept.unionByName(repeated.dropDuplicates(_ROW_KEY))
+        repeated = broadcast_if_few(surplus.where("is_first"), totals["rows"])
+        kept = kept.unionByName(null_safe_join(rows, repeated, _ROW_KEY, "left_semi").dropDuplicates(_ROW_KEY))
     return kept.select("row.*")
 
 
@@ -117,7 +118,8 @@ def _screen(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     """The row key and ``node`` of each distinct set that passes the filter of the order by hash."""
     firsts = classes.where("copies > 1").selectExpr("digest", "node AS first")
     copies = profiles.join(firsts, "digest").where("node != first").select("node")
-    distinct = profiles.where("size > 0").join(key_lookup(*store_counted(copies, "copies")), "node", "left_anti")
+    copies = broadcast_if_few(*store_counted(copies, "copies"))
+    distinct = profiles.where("size > 0").join(copies, "node", "left_anti")
     unshared = (
         distinct.select("node", F.explode("prefix").alias("token"))
         .groupBy("token")
@@ -127,7 +129,7 @@ def _screen(profiles: DataFrame, classes: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("unshared"))
     )
     passed = distinct.join(unshared, "node", "left").where("coalesce(unshared, 0) <= most_unshared")
-    return key_lookup(*store_counted(passed.select(*_ROW_KEY, "node"), "screened"))
+    return broadcast_if_few(*store_counted(passed.select(*_ROW_KEY, "node"), "screened"))
 
 
 def _whole_sets(texts: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
@@ -170,7 +172,11 @@ def _connect(sets: DataFrame, percent: int, random_orders: int, tile_tokens: int
     compare = partial(_compare, sets, percent=percent, random_orders=random_orders, tile_tokens=tile_tokens)
     prefix = F.slice("tokens", 1, (F.size("tokens") - _least_overlap(percent) + 1).cast("int"))
     postings = sets.select("node", "size", "tile", F.size("tokens").alias("shared"), F.posexplode(prefix)).selectExpr(
-        "node", "size", "tile", "col AS token", f"(shared - pos) * {100 + percent}L DIV {percent} - size AS largest_partner"
+        "node",
+        "size",
+        "tile",
+        "col AS token",
+        f"(shared - pos) * {100 + percent}L DIV {percent} - size AS largest_partner",
     )
     # A pseudo-random holder leads each token, and so probably belongs to the largest group among them.
     leader = F.min_by("node", F.xxhash64("node")).alias("leader"), F.min_by("tile", F.xxhash64("node")).alias("host")

@@ -33,14 +33,17 @@ def exact_neighbours(spark: SparkSession, data_dir: str, *, k: int = 20) -> Data
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, *, model_path: str | None = None) -> DataFrame:
     """Encode and decode every document, and return its token count and digests of the ids and the decoded text."""
     return pieces.round_trip(read_documents(spark, data_dir), model_path).selectExpr(
-        "doc_id", "length(ids) DIV 4 AS n_tokens", "sha2(ids, 256) AS ids_sha256", "sha2(decoded, 256) AS decoded_sha256"
+        "doc_id",
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name each document's confirmed licence families, and its likeliest notice, confirmed or not, if it has one."""
     docs = read_documents(spark, data_dir)
-    ranked = F.transform("notices", lambda notice: F.struct(notice.is_confirmed, notice.probability, notice.alias("notice")))
+    ranked = F.transform("notices", lambda each: F.struct(each.is_confirmed, each.probability, each.alias("notice")))
     scanned = licences.scan_licences(docs, licences.fit_licences(docs)).withColumn("best", F.array_max(ranked).notice)
     return scanned.selectExpr(
         "doc_id",
@@ -73,7 +76,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_shards(spark: SparkSession, data_dir: str, *, shards: int = 8) -> DataFrame:
     """Deal the documents into shards of nearly equal bytes, in a pseudo-random order with equal texts adjacent."""
     records = read_documents(spark, data_dir).select(
-        "doc_id", sharding.text_size().alias("size"), F.crc32("text").alias("text_crc32"), F.xxhash64("text").alias("key")
+        "doc_id",
+        sharding.text_size().alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.xxhash64("text").alias("key"),
     )
     return sharding.assign_shards(records, shards, F.col("key"), F.col("size"), F.col("doc_id")).selectExpr(
         "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"

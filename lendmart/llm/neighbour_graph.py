@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.llm import arrays
-from lendmart.llm.steps import key_lookup, store, store_counted, store_measured
+from lendmart.llm.steps import store, store_counted, store_measured
 from lendmart.llm.vectors import Vectors, as_matrix, in_blocks
 from lendmart.llm.workers import ship_library
+from lendmart.operators.joins import broadcast_if_few
 
 _GRAPH_SCHEMA = "vec_id long, code binary, scale double, neighbours array<long>, scores array<double>, is_new array<boolean>"
 _OFFERS_SCHEMA = "vec_id long, neighbours array<long>, scores array<double>"
@@ -65,7 +66,7 @@ def _neighbourhoods(graph: DataFrame, largest: int, seed: int) -> DataFrame:
     return (
         _edges(graph)
         .selectExpr("stack(2, vec_id, neighbour, neighbour, vec_id) AS (centre, vec_id)", "is_new")
-        .join(key_lookup(*store_counted(hubs, "hubs")), "centre", "left")
+        .join(broadcast_if_few(*store_counted(hubs, "hubs")), "centre", "left")
         .selectExpr(f"xxhash64(centre, pmod(xxhash64(vec_id, centre, {seed}), parts)) AS meeting", "vec_id", "is_new")
     )
 

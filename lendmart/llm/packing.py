@@ -139,10 +139,10 @@ def _merge_leftovers(pieces: DataFrame, capacity: int) -> DataFrame:
         pieces.withColumn("first_id", F.expr(f"sequence_id - sequence_id % {group_ids} + {1 << _SEQUENCE_BITS - 1}"))
         .withColumn("length", F.expr(f"length(ids) DIV {_ID_BYTES}"))
         .withColumn("position", F.sum("length").over(in_group) - F.col("length"))
-        .withColumn("number", F.expr(f"explode(sequence(position DIV {capacity}, (position + length - 1) DIV {capacity}))"))
+        .selectExpr("*", f"explode(sequence(position DIV {capacity}, (position + length - 1) DIV {capacity})) number")
     )
     shift = F.col("position") - F.col("number") * capacity
     offset, skipped = F.greatest(shift, F.lit(0)), F.greatest(-shift, F.lit(0))
     part = F.substring("ids", (skipped * _ID_BYTES + 1).cast("int"), ((capacity - offset) * _ID_BYTES).cast("int"))
-    moved = {"start": F.col("start") + skipped, "ids": part, "sequence_id": F.expr("first_id + number"), "offset": offset}
+    moved = dict(start=F.col("start") + skipped, ids=part, sequence_id=F.expr("first_id + number"), offset=offset)
     return laid_out.withColumns(moved).select(*pieces.columns)

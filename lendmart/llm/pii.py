@@ -35,7 +35,7 @@ _BLOCK = 256
 
 
 def truncate(term: Column) -> Column:
-    """Generalise a term to its first three characters, as is done with postcodes. Shorter terms have no broader form."""
+    """Generalise a term to its first three characters, as is done with postcodes. A shorter one has no broader form."""
     return F.when(F.length(term) > 3, F.concat(F.substring(term, 1, 3), F.lit("*")))
 
 
@@ -77,7 +77,7 @@ def sanitise(
 
 def _find_entities(docs: DataFrame) -> DataFrame:
     """``doc``, ``kind``, ``start``, ``end`` and the normalized ``entity`` of each match that passes its kind's test."""
-    matches = union_all(_matches(docs, F.lit(pattern)).withColumn("kind", F.lit(kind)) for kind, pattern in PATTERNS.items())
+    matches = union_all(_matches(docs, F.lit(PATTERNS[kind])).withColumn("kind", F.lit(kind)) for kind in PATTERNS)
     kind, digits = F.col("kind"), F.regexp_replace("value", "[^0-9]", "")
     is_valid = (
         F.when(kind == "ip", F.forall(F.split("value", r"\."), lambda part: part.try_cast("int") <= 255))
@@ -117,7 +117,7 @@ def _with_context(mentions: DataFrame, docs: DataFrame, reach: int) -> DataFrame
         return mention.withField("terms", _terms(F.regexp_replace(context, rf"\A{_IN_TERM}++|{_IN_TERM}++\z", "")))
 
     by_doc = mentions.groupBy("doc").agg(F.collect_list(F.struct("kind", "start", "end", "entity")).alias("mentions"))
-    with_terms = let(_blocks("text"), lambda blocks: F.transform("mentions", lambda mention: surrounded(blocks, mention)))
+    with_terms = let(_blocks("text"), lambda blocks: F.transform("mentions", lambda each: surrounded(blocks, each)))
     return docs.join(by_doc, "doc").select("doc", F.inline_outer(with_terms))
 
 
@@ -146,7 +146,8 @@ def _risky_terms(
     information = F.ln(F.lit(corpus["documents"] or 1) / F.col("with_entity"))
     disclosed = information + F.ln(F.col("with_both") / F.col("with_term"))
     counted = together.join(entities, "entity").join(frequencies, "term")
-    return store(counted.where((disclosed > 0) & (disclosed >= threshold * information)).select("entity", "term"), "pii-risks")
+    risky = counted.where((disclosed > 0) & (disclosed >= threshold * information))
+    return store(risky.select("entity", "term"), "pii-risks")
 
 
 def _find_terms(
@@ -179,7 +180,9 @@ def _find_terms(
 def _rewrite(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``row``, ``spans`` and ``sanitised``. Terms inside an entity's span aren't listed."""
     rank = F.array_position(F.lit(KINDS), F.col("kind"))
-    earlier = Window.partitionBy("doc").orderBy("start", F.desc("end"), "rank").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("doc").orderBy("start", F.desc("end"), "rank")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    span, change = F.struct("kind", "start", "end").alias("span"), F.struct("hidden_to", "start", "replacement")
     is_exposed = F.col("end") > F.col("hidden_to")
     by_doc = (
         spans.withColumn("rank", rank)
@@ -187,8 +190,8 @@ def _rewrite(docs: DataFrame, spans: DataFrame) -> DataFrame:
         .where(is_exposed | F.col("kind").isin(*PATTERNS))
         .groupBy("doc")
         .agg(
-            F.sort_array(F.collect_list(F.struct("rank", F.struct("kind", "start", "end").alias("span")))).alias("listed"),
-            F.sort_array(F.collect_list(F.when(is_exposed, F.struct("hidden_to", "start", "replacement")))).alias("edits"),
+            F.sort_array(F.collect_list(F.struct("rank", span))).alias("listed"),
+            F.sort_array(F.collect_list(F.when(is_exposed, change))).alias("edits"),
             F.max("end").alias("last_end"),
         )
     )
@@ -196,7 +199,7 @@ def _rewrite(docs: DataFrame, spans: DataFrame) -> DataFrame:
     def edited(blocks: Column, edit: Column) -> Column:
         return F.concat(_excerpt(blocks, edit.hidden_to, F.greatest(edit.start, edit.hidden_to)), edit.replacement)
 
-    head = let(_blocks("text"), lambda blocks: F.array_join(F.transform("edits", lambda edit: edited(blocks, edit)), ""))
+    head = F.array_join(let(_blocks("text"), lambda parts: F.transform("edits", lambda edit: edited(parts, edit))), "")
     rewritten = F.concat(head, F.substr("text", F.col("last_end") + 1))
     return docs.join(by_doc, "doc", "left").select(
         "row",

@@ -1,6 +1,7 @@
 """Building blocks of the operators' Spark plans."""
 
 import json
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 from lendmart.storage.scratch import materialize_measured
 
 _RELEASE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-# As a hash table, this many rows of a few integers take about 100 MB.
-_BROADCAST_ROWS = 1_000_000
+# Per session, how many steps are running, and what the setting was before the first of them.
+_RUNNING_STEPS: dict[SparkSession, tuple[int, str]] = {}
+_STEPS_LOCK = threading.Lock()
 
 
 def store(rows: DataFrame, label: str) -> DataFrame:
@@ -33,15 +35,10 @@ def store_measured(rows: DataFrame, label: str, *aggregates: Column) -> tuple[Da
     Nothing can need the step's shuffle files afterwards, so Spark is told to release them at once. Otherwise
     those of all passes of an iterative operator would be on disk together.
     """
-    with _setting(rows.sparkSession, _RELEASE_SHUFFLE_FILES, "true"):
+    with _releasing_shuffle_files(rows.sparkSession):
         return materialize_measured(rows, label, F.count("*").alias("rows"), *aggregates)
 
 
-def key_lookup(keys: DataFrame, rows: int) -> DataFrame:
-    """Counted rows of a few integers, as the side of a join to texts: broadcast if few, otherwise shuffled."""
-    return F.broadcast(keys) if rows <= _BROADCAST_ROWS else keys
-
-
 def bounded_sample(rows: DataFrame, most: int) -> DataFrame:
     """At most so many distinct rows, chosen by their hash. A filter goes first, so that few rows are ranked."""
     draw = uniform(*rows.columns)
@@ -60,7 +57,7 @@ def unused_name(rows: DataFrame) -> str:
 
 
 def constant(value: list | dict, data_type: str) -> Column:
-    """A list or dictionary as one literal, however long and nested. ``lit`` would make an expression of each element."""
+    """A list or dictionary of any size and depth as one literal. ``lit`` would make an expression of each element."""
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
@@ -70,10 +67,16 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    usual = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _releasing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    def count_steps(change: int) -> None:
+        with _STEPS_LOCK:
+            running, usual = _RUNNING_STEPS.pop(spark, None) or (0, spark.conf.get(_RELEASE_SHUFFLE_FILES))
+            if running := running + change:
+                _RUNNING_STEPS[spark] = running, usual
+            spark.conf.set(_RELEASE_SHUFFLE_FILES, "true" if running else usual)
+
+    count_steps(1)
     try:
         yield
     finally:
-        spark.conf.set(key, usual)
+        count_steps(-1)

@@ -100,7 +100,8 @@ class Network:
             )
             by_embedding[0] = 0
             by_filter = windows.T @ by_response * _WITHIN_WIDTH
-            return Network(by_embedding, by_filter, by_local.sum(axis=0), by_logit @ features, by_logit.sum(keepdims=True))
+            by_weight, by_bias = by_logit @ features, by_logit.sum(keepdims=True)
+            return Network(by_embedding, by_filter, by_local.sum(axis=0), by_weight, by_bias)
 
         return (features * self.weights).sum(axis=1) + self.bias, gradient
 

@@ -142,7 +142,7 @@ def _fit(examples: pa.Table, languages: LanguageModel) -> ToxicityModel:
 
 
 def _chance_of_abuse(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
-    """The probability that a word is abusive rather than neutral, given in how many documents of each kind it occurs."""
+    """How likely a word is abusive rather than neutral, given in how many documents of each kind it occurs."""
     for_toxic = np.log(_TOXIC_IF_ABUSIVE / toxic_share)
     for_clean = np.log((1 - _TOXIC_IF_ABUSIVE) / (1 - toxic_share))
     return sigmoid(np.log(_ABUSIVE_WORDS) + toxic * for_toxic + clean * for_clean)

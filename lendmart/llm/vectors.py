@@ -46,6 +46,11 @@ def in_blocks(rows: DataFrame, blocks: int, *keys: str) -> DataFrame:
     return rows.withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(blocks)))
 
 
+def block_of(ids: np.ndarray, blocks: int) -> np.ndarray:
+    """The block in which each node lives, for tasks that address messages to it."""
+    return (arrays.scramble(ids) % np.uint64(blocks)).astype(np.int64)
+
+
 def as_matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
     """Vectors as rows, cut or filled up with zeros to the given length."""
     values, offsets = arrays.from_lists(vectors)
