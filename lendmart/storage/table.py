@@ -54,10 +54,6 @@ class TableSpec:
     def partition_column(self) -> str:
         return BUCKET if self.buckets else PERIOD
 
-    @property
-    def partition_ddl(self) -> str | None:
-        return self.partition_by and f"{self.partition_column} {'int' if self.buckets else 'date'}"
-
     def partition(self) -> Column:
         if self.buckets:
             return F.pmod(F.xxhash64(self.partition_by), self.buckets).cast("int")
@@ -89,8 +85,8 @@ class Table:
         self._replaced = f"{parent}/_replaced/{name}"
 
     def exists(self) -> bool:
-        """Whether a write ever finished."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        """Whether a write ever finished, even if ``recover`` has yet to move it in."""
+        return files.exists(self.spark, f"{self.path}/_SUCCESS") or self.is_pending()
 
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """All rows, or those of some partitions. No rows before the first write, and an error after a stop in one."""

@@ -22,7 +22,7 @@ def register_tables(warehouse: Warehouse, schema_prefix: str = "") -> list[str]:
             continue
         qualified = schema_prefix + name
         location = files.qualified(spark, warehouse.path(name))
-        partition = BATCH_COLUMNS if name in LOGS else spec.partition_ddl
+        partition = BATCH_COLUMNS if name in LOGS else _partition_column(spec)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {qualified.rpartition('.')[0]}")
         spark.sql(_create_statement(qualified, spec, partition, location))
         (found,) = spark.sql(f"DESCRIBE EXTENDED {qualified}").where("col_name = 'Location'").collect()
@@ -48,6 +48,13 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_column(spec: TableSpec) -> str | None:
+    if not spec.partition_by:
+        return None
+    data_type, holds = ("int", "A hash") if spec.buckets else ("date", f"The first day of the {spec.partition_unit}")
+    return f"{spec.partition_column} {data_type} COMMENT '{holds} of {spec.partition_by}.'"
+
+
 def _create_statement(name: str, spec: TableSpec, partition: str | None, location: str) -> str:
     columns = [
         f"`{column}` {data_type}" + (f" COMMENT {_quoted(comment)}" if (comment := meaning(column)) else "")

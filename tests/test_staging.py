@@ -7,8 +7,7 @@ from lendmart.models.statements import read_records
 from lendmart.plans import jobs, staging
 from lendmart.plans.feeds import FX_FEED, IBRD_FEED, rejections
 from lendmart.portfolios import IBRD
-from lendmart.storage.table import Table
-from tests.builders import documents, rate_document, rows_of, statement, typed_record, write_extracts
+from tests.builders import documents, rate_document, rows_of, statement, stop_after_moves, typed_record, write_extracts
 from tests.comparing import assert_matches_definition
 
 SNAPSHOT = "2025-01-10"
@@ -81,11 +80,8 @@ def test_a_full_refresh_ignores_the_target_and_the_lookback(spark, tmp_path, war
 
 
 def test_a_merge_that_stopped_ends_in_the_same_table(spark, awkward_dir, warehouse, monkeypatch):
-    def stop(_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_publish_journal", stop)
+        stop_after_moves(patch, 1, within="period=")
         jobs.merge_ibrd_snapshots(spark, awkward_dir, warehouse_dir=warehouse.root)
     with pytest.raises(RuntimeError, match="hasn't finished"):
         warehouse.require(IBRD_FEED.staging_table)
