@@ -1,4 +1,4 @@
-"""Sparse multinomial logistic regression on a small matrix. Class 0 is the reference, whose logit is always 0."""
+"""Sparse multinomial logistic regression on a small matrix. Class 0 is the baseline, whose logit is always 0."""
 
 from itertools import product
 
@@ -6,7 +6,7 @@ import numpy as np
 
 
 def probabilities(logits: np.ndarray) -> np.ndarray:
-    """All classes' probabilities, from the logits of those after the reference."""
+    """All classes' probabilities, from the logits of those after the baseline."""
     every = np.column_stack([np.zeros(len(logits), logits.dtype), logits])
     odds = np.exp(every - every.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -32,7 +32,7 @@ def fit(
 
 
 def calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """The factor and the shift against the reference class that give held-out logits the least log loss."""
+    """The factor and the shift against the baseline class that give held-out logits the least log loss."""
 
     def loss(setting: tuple[float, float]) -> float:
         factor, shift = setting
