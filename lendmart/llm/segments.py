@@ -1,7 +1,8 @@
-"""Tokenizing each distinct word of a corpus once per worker instead of once per occurrence."""
+"""Tokenizing a frequent word of a corpus about once per worker instead of once per occurrence."""
 
 import os
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +11,9 @@ from lendmart.llm import arrays
 
 TOKEN_ID = np.dtype("<u4")
 
-# A worker remembers this many segments of at most this many characters: some 150 MB for ordinary words.
-_REMEMBERED_SEGMENTS = 1_000_000
-_REMEMBERED_LENGTH = 32
+# A worker's memory is a table of 64 MB. A slot holds the last segment with its hash: a length and up to 23 bytes,
+# and a count and up to 9 ids.
+_SLOT_BITS, _KEY_BYTES, _SLOT_IDS = 20, 24, 10
 
 
 def read_tokenizer_file(path: str | None, default_name: str) -> bytes:
@@ -35,7 +36,8 @@ class SegmentEncoder:
     def __init__(self, may_cut: np.ndarray, encode: Callable[[list[str]], list[bytes]]):
         self._may_cut = may_cut.ravel()
         self._encode = encode
-        self._known: dict[str, bytes] = {}
+        self._keys = np.zeros((1 << _SLOT_BITS, _KEY_BYTES // 8), np.uint64)
+        self._ids = np.zeros((1 << _SLOT_BITS, _SLOT_IDS), TOKEN_ID)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The packed token ids of each text."""
@@ -46,19 +48,33 @@ class SegmentEncoder:
         cuts = np.flatnonzero(is_cut)
 
         segments = arrays.pack(content, cuts).view(pa.string()).dictionary_encode()
-        distinct = self._look_up(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, segment_offsets = arrays.unpack(pa.array(distinct, pa.large_binary()).take(segments.indices))
+        ids, segment_offsets = arrays.unpack(self._look_up(segments.dictionary).take(segments.indices))
         return arrays.pack(ids, segment_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _look_up(self, segments: list[str]) -> list[bytes]:
-        found = list(map(self._known.get, segments))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        # The newest make room, as the segments that a worker meets first are mostly the frequent ones.
-        for _ in range(min(len(self._known), len(self._known) + len(missing) - _REMEMBERED_SEGMENTS)):
-            self._known.popitem()
-        new = [segments[place] for place in missing]
-        for place, segment, ids in zip(missing, new, self._encode(new) if new else [], strict=True):
-            found[place] = ids
-            if len(segment) <= _REMEMBERED_LENGTH:
-                self._known[segment] = ids
-        return found
+    def _look_up(self, segments: pa.Array) -> pa.Array:
+        keys, key_fits = _counted_rows(*arrays.unpack(segments), _KEY_BYTES)
+        keys = keys.view(np.uint64)
+        slots = reduce(lambda hashes, part: arrays.scramble(hashes ^ part), keys.T, 0) % np.uint64(len(self._keys))
+        is_new = ~key_fits | (self._keys[slots] != keys).any(axis=1)
+
+        counts, ids = np.hsplit(self._ids[slots[~is_new]], [1])
+        known = arrays.pack(ids[np.arange(_SLOT_IDS - 1) < counts], arrays.offsets_of(counts.ravel()))
+        new = segments.filter(is_new).to_numpy(zero_copy_only=False).tolist()
+        encoded = pa.array(self._encode(new) if new else [], pa.binary())
+
+        rows, ids_fit = _counted_rows(*arrays.unpack(encoded, TOKEN_ID), _SLOT_IDS)
+        fitting = np.flatnonzero(key_fits[is_new] & ids_fit)
+        taken, first = np.unique(slots[is_new][fitting], return_index=True)
+        self._keys[taken], self._ids[taken] = keys[is_new][fitting[first]], rows[fitting[first]]
+        places = np.where(is_new, len(known) + np.cumsum(is_new), np.cumsum(~is_new)) - 1
+        return pa.concat_arrays([known, encoded]).take(places)
+
+
+def _counted_rows(values: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ragged rows as a matrix, each behind its length, and whether each fits. One that doesn't is left as zeros."""
+    lengths = np.diff(offsets)
+    fits = lengths < width
+    rows = np.zeros((len(lengths), width), values.dtype)
+    rows[:, 0] = lengths * fits
+    rows[:, 1:][np.arange(width - 1) < rows[:, :1]] = values[np.repeat(fits, lengths)]
+    return rows, fits

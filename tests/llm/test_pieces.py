@@ -53,8 +53,8 @@ def test_a_difference_from_the_library_is_an_error(model, monkeypatch):
         pieces.PieceCodec(model).encode(pa.array(["", "the second text"]))
 
 
-def test_a_full_memory_changes_no_result(model, codec, monkeypatch):
-    monkeypatch.setattr(segments, "_REMEMBERED_SEGMENTS", 50)
+def test_a_full_memory_changes_no_result(model, monkeypatch):
+    monkeypatch.setattr(segments, "_SLOT_BITS", 4)
     forgetful, random = pieces.PieceCodec(model, check_every_text=True), Random(1)
     for _ in range(5):
         texts = pa.array([prose(random, 40), prose(random, 40)])
