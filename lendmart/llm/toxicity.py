@@ -73,7 +73,7 @@ def fit_toxicity(
         return [arrays.pack(buckets.ravel(), offsets * FORMS), pa.array(main)]
 
     examples = with_computed(sample, F.col("text"), read, "buckets binary, language long", languages.slice_bytes)
-    return _fit(examples.select("draw", "buckets", "language", "toxic").toArrow().sort_by("draw"), languages)
+    return _fit(examples.select("draw", "buckets", "language", "toxic").toArrow(), languages)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -111,12 +111,12 @@ def _read(texts: pa.Array, languages: LanguageModel) -> tuple[np.ndarray, np.nda
 
 
 def _fit(examples: pa.Table, languages: LanguageModel) -> ToxicityModel:
-    buckets, offsets = arrays.unpack(examples["buckets"].combine_chunks(), np.int32)
-    labels = (examples["toxic"].to_numpy() > 0).astype(np.int64)
-    texts = [slice(*bounds) for bounds in pairwise(offsets)]
+    order = np.argsort(examples["draw"].to_numpy())
+    texts = [np.frombuffer(examples["buckets"][number].as_buffer(), np.int32) for number in order]
+    labels = (examples["toxic"].to_numpy()[order] > 0).astype(np.int64)
     counts = np.zeros((2, 1 << _WORD_BITS), np.int32)
     for text, label in zip(texts, labels):
-        counts[label, buckets[text]] += 1
+        counts[label, text] += 1
     toxic_share = min((counts[1].sum() + 1) / (counts.sum() + 2), 0.5)
 
     seen = np.flatnonzero(counts[0] + counts[1] > 1)
@@ -125,17 +125,19 @@ def _fit(examples: pa.Table, languages: LanguageModel) -> ToxicityModel:
     rows[known] = np.arange(1, len(known) + 1)
 
     # An example's marks leave out its own label, so the network learns how far they hold for unseen texts.
-    marks = np.zeros(len(buckets), np.float16)
-    for text, label in zip(texts, labels):
-        clean, toxic = counts[:, buckets[text]]
-        marks[text] = _chance_of_abuse(clean - (1 - label), toxic - label, toxic_share)
-    words = Words(rows[buckets].reshape(-1, FORMS), marks.reshape(-1, FORMS), offsets // FORMS)
+    offsets = arrays.offsets_of([len(text) for text in texts])
+    word_rows, marks = np.zeros(offsets[-1], np.int32), np.zeros(offsets[-1], np.float16)
+    for text, label, (start, stop) in zip(texts, labels, pairwise(offsets)):
+        clean, toxic = counts[:, text]
+        word_rows[start:stop] = rows[text]
+        marks[start:stop] = _chance_of_abuse(clean - (1 - label), toxic - label, toxic_share)
+    words = Words(word_rows.reshape(-1, FORMS), marks.reshape(-1, FORMS), offsets // FORMS)
 
     is_kept_back = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
     training, kept_back = np.flatnonzero(~is_kept_back), np.flatnonzero(is_kept_back)
     network = text_cnn.train(words, labels, training, len(known) + 1)
     logits = np.array([network.logits(words.select(text[None]))[0] for text in kept_back])
-    main_languages = examples["language"].to_numpy()[kept_back]
+    main_languages = examples["language"].to_numpy()[order[kept_back]]
     thresholds = calibrate(logits, labels[kept_back], main_languages, len(languages.languages))
     known_marks = np.append(0, _chance_of_abuse(*counts[:, known], toxic_share)).astype(np.float32)
     return ToxicityModel(rows, known_marks, network, languages, thresholds)
