@@ -18,6 +18,8 @@ _RANGE_BYTES = 1 << 30
 # With the draws per range, this bounds what is collected, whatever the size of the input.
 _MOST_RANGES = 1 << 15
 _DRAWS_PER_RANGE = 8
+# Up to this share of a shard, the rows of a key stay together.
+_LARGEST_KEY = 0.03
 # The tie-breaker of a boundary that lies before all records of its key.
 _WHOLE_KEY = -(1 << 63)
 
@@ -33,8 +35,8 @@ def assign_shards(rows: DataFrame, shards: int, key: Column, size: Column, tie_b
     """Add or replace ``shard``, from 0, and ``slot``, the row's gapless place there by ``key`` and ``tie_breaker``.
 
     All three expressions are integers; hash any other key. A shard's total ``size`` differs from the mean by at
-    most one range: under 1 % of the mean (for up to 128 shards), or one record if that is larger. Rows of one key
-    stay together, unless they overfill a range: then the tie-breaker parts them, so a hot key unbalances nothing.
+    most one range: 3 % of the mean (for up to 490 shards), or one record if that is larger. Rows of one key stay
+    together unless they hold more than that: then the tie-breaker parts them, so a hot key unbalances nothing.
 
     A null key or tie-breaker counts as 0, and a size that is null or below 1 as 1. Rows that are equal in both,
     such as repeated rows, get consecutive slots of one shard. With few rows, or none, shards stay empty.
@@ -46,11 +48,13 @@ def assign_shards(rows: DataFrame, shards: int, key: Column, size: Column, tie_b
     records, totals = store_measured(narrow, "shard-keys", F.sum("size").alias("size"))
     total = totals["size"] or 1
     wanted = min(max(shards * _RANGES_PER_SHARD, total // _RANGE_BYTES), _MOST_RANGES)
-    splitters, measured = _find_splitters(records, target=total / wanted)
+    splitters, measured = _find_splitters(records, total / wanted, max(2 / wanted, _LARGEST_KEY / shards) * total)
 
     place = constant(_join_ranges(measured, len(splitters) + 1, shards), "array<array<long>>")[F.col("range")]
+    # Spark evaluates plain projections of local rows while it plans, before the splitters are folded into a literal.
+    # Behind a generator they are left to the tasks.
     ranked = (
-        rows.select(F.struct("*").alias("row"), position.alias("position"))
+        rows.select(F.struct("*").alias("row"), F.explode(F.array(position)).alias("position"))
         .withColumn("range", _range_of(splitters))
         .withColumn("rank", F.row_number().over(Window.partitionBy("range").orderBy("position")) - 1)
     )
@@ -67,29 +71,35 @@ def _integer(value: Column) -> Column:
     return F.coalesce(value.cast("long"), F.lit(0).cast("long"))
 
 
-def _find_splitters(records: DataFrame, target: float) -> tuple[list[Splitter], list[Row]]:
-    """Boundaries under which no range that can be cut holds over twice the target, and the ranges' measures."""
-    first_cuts = _sampled_quantiles(records.withColumn("range", F.lit(0)), target, seed=0)
-    splitters = sorted({(key, _WHOLE_KEY) for key, _ in first_cuts})
+def _find_splitters(records: DataFrame, target: float, largest_key: float) -> tuple[list[Splitter], list[Row]]:
+    """Boundaries under which no range is overfull, and the ranges' measures.
+
+    A range is overfull if it has several keys and twice the target size, or one key that is too large and can be cut.
+    """
+    splitters = sorted(_sampled_cuts(records.withColumn("range", F.lit(0)), target, seed=0, hot_keys=set()))
     while True:
         ranged = records.withColumn("range", _range_of(splitters))
         extent = F.min("position").alias("first"), F.max("position").alias("last")
-        measured = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows"), *extent)
-        measured = sorted(measured.collect())
-        overfull = [part for part in measured if part.size > 2 * target and part.first != part.last]
+        measures = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.count("*").alias("rows"), *extent)
+        measured = sorted(measures.collect())
+        overfull = [
+            part
+            for part in measured
+            if part.first != part.last and part.size > (largest_key if part.first.key == part.last.key else 2 * target)
+        ]
         if not overfull:
             return splitters, measured
 
         numbers = records.sparkSession.range(1).select(F.explode(constant([p.range for p in overfull], "array<int>")))
         inside = ranged.join(F.broadcast(numbers.toDF("range")), "range", "left_semi")
-        # Cutting off the last position as well ensures progress, whatever the sample holds.
-        cuts = _sampled_quantiles(inside, target, seed=len(splitters)) + [tuple(part.last) for part in overfull]
-        hot_keys = {part.first.key for part in overfull if part.first.key == part.last.key}
-        splitters = sorted({*splitters, *((key, tie if key in hot_keys else _WHOLE_KEY) for key, tie in cuts)})
+        hot_keys = {part.last.key for part in overfull if part.first.key == part.last.key}
+        # Cutting off the last key or position as well ensures progress, whatever the sample holds.
+        ends = {(part.last.key, part.last.tie if part.first.key == part.last.key else _WHOLE_KEY) for part in overfull}
+        splitters = sorted({*splitters, *ends, *_sampled_cuts(inside, target, len(splitters), hot_keys)})
 
 
-def _sampled_quantiles(ranged: DataFrame, target: float, seed: int) -> list[Splitter]:
-    """The positions that cut each range into parts of about ``target`` bytes.
+def _sampled_cuts(ranged: DataFrame, target: float, seed: int, hot_keys: set[int]) -> set[Splitter]:
+    """The quantiles that cut each range into parts of about ``target`` bytes; only hot keys are cut themselves.
 
     A record is drawn with a probability in proportion to its size, and then stands for size over probability.
     """
@@ -99,15 +109,18 @@ def _sampled_quantiles(ranged: DataFrame, target: float, seed: int) -> list[Spli
         .groupBy("range", "position.key", "position.tie")
         .agg(F.sum(F.greatest(F.col("size").cast("double"), F.lit(stride))))
     )
-    cuts = []
+    cuts, key_weights = set(), Counter()
     for _, draws in groupby(sorted(map(tuple, sample.collect())), key=lambda draw: draw[0]):
         filled = 0.0
         for _, key, tie, weight in draws:
             if filled and filled + weight > target:
-                cuts.append((key, tie))
+                cuts.add((key, tie if key in hot_keys else _WHOLE_KEY))
                 filled = 0.0
             filled += weight
-    return cuts
+            key_weights[key] += weight
+    # A key that fills a range gets one to itself, without the small records around it that the sample missed.
+    heavy = [key for key, weight in key_weights.items() if weight > target]
+    return cuts | {(edge, _WHOLE_KEY) for key in heavy for edge in (key, key + 1) if edge < 1 << 63}
 
 
 def _range_of(splitters: list[Splitter]) -> Column:
