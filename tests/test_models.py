@@ -7,7 +7,7 @@ import pytest
 from lendmart.book import LoanBook
 from lendmart.models import marts
 from lendmart.portfolios import IBRD, IDA
-from lendmart.quality.keys import key_checks
+from lendmart.quality.keys import key_findings, summarize
 from tests.builders import rows_of, typed_record, write_extracts
 
 
@@ -75,7 +75,7 @@ def test_weeks_are_iso_weeks_but_sunday_is_day_zero(spark):
 def test_key_checks_notice_a_dimension_at_the_wrong_grain(book_of):
     book = book_of(ibrd("2024-02-10", "2024-01-31"), ibrd("2024-03-10", "2024-02-29"))
     star = book.star._replace(dim_loans=marts.dim_loans(book.loan_rows, per_snapshot=True))
-    assert rows_of(key_checks(star).where("NOT passed"), "table_name", "repeated_key_count", "orphan_count") == [
-        ("dim_countries", 0, 2),
-        ("dim_loans", 1, 0),
+    assert rows_of(summarize(key_findings(star)).where("status != 'pass'").drop("checked_count")) == [
+        ("dim_loans", "loan_id", "unique", 2, "fail"),
+        ("fact_loan_balances", "country_id", "relationship", 2, "warn"),
     ]
