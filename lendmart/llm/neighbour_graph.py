@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from lendmart.llm import arrays
 from lendmart.llm.steps import store, store_counted, store_measured
-from lendmart.llm.vectors import Vectors, as_matrix, in_blocks
+from lendmart.llm.vectors import Vectors, as_matrix, block_of, in_blocks
 from lendmart.llm.workers import ship_library
 from lendmart.operators.joins import broadcast_if_few
 
-_GRAPH_SCHEMA = "vec_id long, code binary, scale double, neighbours array<long>, scores array<double>, is_new array<boolean>"
-_OFFERS_SCHEMA = "vec_id long, neighbours array<long>, scores array<double>"
+_GRAPH_SCHEMA = """block long, vec_id long, code binary, scale double,
+    neighbours array<long>, scores array<double>, is_new array<boolean>"""
+_OFFER = np.dtype([("vec_id", np.int64), ("neighbour", np.int64), ("score", np.float64)])
 _NODES_PER_BLOCK = 1024
 _RANDOM_MEETINGS = 8
 # From one meeting, a node takes at most this many candidates along.
@@ -39,7 +40,7 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled_share: float =
     ship_library(embeddings.sparkSession)
     vectors = Vectors.of(embeddings, keep_zero=False)
     blocks, dimensions = vectors.blocks(_NODES_PER_BLOCK), vectors.dimensions
-    graph = vectors.rows.mapInArrow(lambda batches: (_alone(batch, dimensions) for batch in batches), _GRAPH_SCHEMA)
+    graph = vectors.rows.mapInArrow(lambda parts: (_alone(part, dimensions, blocks) for part in parts), _GRAPH_SCHEMA)
 
     # At first, nodes meet at random.
     groups = max(vectors.count // (2 * degree), 1)
@@ -51,7 +52,8 @@ def build_graph(embeddings: DataFrame, degree: int = 32, settled_share: float =
         improved = _improve(graph, members, blocks, degree, offers=_OFFERS_PER_MEETING if number else degree)
         graph, entries = store_measured(improved, "neighbour-lists", *changes)
         if (entries["new"] or 0) <= (1 - settled_share) * (entries["all"] or 0):
-            return Vectors(store(_with_both_directions(graph, vectors.rows, degree), "graph"), vectors.count, dimensions)
+            nodes = store(_with_both_directions(graph, vectors.rows, degree), "graph")
+            return Vectors(nodes, vectors.count, dimensions)
         members = _neighbourhoods(graph, largest=4 * degree, seed=number)
 
 
@@ -77,14 +79,13 @@ def _improve(graph: DataFrame, members: DataFrame, blocks: int, degree: int, off
     attending = members.join(graph.select("vec_id", "code", "scale", to_beat), "vec_id")
 
     def meet(block: pa.Table) -> pa.Table:
-        return _meet(block, offers)
+        return _meet(block, offers, blocks)
 
     def merge(nodes: pa.Table, offered: pa.Table) -> pa.Table:
         return _merge(nodes, offered, degree)
 
-    offered = in_blocks(attending, blocks, "meeting").groupBy("block").applyInArrow(meet, _OFFERS_SCHEMA)
-    nodes, offered = (in_blocks(side, blocks, "vec_id").groupBy("block") for side in (graph, offered))
-    return nodes.cogroup(offered).applyInArrow(merge, _GRAPH_SCHEMA)
+    offered = in_blocks(attending, blocks, "meeting").groupBy("block").applyInArrow(meet, "block long, offers binary")
+    return graph.groupBy("block").cogroup(offered.groupBy("block")).applyInArrow(merge, _GRAPH_SCHEMA)
 
 
 def _with_both_directions(graph: DataFrame, vectors: DataFrame, degree: int) -> DataFrame:
@@ -101,18 +102,22 @@ def _with_both_directions(graph: DataFrame, vectors: DataFrame, degree: int) ->
     return linked.selectExpr("vec_id", "vector", "array_union(neighbours, coalesce(listed_by, array())) AS neighbours")
 
 
-def _alone(batch: pa.RecordBatch, dimensions: int) -> pa.RecordBatch:
+def _alone(batch: pa.RecordBatch, dimensions: int, blocks: int) -> pa.RecordBatch:
     """Nodes without neighbours. Their vectors travel to meetings in half precision, scaled to at most 1."""
     matrix = as_matrix(batch["vector"], dimensions)
     scales = np.abs(matrix).max(axis=1)
     codes = arrays.pack((matrix / scales[:, None]).astype(np.float16).ravel(), np.arange(len(batch) + 1) * dimensions)
     lists = {"neighbours": np.int64, "scores": np.float64, "is_new": bool}
     empty = {name: arrays.to_lists(np.zeros(0, dtype), np.zeros(len(batch) + 1, int)) for name, dtype in lists.items()}
-    return pa.record_batch({"vec_id": batch["vec_id"], "code": codes, "scale": scales} | empty)
+    ids = batch["vec_id"].to_numpy()
+    return pa.record_batch({"block": block_of(ids, blocks), "vec_id": ids, "code": codes, "scale": scales} | empty)
 
 
-def _meet(block: pa.Table, offers: int) -> pa.Table:
-    """Per node, the best that it meets in a block of meetings. Two that have met there before aren't offered again."""
+def _meet(block: pa.Table, offers: int, blocks: int) -> pa.Table:
+    """The best that each node finds in a block of meetings, as one message per block of nodes.
+
+    Two that have met at the same node before aren't offered again.
+    """
     block = block.sort_by([("meeting", "ascending"), ("vec_id", "ascending"), ("is_new", "ascending")])
     meetings, ids = block["meeting"].to_numpy(), block["vec_id"].to_numpy()
     block = block.filter(np.append(True, (meetings[1:] != meetings[:-1]) | (ids[1:] != ids[:-1])))
@@ -131,24 +136,25 @@ def _meet(block: pa.Table, offers: int) -> pa.Table:
             partners[start:stop, place], scores[start:stop, place] = start + best, products[rows, best]
             products[rows, best] = -np.inf
 
-    by_node = np.argsort(ids, kind="stable")
-    scores, partners = (scores * scales[:, None])[by_node], partners[by_node]
-    offered = np.nonzero((scores > -np.inf) & (scores >= to_beat[by_node, None]))
-    nodes = ids[by_node][offered[0]]
-    offsets = arrays.run_offsets(nodes)
-    lists = {"neighbours": arrays.to_lists(ids[partners[offered]], offsets), "scores": arrays.to_lists(scores[offered], offsets)}
-    return pa.table({"vec_id": nodes[offsets[:-1]]} | lists)
+    scores *= scales[:, None]
+    homes = block_of(ids, blocks)
+    by_home = np.argsort(homes, kind="stable")
+    rows, places = np.nonzero(((scores > -np.inf) & (scores >= to_beat[:, None]))[by_home])
+    rows = by_home[rows]
+    offered = np.rec.fromarrays([ids[rows], ids[partners[rows, places]], scores[rows, places]], dtype=_OFFER)
+    offsets = arrays.run_offsets(homes[rows])
+    return pa.table({"block": homes[rows][offsets[:-1]], "offers": arrays.pack(offered, offsets)})
 
 
 def _merge(nodes: pa.Table, offered: pa.Table, degree: int) -> pa.Table:
     """Each node with the ``degree`` best of its neighbours and offers, the best first, ties to the smaller id."""
     nodes = nodes.sort_by("vec_id")
-    entries = []
-    for side, is_offer in ((nodes, False), (offered, True)):
-        neighbours, offsets = arrays.from_lists(side["neighbours"])
-        rows = np.repeat(np.searchsorted(nodes["vec_id"].to_numpy(), side["vec_id"].to_numpy()), np.diff(offsets))
-        entries.append((rows, neighbours, arrays.from_lists(side["scores"])[0], np.full(len(rows), is_offer)))
-    rows, neighbours, scores, is_new = map(np.concatenate, zip(*entries))
+    listed, offsets = arrays.from_lists(nodes["neighbours"])
+    offers, _ = arrays.unpack(offered["offers"].combine_chunks(), _OFFER)
+    rows = np.append(arrays.row_numbers(offsets), np.searchsorted(nodes["vec_id"].to_numpy(), offers["vec_id"]))
+    neighbours = np.append(listed, offers["neighbour"])
+    scores = np.append(arrays.from_lists(nodes["scores"])[0], offers["score"])
+    is_new = np.arange(len(rows)) >= len(listed)
 
     by_pair = np.lexsort((neighbours, rows))
     is_first = np.ones(len(rows), bool)
@@ -159,5 +165,5 @@ def _merge(nodes: pa.Table, offered: pa.Table, degree: int) -> pa.Table:
 
     offsets = np.searchsorted(rows[kept], np.arange(len(nodes) + 1))
     lists = {"neighbours": neighbours, "scores": scores, "is_new": is_new}
-    own = {name: nodes[name] for name in ("vec_id", "code", "scale")}
+    own = {name: nodes[name] for name in ("block", "vec_id", "code", "scale")}
     return pa.table(own | {name: arrays.to_lists(values[kept], offsets) for name, values in lists.items()})
