@@ -1,10 +1,11 @@
 """Toxicity scores from a convolutional classifier, with a decision threshold per language.
 
-The classifier is fitted on a bounded sample of the labelled documents and then broadcast. A score depends on the
-text alone: the language whose threshold applies is inferred from it too.
+The classifier is fitted on a bounded sample of the labelled documents and then broadcast. The thresholds are
+calibrated on every labelled text that the network didn't learn from. A score depends on the text alone: the language
+whose threshold applies is inferred from it too.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from lendmart.llm import arrays, text_cnn
 from lendmart.llm.language import LanguageModel, fit_languages
 from lendmart.llm.letters import Letters
-from lendmart.llm.steps import bounded_sample, store_measured, uniform
+from lendmart.llm.steps import bounded_sample, store_counted, store_measured, uniform
 from lendmart.llm.text_cnn import FORMS, Network, Words, sigmoid
 from lendmart.llm.workers import text_or_empty, with_computed
+from lendmart.operators.joins import BROADCAST_ROWS
 
 THRESHOLD = 0.5
 
@@ -28,6 +30,8 @@ _VOCABULARY = 1 << 17
 _ABUSIVE_WORDS = 1 / 300
 _TOXIC_IF_ABUSIVE = 0.85
 _CALIBRATION_EVERY = 5
+# Calibration counts texts by the nearest of these logits, so what it collects doesn't grow with the labels.
+_LOGITS = np.linspace(-20, 20, 801)
 
 
 @dataclass(frozen=True)
@@ -40,10 +44,15 @@ class ToxicityModel:
     languages: LanguageModel
     thresholds: np.ndarray
 
-    def scores(self, texts: pa.Array) -> np.ndarray:
+    def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's logit, and the number of its language."""
         buckets, offsets, languages = _read(texts, self.languages)
         rows = self.rows.take(buckets)
-        return sigmoid(self.network.logits(Words(rows, self.marks.take(rows), offsets)) - self.thresholds[languages])
+        return self.network.logits(Words(rows, self.marks.take(rows), offsets)), languages
+
+    def scores(self, texts: pa.Array) -> np.ndarray:
+        logits, languages = self.logits(texts)
+        return sigmoid(logits - self.thresholds[languages])
 
 
 def fit_toxicity(
@@ -51,16 +60,17 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the whole ``text`` and the ``lang`` of the documents whose ``doc_id`` has a label ``toxic``, 0 or 1.
 
-    At most ``most_examples`` labels are drawn, and fewer if their texts would exceed about ``most_bytes``. Copies of a
-    text count once, as toxic if any is. A fifth of the examples is kept from the network to calibrate the thresholds.
-    Null labels are ignored; without a toxic example, nothing will be called toxic.
+    For the network, at most ``most_examples`` labels are drawn, and fewer if their texts would exceed about
+    ``most_bytes``. A fifth of these is kept from it and calibrates the thresholds, with all labelled texts that weren't
+    drawn. Copies of a text count once, as toxic if any is. Null labels are ignored; without a toxic label, nothing
+    will be called toxic.
     """
-    drawn = bounded_sample(labels.select("doc_id", "toxic").dropna(), most_examples)
+    texts = docs.select("doc_id", text_or_empty().alias("text"), "lang")
+    labels = labels.selectExpr("doc_id", "int(int(toxic) > 0) AS toxic").dropna()
     sample, totals = store_measured(
-        docs.select("doc_id", text_or_empty().alias("text"), "lang")
-        .join(F.broadcast(drawn), "doc_id")
+        texts.join(F.broadcast(bounded_sample(labels, most_examples)), "doc_id")
         .groupBy("text")
-        .agg(F.max(F.col("toxic").cast("int")).alias("toxic"), F.min("lang").alias("lang"))
+        .agg(F.max("toxic").alias("toxic"), F.min("lang").alias("lang"))
         .withColumn("draw", uniform("text")),
         "toxicity-sample",
         F.sum(F.octet_length("text")).alias("bytes"),
@@ -68,12 +78,15 @@ def fit_toxicity(
     sample = sample.where(F.col("draw") * (totals["bytes"] or 0) < most_bytes)
     languages = fit_languages(sample)
 
-    def read(texts: pa.Array) -> list[pa.Array]:
-        buckets, offsets, main = _read(texts, languages)
+    def read(part: pa.Array) -> list[pa.Array]:
+        buckets, offsets, main = _read(part, languages)
         return [arrays.pack(buckets.ravel(), offsets * FORMS), pa.array(main)]
 
     examples = with_computed(sample, F.col("text"), read, "buckets binary, language long", languages.slice_bytes)
-    return _fit(examples.select("draw", "buckets", "language", "toxic").toArrow(), languages)
+    model, kept_back = _fit(examples.select("draw", "buckets", "language", "toxic").toArrow(), languages)
+    tally = pa.concat_tables([kept_back, _tally_undrawn(texts, labels, sample, model)], promote_options="permissive")
+    logits, toxic, main, counts = (tally[name].to_numpy() for name in ("logit", "toxic", "language", "count"))
+    return replace(model, thresholds=calibrate(logits, toxic, main, len(languages.languages), counts))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -90,19 +103,55 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return with_computed(docs, text_or_empty(), score, "score double", model.languages.slice_bytes)
 
 
-def calibrate(logits: np.ndarray, labels: np.ndarray, languages: np.ndarray, language_count: int) -> np.ndarray:
-    """Per language, the logit from which a text is likelier toxic than not.
+def calibrate(
+    logits: np.ndarray, labels: np.ndarray, languages: np.ndarray, language_count: int, counts: np.ndarray | int = 1
+) -> np.ndarray:
+    """Per language, the logit from which a text is likelier toxic than not. An entry stands for ``counts`` texts.
 
     A standard normal prior holds each near the threshold of all languages together, which a rare language so keeps.
     """
+    tally = np.zeros((2, language_count, len(_LOGITS)))
+    np.add.at(tally, (labels.astype(np.int64), languages, _nearest_logit(logits)), counts)
     candidates = np.linspace(-10, 10, 401)
+    margins = _LOGITS[:, None] - candidates
+    losses = tally[0] @ np.logaddexp(0, margins) + tally[1] @ np.logaddexp(0, -margins)
+
+    def best(loss: np.ndarray, expected: float) -> np.ndarray:
+        return candidates[np.argmin(loss + (candidates - expected) ** 2 / 2, axis=-1)]
+
+    return best(losses, best(losses.sum(axis=0), 0.0))
 
-    def best(is_included: np.ndarray, expected: float) -> float:
-        margins = (logits[is_included, None] - candidates) * (2 * labels[is_included, None] - 1)
-        return candidates[np.argmin(np.logaddexp(0, -margins).sum(axis=0) + (candidates - expected) ** 2 / 2)]
 
-    common = best(np.ones(len(logits), bool), 0.0)
-    return np.array([best(languages == language, common) for language in range(language_count)])
+def _nearest_logit(logits: np.ndarray) -> np.ndarray:
+    return np.searchsorted((_LOGITS[:-1] + _LOGITS[1:]) / 2, logits)
+
+
+def _tally_undrawn(texts: DataFrame, labels: DataFrame, sample: DataFrame, model: ToxicityModel) -> pa.Table:
+    """The ``count`` of distinct labelled texts outside the sample, per rounded ``logit``, ``toxic`` and ``language``.
+
+    Texts are scored where they lie, and only then joined with their labels, so none is shuffled.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def judge(part: pa.Array) -> list[pa.Array]:
+        logits, languages = shared.value.logits(part)
+        return [pa.array(_LOGITS[_nearest_logit(logits)]), pa.array(languages)]
+
+    labels, count = store_counted(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxicity-labels")
+    if count <= BROADCAST_ROWS:
+        texts = texts.join(F.broadcast(labels), "doc_id", "left_semi")
+    undrawn = texts.withColumn("draw", uniform("text")).join(F.broadcast(sample.select("draw")), "draw", "left_anti")
+    tally = (
+        with_computed(undrawn, F.col("text"), judge, "logit double, language long", model.languages.slice_bytes)
+        .join(labels, "doc_id")
+        .groupBy("draw")
+        .agg(*(F.max(name).alias(name) for name in ("logit", "toxic", "language")))
+        .groupBy("logit", "toxic", "language")
+        .count()
+        .toArrow()
+    )
+    shared.unpersist()
+    return tally
 
 
 def _read(texts: pa.Array, languages: LanguageModel) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,7 +159,8 @@ def _read(texts: pa.Array, languages: LanguageModel) -> tuple[np.ndarray, np.nda
     return *letters.words(_WORD_BITS), languages.main_languages(languages.proportions(letters))
 
 
-def _fit(examples: pa.Table, languages: LanguageModel) -> ToxicityModel:
+def _fit(examples: pa.Table, languages: LanguageModel) -> tuple[ToxicityModel, pa.Table]:
+    """A model whose thresholds are all 0, and a tally like ``_tally_undrawn`` of the examples kept from its network."""
     order = np.argsort(examples["draw"].to_numpy())
     texts = [np.frombuffer(examples["buckets"][number].as_buffer(), np.int32) for number in order]
     labels = (examples["toxic"].to_numpy()[order] > 0).astype(np.int64)
@@ -137,10 +187,10 @@ def _fit(examples: pa.Table, languages: LanguageModel) -> ToxicityModel:
     training, kept_back = np.flatnonzero(~is_kept_back), np.flatnonzero(is_kept_back)
     network = text_cnn.train(words, labels, training, len(known) + 1)
     logits = np.array([network.logits(words.select(text[None]))[0] for text in kept_back])
-    main_languages = examples["language"].to_numpy()[order[kept_back]]
-    thresholds = calibrate(logits, labels[kept_back], main_languages, len(languages.languages))
+    main = examples["language"].to_numpy()[order[kept_back]]
+    tally = pa.table({"logit": logits, "toxic": labels[kept_back], "language": main, "count": np.ones_like(main)})
     known_marks = np.append(0, _chance_of_abuse(*counts[:, known], toxic_share)).astype(np.float32)
-    return ToxicityModel(rows, known_marks, network, languages, thresholds)
+    return ToxicityModel(rows, known_marks, network, languages, np.zeros(len(languages.languages))), tally
 
 
 def _chance_of_abuse(clean: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:

@@ -1,4 +1,5 @@
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -61,6 +62,27 @@ def test_each_language_gets_its_threshold_and_an_unseen_one_the_common_one():
     assert toxicity.calibrate(logits, labels, languages, 3) == pytest.approx([-1, 2, 0.5], abs=0.2)
 
 
+def test_a_count_weighs_like_as_many_entries():
+    random = np.random.default_rng(2)
+    entries = random.uniform(-30, 30, 200), random.integers(2, size=200), random.integers(2, size=200)
+    counts = random.integers(1, 9, 200)
+    repeated = toxicity.calibrate(*(np.repeat(column, counts) for column in entries), 2)
+    assert toxicity.calibrate(*entries, 2, counts).tolist() == repeated.tolist()
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_every_labelled_text_outside_the_sample_calibrates_once(spark, monkeypatch, broadcast_rows):
+    texts, names, labels = posts(11, 300)
+    docs = documents(spark, [*texts, "unjudged"], lang=[*names, None])
+    judged = frame(spark, "doc_id bigint, toxic int", 2 * [*enumerate(labels)])
+    calibrate = Mock(wraps=toxicity.calibrate)
+    monkeypatch.setattr(toxicity, "calibrate", calibrate)
+    monkeypatch.setattr(toxicity, "BROADCAST_ROWS", broadcast_rows)
+    toxicity.fit_toxicity(docs.union(docs), judged, most_examples=100)
+    kept_back, undrawn = 20, 200
+    assert calibrate.call_args.args[-1].sum() == kept_back + undrawn
+
+
 def test_the_gradient_agrees_with_finite_differences():
     random = np.random.default_rng(1)
     network = Network(*(part.astype(float) for part in vars(Network.untrained(9, 0.0, random)).values()))
