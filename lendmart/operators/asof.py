@@ -3,18 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.functions.dates import month_number
 from lendmart.operators.joins import BROADCAST_ROWS
 from lendmart.storage.scratch import materialize_measured
 
+_LONG_SLOT_DAYS = 32
+
 
 class AsOfIndex:
     """Finds, for any key and day, the series' latest entry on or before that day.
 
     The usual way, a window over the series and the probes together, sorts all probes of a key in one task.
-    Here each entry is filed under the months in which it holds, and probes join on key and month. The
-    index is broadcast if its measured size allows, so that the probes aren't shuffled at all; otherwise
-    the months spread a hot key over many tasks.
+    Here each entry is filed under the slots of time in which it holds, and probes join on key and slot. If
+    the measured size allows, a slot is a day and the index is broadcast: a probe meets one entry and isn't
+    shuffled. Otherwise a slot is about a month, and if that index is too large as well, the slots spread a
+    hot key over many tasks.
     """
 
     def __init__(
@@ -30,26 +32,33 @@ class AsOfIndex:
         sizes = (
             F.count("*").alias("entries"),
             F.count_if(F.isnull("_next")).alias("keys"),
-            month_number(F.min("_from")).alias("first_month"),
-            month_number(F.max("_from")).alias("last_month"),
+            F.unix_date(F.min("_from")).alias("first_day"),
+            F.unix_date(F.max("_from")).alias("last_day"),
         )
         if is_stored:
             size = entries.agg(*sizes).first()
         else:
             entries, size = materialize_measured(entries, "as-of-index", *sizes)
-        self._last_month = F.lit(size["last_month"] or 0)
-        held_until = F.coalesce(month_number(F.date_sub("_next", 1)), self._last_month)
-        index = entries.withColumn("_month", F.explode(F.sequence(month_number("_from"), held_until)))
-        most_rows = size["entries"] + size["keys"] * (size["last_month"] - size["first_month"]) if size["keys"] else 0
+        keys, self._last_day = size["keys"] or 0, size["last_day"] or 0
+        days = self._last_day - (size["first_day"] or 0) + 1
+        self._slot_days, most_rows = 1, keys * days
+        if most_rows > broadcast_rows:
+            self._slot_days, most_rows = _LONG_SLOT_DAYS, size["entries"] + keys * (days // _LONG_SLOT_DAYS + 1)
+        slots = F.sequence(self._slot(F.col("_from")), self._slot(F.date_sub("_next", 1)))
+        index = entries.withColumn("_slot", F.explode(slots))
         self._index = F.broadcast(index) if most_rows <= broadcast_rows else index.hint("merge")
 
     def look_up(self, probes: DataFrame, key: str, day: Column, **outputs: str) -> DataFrame:
         """Every probe, with ``output=series column`` of the entry that held on its day; null without one."""
         holds = (
             (F.col(key) == F.col("_key"))
-            & (F.least(month_number(day), self._last_month) == F.col("_month"))
+            & (self._slot(day) == F.col("_slot"))
             & (day >= F.col("_from"))
             & (F.isnull("_next") | (day < F.col("_next")))
         )
         found = [f"_entry.{column} AS {output}" for output, column in outputs.items()]
         return probes.join(self._index, holds, "left").selectExpr(*probes.columns, *found)
+
+    def _slot(self, day: Column) -> Column:
+        """The series' last slot also stands for all later days, and for null, an open end."""
+        return F.floor(F.least(F.unix_date(day), F.lit(self._last_day)) / self._slot_days)

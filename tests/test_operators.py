@@ -40,7 +40,7 @@ def test_the_span_covers_the_rows_that_are_not_kept(spark):
     assert rows_of(with_span(rows, "day", F.year("day") == 2021)) == [("2021-01-01", "2020-01-01", "2022-01-01")]
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 10_000])
+@pytest.mark.parametrize("broadcast_rows", [0, 100, 10_000])
 def test_as_of_lookup(spark, broadcast_rows):
     random = Random(2)
     days = [date(2020, 1, 1) + timedelta(offset) for offset in range(500)]
