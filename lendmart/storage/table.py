@@ -92,7 +92,7 @@ class Table:
         """All rows, or those of some partitions. No rows before the first write, and an error after a stop in one."""
         if self.is_pending():
             raise RuntimeError(f"The last load of {self.path} hasn't finished; run it again.")
-        folders = [self.path] if partitions is None else [self._folder(partition) for partition in partitions]
+        folders = [self.path] if partitions is None else list(map(self._folder, self._present(partitions)))
         return files.read_existing(self.spark, folders, self.spec.ddl).drop(self.spec.partition_column)
 
     def periods(self) -> list[date]:
@@ -192,6 +192,11 @@ class Table:
     def _folder(self, partition: Partition) -> str:
         return f"{self.path}/{self.spec.partition_column}={_NULL_FOLDER if partition is None else partition}"
 
+    def _present(self, partitions: Iterable[Partition]) -> list[Partition]:
+        """Those of the partitions that have a folder, from one listing of the table."""
+        folders = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
+        return [partition for partition in partitions if self._folder(partition) in folders]
+
     def _append(self, rows: DataFrame) -> None:
         writer, column = rows.write, self.spec.partition_column
         if self.spec.partition_by:
@@ -223,11 +228,15 @@ class MonthlyLog(Table):
         self._reduce = reduce
         self._spare_files = spare_files
 
-    def append(self, rows: DataFrame, batch_id: int, months: Iterable[date | None]) -> None:
-        """Add a batch's rows, which lie in the given months."""
+    def compact(self, batch_id: int, months: Iterable[date | None]) -> None:
+        """Before a batch is added, rewrite the crowded ones of its months. Frames read from those become stale."""
         self.recover()
-        if crowded := list(filter(self._is_crowded, months)):
+        if crowded := list(filter(self._is_crowded, self._present(months))):
             self.replace_partitions(self._reduce(self.read_before(batch_id, crowded)), crowded)
+
+    def append(self, rows: DataFrame, batch_id: int, months: Iterable[date | None] = ()) -> None:
+        """Add a batch's rows, after a ``compact`` of the given months."""
+        self.compact(batch_id, months)
         self._append(self.spec.conform(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))))
 
     def read_before(self, batch_id: int, months: Iterable[date | None]) -> DataFrame:

@@ -38,10 +38,14 @@ def load_batch(warehouse: Warehouse, stream: str, documents: DataFrame, batch_id
     seen = MonthlyLog(warehouse.spark, f"{folder}/keys", _KEYS, lambda rows: rows.dropDuplicates(["object_key"]))
     with cached(documents.groupBy("object_key").count().withColumn("key_day", _day_in_key())) as keys:
         months = seen.partitions_of(keys)
+        seen.compact(batch_id, months)
         known = seen.read_before(batch_id, months)
-        with cached(route_documents(_first_deliveries(documents, keys, known))) as routed:
-            _store(warehouse, routed, stream, batch_id)
-        seen.append(keys, batch_id, months)
+        # A replay ignores the keys of its own batch, so they may be noted before the documents are stored.
+        concurrently(
+            warehouse.spark,
+            lambda: _store(warehouse, _first_deliveries(documents, keys, known), stream, batch_id),
+            lambda: seen.append(keys, batch_id),
+        )
 
 
 def _day_in_key() -> Column:
@@ -61,17 +65,16 @@ def _first_deliveries(documents: DataFrame, keys: DataFrame, known: DataFrame) -
     return single.unionByName(keep_latest(repeated, ["object_key"], ["landed_at"]))
 
 
-def _store(warehouse: Warehouse, routed: DataFrame, stream: str, batch_id: int) -> None:
-    entered = warehouse.log(LEDGER).write(routed, stream, batch_id)
+def _store(warehouse: Warehouse, documents: DataFrame, stream: str, batch_id: int) -> None:
     destination = F.coalesce(
         F.when(F.col("status") != "loaded", "quarantine.landed_files"),
         *(F.when(F.col("raw_table") == feed.name, feed.raw_table) for feed in FEEDS),
     )
-    writes = [
-        partial(warehouse.log(table).write, routed.where(destination == table), stream, batch_id)
-        for (table,) in entered.select(destination).distinct().collect()
-    ]
-    concurrently(warehouse.spark, *writes)
+    with cached(route_documents(documents)) as routed:
+        tables = routed.select(destination).distinct().collect()
+        parts = {LEDGER: routed} | {table: routed.where(destination == table) for (table,) in tables}
+        writes = [partial(warehouse.log(table).write, rows, stream, batch_id) for table, rows in parts.items()]
+        concurrently(warehouse.spark, *writes)
 
 
 def route_documents(documents: DataFrame) -> DataFrame:

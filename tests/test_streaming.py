@@ -3,6 +3,7 @@
 from functools import partial
 from pathlib import Path
 from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,7 @@ from lendmart.portfolios import IBRD
 from lendmart.session import concurrently
 from lendmart.sources.extracts import read_extract, stream_documents
 from lendmart.storage.scratch import shared_folder
-from lendmart.streaming import jobs, live_loans, monitors
+from lendmart.streaming import jobs, live_loans, monitors, raw_loader
 from lendmart.streaming.runner import await_all, start_batches
 from tests.awkward import awkward_tables
 from tests.builders import documents, rate_document, rows_of, statement, stop_after_moves, write_extracts
@@ -72,6 +73,16 @@ def test_every_file_is_stored_whole_and_once(spark, after_three_runs):
     assert len(folders) == 4 and sorted(stored) == sorted(delivered)
 
 
+def test_the_keys_of_a_failed_batch_do_not_hide_its_files_from_the_replay(spark, warehouse):
+    document = report("2025-03-10", "2025-03-10", "2025-02-28")
+    load = partial(raw_loader.load_batch, warehouse, "statements", documents(spark, document))
+    with patch.object(raw_loader, "route_documents", side_effect=OSError), pytest.raises(OSError):
+        load(0)
+    load(0)
+    load(1)
+    assert rows_of(warehouse.read("raw.ibrd_documents"), "object_key") == [(document["object_key"],)]
+
+
 def test_corrections_withdraw_a_current_balance(spark, warehouse):
     steps = [
         (report("2025-03-10", "2025-03-10", "2025-02-28"), ["2025-02-28"]),
