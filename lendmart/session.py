@@ -19,6 +19,8 @@ def build_session(app_name: str = "lendmart", settings: dict[str, str] | None =
         "spark.sql.codegen.cache.maxEntries": "2000",
         # A row can be a document of a megabyte, and a batch of one column must stay below 2 GB.
         "spark.sql.parquet.columnarReaderBatchSize": "512",
+        # Listing ten years of monthly folders takes less time than starting a job that does it.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
