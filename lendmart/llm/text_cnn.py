@@ -36,11 +36,6 @@ class Words(NamedTuple):
     marks: np.ndarray
     offsets: np.ndarray
 
-    def select(self, texts: np.ndarray) -> "Words":
-        lengths = self.offsets[texts + 1] - self.offsets[texts]
-        words = arrays.ranges(self.offsets[texts], lengths)
-        return Words(self.rows[words], self.marks[words], arrays.offsets_of(lengths))
-
 
 @dataclass
 class Network:
@@ -111,12 +106,17 @@ def sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def train(
-    words: Words, labels: np.ndarray, examples: np.ndarray, vocabulary: int, steps: int = 300, batch_size: int = 32
+    words_of: Callable[[np.ndarray], Words],
+    labels: np.ndarray,
+    examples: np.ndarray,
+    vocabulary: int,
+    steps: int = 300,
+    batch_size: int = 32,
 ) -> Network:
     """Minimize the log loss on random batches of the numbered ``examples``. The same ones give the same network.
 
     Filters and output learn by Adam. The embeddings take plain, decaying gradient steps: scaled ones would let a word
-    that was seen once move as far as a telling one.
+    that was seen once move as far as a telling one. ``words_of`` is asked for one batch at a time.
     """
     random = np.random.default_rng(0)
     negatives, positives = np.bincount(labels[examples], minlength=2)
@@ -125,7 +125,7 @@ def train(
     means, squares = dict.fromkeys(dense, 0.0), dict.fromkeys(dense, 0.0)
     for step in range(1, steps + 1 if positives else 0):
         batch = random.choice(examples, batch_size)
-        logits, gradient_of = network.forward(words.select(batch))
+        logits, gradient_of = network.forward(words_of(batch))
         gradient = gradient_of((sigmoid(logits) - labels[batch]) / batch_size)
         pace = 1 - (step - 1) / steps
         network.embeddings -= pace * (0.1 * gradient.embeddings + 0.01 * network.embeddings)

@@ -6,7 +6,6 @@ whose threshold applies is inferred from it too.
 """
 
 from dataclasses import dataclass, replace
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -174,19 +173,18 @@ def _fit(examples: pa.Table, languages: LanguageModel) -> tuple[ToxicityModel, p
     rows = np.zeros(1 << _WORD_BITS, np.int32)
     rows[known] = np.arange(1, len(known) + 1)
 
-    # An example's marks leave out its own label, so the network learns how far they hold for unseen texts.
-    offsets = arrays.offsets_of([len(text) for text in texts])
-    word_rows, marks = np.zeros(offsets[-1], np.int32), np.zeros(offsets[-1], np.float16)
-    for text, label, (start, stop) in zip(texts, labels, pairwise(offsets)):
-        clean, toxic = counts[:, text]
-        word_rows[start:stop] = rows[text]
-        marks[start:stop] = _chance_of_abuse(clean - (1 - label), toxic - label, toxic_share)
-    words = Words(word_rows.reshape(-1, FORMS), marks.reshape(-1, FORMS), offsets // FORMS)
+    def words_of(numbers: np.ndarray) -> Words:
+        """An example's marks leave out its own label, so the network learns how far they hold for unseen texts."""
+        lengths = np.array([len(texts[number]) for number in numbers])
+        buckets, own = np.concatenate([texts[number] for number in numbers]), np.repeat(labels[numbers], lengths)
+        clean, toxic = counts[:, buckets]
+        marks = _chance_of_abuse(clean - (1 - own), toxic - own, toxic_share)
+        return Words(rows[buckets].reshape(-1, FORMS), marks.reshape(-1, FORMS), arrays.offsets_of(lengths // FORMS))
 
     is_kept_back = np.arange(1, len(labels) + 1) % _CALIBRATION_EVERY == 0
     training, kept_back = np.flatnonzero(~is_kept_back), np.flatnonzero(is_kept_back)
-    network = text_cnn.train(words, labels, training, len(known) + 1)
-    logits = np.array([network.logits(words.select(text[None]))[0] for text in kept_back])
+    network = text_cnn.train(words_of, labels, training, len(known) + 1)
+    logits = np.array([network.logits(words_of(text[None]))[0] for text in kept_back])
     main = examples["language"].to_numpy()[order[kept_back]]
     tally = pa.table({"logit": logits, "toxic": labels[kept_back], "language": main, "count": np.ones_like(main)})
     known_marks = np.append(0, _chance_of_abuse(*counts[:, known], toxic_share)).astype(np.float32)
