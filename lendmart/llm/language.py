@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lendmart.llm import arrays
 from lendmart.llm.letters import GRAM_BITS, SPAN, Letters
-from lendmart.llm.workers import ship_library, slices, text_or_empty, with_computed
+from lendmart.llm.workers import prepare_for_texts, slices, text_or_empty, with_computed
 
 UNDETERMINED = "und"
 # This bounds the model, which is collected and broadcast, to 64 MB.
@@ -60,7 +60,7 @@ class LanguageModel:
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
     """Count the n-grams of every whole ``text`` under its ``lang``. Rows without either teach nothing."""
-    ship_library(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
     labelled = docs.select(text_or_empty().alias("text"), F.col("lang").cast("string"))
     counted = (
         labelled.where(F.col("lang") != UNDETERMINED)

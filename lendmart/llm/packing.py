@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lendmart.llm.segments import TOKEN_ID
 from lendmart.llm.steps import store
 from lendmart.llm.tokens import Tokenize
-from lendmart.llm.workers import ship_library, text_or_empty
+from lendmart.llm.workers import prepare_for_texts, release_freed_memory, text_or_empty
 
 _ID_BYTES = TOKEN_ID.itemsize
 # A sequence's id is its partition's number followed by this many bits. The highest of them marks a merged sequence.
@@ -42,7 +42,7 @@ def pack(
     """
     if capacity < 1 or open_windows < 1:
         raise ValueError("The capacity and the number of open windows must be at least 1.")
-    ship_library(docs.sparkSession)
+    prepare_for_texts(docs.sparkSession)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << _SEQUENCE_BITS
@@ -56,6 +56,7 @@ def pack(
         windows.finish()
         if windows.emitted:
             yield _drain(windows.emitted, id_type)
+        release_freed_memory()
 
     schema = f"""doc_id {dict(docs.dtypes)["doc_id"]}, doc_tokens long, start long, ids binary,
         sequence_id long, offset long, is_leftover boolean"""

@@ -17,7 +17,7 @@ from lendmart.llm.language import LanguageModel, fit_languages
 from lendmart.llm.letters import Letters
 from lendmart.llm.steps import bounded_sample, store_counted, store_measured, uniform
 from lendmart.llm.text_cnn import FORMS, Network, Words, sigmoid
-from lendmart.llm.workers import text_or_empty, with_computed
+from lendmart.llm.workers import release_freed_memory, text_or_empty, with_computed
 from lendmart.operators.joins import BROADCAST_ROWS
 
 THRESHOLD = 0.5
@@ -83,6 +83,7 @@ def fit_toxicity(
 
     examples = with_computed(sample, F.col("text"), read, "buckets binary, language long", languages.slice_bytes)
     model, kept_back = _fit(examples.select("draw", "buckets", "language", "toxic").toArrow(), languages)
+    release_freed_memory()
     tally = pa.concat_tables([kept_back, _tally_undrawn(texts, labels, sample, model)], promote_options="permissive")
     logits, toxic, main, counts = (tally[name].to_numpy() for name in ("logit", "toxic", "language", "count"))
     return replace(model, thresholds=calibrate(logits, toxic, main, len(languages.languages), counts))

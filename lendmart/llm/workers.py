@@ -19,6 +19,9 @@ from lendmart.llm.steps import unused_name
 from lendmart.storage import files
 from lendmart.storage.scratch import new_folder
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 1 << 20
+
 _LIBRARY = Path(__file__).resolve().parents[1]
 _SUPPLIED: WeakSet[SparkContext] = WeakSet()
 
@@ -37,6 +40,23 @@ def ship_library(spark: SparkSession) -> None:
     _SUPPLIED.add(spark.sparkContext)
 
 
+def prepare_for_texts(spark: SparkSession) -> None:
+    """``ship_library``, and have texts sent in batches of about ``BATCH_BYTES`` unless the session names a size.
+
+    Spark's own batches hold up to 64 MB. Each is copied several times outside the JVM's heap and again in the worker,
+    and those buffers are kept for later tasks. A longer text still arrives whole.
+    """
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def release_freed_memory() -> None:
+    """Return to the system what the allocators hold in reserve, since this process lives on to serve other steps."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def text_or_empty(column: str = "text") -> Column:
     """The text, with null as empty and invalid bytes as replacement characters."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
@@ -47,14 +67,14 @@ def with_computed(
     values: Column,
     compute: Callable[[pa.Array], list[pa.Array]],
     schema: str,
-    slice_bytes: int = 1 << 20,
+    slice_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same names; only ``values`` are sent to Python.
 
     ``compute`` gets whole, non-null strings or binaries, about ``slice_bytes`` at a time, and returns an array per
     column. Its working memory so depends on the longest value, not on the size of Spark's batches.
     """
-    ship_library(rows.sparkSession)
+    prepare_for_texts(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     names = result_type.fieldNames()
 
@@ -63,6 +83,7 @@ def with_computed(
         for batch in batches:
             for part in slices(batch, slice_bytes):
                 yield pa.StructArray.from_arrays(compute(part), names)
+        release_freed_memory()
 
     # Declared as non-deterministic, or a filter on the result would be pushed below it and compute it again.
     result = unused_name(rows)
