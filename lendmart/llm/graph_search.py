@@ -3,8 +3,12 @@
 Each query keeps a beam of the best nodes that it has seen. In a hop, the nodes that are new to a beam are joined with
 their neighbours, and those are scored where their vectors lie. A query has arrived when a hop leaves its beam as it
 was. The graph stays distributed throughout.
+
+The beam that a given recall takes grows with the table. So some of the queries are also answered exactly, and the
+walks go on with a beam twice as wide until they find enough of those answers.
 """
 
+import logging
 from itertools import pairwise
 
 import numpy as np
@@ -13,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.llm import arrays
-from lendmart.llm.steps import store, store_measured
+from lendmart.llm.exact_search import top_k
+from lendmart.llm.steps import bounded_sample, store, store_measured
 from lendmart.llm.vectors import HITS_SCHEMA, Vectors, as_matrix, best_hits, block_of, hits_table, in_blocks
 from lendmart.llm.workers import ship_library
 from lendmart.operators.joins import union_all
@@ -22,27 +27,72 @@ _REQUESTS_SCHEMA = "block long, query_id long, vector array<double>, to_beat dou
 _NODES_PER_BLOCK = 4096
 _QUERIES_PER_BLOCK = 128
 _ENTRY_POINTS = 4
+# The sizes above are for this beam. A wider one has more entry points, and smaller blocks to bound a task's memory.
+_USUAL_BEAM = 256
+_LEAST_NODES_PER_BLOCK = 64
+_PROBES = 500
+# The exact search sums in another order, so equal scores can differ by this share.
+_ROUNDING = 1e-12
+
+_log = logging.getLogger(__name__)
 
 
-def search_graph(queries: DataFrame, graph: Vectors, k: int, beam: int = 256) -> DataFrame:
+def search_graph(
+    queries: DataFrame, graph: Vectors, k: int, beam: int = _USUAL_BEAM, least_recall: float = 0.95
+) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` largest inner products found; all, if fewer.
 
     ``graph`` comes from ``build_graph``, and ``queries`` are read as its rows were. A walk starts at a few
     pseudo-random nodes, and at the node with the query's id if there is one, which is never returned. Scores are
-    exact, in double precision, and ties go to the smaller id. A wider ``beam`` buys recall with time. If either table
-    is empty, so is the result.
+    exact, in double precision, and ties go to the smaller id. If either table is empty, so is the result.
+
+    The ``beam`` is doubled until the recall of up to 500 pseudo-randomly chosen queries is ``least_recall`` or more.
+    If a beam that has room for every node falls short, no path leads to the missing ones, and all queries are
+    answered by the exact search.
     """
     ship_library(queries.sparkSession)
     asking, width = Vectors.of(queries, keep_zero=False), max(beam, k + 1)
-    blocks, query_blocks = graph.blocks(_NODES_PER_BLOCK), asking.blocks(_QUERIES_PER_BLOCK)
-    dimensions = graph.dimensions
+    usable, data = (side.rows.selectExpr("vec_id", "vector AS embedding") for side in (asking, graph))
+    exact, found = store(top_k(bounded_sample(usable, _PROBES), data, k), "probe-hits"), None
+    while True:
+        found = store(_walk(asking, graph, k, width, found), "graph-hits")
+        measured = _recall_by_score(found, exact)
+        _log.info("A beam of %d has a recall of %.3f among %d nodes.", width, measured, graph.count)
+        if measured >= least_recall:
+            return found
+        if width >= graph.count:
+            _log.warning("The graph's paths allow a recall of only %.3f; searching exactly instead.", measured)
+            return top_k(usable, data, k)
+        width *= 2
+
+
+def recall(found: DataFrame, exact: DataFrame) -> float:
+    """The share of the exact hits that were found; 1 if there are none."""
+    keys = ["query_id", "vec_id"]
+    marked = exact.select(*keys).join(found.select(*keys, F.lit(1).alias("is_found")), keys, "left")
+    return marked.agg(F.coalesce(F.avg(F.zeroifnull("is_found")), F.lit(1.0))).first()[0]
+
+
+def _recall_by_score(found: DataFrame, exact: DataFrame) -> float:
+    """Like ``recall``, but a hit that ties with a query's last exact one is as good as that."""
+    bars = exact.groupBy("query_id").agg(F.min("score").alias("bar"), F.count("*").alias("wanted"))
+    is_good = F.col("score") >= F.col("bar") - _ROUNDING * F.abs("bar")
+    by_query = bars.join(found, "query_id", "left").groupBy("query_id", "wanted").agg(F.count_if(is_good).alias("good"))
+    return by_query.agg(F.coalesce(F.sum("good") / F.sum("wanted"), F.lit(1.0))).first()[0]
+
+
+def _walk(asking: Vectors, graph: Vectors, k: int, width: int, earlier: DataFrame | None) -> DataFrame:
+    """Each query's ``k`` best hits with a beam of ``width``, going on from the ``earlier`` ones if there are any."""
+    widening = -(-width // _USUAL_BEAM)
+    blocks = graph.blocks(max(_NODES_PER_BLOCK // widening, _LEAST_NODES_PER_BLOCK))
+    query_blocks, dimensions = asking.blocks(max(_QUERIES_PER_BLOCK // widening, 1)), graph.dimensions
 
     @F.arrow_udf("long")
     def home(ids: pa.Array) -> pa.Array:
         return pa.array(block_of(ids.to_numpy(), blocks))
 
     def enter(nodes: pa.Table, askers: pa.Table) -> pa.Table:
-        return _enter(nodes, askers, dimensions)
+        return _enter(nodes, askers, _ENTRY_POINTS * widening, dimensions)
 
     def route(askers: pa.Table, reached: pa.Table) -> pa.Table:
         return _route(askers, reached, blocks)
@@ -55,6 +105,8 @@ def search_graph(queries: DataFrame, graph: Vectors, k: int, beam: int = 256) ->
     askers = asking.rows.withColumnRenamed("vec_id", "query_id")
     entering = askers.withColumn("block", home("query_id")).groupBy("block")
     seen, arrived = nodes.cogroup(entering).applyInArrow(enter, HITS_SCHEMA).withColumn("is_new", F.lit(True)), []
+    if earlier is not None:
+        seen = seen.unionByName(earlier.selectExpr("query_id", "vec_id", "score", "true AS is_new"))
     while True:
         beams, progress = store_measured(_narrow(seen, width), "beams", F.bool_or("is_new").alias("is_moving"))
         arrived.append(beams.where((F.col("rank") <= k + 1) & ~F.col("is_moving")))
@@ -68,13 +120,6 @@ def search_graph(queries: DataFrame, graph: Vectors, k: int, beam: int = 256) ->
         seen = hits.unionByName(beams.where("is_moving").selectExpr("query_id", "vec_id", "score", "false AS is_new"))
 
 
-def recall(found: DataFrame, exact: DataFrame) -> float:
-    """The share of the exact hits that were found; 1 if there are none."""
-    keys = ["query_id", "vec_id"]
-    marked = exact.select(*keys).join(found.select(*keys, F.lit(1).alias("is_found")), keys, "left")
-    return marked.agg(F.coalesce(F.avg(F.zeroifnull("is_found")), F.lit(1.0))).first()[0]
-
-
 def _narrow(seen: DataFrame, width: int) -> DataFrame:
     """Each query's best nodes, with the score ``to_beat`` for a place among them, and whether any is new."""
     distinct = (
@@ -87,10 +132,10 @@ def _narrow(seen: DataFrame, width: int) -> DataFrame:
     return best_hits(distinct, width).withColumns({"to_beat": last, "is_moving": F.max("is_new").over(of_query)})
 
 
-def _enter(nodes: pa.Table, askers: pa.Table, dimensions: int) -> pa.Table:
+def _enter(nodes: pa.Table, askers: pa.Table, entry_points: int, dimensions: int) -> pa.Table:
     """Score each query against a few nodes spread evenly over its block, beginning where its own id would stand."""
     ids = np.sort(nodes["vec_id"].to_numpy())
-    count = min(_ENTRY_POINTS, len(ids))
+    count = min(entry_points, len(ids))
     places = np.searchsorted(ids, askers["query_id"].to_numpy())[:, None] + np.arange(count) * len(ids) // max(count, 1)
     entries = ids.take(places.ravel(), mode="wrap")
     return _score(nodes, askers, entries, np.arange(len(askers) + 1) * count, np.full(len(askers), -np.inf), dimensions)

@@ -27,7 +27,7 @@ _RANDOM_MEETINGS = 8
 _OFFERS_PER_MEETING = 4
 
 
-def build_graph(embeddings: DataFrame, degree: int = 32, settled_share: float = 0.75) -> Vectors:
+def build_graph(embeddings: DataFrame, degree: int = 32, settled_share: float = 0.95) -> Vectors:
     """Index every usable row of ``vec_id`` and ``embedding``; the result's rows also have their ``neighbours``.
 
     Those are the ``degree`` best that a node has found, and as many of the nodes that list it. The passes end when one

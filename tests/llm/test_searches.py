@@ -7,6 +7,7 @@ from lendmart.llm.cover_tree import CoverTree, DualTreeSearch
 from lendmart.llm.exact_search import top_k
 from lendmart.llm.graph_search import recall, search_graph
 from lendmart.llm.neighbour_graph import build_graph
+from lendmart.llm.vectors import Vectors
 from tests.llm.corpora import brute_force_hits, embeddings, with_clashes
 
 ODD_VECTORS = [
@@ -87,6 +88,22 @@ def test_the_graph_search_reaches_its_recall_beside_a_hot_vector(spark):
     assert [score for *_, score in hits] == pytest.approx([points[hit[0]] @ points[hit[2]] for hit in hits], rel=1e-12)
 
 
+def test_a_beam_too_narrow_for_the_table_is_widened(spark, caplog):
+    points = np.random.default_rng(2).normal(size=(1000, 32))
+    data = embeddings(spark, enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
+    asking = data.where("vec_id % 20 = 0")
+    found = search_graph(asking, build_graph(data, degree=8), k=20, beam=21)
+    assert recall(found, top_k(asking, data, 20)) >= 0.95
+    assert "searching exactly" not in caplog.text
+
+
+def test_neighbours_that_no_path_leads_to_are_still_found(spark):
+    points = clustered(60, 4)
+    data = embeddings(spark, enumerate(points))
+    unlinked = Vectors(data.selectExpr("vec_id", "embedding AS vector", "array(vec_id) AS neighbours"), 60, 4)
+    assert sorted_hits(search_graph(data.where("vec_id < 3"), unlinked, 5)) == brute_force_hits(points, range(3), 5)
+
+
 def test_the_graph_search_on_odd_rows(spark):
     data = with_clashes(embeddings(spark, ODD_VECTORS), "score", "neighbours", "block")
     asking = embeddings(spark, [*(row for row in ODD_VECTORS if row[0] not in (1, 2, 3)), (99, [0, -1, 5])])
