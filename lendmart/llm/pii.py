@@ -1,9 +1,9 @@
 """Information-theoretic sanitisation of personal data, after Sánchez and Batet, "C-sanitized" (2016).
 
 The protected entities are the e-mail addresses, IP addresses, card numbers and phone numbers that patterns find.
-Masking one isn't enough if the words around it give it away. Over the whole corpus, a term's pointwise mutual
-information with an entity is set against the entity's information content. Where the term discloses too much of
-that, it is generalised, or removed if its generalisation would still disclose too much.
+Masking one isn't enough if the other words of its text give it away. Over the whole corpus, a term's pointwise
+mutual information with an entity is set against the entity's information content. Where the term discloses too much
+of that, it is generalised, or removed if its generalisation would still disclose too much.
 
 Everything is built from Spark's own functions, and takes time in proportion to a text's length.
 """
@@ -13,8 +13,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendmart.llm.steps import let, store, store_measured
-from lendmart.operators.joins import union_all
+from lendmart.llm.steps import let, store, store_counted, store_measured
+from lendmart.operators.joins import broadcast_if_few, union_all
 
 # The forms of the protected entities. Possessive quantifiers and look-behinds don't change what matches; they keep
 # the matcher from recursing on long runs, or from starting again at each of their characters.
@@ -29,7 +29,7 @@ REMOVED = "[REDACTED]"
 
 # Every text with a valid match of any pattern has a match of this, which is much cheaper to look for.
 _ANY_ENTITY = r"(?=[@+0-9])(?:@|\+[0-9]|[0-9](?:\.[0-9]++){3}|[0-9](?:[ -]?[0-9]){12})"
-_IN_TERM = r"[\p{L}\p{N}]"
+_TERM = r"[\p{L}\p{N}]++"
 _SPANS_TYPE = "array<struct<kind: string, start: int, end: int>>"
 _BLOCK = 256
 
@@ -42,7 +42,6 @@ def truncate(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     threshold: float = 0.9,
-    reach: int = 60,
     least_documents: int = 2,
     generalise: Callable[[Column], Column] = truncate,
 ) -> DataFrame:
@@ -51,28 +50,35 @@ def sanitise(
     A span has a ``kind`` of ``KINDS``, a ``start`` and an exclusive ``end`` in code points, and they are listed in that
     order. An entity is replaced by its kind, as in ``[EMAIL]``; where spans overlap, all that any covers is hidden.
 
-    A term occurs with an entity if it stands within ``reach`` characters of it. It is risky if it does so in at least
-    ``least_documents`` and discloses at least the share ``threshold`` of the entity's information. It is then treated
-    throughout every document that mentions the entity; a document without entities is never changed. ``generalise``
-    gives a lower-case term's broader form, or null.
+    A term is a run of letters and digits outside the entities, and occurs with an entity if a text holds both, however
+    far apart. It is risky if it does so in at least ``least_documents`` and discloses at least the share ``threshold``
+    of the entity's information; equal texts count as one. It is then treated throughout every document that mentions
+    the entity; one without entities is never changed. ``generalise`` gives a lower-case term's broader form, or null.
 
-    A null or empty text has no spans and stays as it is. Every row is a document, repeated ones too, and no id is
+    A null or empty text has no spans and stays as it is. Every row is returned, repeated ones too, and no id is
     needed. An empty table stays empty. Other columns pass through, except that those named like a result are replaced.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("text").cast("string"))
     is_suspect = F.coalesce(F.col("text").rlike(_ANY_ENTITY), F.lit(False))
-    suspects = store(rows.where(is_suspect).select("row", F.monotonically_increasing_id().alias("doc")), "pii-suspects")
-    suspects = suspects.withColumn("text", F.make_valid_utf8(F.col("row.text").cast("string")))
+    weighted = _with_weights(rows)
+    suspects = weighted.where(is_suspect).select("row", "weight", F.monotonically_increasing_id().alias("doc"))
+    suspects = store(suspects, "pii-suspects").withColumn("text", F.make_valid_utf8(F.col("row.text").cast("string")))
 
-    mentions = store(_with_context(_find_entities(suspects), suspects, reach), "pii-mentions")
-    risky = _risky_terms(rows, mentions, threshold, least_documents, generalise)
+    mentions = store(_find_entities(suspects), "pii-mentions")
     spans = mentions.selectExpr("doc", "kind", "start", "end", "'[' || upper(kind) || ']' AS replacement")
-    spans = spans.unionByName(_find_terms(suspects, mentions, risky, generalise))
+    # With blanks for the entities, terms keep their positions, and no broader form can show a part of an entity.
+    blanked = _rewrite(suspects, spans, F.repeat(F.lit(" "), F.col("end") - F.greatest("start", "hidden_to")))
+    blanked = store(blanked.selectExpr("doc", "weight", "sanitised AS text", "size(spans) AS entities"), "pii-blanked")
+    corpus = union_all(part.select("text", "weight") for part in (weighted.where(~is_suspect), blanked))
+    mentioning = blanked.where("entities > 0")
+    treatments = _treatments(corpus, mentioning, mentions, threshold, least_documents, generalise)
+    spans = spans.unionByName(_find_terms(mentioning, treatments))
 
     nothing = F.array().cast(_SPANS_TYPE).alias("spans")
     untouched = rows.where(~is_suspect).select("row", nothing, F.col("text").alias("sanitised"))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("spans", "sanitised")]
-    return untouched.unionByName(_rewrite(suspects, spans)).select(*kept, "spans", "sanitised")
+    rewritten = _rewrite(suspects, spans, F.col("replacement")).select(*untouched.columns)
+    return untouched.unionByName(rewritten).select(*kept, "spans", "sanitised")
 
 
 def _find_entities(docs: DataFrame) -> DataFrame:
@@ -107,78 +113,86 @@ def _with_positions(matches: DataFrame, *group: str) -> DataFrame:
     return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("value"))
 
 
-def _with_context(mentions: DataFrame, docs: DataFrame, reach: int) -> DataFrame:
-    """Add ``terms``: those that lie wholly within ``reach`` characters before or after the mention."""
+def _with_weights(rows: DataFrame) -> DataFrame:
+    """Add ``weight``, which sums to 1 over the copies of a text."""
+    digested = rows.withColumn("digest", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)))
+    repeated = broadcast_if_few(*store_counted(digested.groupBy("digest").count().where("count > 1"), "pii-copies"))
+    return digested.join(repeated, "digest", "left").selectExpr(*rows.columns, "1 / coalesce(count, 1) AS weight")
 
-    def surrounded(blocks: Column, mention: Column) -> Column:
-        before = _excerpt(blocks, F.greatest(mention.start - reach - 1, F.lit(0)), mention.start)
-        after = _excerpt(blocks, mention.end, mention.end + reach + 1)
-        context = F.concat(F.lpad(before, reach + 1, " "), F.lit(" "), F.rpad(after, reach + 1, " "))
-        return mention.withField("terms", _terms(F.regexp_replace(context, rf"\A{_IN_TERM}++|{_IN_TERM}++\z", "")))
 
-    by_doc = mentions.groupBy("doc").agg(F.collect_list(F.struct("kind", "start", "end", "entity")).alias("mentions"))
-    with_terms = let(_blocks("text"), lambda blocks: F.transform("mentions", lambda each: surrounded(blocks, each)))
-    return docs.join(by_doc, "doc").select("doc", F.inline_outer(with_terms))
+def _documents() -> Column:
+    """The number of distinct texts among rows with a ``weight``."""
+    return F.round(F.sum("weight")).cast("long")
 
 
-def _risky_terms(
-    docs: DataFrame, mentions: DataFrame, threshold: float, least_documents: int, generalise: Callable[[Column], Column]
-) -> DataFrame:
-    """The pairs of ``entity`` and ``term``, broader forms included, in which the term discloses too much."""
+def _entity_groups(docs: DataFrame, mentions: DataFrame) -> DataFrame:
+    """Each ``doc``'s entities, with the number of texts ``with_entity``, as one row per ``group``.
+
+    Entities that stand in just the same documents have the same counts with every term. Judging them as one keeps a
+    long list of addresses from pairing each of them with each of its words.
+    """
+    held = mentions.select("doc", "entity").distinct().join(docs.select("doc", "weight"), "doc")
+    group = F.concat_ws(":", F.min("doc"), F.count("*"), F.bit_xor(F.xxhash64("doc"))).alias("group")
+    entities = store(held.groupBy("entity").agg(group, _documents().alias("with_entity")), "pii-entities")
+    return store(mentions.join(entities, "entity").select("doc", "group", "with_entity").distinct(), "pii-groups")
 
-    def with_broader(terms: Column) -> Column:
-        return let(terms, lambda own: F.array_union(own, F.transform(own, lambda term: generalise(term))))
+
+def _treatments(
+    corpus: DataFrame,
+    docs: DataFrame,
+    mentions: DataFrame,
+    threshold: float,
+    least_documents: int,
+    generalise: Callable[[Column], Column],
+) -> DataFrame:
+    """Each ``term`` that discloses too much of an entity of its ``doc``, with its ``broader`` form if that doesn't."""
+    terms = let(_terms(F.col("text")), lambda own: F.array_union(own, F.transform(own, lambda term: generalise(term))))
 
     # The empty term stands for the document itself, so the same pass counts the corpus.
-    everywhere = docs.select(F.explode_outer(F.array_append(with_broader(_terms(F.col("text"))), "")).alias("term"))
-    frequencies, corpus = store_measured(
-        everywhere.groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term") >= least_documents),
+    everywhere = corpus.select("weight", F.explode_outer(F.array_append(terms, "")).alias("term"))
+    frequencies, totals = store_measured(
+        everywhere.groupBy("term").agg(_documents().alias("with_term")).where(F.col("with_term") >= least_documents),
         "pii-terms",
         F.max("with_term").alias("documents"),
     )
-    together = (
-        mentions.select("doc", "entity", F.explode(with_broader(F.col("terms"))).alias("term"))
-        .groupBy("entity", "term")
-        .agg(F.count_distinct("doc").alias("with_both"))
-        .where(F.col("with_both") >= least_documents)
-    )
-    entities = store(mentions.groupBy("entity").agg(F.count_distinct("doc").alias("with_entity")), "pii-entities")
-    information = F.ln(F.lit(corpus["documents"] or 1) / F.col("with_entity"))
-    disclosed = information + F.ln(F.col("with_both") / F.col("with_term"))
-    counted = together.join(entities, "entity").join(frequencies, "term")
-    risky = counted.where((disclosed > 0) & (disclosed >= threshold * information))
-    return store(risky.select("entity", "term"), "pii-risks")
 
-
-def _find_terms(
-    docs: DataFrame, mentions: DataFrame, risky: DataFrame, generalise: Callable[[Column], Column]
-) -> DataFrame:
-    """The spans of every occurrence of a term in a document in which it stands by an entity that it discloses."""
-    still_risky = risky.selectExpr("entity", "term AS broader", "true AS is_still_risky")
-    treatments = store(
-        mentions.select("doc", "entity", F.explode("terms").alias("term"))
-        .join(risky, ["entity", "term"])
+    def discloses(with_both: str) -> Column:
+        information = F.ln(F.lit(totals["documents"] or 1) / F.col("with_entity"))
+        disclosed = information + F.ln(F.col(with_both) / F.col("with_term"))
+        return (F.col(with_both) >= least_documents) & (disclosed > 0) & (disclosed >= threshold * information)
+
+    # A pair needs no counting if it would be harmless even with the term in all of the entity's documents.
+    pairs = store(
+        docs.select("doc", "weight", F.explode_outer(terms).alias("term"))
+        .join(frequencies, "term")
+        .join(_entity_groups(docs, mentions), "doc")
+        .where(discloses("with_entity")),
+        "pii-pairs",
+    )
+    counted = pairs.groupBy("group", "term", "with_entity", "with_term").agg(_documents().alias("with_both"))
+    risky = store(counted.where(discloses("with_both")).select("group", "term"), "pii-risks")
+    return (
+        pairs.join(risky, ["group", "term"])
         .withColumn("broader", generalise(F.col("term")))
-        .join(still_risky, ["entity", "broader"], "left")
+        .join(risky.selectExpr("group", "term AS broader", "true AS is_still_risky"), ["group", "broader"], "left")
         .groupBy("doc", "term")
-        .agg(F.when(F.count("is_still_risky") == 0, F.min("broader")).alias("broader")),
-        "pii-treatments",
+        .agg(F.when(F.count("is_still_risky") == 0, F.min("broader")).alias("broader"))
     )
-    any_term = F.array_join(F.sort_array(F.collect_list("term")), "|")
-    patterns = treatments.groupBy("doc").agg(
-        F.concat(F.lit(f"(?iu)(?<!{_IN_TERM})(?:"), any_term, F.lit(f")(?!{_IN_TERM})")).alias("pattern")
-    )
-    found = _with_positions(_matches(docs.join(patterns, "doc"), F.col("pattern")), "doc")
+
+
+def _find_terms(docs: DataFrame, treatments: DataFrame) -> DataFrame:
+    """The spans of every occurrence of a term in a document that mentions an entity which it discloses."""
     return (
-        found.withColumn("term", F.lower("value"))
-        .join(treatments, ["doc", "term"], "left")
+        _with_positions(_matches(docs, F.lit(_TERM)), "doc")
+        .withColumn("term", F.lower("value"))
+        .join(treatments, ["doc", "term"])
         .withColumn("kind", F.when(F.isnull("broader"), "removed").otherwise("generalised"))
         .select("doc", "kind", "start", "end", F.coalesce("broader", F.lit(REMOVED)).alias("replacement"))
     )
 
 
-def _rewrite(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    """``row``, ``spans`` and ``sanitised``. Terms inside an entity's span aren't listed."""
+def _rewrite(docs: DataFrame, spans: DataFrame, replacement: Column) -> DataFrame:
+    """Add the list of ``spans``, and ``sanitised``, the text with the ``replacement`` for each."""
     rank = F.array_position(F.lit(KINDS), F.col("kind"))
     in_order = Window.partitionBy("doc").orderBy("start", F.desc("end"), "rank")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -187,7 +201,7 @@ def _rewrite(docs: DataFrame, spans: DataFrame) -> DataFrame:
     by_doc = (
         spans.withColumn("rank", rank)
         .withColumn("hidden_to", F.coalesce(F.max("end").over(earlier), F.lit(0)))
-        .where(is_exposed | F.col("kind").isin(*PATTERNS))
+        .withColumn("replacement", replacement)
         .groupBy("doc")
         .agg(
             F.sort_array(F.collect_list(F.struct("rank", span))).alias("listed"),
@@ -202,15 +216,16 @@ def _rewrite(docs: DataFrame, spans: DataFrame) -> DataFrame:
     head = F.array_join(let(_blocks("text"), lambda parts: F.transform("edits", lambda edit: edited(parts, edit))), "")
     rewritten = F.concat(head, F.substr("text", F.col("last_end") + 1))
     return docs.join(by_doc, "doc", "left").select(
-        "row",
+        *docs.columns,
         F.coalesce(F.col("listed.span"), F.array().cast(_SPANS_TYPE)).alias("spans"),
         F.when(F.isnull("last_end"), F.col("text")).otherwise(rewritten).alias("sanitised"),
     )
 
 
 def _terms(text: Column) -> Column:
-    """The lower-case runs of letters and digits."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(f"{_IN_TERM}++"), 0)
+    """The distinct runs of letters and digits, in lower case. Lowering comes last, as it can add marks to a letter."""
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TERM), 0)
+    return F.transform(F.array_distinct(runs), lambda run: F.lower(run))
 
 
 def _blocks(text: str) -> Column:

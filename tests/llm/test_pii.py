@@ -37,6 +37,11 @@ def masked(text: str | None) -> str | None:
     return text and "".join(parts) + text[hidden_to:]
 
 
+def sanitised_among_others(spark, texts: list[str]) -> list[str]:
+    others = [f"Write to the market at noon today, stall {number % 8}, row {number}" for number in range(80)]
+    return [row.sanitised for row in by_id(pii.sanitise(documents(spark, texts + others)))[: len(texts)]]
+
+
 def test_entities_are_found_and_masked_as_by_plain_patterns(spark, plan_of):
     random = Random(13)
     parts = [*" .-_@+(\n😀é1", "ab", "256", "000", "x " * 200]
@@ -64,6 +69,23 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
     assert [row.sanitised for row in others] == ["Write to Onlyonce at [EMAIL] today", *texts[3:]]
 
 
+def test_a_risky_term_is_treated_however_far_it_stands_from_the_entity(spark):
+    far = " at the market today" * 20
+    texts = ["Marwick at mz@example.org", "Write to Marwick at mz@example.org", f"Marwick{far} mz@example.org"]
+    texts += [f"İlkbey{far} 10.0.0.1", f"10.0.0.1{far} İlkbey"]
+    assert sanitised_among_others(spark, texts) == [
+        *["mar* at [EMAIL]", "Write to mar* at [EMAIL]", f"mar*{far} [EMAIL]"],
+        *[f"[REDACTED]{far} [IP]", f"[IP]{far} [REDACTED]"],
+    ]
+
+
+def test_copies_of_a_text_count_once(spark):
+    texts = [f"Marwick at mz@example.org, stall {number}" for number in range(8)]
+    expected = [f"mar* at [EMAIL], stall {number}" for number in range(8)]
+    copies = ["Marwick at the market"] * 49
+    assert sanitised_among_others(spark, texts * 3 + copies) == expected * 3 + copies
+
+
 def test_long_runs_many_entities_repeated_rows_and_clashing_names(spark):
     runs = f"{'1' * 200_000} {'a' * 200_000} a@{'b.' * 100_000}c"
     many = " ".join(f"é{number}@example.org" for number in range(20_000))
