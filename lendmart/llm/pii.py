@@ -42,7 +42,7 @@ def truncate(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     threshold: float = 0.9,
-    least_documents: int = 2,
+    least_documents: int = 1,
     generalise: Callable[[Column], Column] = truncate,
 ) -> DataFrame:
     """Add ``spans``, the personal data in the whole ``text``, and ``sanitised``, the text without them.
@@ -54,6 +54,7 @@ def sanitise(
     far apart. It is risky if it does so in at least ``least_documents`` and discloses at least the share ``threshold``
     of the entity's information; equal texts count as one. It is then treated throughout every document that mentions
     the entity; one without entities is never changed. ``generalise`` gives a lower-case term's broader form, or null.
+    Counts can't tell a name from another word that is as rare, so both are treated.
 
     A null or empty text has no spans and stays as it is. Every row is returned, repeated ones too, and no id is
     needed. An empty table stays empty. Other columns pass through, except that those named like a result are replaced.

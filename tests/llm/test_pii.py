@@ -1,6 +1,9 @@
 """All addresses, numbers and names here are made up for the tests."""
 
+import math
 import re
+from collections import Counter
+from itertools import product
 from random import Random
 
 from lendmart.llm import pii
@@ -29,14 +32,43 @@ def entities_of(text: str | None) -> list[tuple]:
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
-def masked(text: str | None) -> str | None:
+def masked(text: str | None, terms: tuple = ()) -> str | None:
     parts, hidden_to = [], 0
-    for kind, start, end in sorted(entities_of(text), key=lambda span: (span[1], -span[2])):
+    spans = [*((f"[{kind.upper()}]", start, end) for kind, start, end in entities_of(text)), *terms]
+    for replacement, start, end in sorted(spans, key=lambda span: (span[1], -span[2])):
         if end > hidden_to:
-            parts, hidden_to = [*parts, text[hidden_to:start], f"[{kind.upper()}]"], end
+            parts, hidden_to = [*parts, text[hidden_to:start], replacement], end
     return text and "".join(parts) + text[hidden_to:]
 
 
+def sanitised_by_definition(texts: list[str]) -> dict[str, str]:
+    """What becomes of each text, from the counts of every pair of an entity and a term."""
+    parsed, with_entity, with_term, with_both = {}, Counter(), Counter(), Counter()
+    for text in set(texts):
+        blanked, entities = text, set()
+        for kind, start, end in entities_of(text):
+            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
+            entities.add(re.sub(r"\D", "", text[start:end]) if kind in ("card", "phone") else text[start:end].lower())
+        words = [(word[0].lower(), *word.span()) for word in re.finditer(r"[^\W_]+", blanked)]
+        terms = {word for word, *_ in words} | {f"{word[:3]}*" for word, *_ in words if len(word) > 3}
+        parsed[text] = entities, words
+        with_entity.update(entities)
+        with_term.update(terms)
+        with_both.update(product(entities, terms))
+
+    def is_risky(entity: str, term: str) -> bool:
+        information = math.log(len(parsed) / with_entity[entity])
+        return information + math.log(with_both[entity, term] / with_term[term]) >= 0.9 * information > 0
+
+    def treated(entities: set[str], words: list[tuple]):
+        for word, start, end in words:
+            if disclosed := [entity for entity in entities if is_risky(entity, word)]:
+                is_removed = len(word) <= 3 or any(is_risky(entity, f"{word[:3]}*") for entity in disclosed)
+                yield "[REDACTED]" if is_removed else f"{word[:3]}*", start, end
+
+    return {text: masked(text, tuple(treated(*parts))) for text, parts in parsed.items()}
+
+
 def sanitised_among_others(spark, texts: list[str]) -> list[str]:
     others = [f"Write to the market at noon today, stall {number % 8}, row {number}" for number in range(80)]
     return [row.sanitised for row in by_id(pii.sanitise(documents(spark, texts + others)))[: len(texts)]]
@@ -63,10 +95,22 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(spark):
         *(f"Write to the market at noon today, stall {number}" for number in range(30)),
     ]
     first, second, *others = by_id(pii.sanitise(documents(spark, texts)))
-    assert first.sanitised == "Write to mar* [REDACTED] of [REDACTED] at [EMAIL] today"
-    assert second.sanitised == f"mar* is back{filler}. Ask mar* [REDACTED], [REDACTED]: [EMAIL]"
-    assert first.spans == [("email", 35, 49), ("generalised", 9, 16), ("removed", 17, 20), ("removed", 24, 31)]
-    assert [row.sanitised for row in others] == ["Write to Onlyonce at [EMAIL] today", *texts[3:]]
+    gone = " [REDACTED]"
+    assert first.sanitised == f"Write to mar*{gone * 3} at [EMAIL] today"
+    assert second.sanitised == f"mar*{gone * 32}.{gone} mar*{gone},{gone}: [EMAIL]"
+    removed = [("removed", 17, 20), ("removed", 21, 23), ("removed", 24, 31)]
+    assert first.spans == [("email", 35, 49), ("generalised", 9, 16), *removed]
+    assert [row.sanitised for row in others] == ["Write to [REDACTED] at [EMAIL] today", *texts[3:]]
+
+
+def test_a_name_seen_only_once_is_treated_and_shows_no_part_of_its_entity(spark):
+    texts = ["Write to Onlyonce at other@example.org today", "at 4111111111111111Marwick"]
+    assert sanitised_among_others(spark, texts) == ["Write to [REDACTED] at [EMAIL] today", "at [CARD]mar*"]
+
+
+def test_every_name_of_a_long_address_list_is_treated(spark):
+    listed = " ".join(f"Marwick{number} at m{number}@example.org" for number in range(10_000))
+    assert sanitised_among_others(spark, [listed]) == [" ".join(["mar* at [EMAIL]"] * 10_000)]
 
 
 def test_a_risky_term_is_treated_however_far_it_stands_from_the_entity(spark):

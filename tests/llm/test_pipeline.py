@@ -10,6 +10,7 @@ from lendmart.llm.steps import store
 from tests.builders import frame
 from tests.llm.corpora import by_id, documents, prose, with_clashes
 from tests.llm.test_packing import vocabulary_path
+from tests.llm.test_pii import sanitised_by_definition
 from tests.llm.test_toxicity import post, posts
 
 TRAINING = 300
@@ -57,7 +58,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, corpus_dir, planted, m
         ["clean", "private", "long"],
         ["clean", "private", "long"],
     ]
-    expected = [planted["clean"], planted["private"].replace("kim@example.org", "[EMAIL]"), planted["long"]]
+    private = sanitised_by_definition([row.text for row in stored[2].collect()])[planted["private"]]
+    assert "[EMAIL]" in private and "kim@example.org" not in private
+    expected = [planted["clean"], private, planted["long"]]
     assert [row[1:] for row in kept[-1]] == [(text, None, len(text), "score", "row", "spans") for text in expected]
 
     library = Tokenizer.from_file(vocabulary_path())
