@@ -6,6 +6,7 @@ paragraphs. Its few hundred weights then become one Spark expression, so a scan
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import cycle, islice, pairwise
@@ -63,12 +64,13 @@ def fit_licences(docs: DataFrame, templates: Templates | None = None, most_parag
 
 
 def scan_licences(docs: DataFrame, model: LicenceModel, least_similarity: float = 0.75) -> DataFrame:
-    """Add ``notices``, one per paragraph of the whole ``text`` that is likelier a licence than unknown text, and
+    """Add ``notices``, for each paragraph of the whole ``text`` that is likelier a licence than unknown text, and
     ``licences``, the distinct families of the confirmed ones, by name.
 
-    A notice has its ``paragraph``'s number, the likeliest ``family`` (of equals the first), its ``probability``, the
-    ``similarity``, which is the largest share of the bigrams of one of the family's templates that the paragraph
-    holds, and ``is_confirmed`` if that reaches ``least_similarity``.
+    A notice has its ``paragraph``'s number, a ``family``, its ``probability``, the ``similarity``, which is the largest
+    share of the bigrams of one of the family's templates that the paragraph holds, and ``is_confirmed`` if that
+    reaches ``least_similarity``. The likeliest family (of equals the first) always has one. So has every other that
+    is likelier than unknown text and confirmed, unless only by wording that it shares: the LGPL isn't also the GPL.
 
     A null or empty text has no notices. Repeated rows get equal results, an empty table stays empty, and other columns
     pass through, except that those named like a result are replaced.
@@ -77,33 +79,54 @@ def scan_licences(docs: DataFrame, model: LicenceModel, least_similarity: float
     intercepts = constant(model.intercepts, "array<double>")
     families = constant(model.families, "array<string>")
     templates = constant(model.templates, "array<array<array<string>>>")
+    marks = constant(_marks(model.templates), "array<array<array<string>>>")
 
     def logits_of(grams: Column) -> Column:
         present = _among(grams, list(model.weights))
         return F.aggregate(present, intercepts, lambda sums, gram: F.zip_with(sums, weights[gram], lambda a, b: a + b))
 
-    def notice(number: Column, grams: Column, logits: Column) -> Column:
+    def notices_of(number: Column, grams: Column, logits: Column) -> Column:
         best = F.array_max(logits)
-        family = (F.array_position(logits, best) - 1).cast("int")
         known, unknown = F.aggregate(logits, F.lit(0.0), lambda odds, logit: odds + F.exp(logit - best)), F.exp(-best)
-        shares = F.transform(templates[family], lambda pairs: F.size(F.array_intersect(grams, pairs)) / F.size(pairs))
-        found = F.struct(
-            number.alias("paragraph"),
-            families[family].alias("family"),
-            (1 / (known + unknown)).alias("probability"),
-            F.array_max(shares).alias("similarity"),
-        )
-        return F.when(known > unknown, found)
+
+        def share(pairs: Column) -> Column:
+            return F.size(F.array_intersect(grams, pairs)) / F.size(pairs)
+
+        def notice(logit: Column, family: Column) -> Column:
+            def is_likelier(_: Column, other: Column) -> Column:
+                return (logits[other] > logit) | ((logits[other] == logit) & (other < family))
+
+            def confirms(pairs: Column, own: Column) -> Column:
+                unclaimed = F.array_except(own, F.flatten(F.flatten(F.filter(templates, is_likelier))))
+                return (share(pairs) >= least_similarity) & F.arrays_overlap(grams, unclaimed)
+
+            is_likeliest = family == F.array_position(logits, best) - 1
+            is_further = (logit > 0) & F.array_contains(F.zip_with(templates[family], marks[family], confirms), True)
+            found = F.struct(
+                number.alias("paragraph"),
+                families[family].alias("family"),
+                (F.exp(logit - best) / (known + unknown)).alias("probability"),
+                F.array_max(F.transform(templates[family], share)).alias("similarity"),
+            )
+            return F.when(is_likeliest | is_further, found)
+
+        return F.when(known > unknown, F.transform(logits, notice)).otherwise(F.array())
 
     def classify(paragraph: Column, number: Column) -> Column:
-        return let(_grams(paragraph), lambda grams: let(logits_of(grams), lambda logits: notice(number, grams, logits)))
+        return let(_grams(paragraph), lambda grams: let(logits_of(grams), lambda sums: notices_of(number, grams, sums)))
 
-    found = F.filter(F.transform(_paragraphs(), classify), lambda entry: entry.isNotNull())
+    found = F.filter(F.flatten(F.transform(_paragraphs(), classify)), lambda entry: entry.isNotNull())
     notices = F.transform(found, lambda entry: entry.withField("is_confirmed", entry.similarity >= least_similarity))
     confirmed = F.filter("notices", lambda entry: entry.is_confirmed)["family"]
     return docs.withColumn("notices", notices).withColumn("licences", F.sort_array(F.array_distinct(confirmed)))
 
 
+def _marks(templates: list[list[list[str]]]) -> list[list[list[str]]]:
+    """Of each template, the bigrams that no other family has; all, if there are none such."""
+    owners = Counter(pair for family in templates for pair in set().union(*family))
+    return [[[pair for pair in pairs if owners[pair] == 1] or pairs for pairs in family] for family in templates]
+
+
 def _paragraphs() -> Column:
     return F.split(F.coalesce(F.col("text").cast("string"), F.lit("")), _PARAGRAPH_BREAK)
 

@@ -1,4 +1,5 @@
 import re
+from itertools import combinations
 from random import Random
 
 import pytest
@@ -36,6 +37,22 @@ def test_notices_in_unseen_wording_are_recognized_and_lookalikes_are_not(spark,
     assert {row.text: row.licences for row in scanned.collect()} == expected
 
 
+def test_each_of_two_notices_in_one_paragraph_is_found(spark, model):
+    lines = {family: texts[0] for family, texts in default_templates().items()}
+    expected = {f"{lines[one]}. {lines[other]}.": [one, other] for one, other in combinations(sorted(lines), 2)}
+    expected["Released under the MIT License. Licensed under the Apache License, Version 2.0."] = ["Apache", "MIT"]
+    expected["// SPDX-License-Identifier: MIT\n// SPDX-License-Identifier: GPL-2.0"] = ["GPL", "MIT"]
+    scanned = licences.scan_licences(documents(spark, expected), model).collect()
+    assert [(row.text, row.licences) for row in scanned if row.licences != expected[row.text]] == []
+    assert all([notice.paragraph for notice in row.notices if notice.is_confirmed] == [0, 0] for row in scanned)
+
+
+def test_a_runner_up_is_tried_if_the_likeliest_family_is_not_confirmed(spark):
+    fixed = licences.LicenceModel(["house", "yard"], [-1, -1], {"use": [5, 3]}, [[["house use"]], [["yard use"]]])
+    row = licences.scan_licences(documents(spark, ["For yard use."]), fixed).first()
+    assert [(notice.family, notice.is_confirmed) for notice in row.notices] == [("house", False), ("yard", True)]
+
+
 def test_a_prediction_that_no_template_bears_out_stays_unconfirmed(spark, model):
     row = licences.scan_licences(documents(spark, ["A history of the GNU GPL"]), model).first()
     assert [(notice.family, notice.is_confirmed) for notice in row.notices] == [("GPL", False)] and row.licences == []
