@@ -1,8 +1,10 @@
 import math
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from lendmart.llm import neighbour_graph
 from lendmart.llm.cover_tree import CoverTree, DualTreeSearch
 from lendmart.llm.exact_search import top_k
 from lendmart.llm.graph_search import recall, search_graph
@@ -88,6 +90,17 @@ def test_the_graph_search_reaches_its_recall_beside_a_hot_vector(spark):
     assert [score for *_, score in hits] == pytest.approx([points[hit[0]] @ points[hit[2]] for hit in hits], rel=1e-12)
 
 
+def test_a_graph_of_unclustered_vectors_settles_in_three_passes(spark, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(4000, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    monkeypatch.setattr(neighbour_graph, "_improve", passes := Mock(wraps=neighbour_graph._improve))
+    graph = build_graph(embeddings(spark, enumerate(points)), degree=8)
+    listed = dict(graph.rows.select("vec_id", "neighbours").collect())
+    nearest = brute_force_hits(points, range(0, 4000, 40), 8)
+    assert passes.call_count == 3
+    assert np.mean([vec_id in listed[query_id] for query_id, _, vec_id, _ in nearest]) >= 0.95
+
+
 def test_a_beam_too_narrow_for_the_table_is_widened(spark, caplog):
     points = np.random.default_rng(2).normal(size=(1000, 32))
     data = embeddings(spark, enumerate(points / np.linalg.norm(points, axis=1, keepdims=True)))
