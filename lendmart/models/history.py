@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from lendmart.functions.dates import valid_until
 from lendmart.functions.keys import loan_snapshot_id
+from lendmart.models.records import DELIVERY_ORDER, RECORD_KEY
+from lendmart.operators.ranges import marked_rows
 from lendmart.portfolios import PORTFOLIOS
 
 # The order of a loan's rows. Two snapshots can report the same period, hence the tie-breaks.
@@ -30,7 +32,27 @@ def is_loan(excluded_types: Mapping[str, Sequence[str]] = EXCLUDED_TYPES) -> Col
 
 def loan_history(loan_rows: DataFrame) -> DataFrame:
     """Loan rows with their key and validity: each holds from its period end until the loan's next one."""
-    next_period = F.lead("end_of_period").over(loan_timeline())
+    return _with_validity(loan_rows, _next_period())
+
+
+def history_by_month(loan_rows: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The rows of ``loan_history``, laid out by month for storing. Whole records are shuffled only once.
+
+    Of the standing ``loan_rows``, only keys and periods are used. The other fields come from the ``deliveries``
+    among which those stand, or from the same rows where corrections are resolved already.
+    """
+    month = F.trunc("end_of_period", "month").alias("_month")
+    delivery = [*RECORD_KEY, "end_of_period", *(name for name in DELIVERY_ORDER if name in deliveries.columns)]
+    marks = loan_rows.select(month, *delivery, _next_period().alias("_next_period"))
+    rows = marked_rows(deliveries.select(month, "*"), marks, ["_month", *delivery])
+    return _with_validity(rows, F.col("_next_period")).drop("_month", "_next_period")
+
+
+def _next_period() -> Column:
+    return F.lead("end_of_period").over(loan_timeline())
+
+
+def _with_validity(loan_rows: DataFrame, next_period: Column) -> DataFrame:
     return loan_rows.withColumns(
         {
             "loan_snapshot_id": loan_snapshot_id(),

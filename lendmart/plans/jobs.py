@@ -129,8 +129,8 @@ def loan_history(
 ) -> DataFrame:
     """Publish both portfolios' loans as ``staging.loan_history``, each row with the days on which it holds."""
     is_loan = history.is_loan({IBRD.name: excluded_ibrd_types, IDA.name: excluded_ida_types})
-    rows = history.loan_history(open_book(spark, data_dir).records.where(is_loan))
-    return _publish(rows, "staging.loan_history", warehouse_dir).drop("snapshot_date")
+    rows = open_book(spark, data_dir).history_to_store(is_loan)
+    return _publish(rows, "staging.loan_history", warehouse_dir, laid_out=True).drop("snapshot_date")
 
 
 def dim_borrowers(
@@ -312,8 +312,8 @@ def withdraw_loan_uploads(
     return withdrawal.withdraw_uploads(warehouse, documents, first_day, last_day, past)
 
 
-def _publish(rows: DataFrame, table: str, warehouse_dir: str | None) -> DataFrame:
-    return Warehouse(rows.sparkSession, warehouse_dir).publish(table, rows)
+def _publish(rows: DataFrame, table: str, warehouse_dir: str | None, laid_out: bool = False) -> DataFrame:
+    return Warehouse(rows.sparkSession, warehouse_dir).publish(table, rows, laid_out=laid_out)
 
 
 def _staged(warehouse: Warehouse, feed: Feed) -> DataFrame:

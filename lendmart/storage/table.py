@@ -112,9 +112,12 @@ class Table:
         """Make a written ``draft`` the whole table."""
         self._commit(draft, _WHOLE)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make the rows, which may be computed from the table itself, the whole table."""
-        self.adopt(self._drafted(rows))
+    def replace(self, rows: DataFrame, *, laid_out: bool = False) -> None:
+        """Make the rows, which may be computed from the table itself, the whole table.
+
+        If they are ``laid_out`` so that each task has few of the table's partitions, they aren't shuffled again.
+        """
+        self.adopt(self._drafted(rows, laid_out))
 
     def replace_partitions(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Make the rows the whole content of their partitions, and empty those of the given ones that get none."""
@@ -168,9 +171,9 @@ class Table:
     def _pending_change(self) -> re.Match | None:
         return re.fullmatch(rf"({_WHOLE}|{_PARTS}) (\w{{32}})", files.read_text(self.spark, self._journal_state) or "")
 
-    def _drafted(self, rows: DataFrame) -> "Table":
+    def _drafted(self, rows: DataFrame, laid_out: bool = False) -> "Table":
         draft = self.draft()
-        draft._append(self.spec.conform(rows))
+        draft._append(self.spec.conform(rows), laid_out)
         return draft
 
     def _commit(self, draft: "Table", extent: str) -> None:
@@ -197,11 +200,14 @@ class Table:
         folders = {f"{self.path}/{name}" for name in files.list_names(self.spark, self.path)}
         return [partition for partition in partitions if self._folder(partition) in folders]
 
-    def _append(self, rows: DataFrame) -> None:
+    def _append(self, rows: DataFrame, laid_out: bool = False) -> None:
         writer, column = rows.write, self.spec.partition_column
         if self.spec.partition_by:
+            rows = rows.withColumn(column, self.spec.partition())
             # Rebalancing gives files of even size: it merges small partitions and splits large ones.
-            writer = rows.withColumn(column, self.spec.partition()).hint("rebalance", column).write.partitionBy(column)
+            writer = (rows if laid_out else rows.hint("rebalance", column)).write.partitionBy(column)
+            # Much of a large table is hexadecimal keys, which Zstandard halves and Snappy leaves as they are.
+            writer.option("compression", "zstd")
         # Under the default attempt number, this commit would also publish the finished tasks of a killed run.
         writer.option("mapreduce.job.application.attempt.id", random.randrange(1, 2**31))
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").mode("append").parquet(self.path)

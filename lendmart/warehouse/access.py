@@ -53,9 +53,9 @@ class Warehouse:
         if missing := [name for name in names if not self.table(name).exists()]:
             raise FileNotFoundError(f"{self.root} has no {', '.join(missing)} yet.")
 
-    def publish(self, name: str, rows: DataFrame) -> DataFrame:
+    def publish(self, name: str, rows: DataFrame, *, laid_out: bool = False) -> DataFrame:
         """Make the rows the whole of a table, and return them as stored."""
-        self.table(name).replace(rows)
+        self.table(name).replace(rows, laid_out=laid_out)
         return self.read(name)
 
     def path(self, name: str) -> str:
