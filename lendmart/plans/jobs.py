@@ -179,8 +179,8 @@ def dim_countries(
 
 def fact_loan_balances(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:
     """Build the balance facts, keyed to loans, borrowers and countries."""
-    rows = marts.fact_loan_balances(open_book(spark, data_dir).history)
-    return _publish(rows, "marts.fact_loan_balances", warehouse_dir)
+    rows = open_book(spark, data_dir).facts_to_store()
+    return _publish(rows, "marts.fact_loan_balances", warehouse_dir, laid_out=True)
 
 
 def fact_fx_rates(spark: SparkSession, data_dir: str, *, warehouse_dir: str | None = None) -> DataFrame:

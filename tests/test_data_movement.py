@@ -44,3 +44,8 @@ def test_ranges_grow_in_number_with_the_rows(spark):
 def test_the_history_shuffles_whole_records_once(spark, awkward_dir, shuffles_of):
     plans.loan_history(spark, awkward_dir)
     assert shuffles_of("disbursed_amount_usd") == 1
+
+
+def test_the_facts_shuffle_their_amounts_once_and_their_hashed_keys_never(spark, awkward_dir, shuffles_of):
+    plans.fact_loan_balances(spark, awkward_dir)
+    assert (shuffles_of("disbursed_amount_usd"), shuffles_of("loan_date_id")) == (1, 0)
