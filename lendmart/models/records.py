@@ -1,9 +1,11 @@
 """Statement records under their three sets of names, and the rule that a later delivery corrects an earlier."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendmart.functions.keys import loan_snapshot_id
 from lendmart.operators.latest import keep_latest
+from lendmart.operators.ranges import marked_rows
 from lendmart.portfolios import Portfolio
 
 # What identifies a record, the most telling column first, which sorts fastest. A null loan number is one value.
@@ -42,3 +44,10 @@ def resolve_corrections(deliveries: DataFrame) -> DataFrame:
     reduced before the shuffle, and afterwards a loan has at most one row per portfolio and calendar day.
     """
     return keep_latest(deliveries, RECORD_KEY, DELIVERY_ORDER)
+
+
+def standing_by_month(deliveries: DataFrame) -> DataFrame:
+    """The rows of ``resolve_corrections``, laid out by their snapshot's month. Whole records are shuffled only once."""
+    dated = deliveries.withColumn("_month", F.trunc("snapshot_date", "month"))
+    key = ["_month", *RECORD_KEY, *DELIVERY_ORDER]
+    return marked_rows(dated, resolve_corrections(dated).select(*key), key).drop("_month")

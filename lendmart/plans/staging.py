@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.functions.dates import utc_literal
-from lendmart.models.records import from_published, resolve_corrections, to_staged
+from lendmart.models.records import from_published, standing_by_month, to_staged
 from lendmart.operators.joins import broadcast_if_few
 from lendmart.plans.feeds import FEED_OF, FX_FEED, Feed, feed_name, rejections
 from lendmart.portfolios import Portfolio
@@ -75,7 +75,7 @@ def load_increment(warehouse: Warehouse, feed: Feed, documents: DataFrame, stric
 
 def backfill(warehouse: Warehouse, portfolio: Portfolio, records: DataFrame) -> None:
     """Make a portfolio's typed records of the past its staging table."""
-    warehouse.table(FEED_OF[portfolio].staging_table).replace(past_rows(portfolio, records))
+    warehouse.table(FEED_OF[portfolio].staging_table).replace(past_rows(portfolio, records), laid_out=True)
 
 
 def is_backfilled(warehouse: Warehouse, feed: Feed) -> bool:
@@ -86,8 +86,8 @@ def is_backfilled(warehouse: Warehouse, feed: Feed) -> bool:
 
 
 def past_rows(portfolio: Portfolio, records: DataFrame) -> DataFrame:
-    """The staging rows of typed records, which came from no document."""
-    standing = to_staged(resolve_corrections(from_published(records, portfolio)), portfolio)
+    """The staging rows of typed records, which came from no document, laid out by month."""
+    standing = to_staged(standing_by_month(from_published(records, portfolio)), portfolio)
     no_lineage = {name: F.lit(None).cast(data_type) for name, data_type in LINEAGE.items()}
     return standing.withColumns(no_lineage)
 

@@ -12,10 +12,11 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart.operators.joins import null_safe_join
+from lendmart.operators.ranges import in_ranges
 from lendmart.storage import files
 from lendmart.storage.scratch import cached
 
@@ -152,7 +153,7 @@ class Table:
                 versions = stored.select(F.col(key).alias("_key"), version.alias("_version"))
                 is_outdated = (F.col(key) == F.col("_key")) & (version <= F.col("_version"))
                 increment = increment.join(versions, is_outdated, "left_anti")
-            self.replace_partitions(stored.join(increment, key, "left_anti").unionByName(increment))
+            self._commit(self._drafted(self._overlaid(stored, increment, key), laid_out=True), _PARTS)
 
     def add_missing(self, rows: DataFrame) -> None:
         """Append the rows that the table doesn't hold yet."""
@@ -171,6 +172,14 @@ class Table:
     def _pending_change(self) -> re.Match | None:
         return re.fullmatch(rf"({_WHOLE}|{_PARTS}) (\w{{32}})", files.read_text(self.spark, self._journal_state) or "")
 
+    def _overlaid(self, stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
+        """The increment and the stored rows whose key it lacks. One shuffle both matches them and lays them out."""
+        both = stored.withColumn("_is_new", F.lit(False)).unionByName(increment.withColumn("_is_new", F.lit(True)))
+        place = ["_partition", key]
+        ranged = in_ranges(both.withColumn("_partition", self.spec.partition()), both.count(), place)
+        contested = ranged.withColumn("_has_new", F.max("_is_new").over(Window.partitionBy(*place)))
+        return contested.where(F.col("_is_new") | ~F.col("_has_new") | F.isnull(key))
+
     def _drafted(self, rows: DataFrame, laid_out: bool = False) -> "Table":
         draft = self.draft()
         draft._append(self.spec.conform(rows), laid_out)

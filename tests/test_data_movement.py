@@ -8,6 +8,11 @@ from pyspark.sql import DataFrameWriter
 
 from lendmart.operators import ranges
 from lendmart.plans import jobs as plans
+from lendmart.plans import staging
+from lendmart.portfolios import IBRD
+from lendmart.session import sibling_session
+from lendmart.sources.extracts import read_extract
+from lendmart.storage.table import Table, TableSpec
 from tests.builders import frame, rows_of
 
 
@@ -49,3 +54,19 @@ def test_the_history_shuffles_whole_records_once(spark, awkward_dir, shuffles_of
 def test_the_facts_shuffle_their_amounts_once_and_their_hashed_keys_never(spark, awkward_dir, shuffles_of):
     plans.fact_loan_balances(spark, awkward_dir)
     assert (shuffles_of("disbursed_amount_usd"), shuffles_of("loan_date_id")) == (1, 0)
+
+
+def test_a_backfill_shuffles_whole_records_once(spark, awkward_dir, warehouse, shuffles_of):
+    staging.backfill(warehouse, IBRD, read_extract(spark, awkward_dir, IBRD.extract))
+    assert (shuffles_of("disbursed_amount_usd"), shuffles_of("loan_snapshot_id")) == (1, 0)
+
+
+def test_an_upsert_too_large_to_broadcast_shuffles_once(spark, tmp_path, shuffles_of):
+    session = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    spec = TableSpec("", dict(version="int", key="string", day="date"), partition_by="day")
+    table = Table(session, str(tmp_path / "schema" / "table"), spec)
+    table.replace(frame(session, spec.ddl, [(1, "a", None), (2, "b", None), (3, None, None)]))
+    before = shuffles_of("version")
+    table.upsert(frame(session, spec.ddl, [(4, "a", None), (5, None, None)]), "key")
+    assert shuffles_of("version") - before == 1
+    assert rows_of(table.read(), "version", "key") == [(2, "b"), (3, None), (4, "a"), (5, None)]
