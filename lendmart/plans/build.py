@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendmart.models import marts
-from lendmart.models.history import is_loan, loan_history
+from lendmart.models.history import history_by_month, is_loan
 from lendmart.operators.joins import union_all
 from lendmart.plans import staging
 from lendmart.plans.feeds import FX_FEED, LOAN_FEEDS
@@ -76,12 +76,12 @@ def build_warehouse(
 
 
 def build_loan_marts(warehouse: Warehouse) -> None:
-    """Rebuild the loan history from staging, in one shuffle, and from it the three marts that read it."""
+    """Rebuild the loan history from staging, and from it the three marts. The facts keep its layout by month."""
     loan_rows = warehouse.staged_records().where(is_loan())
-    history = warehouse.publish("staging.loan_history", loan_history(loan_rows))
+    history = warehouse.publish("staging.loan_history", history_by_month(loan_rows, loan_rows), laid_out=True)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.publish("marts.fact_loan_balances", marts.fact_loan_balances(history)),
+        lambda: warehouse.publish("marts.fact_loan_balances", marts.fact_loan_balances(history), laid_out=True),
         lambda: warehouse.publish("marts.dim_borrowers", marts.dim_borrowers(history)),
         # A loan's latest row is always among its current ones.
         lambda: warehouse.publish("marts.dim_loans", marts.dim_loans(history.where("is_current"))),

@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lendmart.operators import ranges
+from lendmart.plans import build, staging
 from lendmart.plans import jobs as plans
-from lendmart.plans import staging
 from lendmart.portfolios import IBRD
 from lendmart.session import sibling_session
 from lendmart.sources.extracts import read_extract
@@ -70,3 +70,10 @@ def test_an_upsert_too_large_to_broadcast_shuffles_once(spark, tmp_path, shuffle
     table.upsert(frame(session, spec.ddl, [(4, "a", None), (5, None, None)]), "key")
     assert shuffles_of("version") - before == 1
     assert rows_of(table.read(), "version", "key") == [(2, "b"), (3, None), (4, "a"), (5, None)]
+
+
+def test_rebuilding_the_marts_shuffles_staged_records_once(spark, awkward_dir, warehouse, shuffles_of):
+    staging.backfill(warehouse, IBRD, read_extract(spark, awkward_dir, IBRD.extract))
+    before = shuffles_of("disbursed_amount_usd")
+    build.build_loan_marts(warehouse)
+    assert shuffles_of("disbursed_amount_usd") - before == 1
