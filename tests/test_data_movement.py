@@ -11,6 +11,7 @@ from lendmart.plans import build, staging
 from lendmart.plans import jobs as plans
 from lendmart.portfolios import IBRD
 from lendmart.quality import jobs as quality
+from lendmart.reports import jobs as reports
 from lendmart.session import sibling_session
 from lendmart.sources.extracts import read_extract
 from lendmart.storage.table import Table, TableSpec
@@ -83,3 +84,8 @@ def test_rebuilding_the_marts_shuffles_staged_records_once(spark, awkward_dir, w
 def test_the_key_checks_build_their_marts_from_one_shuffle_of_records(spark, awkward_dir, shuffles_of):
     quality.mart_key_checks(spark, awkward_dir)
     assert (shuffles_of("disbursed_amount_usd"), shuffles_of("loan_date_id")) == (1, 0)
+
+
+def test_the_positions_build_their_marts_from_one_shuffle_of_records(spark, awkward_dir, shuffles_of):
+    reports.borrower_positions(spark, awkward_dir)
+    assert (shuffles_of("disbursed_amount_usd"), shuffles_of("loan_date_id")) == (1, 0)
