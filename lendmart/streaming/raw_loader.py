@@ -70,7 +70,7 @@ def _store(warehouse: Warehouse, documents: DataFrame, stream: str, batch_id: in
         F.when(F.col("status") != "loaded", "quarantine.landed_files"),
         *(F.when(F.col("raw_table") == feed.name, feed.raw_table) for feed in FEEDS),
     )
-    with cached(route_documents(documents)) as routed:
+    with warehouse.spooled(route_documents(documents)) as routed:
         tables = routed.select(destination).distinct().collect()
         parts = {LEDGER: routed} | {table: routed.where(destination == table) for (table,) in tables}
         writes = [partial(warehouse.log(table).write, rows, stream, batch_id) for table, rows in parts.items()]

@@ -1,7 +1,8 @@
 """A warehouse under one root folder: ``<root>/<schema>/<table>``."""
 
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +59,16 @@ class Warehouse:
         self.table(name).replace(rows, laid_out=laid_out)
         return self.read(name)
 
+    @contextmanager
+    def spooled(self, rows: DataFrame) -> Iterator[DataFrame]:
+        """Keep rows with whole documents in temporary Parquet files, for the actions of a block.
+
+        Spark's cache would hold the texts uncompressed, and hand all of them to every action, needed or not.
+        """
+        with files.temporary_folder(self.spark, f"{self.root}/_spool") as folder:
+            rows.write.mode("append").parquet(folder)
+            yield self.spark.read.schema(rows.schema).parquet(folder)
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name.replace('.', '/')}"
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -15,6 +16,7 @@ from lendmart.reports import jobs as reports
 from lendmart.session import sibling_session
 from lendmart.sources.extracts import read_extract
 from lendmart.storage.table import Table, TableSpec
+from lendmart.streaming import jobs as streaming
 from tests.builders import frame, rows_of
 
 
@@ -38,6 +40,20 @@ def shuffles_of(monkeypatch):
     return lambda column: sum(column in columns for columns in shuffled)
 
 
+@pytest.fixture
+def cached_columns(spark, monkeypatch) -> set[str]:
+    """The columns of everything that has been cached so far."""
+    columns, frame_type = set(), type(spark.range(0))
+    keep = frame_type.persist
+
+    def persist(rows):
+        columns.update(rows.columns)
+        return keep(rows)
+
+    monkeypatch.setattr(frame_type, "persist", persist)
+    return columns
+
+
 def test_a_mark_takes_one_row_of_its_key(spark):
     rows = frame(spark, "key string, value int", [("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 3)])
     marks = frame(spark, "key string, note int", [("a", None), ("c", 8), (None, 9)])
@@ -89,3 +105,9 @@ def test_the_key_checks_build_their_marts_from_one_shuffle_of_records(spark, awk
 def test_the_positions_build_their_marts_from_one_shuffle_of_records(spark, awkward_dir, shuffles_of):
     reports.borrower_positions(spark, awkward_dir)
     assert (shuffles_of("disbursed_amount_usd"), shuffles_of("loan_date_id")) == (1, 0)
+
+
+def test_the_raw_loader_caches_no_texts_and_leaves_no_spool(spark, awkward_dir, warehouse, cached_columns):
+    assert streaming.ingest_raw_documents(spark, awkward_dir, warehouse_dir=warehouse.root).count()
+    assert "object_key" in cached_columns and "jsontext" not in cached_columns
+    assert list(Path(warehouse.root, "_spool").iterdir()) == []
