@@ -25,7 +25,7 @@ def land_statement_files(
 
     with (
         cached(landing.taken_keys(named, stored)) as taken,
-        cached(landing.sort_loan_files(named, broadcast_if_few(taken, taken.count()))) as files,
+        warehouse.spooled(landing.sort_loan_files(named, broadcast_if_few(taken, taken.count()))) as files,
     ):
         refused = files.where("status IN ('bad_name', 'bad_body')").withColumnRenamed("status", "reason")
         concurrently(

@@ -111,3 +111,8 @@ def test_the_raw_loader_caches_no_texts_and_leaves_no_spool(spark, awkward_dir,
     assert streaming.ingest_raw_documents(spark, awkward_dir, warehouse_dir=warehouse.root).count()
     assert "object_key" in cached_columns and "jsontext" not in cached_columns
     assert list(Path(warehouse.root, "_spool").iterdir()) == []
+
+
+def test_landing_statement_files_caches_no_bodies(spark, awkward_dir, cached_columns):
+    assert plans.land_loan_files(spark, awkward_dir).count()
+    assert cached_columns and "body" not in cached_columns
