@@ -1,9 +1,14 @@
 """Texts reach Python in small batches, and no result depends on where a batch ends."""
 
+import threading
+import weakref
+
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
+from tokenizers import Tokenizer, models
 
+from lendmart.llm import tokens
 from lendmart.llm.jaccard import jaccard_components
 from lendmart.llm.workers import BATCH_BYTES, BATCH_BYTES_SETTING, prepare_for_texts
 
@@ -40,3 +45,12 @@ def test_near_copies_link_when_each_arrives_in_its_own_batch(session):
     rows = [(doc_id, f"{bodies[doc_id % 2]} end{doc_id}") for doc_id in range(6)]
     found = jaccard_components(session.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {row.doc_id: row.component_id for row in found} == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
+
+
+def test_a_worker_keeps_its_tokenizer_only_while_it_is_used():
+    vocabulary, is_freed = Tokenizer(models.WordLevel({"a": 0}, "a")).to_str().encode(), threading.Event()
+    encoder = tokens._encoder(vocabulary)
+    weakref.finalize(encoder, is_freed.set)
+    is_reused = tokens._encoder(vocabulary) is encoder
+    del encoder
+    assert is_reused and is_freed.wait(30)
