@@ -83,9 +83,10 @@ def test_an_upsert_too_large_to_broadcast_shuffles_once(spark, tmp_path, shuffle
     session = sibling_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     spec = TableSpec("", dict(version="int", key="string", day="date"), partition_by="day")
     table = Table(session, str(tmp_path / "schema" / "table"), spec)
-    table.replace(frame(session, spec.ddl, [(1, "a", None), (2, "b", None), (3, None, None)]))
+    columns = "version int, key string, day date"
+    table.replace(frame(session, columns, [(1, "a", None), (2, "b", None), (3, None, None)]))
     before = shuffles_of("version")
-    table.upsert(frame(session, spec.ddl, [(4, "a", None), (5, None, None)]), "key")
+    table.upsert(frame(session, columns, [(4, "a", None), (5, None, None)]), "key")
     assert shuffles_of("version") - before == 1
     assert rows_of(table.read(), "version", "key") == [(2, "b"), (3, None), (4, "a"), (5, None)]
 
