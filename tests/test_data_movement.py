@@ -6,8 +6,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
-from lendmart.operators import ranges
+from lendmart.book import LoanBook
+from lendmart.operators import joins, ranges
 from lendmart.plans import build, staging
 from lendmart.plans import jobs as plans
 from lendmart.portfolios import IBRD
@@ -17,7 +19,8 @@ from lendmart.session import sibling_session
 from lendmart.sources.extracts import read_extract
 from lendmart.storage.table import Table, TableSpec
 from lendmart.streaming import jobs as streaming
-from tests.builders import frame, rows_of
+from tests.builders import frame, month, rows_of, typed_record, write_extracts
+from tests.comparing import assert_matches_definition
 
 
 @pytest.fixture
@@ -40,6 +43,25 @@ def shuffles_of(monkeypatch):
     return lambda column: sum(column in columns for columns in shuffled)
 
 
+@pytest.fixture
+def shuffled_terms(monkeypatch) -> list[int]:
+    """How many rows enter each shuffle of loans' terms in all writes so far. Adaptive execution must be off."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count(plan) -> None:
+        if plan.nodeName() == "Exchange" and "project_name#" in plan.output().toString():
+            counts.append(plan.child().execute().count())
+        for place in range(plan.children().size()):
+            count(plan.children().apply(place))
+
+    def parquet(writer, path):
+        count(writer._df._jdf.queryExecution().executedPlan())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return counts
+
+
 @pytest.fixture
 def cached_columns(spark, monkeypatch) -> set[str]:
     """The columns of everything that has been cached so far."""
@@ -64,6 +86,20 @@ def test_ranges_grow_in_number_with_the_rows(spark):
     assert ranges.in_ranges(spark.range(1000), 20 * ranges.ROWS_PER_RANGE, ["id"]).rdd.getNumPartitions() == 20
 
 
+def test_screening_keeps_every_row_of_a_wanted_key_once(spark):
+    rows = frame(spark, "key string, value int", [("a", 1), ("a", 1), ("a", 2), ("b", 3), (None, 4)])
+    wanted = frame(spark, "name string", [("a",), ("a",), ("c",), (None,)])
+    assert rows_of(joins.screened(rows, F.col("key"), wanted)) == [("a", 1), ("a", 1), ("a", 2), (None, 4)]
+
+
+def test_a_crowded_screen_passes_other_keys_whole_and_loses_none(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 4)
+    rows = spark.range(2000).selectExpr("id % 1000 AS key")
+    passed = dict(joins.screened(rows, F.col("key"), spark.range(100)).groupBy("key").count().collect())
+    assert set(range(100)) < set(passed) < set(range(1000))
+    assert set(passed.values()) == {2}
+
+
 def test_the_history_shuffles_whole_records_once(spark, awkward_dir, shuffles_of):
     plans.loan_history(spark, awkward_dir)
     assert shuffles_of("disbursed_amount_usd") == 1
@@ -108,6 +144,27 @@ def test_the_positions_build_their_marts_from_one_shuffle_of_records(spark, awkw
     assert (shuffles_of("disbursed_amount_usd"), shuffles_of("loan_date_id")) == (1, 0)
 
 
+@pytest.mark.parametrize("job", [reports.borrower_positions, quality.mart_key_checks])
+def test_trial_marts_do_not_shuffle_the_terms_of_past_snapshots(spark, tmp_path, shuffled_terms, job):
+    loans, snapshots = 10, 12
+    records = [
+        typed_record(IBRD, month(index), end_of_period=month(index), loan_number=f"L{loan}", loan_type="FSL")
+        for loan in range(loans)
+        for index in range(snapshots)
+    ]
+    session = sibling_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    job(session, write_extracts(tmp_path, ibrd_records=records))
+    assert max(shuffled_terms) == loans
+
+
+@pytest.mark.parametrize("words", [1, joins.BROADCAST_ROWS])
+def test_trial_marts_are_whole_however_many_records_pass_the_screen(spark, awkward_dir, monkeypatch, words):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", words)
+    names = ("dim_loans", "fact_loan_balances", "dim_borrowers")
+    for name, rows in zip(names, LoanBook(spark, awkward_dir).stored_marts(*names), strict=True):
+        assert assert_matches_definition(rows, name, awkward_dir)
+
+
 def test_the_raw_loader_caches_no_texts_and_leaves_no_spool(spark, awkward_dir, warehouse, cached_columns):
     assert streaming.ingest_raw_documents(spark, awkward_dir, warehouse_dir=warehouse.root).count()
     assert "object_key" in cached_columns and "jsontext" not in cached_columns
