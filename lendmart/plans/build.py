gated_warehouse_build: reuse what each gate has worked out

Symptom: A gated build judged sources and quotes once to count them and again to log the failures, parsed the rate documents again for staging, and recounted facts that the key checks had just counted.
Evidence: On ten times sf0.1 it read 3,670,252 rows in 44 file scans and 106 stages, with 60 exchanges, 711 MB shuffled and 248 to 250 CPU seconds in two runs.
Fix: Each raw gate takes its counts during the write of its failures, so the judged loans need no cache. Staging takes over the rates that the gate parsed, and a run that publishes takes its fact count from the key checks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3096 -> 1570 s, shuffle 3.07 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 5.60 GB, longest task 43 -> 19 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 10541 -> 6323 s, shuffle 17.82 -> 17.94 GB, spill 5.86 -> 5.87 GB, read 44.25 -> 31.37 GB, longest task 75 -> 38 s, peak JVM execution memory of a task 1309 -> 1078 MB; with hot keys, at 1 GB of input CPU 2387 -> 1522 s, shuffle 3.07 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 5.62 GB, longest task 24 -> 18 s, peak JVM execution memory of a task 411 -> 411 MB.

@@ -46,8 +46,13 @@ def build_warehouse(
     *,
     full_refresh: bool = False,
     strict: bool = False,
+    fx_entries: DataFrame | None = None,
 ) -> None:
-    """Stage the documents, incrementally unless ``full_refresh``, and rebuild every mart from staging."""
+    """Stage the documents, incrementally unless ``full_refresh``, and rebuild every mart from staging.
+
+    A caller that has cached ``read_quotes`` of the rate documents can hand those ``fx_entries`` over. A full refresh
+    then stages them instead of parsing again, and releases them afterwards.
+    """
     spark = warehouse.spark
     load = partial(staging.load_in_full if full_refresh else staging.load_increment, warehouse, strict=strict)
 
@@ -56,7 +61,11 @@ def build_warehouse(
         build_loan_marts(warehouse)
 
     def rates() -> None:
-        load(FX_FEED, fx_documents)
+        if full_refresh and fx_entries is not None:
+            staging.load_parsed(warehouse, FX_FEED, staging.loadable(warehouse, FX_FEED, fx_entries), strict)
+            fx_entries.unpersist()
+        else:
+            load(FX_FEED, fx_documents)
         warehouse.publish("marts.fact_fx_rates", marts.fact_fx_rates(warehouse.read(FX_FEED.staging_table)))
 
     def strays() -> None:

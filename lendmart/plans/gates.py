@@ -1,10 +1,11 @@
 """A full build behind quality gates: raw checks before it, key checks after it, and only then do readers see it."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendmart.book import LoanBook, StagedLoanBook
@@ -18,6 +19,8 @@ GATES = ("freshness", "loans", "rates", "keys")
 RESULTS, FAILURES = "audit.gate_results", "audit.gate_failures"
 
 _FACTS = "marts.fact_loan_balances"
+# The key check that counts every balance fact.
+_ALL_FACTS = ("fact_loan_balances", "not_null")
 
 
 @dataclass(frozen=True)
@@ -34,12 +37,12 @@ class GatedRun:
 
 @dataclass(frozen=True)
 class _Finding:
-    """What a gate found. ``failures`` has a ``subject`` and a ``reason`` per failing record."""
+    """What a gate found. The one that reads the new marts also knows their ``fact_count``."""
 
     checked: int
     failed: int
     tolerated_share: float
-    failures: DataFrame
+    fact_count: int | None = None
 
     @property
     def status(self) -> str:
@@ -62,45 +65,56 @@ def build_behind_gates(
     run = (warehouse.read(RESULTS).agg(F.max("run")).first()[0] or 0) + 1
     draft = DraftWarehouse(warehouse, build.BUILT_TABLES)
 
+    def log_failures(gate: str, failures: DataFrame) -> None:
+        warehouse.log(FAILURES).write(failures.withColumns({"run": F.lit(run), "gate": F.lit(gate)}), gate, run)
+
     def findings() -> Iterator[_Finding]:
         sources = documents.source_freshness(source.loan_documents, check_time)
         silence = "IF(status = 'warn', 'silent for too long', NULL) AS reason"
-        yield _count_failures(sources.selectExpr("source_system AS subject", silence), 1.0)
+        judged = sources.selectExpr("source_system AS subject", silence)
+        yield _count_failures(judged, 1.0, partial(log_failures, "freshness"))
 
         excess = "IF(excess_usd > 0, 'disbursed ' || excess_usd || ' beyond the principal', NULL) AS reason"
         records = documents.disbursement_excess(source.loan_documents).where("excess_usd IS NOT NULL")
-        with cached(records.selectExpr("object_key || ' record ' || record_index AS subject", excess)) as judged:
-            yield _count_failures(judged, tolerated_share)
+        judged = records.selectExpr("object_key || ' record ' || record_index AS subject", excess)
+        yield _count_failures(judged, tolerated_share, partial(log_failures, "loans"))
 
         with cached(read_quotes(source.fx_documents)) as entries:
             judged = rates.judged_quotes(entries).selectExpr("object_key || ' ' || quote_currency AS subject", "reason")
-            yield _count_failures(judged.distinct(), tolerated_share)
+            yield _count_failures(judged.distinct(), tolerated_share, partial(log_failures, "rates"))
+
+            delivered = source.loan_documents, source.fx_documents
+            build.build_warehouse(draft, *delivered, countries, economies, full_refresh=True, fx_entries=entries)
 
-        delivered = source.loan_documents, source.fx_documents
-        build.build_warehouse(draft, *delivered, countries, economies, full_refresh=True)
         with cached(keys.key_findings(StagedLoanBook(draft).star)) as found:
-            statuses = [check.status for check in keys.summarize(found).collect()]
+            checks = keys.summarize(found).collect()
             subject = "concat_ws(' ', table_name, column_name, key) AS subject"
-            failures = found.where("failed_count > 0").selectExpr(subject, "check_name AS reason")
-            yield _Finding(len(statuses), statuses.count("fail"), 0.0, failures)
+            log_failures("keys", found.where("failed_count > 0").selectExpr(subject, "check_name AS reason"))
+        (fact_count,) = (check.checked_count for check in checks if (check.table_name, check.check_name) == _ALL_FACTS)
+        yield _Finding(len(checks), sum(check.status == "fail" for check in checks), 0.0, fact_count)
 
     outcomes, blocked_by = dict.fromkeys(GATES, "NULL, NULL, 'skipped'"), None
     for gate, finding in zip(GATES, findings()):
-        warehouse.log(FAILURES).write(finding.failures.withColumns({"run": F.lit(run), "gate": F.lit(gate)}), gate, run)
         outcomes[gate] = f"{finding.checked}L, {finding.failed}L, '{finding.status}'"
         if finding.status == "block":
             blocked_by = gate
+            published = warehouse.read(_FACTS).count() if warehouse.table(_FACTS).exists() else None
             break
     else:
         draft.release()
+        published = finding.fact_count
 
-    published = warehouse.read(_FACTS).count() if warehouse.table(_FACTS).exists() else None
     rows = ", ".join(f"({run}, '{gate}', {outcome})" for gate, outcome in outcomes.items())
     results = warehouse.spark.sql(f"VALUES {rows} AS results(run, gate, checked_count, failed_count, status)")
     warehouse.log(RESULTS).write(results.withColumn("published_rows", F.lit(published).cast("bigint")), "gates", run)
     return GatedRun(run, blocked_by)
 
 
-def _count_failures(judged: DataFrame, tolerated_share: float) -> _Finding:
-    checked, failed = judged.agg(F.count("*"), F.count("reason")).first()
-    return _Finding(checked, failed, tolerated_share, judged.where("reason IS NOT NULL"))
+def _count_failures(judged: DataFrame, tolerated_share: float, log: Callable[[DataFrame], None]) -> _Finding:
+    """Count the judged rows in the same pass that logs those with a ``reason`` to fail."""
+    observation = Observation()
+    counted = judged.observe(observation, F.count("*").alias("checked"), F.count("reason").alias("failed"))
+    log(counted.where("reason IS NOT NULL"))
+    # Spark may report no counts at all if there are no rows.
+    counts = observation.get
+    return _Finding(counts.get("checked", 0), counts.get("failed", 0), tolerated_share)

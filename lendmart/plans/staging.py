@@ -38,13 +38,18 @@ def load_in_full(warehouse: Warehouse, feed: Feed, documents: DataFrame, strict:
     With ``strict``, an unreadable value fails the load before anything is written.
     """
     with cached(feed.parse(loadable(warehouse, feed, documents))) as parsed:
-        if strict:
-            _refuse_unreadable(parsed)
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.table(feed.staging_table).replace(feed.stage(parsed)),
-            lambda: warehouse.table(feed.quarantine_table).replace(rejections(parsed)),
-        )
+        load_parsed(warehouse, feed, parsed, strict)
+
+
+def load_parsed(warehouse: Warehouse, feed: Feed, parsed: DataFrame, strict: bool = False) -> None:
+    """``load_in_full`` from the cached rows that the feed's ``loadable`` documents were parsed into."""
+    if strict:
+        _refuse_unreadable(parsed)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.table(feed.staging_table).replace(feed.stage(parsed)),
+        lambda: warehouse.table(feed.quarantine_table).replace(rejections(parsed)),
+    )
 
 
 def load_increment(warehouse: Warehouse, feed: Feed, documents: DataFrame, strict: bool = False) -> None:

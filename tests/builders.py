@@ -9,7 +9,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendmart.functions.dates import month_end_of
 from lendmart.models.balances import monthly_balances
@@ -126,6 +128,17 @@ def balances(spark: SparkSession, rows: list[dict]) -> DataFrame:
     return monthly_balances(loan_rows(spark, rows))
 
 
+def counting_reads(rows: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many values of one of their columns have been read so far."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def read(value):
+        reads.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(read, rows.schema[column].dataType)(column)), reads
+
+
 def stop_after_moves(monkeypatch, moves: int, within: str = "") -> None:
     """Let so many moves succeed whose path contains ``within``, and then stop as a killed job would."""
     move, made = files.move, count()

@@ -3,12 +3,15 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from lendmart.book import LoanBook
 from lendmart.models import marts
 from lendmart.plans import gates, jobs
 from lendmart.plans.build import BUILT_TABLES
+from lendmart.plans.feeds import FX_FEED
 from lendmart.portfolios import IBRD
 from lendmart.quality.expectations import ExpectationFailed
-from tests.builders import rate_document, rows_of, statement, write_extracts
+from lendmart.sources.extracts import read_extract
+from tests.builders import counting_reads, rate_document, rows_of, statement, write_extracts
 
 
 def delivery(day: str, *drawn: int) -> dict:
@@ -59,3 +62,33 @@ def test_only_a_run_that_no_gate_blocks_changes_what_readers_see(spark, tmp_path
         ("dim_loans borrower_id nobody", "relationship"),
         (f"{delivered[0]['object_key']} record 3", "disbursed 1.00 beyond the principal"),
     ]
+
+
+def test_a_run_reads_arrivals_and_rates_once_and_counts_odd_documents_right(spark, tmp_path, warehouse):
+    delivered, quoted = delivery("2025-01-31", 10, 101, None), rate_document("2025-01-31", AAD=2, BBD=-1, CCD="n/a")
+    # The keyless, misplaced and cut-off documents are made up for the test.
+    odd = [
+        rate_document("2025-01-30", AAD=3) | {"object_key": None},
+        rate_document("2025-01-29", AAD=4) | {"object_key": "elsewhere/rates.json"},
+        rate_document("2025-01-28") | {"jsontext": '{"data": {'},
+        rate_document("2025-01-27") | {"jsontext": None},
+        rate_document("2025-01-26"),
+    ]
+    data_dir = write_extracts(tmp_path, loan_documents=[delivered, delivered], fx_documents=[quoted, quoted, *odd])
+    source = LoanBook(spark, data_dir)
+    source.loan_documents, arrivals = counting_reads(source.loan_documents, "landed_at")
+    source.fx_documents, rate_texts = counting_reads(source.fx_documents, "jsontext")
+    lists = source.countries, read_extract(spark, data_dir, "economies")
+
+    assert gates.build_behind_gates(warehouse, source, *lists, 0.5, datetime(2025, 2, 1)).is_published
+    assert rows_of(warehouse.read(gates.RESULTS).drop("run")) == [
+        ("freshness", 2, 1, "warn", 3),
+        ("keys", 18, 0, "pass", 3),
+        ("loans", 2, 1, "warn", 3),
+        ("rates", 3, 1, "warn", 3),
+    ]
+    assert rows_of(warehouse.read(gates.FAILURES).where("gate = 'rates'"), "reason") == [("not_positive",)]
+    assert rows_of(warehouse.read(FX_FEED.staging_table), "quote_currency", "fx_rate") == [("AAD", 2), ("BBD", -1)]
+    rejected = rows_of(warehouse.read(FX_FEED.quarantine_table), "reason")
+    assert rejected == [("bad_number",), ("invalid_json",), ("invalid_json",)]
+    assert (arrivals.value, rate_texts.value) == (2, 7)
