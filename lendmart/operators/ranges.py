@@ -1,20 +1,38 @@
 """Shuffling wide rows once, into ranges of a size that a task can sort in memory."""
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendmart.operators.joins import union_all
 
 # So many statement records take about 150 MB in a sort.
 ROWS_PER_RANGE = 250_000
+# Each row looks its group up in a list, which stays quick for a century of months.
+MOST_GROUPS = 1200
 
+RANGE = "_range"
 
-def in_ranges(rows: DataFrame, count: int, key: Sequence[str]) -> DataFrame:
-    """About ``count`` rows, dealt evenly by ``key``. There are more ranges as the rows grow, not larger ones."""
+
+def group_sizes(rows: DataFrame, group: Column | str) -> Counter[int]:
+    """The number of rows per value of a column that has few, such as a month, by the value's hash."""
+    return Counter(dict(rows.groupBy(F.xxhash64(group)).count().collect()))
+
+
+def in_ranges(rows: DataFrame, count: int, key: Sequence[str], sizes: Counter[int] | None = None) -> DataFrame:
+    """About ``count`` rows, dealt evenly by ``key``. There are more ranges as the rows grow, not larger ones.
+
+    Spark finds the bounds of ranges by computing all rows a second time. The ``group_sizes`` of the key's first column
+    spare that pass. Either way, a window over the key and the added column ``RANGE`` needs no further shuffle.
+    """
     ranges = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // ROWS_PER_RANGE))
-    return rows.repartitionByRange(ranges, *key)
+    if not sizes or len(sizes) > MOST_GROUPS:
+        return rows.repartitionByRange(ranges, *key).withColumn(RANGE, F.lit(0))
+    number = (_place(key, sizes) / sizes.total() * ranges).cast("int")
+    return rows.withColumn(RANGE, number).repartitionById(ranges, RANGE)
 
 
 def marked_rows(rows: DataFrame, marks: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -22,9 +40,21 @@ def marked_rows(rows: DataFrame, marks: DataFrame, key: Sequence[str]) -> DataFr
 
     No two marks may share a key. They can be worked out on a few columns, so that the others are shuffled only here.
     Unlike a join, this leaves the result ``in_ranges`` of the key, ready to be written by the key's first column.
+    Like any column that a table is partitioned by, that one must have few values.
     """
     added = [name for name in marks.columns if name not in key]
-    both = in_ranges(union_all([rows, marks.withColumn("_is_marked", F.lit(True))]), rows.count(), key)
-    mark_first = Window.partitionBy(*key).orderBy(F.asc_nulls_last("_is_marked"))
+    sizes = group_sizes(rows, key[0])
+    both = in_ranges(union_all([rows, marks.withColumn("_is_marked", F.lit(True))]), sizes.total(), key, sizes)
+    mark_first = Window.partitionBy(*key, RANGE).orderBy(F.asc_nulls_last("_is_marked"))
     marked = both.withColumns({name: F.lag(name).over(mark_first) for name in ("_is_marked", *added)})
     return marked.where("_is_marked").select(*rows.columns, *added)
+
+
+def _place(key: Sequence[str], sizes: Counter[int]) -> Column:
+    """A row's place among all rows, if the groups lie end to end and each one's keys are scattered over its stretch."""
+
+    def of_group(numbers: Iterable[int]) -> Column:
+        entries = ", ".join(f"{group}L, {number}L" for group, number in zip(sizes, numbers))
+        return F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(key[0]))
+
+    return of_group(accumulate(sizes.values(), initial=0)) + F.pmod(F.xxhash64(*key), of_group(sizes.values()))

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lendmart.functions.json_values import parse_outline, read_sql
@@ -70,9 +70,12 @@ def _store(warehouse: Warehouse, documents: DataFrame, stream: str, batch_id: in
         F.when(F.col("status") != "loaded", "quarantine.landed_files"),
         *(F.when(F.col("raw_table") == feed.name, feed.raw_table) for feed in FEEDS),
     )
-    with warehouse.spooled(route_documents(documents)) as routed:
-        tables = routed.select(destination).distinct().collect()
-        parts = {LEDGER: routed} | {table: routed.where(destination == table) for (table,) in tables}
+    observation = Observation()
+    observed = route_documents(documents).observe(observation, F.collect_set(destination).alias("tables"))
+    with warehouse.spooled(observed) as routed:
+        # Spark may report nothing at all if there are no documents.
+        tables = observation.get.get("tables", [])
+        parts = {LEDGER: routed} | {table: routed.where(destination == table) for table in tables}
         writes = [partial(warehouse.log(table).write, rows, stream, batch_id) for table, rows in parts.items()]
         concurrently(warehouse.spark, *writes)
 

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -19,7 +20,8 @@ from lendmart.session import sibling_session
 from lendmart.sources.extracts import read_extract
 from lendmart.storage.table import Table, TableSpec
 from lendmart.streaming import jobs as streaming
-from tests.builders import frame, month, rows_of, typed_record, write_extracts
+from lendmart.streaming import raw_loader
+from tests.builders import counting_reads, documents, frame, month, rows_of, statement, typed_record, write_extracts
 from tests.comparing import assert_matches_definition
 
 
@@ -86,6 +88,27 @@ def test_ranges_grow_in_number_with_the_rows(spark):
     assert ranges.in_ranges(spark.range(1000), 20 * ranges.ROWS_PER_RANGE, ["id"]).rdd.getNumPartitions() == 20
 
 
+@pytest.mark.parametrize(("most_groups", "passes"), [(3, 1), (2, 2)])
+def test_marked_rows_are_read_once_unless_their_groups_are_too_many(spark, monkeypatch, most_groups, passes):
+    monkeypatch.setattr(ranges, "MOST_GROUPS", most_groups)
+    given = [("a", 1, 1), ("a", 1, 1), ("a", None, 2), ("b", 1, 3), (None, None, None), (None, None, None)]
+    rows, reads = counting_reads(frame(spark, "kind string, key int, value int", given), "value")
+    marks = frame(spark, "kind string, key int", [("a", 1), ("a", None), ("c", 1), (None, None)])
+    assert rows_of(ranges.marked_rows(rows, marks, ["kind", "key"])) == [given[0], given[2], given[4]]
+    assert reads.value == passes * len(given)
+    assert rows_of(ranges.marked_rows(rows.limit(0), marks, ["kind", "key"])) == []
+
+
+def test_counted_ranges_are_even_and_hold_few_groups_beside_a_hot_one(spark, monkeypatch):
+    monkeypatch.setattr(ranges, "ROWS_PER_RANGE", 2000)
+    rows = spark.range(40_000).selectExpr("IF(id % 2 = 0, NULL, id % 60) AS kind", "IF(id % 4 = 0, 0, id) AS key", "id")
+    sizes = ranges.group_sizes(rows, "kind")
+    dealt = ranges.in_ranges(rows, sizes.total(), rows.columns, sizes).withColumn("task", F.spark_partition_id())
+    tasks = dealt.groupBy("task").agg(F.count("*").alias("rows"), F.count_distinct("kind").alias("kinds")).collect()
+    assert len(tasks) == 20
+    assert max(task.rows for task in tasks) < 2200 and max(task.kinds for task in tasks) <= 5
+
+
 def test_screening_keeps_every_row_of_a_wanted_key_once(spark):
     rows = frame(spark, "key string, value int", [("a", 1), ("a", 1), ("a", 2), ("b", 3), (None, 4)])
     wanted = frame(spark, "name string", [("a",), ("a",), ("c",), (None,)])
@@ -171,6 +194,26 @@ def test_the_raw_loader_caches_no_texts_and_leaves_no_spool(spark, awkward_dir,
     assert list(Path(warehouse.root, "_spool").iterdir()) == []
 
 
+def test_the_raw_loader_reads_its_spool_only_to_write_it(spark, warehouse, monkeypatch):
+    counts, spooled = [], warehouse.spooled
+
+    @contextmanager
+    def counted(rows):
+        with spooled(rows) as stored:
+            stored, reads = counting_reads(stored, "status")
+            yield stored
+            counts.append(reads.value)
+
+    monkeypatch.setattr(warehouse, "spooled", counted)
+    delivered = statement(IBRD, "2025-01-10", "2025-01-11")
+    for batch_id, batch in enumerate([[delivered, delivered], [delivered], []]):
+        raw_loader.load_batch(warehouse, "statements", documents(spark, *batch), batch_id)
+    for table in (raw_loader.LEDGER, "raw.ibrd_documents"):
+        assert rows_of(warehouse.read(table), "object_key") == [(delivered["object_key"],)]
+    assert not warehouse.holds("raw.ida_documents")
+    assert counts == [2, 0, 0]
+
+
 def test_landing_statement_files_caches_no_bodies(spark, awkward_dir, cached_columns):
     assert plans.land_loan_files(spark, awkward_dir).count()
     assert cached_columns and "body" not in cached_columns
