@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendmart.operators.joins import null_safe_join
-from lendmart.operators.ranges import in_ranges
+from lendmart.operators.ranges import RANGE, group_sizes, in_ranges
 from lendmart.storage import files
 from lendmart.storage.scratch import cached
 
@@ -175,9 +175,9 @@ class Table:
     def _overlaid(self, stored: DataFrame, increment: DataFrame, key: str) -> DataFrame:
         """The increment and the stored rows whose key it lacks. One shuffle both matches them and lays them out."""
         both = stored.withColumn("_is_new", F.lit(False)).unionByName(increment.withColumn("_is_new", F.lit(True)))
-        place = ["_partition", key]
-        ranged = in_ranges(both.withColumn("_partition", self.spec.partition()), both.count(), place)
-        contested = ranged.withColumn("_has_new", F.max("_is_new").over(Window.partitionBy(*place)))
+        place, sizes = ["_partition", key], group_sizes(both, self.spec.partition())
+        ranged = in_ranges(both.withColumn("_partition", self.spec.partition()), sizes.total(), place, sizes)
+        contested = ranged.withColumn("_has_new", F.max("_is_new").over(Window.partitionBy(*place, RANGE)))
         return contested.where(F.col("_is_new") | ~F.col("_has_new") | F.isnull(key))
 
     def _drafted(self, rows: DataFrame, laid_out: bool = False) -> "Table":

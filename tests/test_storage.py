@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendmart.operators.latest import keep_latest
 from lendmart.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from lendmart.storage.table import BatchLog, MonthlyLog, SchemaMismatch, Table, TableSpec
-from tests.builders import frame, rows_of, stop_after_moves
+from tests.builders import counting_reads, frame, rows_of, stop_after_moves
 
 COLUMNS = {"key": "string", "day": "date", "version": "int"}
 STORED = [("a", "2024-01-05", 2), ("b", "2024-01-06", 2), ("c", "2024-02-01", 2)]
@@ -40,6 +40,19 @@ def test_an_upsert_replaces_and_adds_and_leaves_other_partitions_alone(spark, ta
     assert set(Path(table.path, "period=2024-02-01").iterdir()) == untouched
 
 
+def test_an_upsert_reads_stored_values_once_and_keeps_odd_rows(spark, table, monkeypatch):
+    kept = [STORED[1], STORED[1], ("y", None, None), (None, "2024-01-07", 1)]
+    table.replace(rows(spark, STORED[0], STORED[0], ("z", None, 1), *kept))
+    stored, reads = counting_reads(table.read(), "version")
+    increment = [("a", "2024-01-05", 3), ("z", None, 3), (None, "2024-01-07", 3)]
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "read", lambda partitions: stored)
+        table.upsert(rows(spark), "key")
+        table.upsert(rows(spark, *increment), "key")
+    assert rows_of(table.read()) == sorted(kept + increment, key=repr)
+    assert reads.value == 7
+
+
 def test_with_a_precedence_the_greater_row_stays(spark, table):
     table.upsert(rows(spark, ("a", "2024-01-05", 1), ("b", "2024-01-06", 3)), "key", ["version"])
     assert rows_of(table.read(), "key", "version") == [("a", 2), ("b", 3), ("c", 2)]
